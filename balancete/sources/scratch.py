@@ -1,0 +1,42 @@
+"""Intermediate results, kept so that losing an executor never loses the only copy."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder inside the shared folder that ``spark.checkpoint.dir`` sets."""
+    return f"{_shared_folder(spark).rstrip('/')}/balancete/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="balancete-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, write them to the shared folder and continue from the written table."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions use them; lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
