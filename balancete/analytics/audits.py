@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.analytics.measures import (
@@ -15,6 +15,7 @@ from balancete.functions.dates import in_years, quarter_from_number, quarter_num
 from balancete.functions.numbers import TOTAL
 from balancete.operators.aggregates import count_by, last_per_group, sum_by
 from balancete.operators.joins import lookup_join
+from balancete.operators.partitioning import spread
 from balancete.schemas import ACCOUNT_ID, FILING_ID, LEDGER_VALUES
 from balancete.sources.scratch import materialize
 
@@ -44,20 +45,24 @@ def account_rollups(balances: DataFrame) -> DataFrame:
     """Set each summary account's closing balance against the sum of its direct sub-accounts.
 
     An account's parent is the longest other code in the same filing that its own code starts with.
-    Siblings, whose codes differ only in the last character, are summed before it is looked up.
+    Only the code lengths that occur are tried, and siblings, whose codes agree up to the next
+    shorter length, are summed before their parent is looked up.
     """
     closing = F.col("vl_saldo_final").alias("reported")
     accounts = materialize(balances.select(*ACCOUNT_ID, closing), "accounts")
-    stem = F.left("cd_conta", F.length("cd_conta") - 1).alias("stem")
+    lengths = accounts.agg(F.sort_array(F.collect_set(F.length("cd_conta")))).first()[0]
+    lengths = F.lit(lengths).cast("array<int>")
+
+    n_shorter = (F.array_position(lengths, F.length("cd_conta")) - 1).cast("int")
+    stem = F.left("cd_conta", F.get(lengths, F.col("n_shorter") - 1)).alias("stem")
     siblings = sum_by(
-        accounts.where(F.length("cd_conta") > 1),
-        [*FILING_ID, stem],
+        accounts.withColumn("n_shorter", n_shorter).where(F.col("n_shorter") > 0),
+        [*FILING_ID, stem, "n_shorter"],
         n_children=F.lit(1),
         children_total="reported",
     )
-    ancestors = siblings.withColumn(
-        "depth", F.explode(F.sequence(F.lit(1), F.length("stem")))
-    ).withColumn("cd_conta", F.left("stem", F.col("depth")))
+    depths = siblings.withColumn("depth", F.explode(F.slice(lengths, 1, F.col("n_shorter"))))
+    ancestors = depths.withColumn("cd_conta", F.left("stem", F.col("depth")))
     present = lookup_join(ancestors, accounts, ACCOUNT_ID)
     parents = last_per_group(present, [*FILING_ID, "stem"], ["depth"])
     totals = sum_by(
@@ -132,21 +137,29 @@ def movement_outliers(ledger: DataFrame, min_quarters: int = 6, factor: int = 10
     ``usual`` is the median of an insurer's movements in a category, and ``spread`` the median
     distance from it. Both stay exact by being carried as multiples, so that nothing is halved.
     """
-    series = ["reg_ans", "category"]
     keys = ["reg_ans", account_category(), statement_quarter()]
     movements = sum_by(described_and_dated(ledger), keys, movement=movement())
 
-    # A series has at most one row per calendar quarter.
-    whole = Window.partitionBy(*series)
-    distance = F.abs(F.col("movement") * 2 - F.col("usual_twice"))
+    # A series has at most one movement per calendar quarter, so it fits in an array.
+    quarters = F.sort_array(F.collect_list(F.struct("movement", "quarter_start")))
+    amounts = F.col("quarters.movement")
+
+    def distance_twice(amount: Column) -> Column:
+        return F.abs(amount * 2 - F.col("usual_twice"))
+
+    flagged = F.filter(
+        "quarters",
+        lambda quarter: (F.col("spread_fourfold") > 0)
+        & (distance_twice(quarter["movement"]) * 2 > F.col("spread_fourfold") * factor),
+    )
     return (
-        movements.withColumn("n_quarters", F.count("*").over(whole))
+        movements.groupBy("reg_ans", "category")
+        .agg(quarters.alias("quarters"), F.count("*").alias("n_quarters"))
         .where(F.col("n_quarters") >= min_quarters)
-        .transform(_with_middle_sum, whole, "movement", "usual_twice")
-        .withColumn("distance_twice", distance)
-        .transform(_with_middle_sum, whole, "distance_twice", "spread_fourfold")
-        .where(F.col("spread_fourfold") > 0)
-        .where(F.col("distance_twice") * 2 > F.col("spread_fourfold") * factor)
+        .withColumn("usual_twice", _middle_sum(amounts))
+        .withColumn("distances", F.sort_array(F.transform(amounts, distance_twice)))
+        .withColumn("spread_fourfold", _middle_sum(F.col("distances")))
+        .select("*", F.inline(flagged))
         .select(
             *movements.columns,
             (F.col("usual_twice").cast("double") / 2).alias("usual"),
@@ -155,12 +168,10 @@ def movement_outliers(ledger: DataFrame, min_quarters: int = 6, factor: int = 10
     )
 
 
-def _with_middle_sum(rows: DataFrame, series: WindowSpec, value: str, name: str) -> DataFrame:
-    """Add twice the series' median: the sum of its middle two values, or its middle one doubled."""
-    off_middle = F.abs(F.col("position") * 2 - F.col("n_quarters") - 1)
-    middle = F.when(off_middle <= 1, F.col(value))
-    ranked = rows.withColumn("position", F.row_number().over(series.orderBy(value)))
-    return ranked.withColumn(name, F.min(middle).over(series) + F.max(middle).over(series))
+def _middle_sum(ordered: Column) -> Column:
+    """Return twice the median: the sum of the middle two values, or the middle one doubled."""
+    size = F.size(ordered)
+    return ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]
 
 
 def audit_sample(ledger: DataFrame, seed: int, certain_from: float = 1e8) -> DataFrame:
@@ -178,11 +189,10 @@ def audit_sample(ledger: DataFrame, seed: int, certain_from: float = 1e8) -> Dat
 
     portions = F.sequence(F.lit(1), n_copies, F.lit(_COPIES_PER_PORTION))
     copies = F.sequence(first_copy, F.least(n_copies, first_copy + (_COPIES_PER_PORTION - 1)))
+    counted = count_by(ledger, LEDGER_VALUES, "n_copies")
+    undecided = counted.where((n_copies > 1) | is_picked(F.lit(1)))
     return (
-        count_by(ledger, LEDGER_VALUES, "n_copies")
-        .where((n_copies > 1) | is_picked(F.lit(1)))
-        .withColumn("first_copy", F.explode(portions))
-        .repartition(ledger.sparkSession.sparkContext.defaultParallelism, *LEDGER_VALUES, first_copy)
+        spread(undecided.withColumn("first_copy", F.explode(portions)), "first_copy", *LEDGER_VALUES)
         .withColumn("copy_no", F.explode(copies))
         .where(is_picked(F.col("copy_no")))
         .select(*LEDGER_VALUES, chance.alias("chance"))

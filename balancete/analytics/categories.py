@@ -79,15 +79,10 @@ def insurer_sketches(ledger: DataFrame, precision: int = 14) -> DataFrame:
 
     At the default precision a sketch takes at most 16 KiB and typically errs by under 1%.
     """
-    # Spark sorts rows to build many sketches at once, so they are counted down beforehand.
-    keys = [account_category(), statement_quarter(), "reg_ans"]
     return (
-        count_by(described_and_dated(ledger), keys)
-        .groupBy("category", "quarter_start")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_agg("reg_ans", precision).alias("insurers"),
-        )
+        described_and_dated(ledger)
+        .groupBy(account_category(), statement_quarter())
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("reg_ans", precision).alias("insurers"))
     )
 
 

@@ -13,6 +13,7 @@ from balancete.operators.aggregates import sum_by
 from balancete.operators.components import label_components
 from balancete.operators.filters import match_category
 from balancete.operators.joins import lookup_join
+from balancete.operators.partitioning import spread
 from balancete.operators.similarity import similar_sets
 from balancete.schemas import MEDICAL_CLAIMS
 from balancete.sources.scratch import materialize
@@ -43,7 +44,8 @@ def similar_names(registry: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     insurers = registry.select("registro_ans", comparison_key(F.col("razao_social")).alias("name"))
     names = insurers.groupBy("name").agg(F.min("registro_ans").alias("node"))
     names = materialize(names.where(F.length("name") >= 3), "names")
-    pairs = similar_sets(names.select("node", trigrams(F.col("name")).alias("tokens")), threshold)
+    sets = spread(names, "node").select("node", trigrams(F.col("name")).alias("tokens"))
+    pairs = similar_sets(sets, threshold)
 
     holders = lookup_join(insurers, names, ["name"])
     one_side = holders.select("node", F.col("registro_ans").alias("one_id"))

@@ -18,6 +18,7 @@ from balancete.functions.text import comparison_key
 from balancete.operators.aggregates import sum_by
 from balancete.operators.filters import match_category, trailing_period
 from balancete.operators.joins import attach_names, insurer_names, lookup_join
+from balancete.operators.partitioning import spread
 from balancete.operators.ranking import top_k
 from balancete.schemas import MEDICAL_CLAIMS
 from balancete.sources.scratch import materialize
@@ -179,13 +180,13 @@ def top_spenders_backfill(
     )
     report = ["report_no", "as_of", "n_months"]
     earliest = F.add_months("as_of", -F.col("n_months"))
+    # A name has at most one row per day. Keeping those together lets its windows be summed in place.
     totals = (
-        daily.select("*", F.posexplode(F.lit(days)).alias("report_no", "as_of"))
+        spread(daily, "name_key")
+        .select("*", F.posexplode(F.lit(days)).alias("report_no", "as_of"))
         .withColumn("n_months", F.explode(F.lit(sorted(set(periods)))))
         .where(F.col("data_ref").between(earliest, F.col("as_of")))
-        .groupBy(*report, "name_key", "operadora")
-        .agg(F.sum("total").alias("total"))
-        .groupBy(*report, "name_key")
+        .groupBy("name_key", *report)
         .agg(F.min("operadora").alias("operadora"), F.sum("total").alias("total"))
     )
     just_before = Window.partitionBy("n_months", "name_key").orderBy("report_no")

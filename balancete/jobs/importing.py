@@ -13,7 +13,6 @@ from balancete.schemas import MEDICAL_CLAIMS
 from balancete.sources.delimited import REGISTRY_LAYOUT, STATEMENT_LAYOUT, read_delimited
 from balancete.sources.folders import is_registry_file, is_statement_file, read_folder
 from balancete.sources.listings import USUAL_SITE, SiteLayout
-from balancete.sources.scratch import cached
 from balancete.sources.warehouse import Warehouse
 
 
@@ -22,9 +21,9 @@ def import_registry_files(
 ) -> None:
     """Load files as one registry, in order of ``file_path``, and record those that are skipped."""
     parsed = read_delimited(files, REGISTRY_LAYOUT, fallback_encoding)
-    with cached(parsed.blocks):
-        load_registry(warehouse, parsed.records())
-        record_incidents(warehouse, skipped_files(parsed, "source_file"))
+    with parsed.read_once() as (records, outcomes):
+        load_registry(warehouse, records)
+        record_incidents(warehouse, skipped_files(outcomes, "source_file"))
 
 
 def import_statement_files(
@@ -32,9 +31,9 @@ def import_statement_files(
 ) -> None:
     """Load files as statements, reading each only once, and record those that are skipped."""
     parsed = read_delimited(files, STATEMENT_LAYOUT, fallback_encoding)
-    with cached(parsed.blocks):
-        load_statements(warehouse, parsed.records())
-        record_incidents(warehouse, skipped_files(parsed, "source_file"))
+    with parsed.read_once() as (records, outcomes):
+        load_statements(warehouse, records)
+        record_incidents(warehouse, skipped_files(outcomes, "source_file"))
 
 
 def import_files(

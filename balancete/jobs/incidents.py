@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.operators.filters import where_parsed
 from balancete.schemas import INCIDENTS
-from balancete.sources.delimited import DelimitedFiles
 from balancete.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,9 +17,10 @@ def as_incidents(rows: DataFrame, subject: str, problem: Column) -> DataFrame:
     return rows.select(F.col(subject).alias("subject"), problem.alias("problem"))
 
 
-def skipped_files(files: DelimitedFiles, *name_parts: str) -> DataFrame:
-    """Give an incident for each skipped file, named by its parts, such as archive and member."""
-    named = files.skipped().withColumn("name", F.concat_ws("!", *name_parts))
+def skipped_files(outcomes: DataFrame, *name_parts: str) -> DataFrame:
+    """Give an incident for each file that wasn't read, named by parts like archive and member."""
+    skipped = where_parsed(outcomes, F.col("outcome") != "ok")
+    named = skipped.withColumn("name", F.concat_ws("!", *name_parts))
     return as_incidents(named, "name", F.col("outcome"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from balancete.operators import statements
 from balancete.operators.filters import BALANCE_COLUMNS, distinct_quarters, in_quarters
-from balancete.operators.joins import lookup_join
+from balancete.operators.joins import lookup_join, upsert
 from balancete.operators.registry import accepted_insurers, active_insurers, rejected_insurers
 from balancete.schemas import (
     QUARANTINE,
@@ -30,10 +30,10 @@ def load_tables(
 def load_registry(warehouse: Warehouse, records: DataFrame) -> None:
     """Add the delivered insurers to the registry, each replacing a stored one with its key."""
     warehouse.create(TRACED_REGISTRY)
-    accepted = accepted_insurers(records)
-    others = warehouse.read(REGISTRY).join(accepted, "registro_ans", "left_anti")
-    warehouse.replace(TRACED_REGISTRY, others.unionByName(accepted, allowMissingColumns=True))
-    warehouse.append(REGISTRY_QUARANTINE, rejected_insurers(records, accepted))
+    with cached(accepted_insurers(records).select(*TRACED_REGISTRY.columns)) as accepted:
+        stored = warehouse.read(REGISTRY)
+        warehouse.replace(TRACED_REGISTRY, upsert(stored, accepted, ["registro_ans"]))
+        warehouse.append(REGISTRY_QUARANTINE, rejected_insurers(records, accepted))
 
 
 def load_statements(warehouse: Warehouse, records: DataFrame) -> None:

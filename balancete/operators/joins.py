@@ -61,6 +61,22 @@ def salted_join(
     )
 
 
+def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each changed row replace the stored one with its unique key, or add it.
+
+    A stored column that the changes lack becomes null in the changed rows.
+    """
+    values = [name for name in stored.columns if name not in key]
+    changed = changes.select(*key, F.struct("*").alias("change"))
+    columns = [
+        F.when(F.col("change").isNull(), F.col(name))
+        .otherwise(F.col("change")[name] if name in changes.columns else None)
+        .alias(name)
+        for name in values
+    ]
+    return stored.join(changed, list(key), "full").select(*key, *columns)
+
+
 def insurer_keys(registry: DataFrame) -> DataFrame:
     """Return the registry's keys under the name that ledger rows use for them."""
     return registry.select(F.col("registro_ans").alias("reg_ans"))

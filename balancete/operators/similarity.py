@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.aggregates import count_by
+from balancete.operators.filters import where_parsed
 from balancete.operators.joins import lookup_join
+from balancete.operators.partitioning import spread
 from balancete.sources.scratch import materialize
 
 
@@ -21,9 +23,10 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     text, cut = F.col("text"), F.col("cut")
     head = F.left(text, F.shiftright(cut, 1))
     tail = F.substr(text, F.shiftright(cut + 1, 1) + 1)
-    splits = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) * 2))).select(
-        "node", F.xxhash64(head, tail).alias("high"), F.xxhash64(F.lit(1), head, tail).alias("low")
-    )
+    cuts = F.explode(F.sequence(F.lit(0), F.length(text) * 2))
+    # Two hashes make 128 bits, too many for different splits ever to meet by chance.
+    hashes = {"high": F.xxhash64(head, tail), "low": F.xxhash64(F.lit(1), head, tail)}
+    splits = spread(texts, "node").withColumn("cut", cuts).withColumns(hashes)
     other = F.min("node").over(Window.partitionBy("high", "low"))
     return splits.select("node", other.alias("other")).where(F.col("node") != F.col("other"))
 
@@ -43,18 +46,18 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ordered = materialize(_rarest_first(sets), "token-sets")
     others = ordered.select(F.col("node").alias("other"), F.col("tokens").alias("other_tokens"))
     shared, either = F.col("shared"), F.size("tokens") + F.size("other_tokens") - F.col("shared")
-    return (
+    compared = (
         _candidates(ordered, threshold)
         .join(ordered, "node")
         .join(others, "other")
         .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")))
-        .where(shared >= _at_least(either, threshold))
-        .select("node", "other", (shared / either).alias("similarity"))
     )
+    similar = where_parsed(compared, shared >= _at_least(either, threshold))
+    return similar.select("node", "other", (shared / either).alias("similarity"))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    tokens = sets.select("node", F.explode("tokens").alias("token"))
+    tokens = sets.select("node", F.explode_outer("tokens").alias("token"))
     counts = materialize(count_by(tokens, ["token"], "n_sets"), "token-counts")
     by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "token")))
     counted = lookup_join(tokens, counts, ["token"])

@@ -20,7 +20,7 @@ from balancete.schemas import LEDGER_VALUES, MAX_TEXT_LENGTH, RECORD_ID
 FAULTS = ("bad_key", "long_description", "bad_amount", "unknown_insurer")
 
 # Records are duplicates if they come from one file and agree in all typed values.
-DUPLICATE_KEY = ("source_file", *LEDGER_VALUES)
+DUPLICATE_KEY = (*LEDGER_VALUES, "source_file")
 
 # How many records the chunked loader handles at a time.
 CHUNK_SIZE = 50_000
@@ -122,7 +122,9 @@ def _with_reason(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 def without_records(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Drop the rows whose file and record number occur in ``others``."""
-    return rows.join(others.select(*RECORD_ID).hint("merge"), list(RECORD_ID), "left_anti")
+    # Record numbers compress so well that Spark would take millions of them for a small table.
+    ids = others.select("record_no", "source_file").hint("merge")
+    return rows.join(ids, ids.columns, "left_anti")
 
 
 def without_duplicates_of(rows: DataFrame, ledger: DataFrame) -> DataFrame:

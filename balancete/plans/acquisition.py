@@ -57,7 +57,7 @@ def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read statement records straight out of the archives, reporting what has to be skipped."""
     members = archives.expand_archives(read_table(spark, data_dir, DOWNLOADS))
-    log_incidents(skipped_files(members, "file_url", "member_name"))
+    log_incidents(skipped_files(members.outcomes(), "file_url", "member_name"))
     return members.records().drop("cd_conta")
 
 

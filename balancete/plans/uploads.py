@@ -50,7 +50,7 @@ def read_latin1_files(
 def _statement_records(files: DataFrame, fallback_encoding: str | None = None) -> DataFrame:
     statements = files.where(folders.is_statement_file())
     parsed = delimited.read_delimited(statements, delimited.STATEMENT_LAYOUT, fallback_encoding)
-    log_incidents(skipped_files(parsed, "source_file"))
+    log_incidents(skipped_files(parsed.outcomes(), "source_file"))
     return parsed.records().drop("cd_conta")
 
 

@@ -23,7 +23,7 @@ BLOCK_COLUMNS = "fault string, header string, first_record bigint, records array
 BLOCK_RECORDS = 10_000
 
 # A non-empty record: plain text, quoted fields, stray quotes and lone carriage returns.
-_RECORD = r'(?:[^"\r\n]++|(?<![^;\n])"(?:[^"]++|"")*+"?|"|\r(?!\n))++'
+_RECORD = r'(?:[^"\r\n]+|(?<![^;\n])"(?:[^"]+|"")*+"?|"|\r(?!\n))++'
 
 
 def is_utf8(content: Column) -> Column:
@@ -72,12 +72,10 @@ def _inline_blocks(
             F.slice(lines, start + 2, BLOCK_RECORDS).alias("records"),
         ),
     )
-    split = files.select(*keep, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
-    return split.select(
-        *keep,
-        F.when(lines.isNull(), "not_utf8").alias("fault"),
-        F.get(lines, 0).alias("header"),
-        F.inline_outer(blocks),
+    return (
+        files.select(*keep, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
+        .withColumns({"fault": F.when(lines.isNull(), "not_utf8"), "header": F.get(lines, 0)})
+        .select(*keep, "fault", "header", F.inline_outer(blocks))
     )
 
 

@@ -5,15 +5,18 @@ encoding errors. Here each block carries its file's header, so files of any layo
 All values stay text. Empty fields, and fields that a short record lacks, are null.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.sources.blocks import file_blocks
+from balancete.sources.scratch import cached
 
 _BLOCK_FIELDS = ("fault", "header", "first_record", "records")
-_FIELD = r'((?:"(?:[^"]++|"")*+")?+[^;]*+);'
+_FIELD = r'((?:"[^"]*")*+[^;]*);'
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ REGISTRY_LAYOUT = Layout(required={"Registro_ANS": "registro_ans", "Razao_Social
 
 @dataclass(frozen=True)
 class DelimitedFiles:
-    """Files of one layout, cut into blocks. Cache ``blocks`` to read the files only once."""
+    """Files of one layout, cut into blocks. All other columns of the blocks identify the file."""
 
     blocks: DataFrame
     layout: Layout
@@ -50,34 +53,19 @@ class DelimitedFiles:
 
     def records(self) -> DataFrame:
         """Give one row per record of the usable files; ``record_no`` counts from 0 in each."""
-        columns = self.layout.required | self.layout.optional
-        file_id = self._file_id
-        positions = [
-            (F.array_position("names", name) - 1).cast("int").alias(f"{column}_at")
-            for name, column in columns.items()
-        ]
-        usable = F.when(F.col("outcome") == "ok", F.col("records"))
-        bound = self._with_outcome(self.blocks.hint("rebalance", *file_id, "first_record"))
-        split = (
-            bound.select("*", *positions)
-            .select("*", F.posexplode(usable).alias("offset", "record"))
-            .withColumn("fields", _split_fields(F.col("record")))
-        )
-        values = [
-            _value(F.get("fields", F.col(f"{column}_at"))).alias(column)
-            for column in columns.values()
-        ]
-        record_no = (F.col("first_record") + F.col("offset")).alias("record_no")
-        return split.select(*file_id, record_no, *values)
+        return _records_of(self._parse())
 
     def outcomes(self) -> DataFrame:
         """Give one row per file with its ``outcome``: ``ok``, or why it is skipped."""
         first_blocks = self.blocks.where(F.col("first_record") == 0)
         return self._with_outcome(first_blocks).select(*self._file_id, "outcome")
 
-    def skipped(self) -> DataFrame:
-        """List the files that give no records because they are unreadable or lack a column."""
-        return self.outcomes().where(F.col("outcome") != "ok")
+    @contextmanager
+    def read_once(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Provide `records` and `outcomes` for several actions, from a single read of the files."""
+        with cached(self._parse()) as parsed:
+            first_rows = parsed.where(F.zeroifnull("record_no") == 0)
+            yield _records_of(parsed), first_rows.select(*self._file_id, "outcome")
 
     def summary(self) -> DataFrame:
         """Give each file's outcome, header, missing columns and number of records."""
@@ -93,6 +81,28 @@ class DelimitedFiles:
             .agg(F.sum(F.when(has_header, F.size("records"))).alias("n_records"))
         )
 
+    def _parse(self) -> DataFrame:
+        """Give the records with their file's outcome, and one unnumbered row for a file without."""
+        columns = self.layout.required | self.layout.optional
+        file_id = self._file_id
+        positions = [
+            (F.array_position("names", name) - 1).cast("int").alias(f"{column}_at")
+            for name, column in columns.items()
+        ]
+        usable = F.when(F.col("outcome") == "ok", F.col("records"))
+        bound = self._with_outcome(self.blocks.hint("rebalance", *file_id, "first_record"))
+        split = (
+            bound.select("*", *positions)
+            .select("*", F.posexplode_outer(usable).alias("offset", "record"))
+            .withColumn("fields", _split_fields(F.col("record")))
+        )
+        values = [
+            _value(F.get("fields", F.col(f"{column}_at"))).alias(column)
+            for column in columns.values()
+        ]
+        record_no = (F.col("first_record") + F.col("offset")).alias("record_no")
+        return split.select(*file_id, "outcome", record_no, *values)
+
     def _with_outcome(self, blocks: DataFrame) -> DataFrame:
         outcome = (
             F.when(F.col("fault").isNotNull(), F.col("fault"))
@@ -115,6 +125,10 @@ def read_delimited(
     return DelimitedFiles(file_blocks(named, ["source_file"], fallback_encoding), layout)
 
 
+def _records_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("record_no").isNotNull()).drop("outcome")
+
+
 def _split_fields(record: Column) -> Column:
     """Split at the semicolons outside quotes. The fields keep their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD), 1)

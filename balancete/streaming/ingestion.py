@@ -10,7 +10,6 @@ from balancete.schemas import FILE_LOG, QUARANTINE, RAW_STATEMENTS, REGISTRY, TR
 from balancete.sources.archives import expand_archives
 from balancete.sources.delimited import STATEMENT_LAYOUT, read_delimited
 from balancete.sources.folders import is_statement_file
-from balancete.sources.scratch import cached
 from balancete.sources.warehouse import Warehouse
 from balancete.streaming.batches import Progress, start_stream
 
@@ -27,10 +26,10 @@ def import_arriving_files(
         append = warehouse.append_missing if is_replay else warehouse.append
         outcome = F.when(F.col("outcome") == "ok", "loaded").otherwise("skipped")
         parsed = read_delimited(batch, STATEMENT_LAYOUT, fallback_encoding)
-        with cached(parsed.blocks):
-            load(warehouse, parsed.records())
-            record_incidents(warehouse, skipped_files(parsed, "source_file"), is_replay)
-            append(FILE_LOG, parsed.outcomes().withColumn("outcome", outcome))
+        with parsed.read_once() as (records, outcomes):
+            load(warehouse, records)
+            record_incidents(warehouse, skipped_files(outcomes, "source_file"), is_replay)
+            append(FILE_LOG, outcomes.withColumn("outcome", outcome))
 
     return start_stream(files.where(is_statement_file()), write_batch, progress)
 
@@ -43,10 +42,9 @@ def expand_arriving_archives(
 
     def write_batch(batch: DataFrame, is_replay: bool) -> None:
         append = warehouse.append_missing if is_replay else warehouse.append
-        members = expand_archives(batch, ["file_url", "fetched_at"])
-        with cached(members.blocks):
-            append(RAW_STATEMENTS, members.records())
-            skipped = skipped_files(members, "file_url", "member_name")
+        with expand_archives(batch, ["file_url", "fetched_at"]).read_once() as (records, outcomes):
+            append(RAW_STATEMENTS, records)
+            skipped = skipped_files(outcomes, "file_url", "member_name")
             record_incidents(warehouse, skipped, is_replay)
 
     return start_stream(downloads, write_batch, progress)
@@ -64,7 +62,6 @@ def load_arriving_records(
     warehouse.create(TRACED_LEDGER, QUARANTINE)
 
     def write_batch(batch: DataFrame, _is_replay: bool) -> None:
-        with cached(batch):
-            top_up_statements(warehouse, batch)
+        top_up_statements(warehouse, batch)
 
     return start_stream(records, write_batch, progress)

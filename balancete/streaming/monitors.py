@@ -15,7 +15,7 @@ from balancete.analytics.rankings import BOTH_PERIODS, rank_periods, rows_per_pe
 from balancete.operators.aggregates import sum_by
 from balancete.operators.balances import FILING_ORDER, account_records
 from balancete.operators.filters import distinct_quarters, in_quarters
-from balancete.operators.joins import keep_active
+from balancete.operators.joins import keep_active, upsert
 from balancete.schemas import (
     ACCOUNT_ID,
     DAILY_INTAKE,
@@ -84,9 +84,9 @@ def track_restatements(
         with cached(updated):
             quarters = distinct_quarters(updated)
             listed = in_quarters(warehouse.read(RESTATED_ACCOUNTS), quarters)
-            untouched = listed.join(updated.hint("merge"), list(ACCOUNT_ID), "left_anti")
-            restated = updated.where(F.col("first_closing") != F.col("latest_closing"))
-            rows = untouched.unionByName(keep_active(restated, registry))
+            merged = upsert(listed, updated, ACCOUNT_ID)
+            restated = merged.where(F.col("first_closing") != F.col("latest_closing"))
+            rows = keep_active(restated, registry)
             warehouse.replace_partitions(RESTATED_ACCOUNTS, rows, clear=quarters)
 
     return start_stream(accounts, publish, progress, "update")

@@ -5,6 +5,7 @@ import pytest
 
 from balancete.session import build_session
 from balancete.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_folder
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -19,7 +20,10 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # These three only shorten the start of each of the many tiny queries.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,17 +31,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """A data folder with a few hundred insurers."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """The usual tables, and the copy of them that has further nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("The test data has no odd copy")
-    return str(folder)
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A data folder of hand-made borderline rows."""
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture
