@@ -1,8 +1,10 @@
 """Cluster insurers by the make-up of their costs, so that each can be compared with similar ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +60,13 @@ def _assign(profiles: DataFrame, n_groups: int, seeds: range) -> DataFrame:
         return profiles.withColumn("peer_group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
 
-    # Fitting on distinct profiles keeps a very common one from being chosen as several centres.
-    with cached(points.groupBy("features").count()) as distinct:
-        kmeans = KMeans(
-            k=n_groups, weightCol="count", predictionCol="peer_group", maxIter=100, tol=1e-4
-        )
-        models = [kmeans.setSeed(seed).fit(distinct) for seed in seeds]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    # Distinct profiles and a seeding step per group keep a very common profile from hiding others.
+    kmeans = KMeans(k=n_groups, initSteps=n_groups, weightCol="count", maxIter=100, solver="row")
+    with cached(points.groupBy("features").count()) as distinct, ThreadPoolExecutor() as starts:
+
+        @inheritable_thread_target(profiles.sparkSession)
+        def fit(seed: int) -> KMeansModel:
+            return kmeans.fit(distinct, {kmeans.seed: seed})
+
+        best = min(starts.map(fit, seeds), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).withColumnRenamed("prediction", "peer_group").drop("features")

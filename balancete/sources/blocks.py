@@ -42,7 +42,7 @@ def file_blocks(
         return _inline_blocks(files, keep, fallback_encoding)
     streamed = map_files(
         files.where(F.col("location").isNotNull()),
-        lambda location: stream_blocks(partial(open_file, location), fallback_encoding),
+        partial(_stored_blocks, fallback_encoding=fallback_encoding),
         arguments=["location"],
         keep=keep,
         returns=BLOCK_COLUMNS,
@@ -79,6 +79,14 @@ def _inline_blocks(
     )
 
 
+def _stored_blocks(location: str, fallback_encoding: str | None) -> Iterator[dict]:
+    try:
+        open_file(location).close()
+    except FileNotFoundError:
+        return iter([{"fault": "missing_file", "first_record": 0}])
+    return stream_blocks(partial(open_file, location), fallback_encoding)
+
+
 def stream_blocks(
     open_stream: Callable[[], BinaryIO], fallback_encoding: str | None = None
 ) -> Iterator[dict]:

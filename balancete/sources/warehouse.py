@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class Warehouse:
     @cached_property
     def folder(self) -> str:
         """The folder that holds the files of all tables."""
-        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        return unquote(self.spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
 
     def exists(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
@@ -107,6 +108,21 @@ class Warehouse:
         """List the dated quarters of a table from the catalog, without reading its rows."""
         return sorted(map(date.fromisoformat, self._partitions(table) - {_NULL_PARTITION}))
 
+    def superseded_files(self) -> DataFrame:
+        """List the files in the database's folder that no table reads any rows from.
+
+        They are what replacements left behind. Their owner can delete them when no job is running.
+        """
+        path = F.col("_metadata.file_path").alias("file_path")
+        files = self.spark.read.load(
+            self.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
+        ).select(path, F.col("length").alias("n_bytes"))
+        for table in self.spark.catalog.listTables(self.database):
+            if table.tableType in ("MANAGED", "EXTERNAL"):
+                in_use = self.spark.table(self._name(table)).select(path).distinct()
+                files = files.join(in_use, "file_path", "left_anti")
+        return files
+
     def _name(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}`"
 

@@ -1,9 +1,9 @@
 """Fetch a table of addresses from inside Spark tasks, recording failures instead of raising them."""
 
-import time
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -27,7 +27,7 @@ def http_get(url: str, attempts: int = 3, timeout: float = 120) -> tuple[int, by
     """Get an address, pausing and trying again after network and server errors."""
     status = NO_RESPONSE
     for attempt in range(attempts):
-        time.sleep(attempt**2)
+        sleep(attempt**2)
         try:
             with urlopen(quote(url, _URL_PUNCTUATION), timeout=timeout) as response:
                 return response.status, response.read()
