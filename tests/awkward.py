@@ -35,7 +35,7 @@ SITE = "https://data.example/FTP/one/"
 
 STORED_NAMES = {
     1: "ALFA SAÚDE E VIDA LTDA",
-    2: "alfa saúde e vida ltda",
+    2: "alfa sau\N{COMBINING ACUTE ACCENT}de e vida ltda",
     3: "ALFA SAUDE E VIDA LTDA.",
     4: None,
     5: None,
@@ -72,7 +72,7 @@ DELIVERED_INSURERS = [
 
 def _stored_ledger() -> list[tuple]:
     typos = [CLAIMS_AS_LOADED[:-1], CLAIMS_AS_LOADED[:-2], CLAIMS_AS_LOADED[:-4]]
-    spellings = [CLAIMS_AS_LOADED.lower(), CLAIMS_AS_LOADED.replace("U", "Ú")]
+    spellings = [CLAIMS_AS_LOADED.lower(), CLAIMS_AS_LOADED.replace("U", "U\N{COMBINING ACUTE ACCENT}")]
     others = [MEDICAL_CLAIMS + " ", MEDICAL_CLAIMS.replace(" ", "\xa0", 1), None, "", "A", "AB", "b"]
     edges = ["2024-09-29", "2024-09-30", "2023-12-30", "2023-12-31", "2022-11-28", "2022-11-27"]
     far = [None, "1000-01-01", "9999-12-31", "2025-06-30", "2025-07-01"]
@@ -102,7 +102,8 @@ def _statement_lines() -> list[tuple]:
     grouped = ["1.234,56", " -1.234,565 ", "1.234,560", "2.000,00", "2000", "1234.567,00", "1.234"]
     dates = [None, "", "31/02/2024", "1/4/2024", "2024-4-1", " 2025-10-01 ", "01/01/0999"]
     dates += ["01/01/1000", "31/12/9999", "30/09/2025", "2024-10-01 00:00:00", "31/12/2023"]
-    texts = [None, "", "!!!", "é" * 255, "é" * 256, "x" * 255 + "!" * 9, "a\xa0b\x1c\nK ßº"]
+    texts = [None, "", "!!!", "é" * 255, "é" * 256, "x" * 255 + "!" * 9]
+    texts += ["a\xa0b\x1c\n\N{KELVIN SIGN} ßº"]
     tree = {"4": "60", "41": "30", "4101": "10", "4102": "20,01", " 4230001 ": "30", "5": "1"}
     correction = {"file": "in/4T2024.r1.csv", "received": LATER}
     return numbered(
@@ -144,7 +145,7 @@ UPLOADS = {
     "a/1T2025.csv": _statement_file("3", insurer="2", dated="2025-01-01"),
     "b/unknown.csv": _statement_file("9", insurer="4"),
     "b/reordered.csv": (
-        '﻿\r\n"VL_SALDO_FINAL";NOTE;DATA;REG_ANS;DESCRICAO;VL_SALDO_INICIAL;DATA\r\n'
+        '\N{BOM}\r\n"VL_SALDO_FINAL";NOTE;DATA;REG_ANS;DESCRICAO;VL_SALDO_INICIAL;DATA\r\n'
         '7;"a;\r\n""b""";1/10/2025;3;"x\n\ny";0;other;surplus\r\n\r\n'
         '"";;;3\r\n \r\n;\r\n8;;;3;lone\rreturn;0'
     ),
@@ -152,7 +153,7 @@ UPLOADS = {
     "b/latin1 short.csv": "DATA;DESCRIÇÃO\n1;2\n".encode("latin-1"),
     "b/late bad byte.csv": _statement_file("5").encode() + b"\xff",
     "b/empty.csv": b"",
-    "b/blank.csv": "﻿\n\r\n",
+    "b/blank.csv": "\N{BOM}\n\r\n",
     "b/header only.csv": HEADER,
     "b/lower.csv": _statement_file("5").lower(),
     "b/4T2025.CSV": _statement_file("5"),

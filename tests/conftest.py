@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from balancete.schemas import REGISTRY
 from balancete.session import build_session
 from balancete.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_folder
+from tests.builders import registry
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -52,6 +54,13 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def registered(spark, warehouse) -> Warehouse:
+    """A database whose registry has the insurers 1 and 2."""
+    warehouse.append(REGISTRY, registry(spark, {1: "ALFA", 2: "BETA"}))
+    return warehouse
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -1,11 +1,17 @@
-"""Comparing results, and running SQL over a data folder."""
+"""Running SQL over a data folder, comparing results, and interrupting jobs."""
 
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from balancete.schemas import LEDGER, QUARANTINE, Table
+from balancete.sources.warehouse import Warehouse
+
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL over the folder's tables and return the column names and the rows."""
@@ -37,3 +43,39 @@ def assert_same_rows(actual, expected) -> None:
                 for value in wanted
             )
     assert len(actual) == len(expected)
+
+
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(warehouse: Warehouse, method: str, table: Table):
+    """Make a job stop just as it is about to call a writing method for the table."""
+    write = getattr(warehouse, method)
+
+    def stop_or_write(target, *args, **kwargs):
+        if target.name == table.name:
+            raise Stopped(f"Stopped before {method} of {table.name}")
+        write(target, *args, **kwargs)
+
+    with patch.object(warehouse, method, stop_or_write):
+        with pytest.raises(Exception, match="Stopped before"):
+            yield
+
+
+def fates(warehouse: Warehouse) -> list[str]:
+    """Say for every stored record, in order of their numbers, whether it loaded or why not."""
+    loaded = warehouse.read(LEDGER).selectExpr("record_no", "'loaded'")
+    refused = warehouse.read(QUARANTINE).select("record_no", "reason")
+    return [fate for _, fate in rows(loaded.union(refused))]
+
+
+def ledger_rows(warehouse: Warehouse, table: Table = LEDGER) -> list[tuple]:
+    return rows(warehouse.read(table).select(*LEDGER.columns))
