@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.analytics.measures import statement_quarter
-from balancete.functions.dates import parse_date, quarter_end, quarter_number
-from balancete.functions.numbers import or_zero, parse_key
+from balancete.functions.dates import quarter_end, quarter_number
+from balancete.functions.numbers import or_zero
 from balancete.functions.paths import file_quarter_start
 from balancete.operators.aggregates import count_by
+from balancete.operators.columns import parse_amounts, parse_dates, parse_keys
 from balancete.operators.filters import drop_missing, where_parsed
 from balancete.operators.joins import lookup_join
 from balancete.operators.ranking import value_at_percent
-from balancete.operators.statements import FAULTS, check_statements, parse_amounts
+from balancete.operators.statements import FAULTS, check_statements
 from balancete.schemas import LEDGER_VALUES, RECORD_ID, STATEMENT_FIELDS
 from balancete.sources.archives import inspect_archives
 from balancete.sources.blocks import file_blocks
@@ -87,25 +88,17 @@ def column_profile(records: DataFrame) -> DataFrame:
 
 def misdated_records(records: DataFrame) -> DataFrame:
     """Find records dated outside the quarter that their file is named for."""
-    dated = records.select(
-        *RECORD_ID,
-        file_quarter_start(F.col("source_file")).alias("file_quarter"),
-        parse_date(F.col("data_ref")).alias("data_ref"),
-    )
+    file_quarter = file_quarter_start(F.col("source_file")).alias("file_quarter")
+    dated = parse_dates(records).select(*RECORD_ID, file_quarter, "data_ref")
     distance = quarter_number(F.col("data_ref")) - quarter_number(F.col("file_quarter"))
     return where_parsed(dated.withColumn("quarters_off", distance), F.col("quarters_off") != 0)
 
 
 def filing_delays(records: DataFrame) -> DataFrame:
     """Measure how many days after each quarter's end the insurers' filings first arrive."""
-    parsed = records.select(
-        parse_key(F.col("reg_ans")).alias("reg_ans"),
-        parse_date(F.col("data_ref")).alias("data_ref"),
-        "received_at",
-    )
     first_day = F.min("received_at").cast("date")
     per_delay = (
-        drop_missing(parsed, ["reg_ans", "data_ref"])
+        drop_missing(parse_dates(parse_keys(records)), ["reg_ans", "data_ref"])
         .withColumn("quarter_start", statement_quarter())
         .groupBy("reg_ans", "quarter_start")
         .agg(
@@ -135,11 +128,10 @@ def filing_delays(records: DataFrame) -> DataFrame:
 def daily_intake(records: DataFrame) -> DataFrame:
     """Count records and their faults per day of arrival, on a table or a stream."""
     lacks_amount = F.col("vl_saldo_inicial").isNull() | F.col("vl_saldo_final").isNull()
-    flags = parse_amounts(records).select(
-        F.col("received_at").cast("date").alias("received_on"),
-        parse_key(F.col("reg_ans")).isNull().alias("bad_key"),
-        lacks_amount.alias("bad_amount"),
-        parse_date(F.col("data_ref")).isNull().alias("bad_date"),
+    parsed = records.transform(parse_keys).transform(parse_amounts).transform(parse_dates)
+    return parsed.groupBy(F.col("received_at").cast("date").alias("received_on")).agg(
+        F.count("*").alias("n_records"),
+        F.count_if(F.col("reg_ans").isNull()).alias("n_bad_key"),
+        F.count_if(lacks_amount).alias("n_bad_amount"),
+        F.count_if(F.col("data_ref").isNull()).alias("n_bad_date"),
     )
-    faults = [F.count_if(fault).alias(f"n_{fault}") for fault in flags.columns[1:]]
-    return flags.groupBy("received_on").agg(F.count("*").alias("n_records"), *faults)

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators import statements
-from balancete.operators.filters import BALANCE_COLUMNS, distinct_quarters, in_quarters
+from balancete.operators.columns import repair_amounts
+from balancete.operators.filters import distinct_quarters, in_quarters
 from balancete.operators.joins import lookup_join, upsert
 from balancete.operators.registry import accepted_insurers, active_insurers, rejected_insurers
 from balancete.schemas import (
+    BALANCE_COLUMNS,
     QUARANTINE,
     RECORD_ID,
     REGISTRY,
@@ -31,8 +33,8 @@ def load_registry(warehouse: Warehouse, records: DataFrame) -> None:
     """Add the delivered insurers to the registry, each replacing a stored one with its key."""
     warehouse.create(TRACED_REGISTRY)
     with cached(accepted_insurers(records).select(*TRACED_REGISTRY.columns)) as accepted:
-        stored = warehouse.read(REGISTRY)
-        warehouse.replace(TRACED_REGISTRY, upsert(stored, accepted, ["registro_ans"]))
+        merged = upsert(warehouse.read(REGISTRY), accepted, ["registro_ans"])
+        warehouse.replace(TRACED_REGISTRY, merged.hint("rebalance", "registro_ans"))
         warehouse.append_missing(REGISTRY_QUARANTINE, rejected_insurers(records, accepted))
 
 
@@ -96,7 +98,7 @@ def recover_grouped_amounts(warehouse: Warehouse) -> DataFrame:
     """
     warehouse.require(TRACED_LEDGER, QUARANTINE)
     refused = warehouse.read(QUARANTINE).where(F.col("reason") == "bad_amount")
-    repaired = statements.repair_amounts(refused.drop("reason"))
+    repaired = repair_amounts(refused.drop("reason"))
     passing = statements.accepted_statements(repaired, _active_insurers(warehouse))
     passing = materialize(passing, "repaired")
 

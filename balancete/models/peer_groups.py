@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.numbers import ratio
-from balancete.sources.scratch import cached, materialize
+from balancete.sources.scratch import materialize
 
 # The two-digit accounts that divide an insurer's costs.
 COST_ACCOUNTS = tuple(str(code) for code in range(40, 50))
@@ -60,13 +60,13 @@ def _assign(profiles: DataFrame, n_groups: int, seeds: range) -> DataFrame:
         return profiles.withColumn("peer_group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
 
-    # Distinct profiles and a seeding step per group keep a very common profile from hiding others.
-    kmeans = KMeans(k=n_groups, initSteps=n_groups, weightCol="count", maxIter=100, solver="row")
-    with cached(points.groupBy("features").count()) as distinct, ThreadPoolExecutor() as starts:
+    # A seeding step per group finds even profiles that are rare and lie close to a common one.
+    kmeans = KMeans(k=n_groups, initSteps=n_groups, maxIter=100, solver="row")
 
-        @inheritable_thread_target(profiles.sparkSession)
-        def fit(seed: int) -> KMeansModel:
-            return kmeans.fit(distinct, {kmeans.seed: seed})
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return kmeans.fit(points, {kmeans.seed: seed})
 
+    with ThreadPoolExecutor() as starts:
         best = min(starts.map(fit, seeds), key=lambda model: model.summary.trainingCost)
     return best.transform(points).withColumnRenamed("prediction", "peer_group").drop("features")

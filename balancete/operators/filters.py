@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.dates import quarter_start
 from balancete.functions.text import same_text
-
-BALANCE_COLUMNS = ("vl_saldo_inicial", "vl_saldo_final")
+from balancete.schemas import BALANCE_COLUMNS
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:

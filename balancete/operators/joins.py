@@ -9,6 +9,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 # A key is salted from this share of the rows, so there are at most a thousand salted keys.
 _HOT_SHARE = 0.001
+_SALTS_PER_CORE = 4
+
+# What a value takes in a broadcast hash table, besides its text.
 _FIELD_BYTES = 24
 
 
@@ -44,15 +47,18 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle both sides, spreading the facts of each hot key over all cores of the cluster.
 
-    One pass over the keys finds the hot ones, and only their dimension rows are replicated. The
-    salt is the input partition: it separates even identical rows and is the same on a retry.
+    One pass over the keys finds the hot ones, and only their dimension rows are replicated. A
+    fact's salt comes from its exact numbers and its input partition, so it parts even identical
+    rows and, unlike a random salt, is the same when a lost task is run again.
     """
-    n_salts = facts.sparkSession.sparkContext.defaultParallelism
+    n_salts = _SALTS_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
     hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
 
-    one_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    numbers = [name for name, kind in facts.dtypes if kind.startswith(("bigint", "decimal"))]
+    row_hash = F.hash(F.spark_partition_id(), *numbers)
+    one_salt = F.when(is_hot, F.pmod(row_hash, F.lit(n_salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return (
         facts.withColumn("salt", one_salt)

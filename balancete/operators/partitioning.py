@@ -1,8 +1,21 @@
-"""Sharing out rows that are small but about to cause much work."""
+"""The two places where rows are moved for the sake of even tasks, not of a result."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_WRITERS_PER_VALUE = 4
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all cores. Spark sizes tasks by bytes, and would give such rows too few."""
+    """Hash small rows that will cause much work over all cores; Spark sizes tasks only by bytes."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def gather_for_writing(rows: DataFrame, partition: str) -> DataFrame:
+    """Arrange rows so that a partitioned write gives few, well-sized files.
+
+    A rare value goes to a handful of tasks instead of leaving a tiny file in each. A common one
+    doesn't stay in that handful: a rebalance splits whatever exceeds Spark's advisory size.
+    """
+    numbered = rows.withColumn("writer_no", F.spark_partition_id() % _WRITERS_PER_VALUE)
+    return numbered.hint("rebalance", partition, "writer_no").drop("writer_no")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.numbers import parse_key
 from balancete.operators.aggregates import first_per_group
+from balancete.operators.columns import parse_keys
 from balancete.schemas import MAX_TEXT_LENGTH, RECORD_ID
 
 
@@ -27,14 +28,12 @@ def accepted_insurers(records: DataFrame) -> DataFrame:
     Records are ordered by file and position. Their other columns stay as delivered.
     """
     valid = _with_source(records).where(_fault().isNull())
-    keyed = valid.withColumn("registro_ans", parse_key(F.col("registro_ans")))
-    return first_per_group(keyed, ["registro_ans"], RECORD_ID)
+    return first_per_group(parse_keys(valid), ["registro_ans"], RECORD_ID)
 
 
 def accepted_keys(records: DataFrame) -> DataFrame:
     """Give only the ``registro_ans`` of `accepted_insurers`, which needs no order."""
-    keys = records.where(_fault().isNull()).select(parse_key(F.col("registro_ans")))
-    return keys.toDF("registro_ans").distinct()
+    return parse_keys(records.where(_fault().isNull())).select("registro_ans").distinct()
 
 
 def rejected_insurers(records: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -46,7 +45,8 @@ def rejected_insurers(records: DataFrame, accepted: DataFrame) -> DataFrame:
 def key_violations(records: DataFrame) -> DataFrame:
     """List what a primary key forbids: repeated keys, and null or invalid ones as the key null."""
     return (
-        records.groupBy(parse_key(F.col("registro_ans")).alias("registro_ans"))
+        parse_keys(records)
+        .groupBy("registro_ans")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("razao_social").alias("n_names"),

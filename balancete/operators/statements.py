@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.dates import parse_date
-from balancete.functions.numbers import parse_amount, parse_key, remove_grouping
+from balancete.functions.numbers import parse_amount, parse_key
 from balancete.functions.text import clean_text
 from balancete.operators.aggregates import first_per_group
-from balancete.operators.filters import BALANCE_COLUMNS, where_parsed
+from balancete.operators.filters import where_parsed
 from balancete.operators.joins import insurer_keys, lookup_join
 from balancete.schemas import LEDGER_VALUES, MAX_TEXT_LENGTH, RECORD_ID
 
@@ -36,11 +36,6 @@ def _typed_values(fold_accents: bool = True) -> dict[str, Column]:
     }
 
 
-def parse_amounts(records: DataFrame) -> DataFrame:
-    """Replace the text of both balances by exact amounts, null where it is invalid."""
-    return records.withColumns({name: parse_amount(F.col(name)) for name in BALANCE_COLUMNS})
-
-
 def conform_schema(records: DataFrame) -> DataFrame:
     """Type every record without dropping any, naming the columns that didn't fit in ``misfits``."""
     given = {f"has_{name}": F.col(name).isNotNull() for name in LEDGER_VALUES}
@@ -134,11 +129,6 @@ def without_duplicates_of(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.join(held.hint("merge"), same, "left_anti")
 
 
-def repair_amounts(records: DataFrame) -> DataFrame:
-    """Remove thousands separators from the text of both balances."""
-    return records.withColumns({name: remove_grouping(F.col(name)) for name in BALANCE_COLUMNS})
-
-
 def dedupe_first(records: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Keep each insurer's first record in every chunk of a file, whether or not it is valid.
 

@@ -5,33 +5,28 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions import text
-from balancete.functions.dates import parse_date
-from balancete.functions.numbers import parse_key
-from balancete.operators import filters, joins, registry, statements
-from balancete.schemas import RECORD_ID, REGISTRY_LINES, STATEMENT_LINES
+from balancete.operators import columns, filters, joins, registry, statements
+from balancete.schemas import BALANCE_COLUMNS, RECORD_ID, REGISTRY_LINES, STATEMENT_LINES
 from balancete.sources.datasets import read_table, read_tables
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove special characters from descriptions, with and without folding accents first."""
-    return read_table(spark, data_dir, STATEMENT_LINES).select(
-        *RECORD_ID,
-        text.clean_text(F.col("descricao")).alias("descricao"),
-        text.clean_text(F.col("descricao"), fold_accents=False).alias("descricao_strict"),
-    )
+    records = read_table(spark, data_dir, STATEMENT_LINES)
+    twice = records.select(*RECORD_ID, "descricao", F.col("descricao").alias("descricao_strict"))
+    return columns.clean_text(columns.clean_text(twice), ["descricao_strict"], fold_accents=False)
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn balances written with a decimal comma into exact numbers with two decimals."""
     records = read_table(spark, data_dir, STATEMENT_LINES)
-    return statements.parse_amounts(records.select(*RECORD_ID, *filters.BALANCE_COLUMNS))
+    return columns.parse_amounts(records).select(*RECORD_ID, *BALANCE_COLUMNS)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn day-first and ISO statement dates into dates."""
     records = read_table(spark, data_dir, STATEMENT_LINES)
-    return records.select(*RECORD_ID, parse_date(F.col("data_ref")).alias("data_ref"))
+    return columns.parse_dates(records).select(*RECORD_ID, "data_ref")
 
 
 def conform_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +50,11 @@ def dedupe_first(
     spark: SparkSession, data_dir: str, chunk_size: int = statements.CHUNK_SIZE
 ) -> DataFrame:
     """Keep the first record per insurer in each chunk of each file, and count what that drops."""
-    firsts = statements.dedupe_first(
-        read_table(spark, data_dir, STATEMENT_LINES).select(
-            *RECORD_ID, "reg_ans", "descricao", "vl_saldo_final"
-        ),
-        chunk_size,
+    shown = ("descricao", "vl_saldo_final")
+    records = read_table(spark, data_dir, STATEMENT_LINES).select(*RECORD_ID, "reg_ans", *shown)
+    return statements.dedupe_first(records, chunk_size).select(
+        *RECORD_ID, "chunk_no", F.col("insurer").alias("reg_ans"), *shown, "n_dropped"
     )
-    key = F.col("insurer").alias("reg_ans")
-    return firsts.select(*RECORD_ID, "chunk_no", key, "descricao", "vl_saldo_final", "n_dropped")
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +74,5 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _keys_of_both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     records, insurers = read_tables(spark, data_dir, STATEMENT_LINES, REGISTRY_LINES)
-    keyed = records.select(*RECORD_ID, parse_key(F.col("reg_ans")).alias("reg_ans"))
+    keyed = columns.parse_keys(records).select(*RECORD_ID, "reg_ans")
     return keyed, registry.accepted_keys(insurers)

@@ -3,11 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from balancete.analytics.rankings import QUARTER_MONTHS
-from balancete.functions.numbers import format_amount
-from balancete.operators import aggregates, filters, joins, ranking
+from balancete.operators import aggregates, columns, filters, joins, ranking
 from balancete.plans.inputs import stored_tables
 from balancete.plans.periods import STORED_AS_OF
 from balancete.schemas import MEDICAL_CLAIMS, STORED_LEDGER, STORED_REGISTRY
@@ -56,5 +54,4 @@ def top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def format_amounts(spark: SparkSession, data_dir: str, grouping: bool = True) -> DataFrame:
     """List the ledger with both balances written the Brazilian way, like 1.234.567,80."""
-    formatted = {name: format_amount(F.col(name), grouping) for name in filters.BALANCE_COLUMNS}
-    return read_table(spark, data_dir, STORED_LEDGER).withColumns(formatted)
+    return columns.format_amounts(read_table(spark, data_dir, STORED_LEDGER), grouping=grouping)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from balancete.analytics import audits, deliveries
 from balancete.functions.dates import in_years, years_before
 from balancete.operators.balances import current_balances
-from balancete.operators.filters import BALANCE_COLUMNS
 from balancete.plans.inputs import delivery, stored_tables
 from balancete.plans.periods import DELIVERY_AS_OF, STORED_YEARS
-from balancete.schemas import STATEMENT_LINES, STORED_LEDGER
+from balancete.schemas import BALANCE_COLUMNS, STATEMENT_LINES, STORED_LEDGER
 from balancete.sources.datasets import read_table
 
 

@@ -9,6 +9,7 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Statement text compresses well and is costly to parse, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": str(512 << 10),
     # The state of every account belongs on disk rather than on the executors' heaps.

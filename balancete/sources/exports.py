@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balancete.operators.partitioning import gather_for_writing
 from balancete.sources import filesystem
 
 _DIALECT = {"sep": ";", "header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -18,7 +19,7 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 def write_export(rows: DataFrame, folder: str, partition: str) -> str:
     """Write rows as the new current export, one subfolder per value of ``partition``."""
     target = _export_folder(folder, max(_numbers(rows.sparkSession, folder), default=0) + 1)
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
+    writer = gather_for_writing(rows, partition).write.partitionBy(partition)
     writer.csv(target, **_DIALECT, **_KEEP_SPACES)
     filesystem.claim(rows.sparkSession, f"{target}/_SUCCESS")
     return target

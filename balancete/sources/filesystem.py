@@ -45,6 +45,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(hadoop_path)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    storage, hadoop_path = _hadoop(spark, folder)
+    storage.mkdirs(hadoop_path)
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty marker file, and tell whether this call was the first to do so."""
     storage, hadoop_path = _hadoop(spark, path)

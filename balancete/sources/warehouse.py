@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.dates import quarter_start
+from balancete.operators.partitioning import gather_for_writing
 from balancete.schemas import Table
 from balancete.sources import filesystem
 from balancete.sources.datasets import MissingTableError
@@ -163,7 +164,7 @@ class Warehouse:
             for name, kind in self.spark.table(self._name(table)).dtypes
         ]
         fitted = rows.selectExpr(*columns)
-        return fitted.hint("rebalance", table.partition) if table.partition else fitted
+        return gather_for_writing(fitted, table.partition) if table.partition else fitted
 
     def _write_version(self, table: Table, rows: DataFrame) -> str:
         self.create(table)
@@ -184,11 +185,14 @@ class Warehouse:
         for value in sorted(written | (cleared & stored)):
             partition = f"PARTITION ({table.partition} = '{value}')"
             location = f"{folder}/{table.partition}={value}"
-            if value in stored:
+            if value not in stored:
+                self._alter(table, f"ADD {partition} LOCATION :folder", folder=location)
+            elif value in written:
                 self._alter(table, f"{partition} SET LOCATION :folder", folder=location)
             else:
-                self._alter(table, f"ADD {partition} LOCATION :folder", folder=location)
-            if value not in written:
+                # Dropping a partition deletes its folder, so it is given a new, empty one first.
+                filesystem.make_folder(self.spark, location)
+                self._alter(table, f"{partition} SET LOCATION :folder", folder=location)
                 self._alter(table, f"DROP {partition}")
 
 

@@ -11,7 +11,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.operators import aggregates, filters, joins, ranking, statements
+from balancete.operators import aggregates, columns, filters, joins, ranking, statements
 from balancete.operators.components import label_components
 from balancete.operators.similarity import one_edit_links, similar_sets
 from tests import brute_force, builders
@@ -44,10 +44,8 @@ def test_salted_join_equals_a_plain_join(skewed_facts, dimension, no_broadcast,
 
 
 def test_salted_join_spreads_hot_and_null_keys(
-    spark, skewed_facts, dimension, no_broadcast, many_partitions
+    skewed_facts, dimension, no_broadcast, many_partitions
 ):
-    if spark.sparkContext.defaultParallelism < 4:
-        pytest.skip("There is one salt per core")
     joined = joins.salted_join(skewed_facts, dimension, ["key"], "left")
     placed = Counter(rows(joined.select("key", F.spark_partition_id())))
     assert max(placed.values()) <= 4000
@@ -70,6 +68,13 @@ def test_upsert_replaces_whole_rows(spark):
     assert rows(joins.upsert(stored, changes, ["id"])) == expected
 
 
+def test_conversions_pass_over_absent_columns_and_take_other_date_formats(spark):
+    dated = frame(spark, [("1/4/2024",), (" 2.4.24",), ("soon",)], "data_ref string")
+    assert rows(columns.parse_amounts(columns.clean_text(dated))) == rows(dated)
+    parsed = columns.parse_dates(dated, other_formats=["d.M.yy"])
+    assert rows(parsed) == [(None,), (date(2024, 4, 1),), (date(2024, 4, 2),)]
+
+
 def test_within_bounds_includes_the_limit(spark):
     amounts = frame(spark, [(n,) for n in (-101, -100, 0, 100, 101, None)], "amount int")
     assert rows(filters.within_bounds(amounts, Decimal(100), ["amount"])) == [(-100,), (0,), (100,)]

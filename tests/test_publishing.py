@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from balancete.jobs import publishing
+from balancete.schemas import LEDGER
 from balancete.sources import exports
 from balancete.sources.jdbc import Database, in_process_database
 from tests.builders import entry, files_under, frame, ledger, registry, write_files
@@ -19,7 +20,7 @@ def database(spark):
 
 
 def published_ledger(database):
-    return rows(database.read("ledger", "reg_ans").drop("publication"))
+    return rows(publishing.read_published(database, LEDGER))
 
 
 def test_values_survive_and_misfits_are_held_back(spark, database, caplog):
