@@ -64,6 +64,4 @@ def blank_to_null(text: Column) -> Column:
 
 def trigrams(text: Column) -> Column:
     """Return the distinct runs of three characters, none for a shorter text."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    runs = F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
-    return F.when(F.length(text) >= 3, runs).otherwise(F.array())
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))

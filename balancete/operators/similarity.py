@@ -20,17 +20,34 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     linked only to the smallest ``node`` among them, which connects the same texts as all pairs
     would. At most one text per character of the alphabet, plus one, can share a split.
     """
-    text, cut = F.col("text"), F.col("cut")
-    head = F.left(text, F.shiftright(cut, 1))
-    tail = F.substr(text, F.shiftright(cut + 1, 1) + 1)
-    cuts = F.explode(F.sequence(F.lit(0), F.length(text) * 2))
+    # The leading blank stands for the gap before the first character.
+    characters = F.posexplode(F.split(F.concat(F.lit(" "), "text"), "")).alias("position", "char")
+    spelled = spread(texts, "node").withColumn("length", F.length("text") + 1)
+    hashed = spelled.select("node", "length", characters).select(
+        "node", _split_hashes(seed=1).alias("high"), _split_hashes(seed=2).alias("low")
+    )
     # Two hashes make 128 bits, too many for different splits ever to meet by chance.
-    hashes = {"high": F.xxhash64(head, tail), "low": F.xxhash64(F.lit(1), head, tail)}
-    splits = spread(texts, "node").withColumn("cut", cuts).withColumns(hashes)
+    splits = hashed.select("node", F.inline(F.arrays_zip("high", "low")))
     other = F.min("node").over(Window.partitionBy("high", "low"))
     return splits.select("node", other.alias("other")).where(F.col("node") != F.col("other"))
 
 
+def _split_hashes(seed: int) -> Column:
+    """Hash the split after a character and the split around it, in time linear in the text.
+
+    A split's hash is the XOR of its characters' hashes. Those of the first half include their
+    position from the start of the text, and those of the second their position from the end.
+    """
+    in_head = F.xxhash64(F.lit(seed), "char", "position")
+    in_tail = F.xxhash64(F.lit(seed), "char", F.col("position") - F.col("length"))
+    text = Window.partitionBy("node").orderBy("position")
+    so_far = text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    moved_to_head = F.bit_xor(in_head.bitwiseXOR(in_tail)).over(so_far)
+    after = F.bit_xor(in_tail).over(whole).bitwiseXOR(moved_to_head)
+    return F.array(after, after.bitwiseXOR(in_head))
+
+
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Find all pairs of token sets whose Jaccard ``similarity`` reaches the threshold.
 

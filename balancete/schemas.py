@@ -87,6 +87,15 @@ REGISTRY_LINES = Table(
 )
 STORED_LEDGER = Table("stored_ledger", _LEDGER_ROW)
 STORED_REGISTRY = Table("stored_registry", _INSURER)
+DATA_TABLES = (
+    LISTING_PAGES,
+    DOWNLOADS,
+    STAGED_FILES,
+    STATEMENT_LINES,
+    REGISTRY_LINES,
+    STORED_LEDGER,
+    STORED_REGISTRY,
+)
 
 # The two tables of every database, and the columns that particular jobs add to them.
 

@@ -3,11 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from balancete.schemas import REGISTRY
+from balancete.schemas import DATA_TABLES, REGISTRY
 from balancete.session import build_session
 from balancete.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_folder
-from tests.builders import registry
+from tests.builders import registry, write_data_folder
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -44,6 +44,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_data_folder(tmp_path_factory.mktemp("empty"), [(table, []) for table in DATA_TABLES])
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

@@ -170,6 +170,12 @@ def test_one_edit_links_connect_exactly_the_texts_one_edit_apart(spark):
     assert brute_force.components(texts, links) == brute_force.components(texts, close)
 
 
+def test_one_edit_links_take_long_texts_whole(spark):
+    long = "abc" * 40_000
+    texts = enumerate([long + "x", long + "y", long + "zzz", long[:60_000] + long[60_001:] + "zzz"])
+    assert set(rows(one_edit_links(frame(spark, texts, "node bigint, text string")))) == {(1, 0), (3, 2)}
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_similar_sets_finds_every_pair(spark, threshold):
     chance = random.Random(13)

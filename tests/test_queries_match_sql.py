@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,16 +17,36 @@ def _sql_beside(query) -> str | None:
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-QUERIES = [
-    pytest.param(query, sql, id=name)
-    for name, query in all_queries().items()
-    if (sql := _sql_beside(query))
-]
+QUERIES = all_queries()
+SQL = {name: sql for name, query in QUERIES.items() if (sql := _sql_beside(query))}
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    columns, expected = run_sql(data_dir, sql)
-    result = query(spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Start the queries of all selected tests a few at a time, as each leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def run(name: str, folder: str):
+        result = QUERIES[name](spark, folders[folder])
+        return result.columns, result.collect()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(request, results, name, folder):
+    expected_columns, expected = run_sql(request.getfixturevalue(f"{folder}_dir"), SQL[name])
+    columns, found = results[name, folder].result()
+    assert columns == expected_columns
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("folder", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+def test_other_queries_give_no_rows_for_empty_tables(results, name, folder):
+    assert results[name, folder].result()[1] == []
