@@ -191,8 +191,9 @@ def audit_sample(ledger: DataFrame, seed: int, certain_from: float = 1e8) -> Dat
     copies = F.sequence(first_copy, F.least(n_copies, first_copy + (_COPIES_PER_PORTION - 1)))
     counted = count_by(ledger, LEDGER_VALUES, "n_copies")
     undecided = counted.where((n_copies > 1) | is_picked(F.lit(1)))
+    portioned = undecided.withColumn("first_copy", F.explode(portions))
     return (
-        spread(undecided.withColumn("first_copy", F.explode(portions)), "first_copy", *LEDGER_VALUES)
+        spread(portioned, "first_copy", *LEDGER_VALUES)
         .withColumn("copy_no", F.explode(copies))
         .where(is_picked(F.col("copy_no")))
         .select(*LEDGER_VALUES, chance.alias("chance"))

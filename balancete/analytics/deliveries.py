@@ -48,7 +48,7 @@ def _mark_copies(files: DataFrame, name: str) -> DataFrame:
 
 
 def load_reconciliation(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """Account for each file's records: how many load, how many don't and why, and a control total."""
+    """Account for each file's records: how many load, why the others don't, and a control total."""
     passes, copies = F.col("reason").isNull(), F.col("n_copies")
     values = [F.when(passes, F.col(name)).alias(name) for name in LEDGER_VALUES]
     checked = check_statements(records, registry)

@@ -49,7 +49,7 @@ def similar_names(registry: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
 
     holders = lookup_join(insurers, names, ["name"])
     one_side = holders.select("node", F.col("registro_ans").alias("one_id"))
-    other_side = holders.select(F.col("node").alias("other"), F.col("registro_ans").alias("other_id"))
+    other_side = one_side.toDF("other", "other_id")
     return (
         pairs.join(one_side, "node")
         .join(other_side, "other")

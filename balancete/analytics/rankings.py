@@ -180,7 +180,7 @@ def top_spenders_backfill(
     )
     report = ["report_no", "as_of", "n_months"]
     earliest = F.add_months("as_of", -F.col("n_months"))
-    # A name has at most one row per day. Keeping those together lets its windows be summed in place.
+    # A name has at most one row per day. Kept together, they are summed without another shuffle.
     totals = (
         spread(daily, "name_key")
         .select("*", F.posexplode(F.lit(days)).alias("report_no", "as_of"))
@@ -206,6 +206,7 @@ def top_spender_lines(
     """List every ledger row behind the places of `top_spender_totals`, so they can be audited."""
     rows = match_category(trailing_period(ledger, n_months, as_of), category)
     best = top_k(totals_by_name(rows, registry, total="vl_saldo_final"), "total", k, ["operadora"])
+    # Only the k ranked names are broadcast. Any number of insurers may share one of them.
     members = (
         insurer_names(registry)
         .join(F.broadcast(best), _name_key().eqNullSafe(F.col("name_key")))

@@ -63,7 +63,7 @@ def balances_by_quarter(ledger: DataFrame) -> DataFrame:
 
 
 def spend_growth(ledger: DataFrame, category: str = MEDICAL_CLAIMS) -> DataFrame:
-    """Set each insurer's quarterly spend against the quarter before, a year before and a year's sum.
+    """Set each insurer's quarterly spend against a quarter ago, a year ago and the last four.
 
     Earlier quarters are found by the calendar, so a quarter without rows is never bridged.
     """
@@ -127,6 +127,7 @@ def claims_ratio(
     )
     quotient = F.when(F.col("income") > 0, ratio(F.col("spend"), F.col("income")))
     ratios = materialize(yearly.withColumn("ratio", quotient), "claims-ratios")
+    # There is one median per calendar year, so broadcasting them is safe.
     medians = exact_median(ratios, ["ref_year"], "ratio")
     return ratios.join(F.broadcast(medians), "ref_year", "left").select(
         *ratios.columns, F.col("median").alias("median_ratio")

@@ -167,7 +167,7 @@ _OPTIONS = {
     "--progress": dict(required=True, help="shared folder that remembers what was loaded"),
     "--interval": dict(help="keep running and look for files this often, such as '1 minute'"),
     "--connection": dict(required=True, help="JSON file with the JDBC url, user and password"),
-    "--output": dict(help="write the whole result to this new Parquet folder instead of showing it"),
+    "--output": dict(help="write the whole result to this new Parquet folder, not the screen"),
 }
 _DATABASE = ("--database", "--location")
 _SITE = ("--statements-page", "--registry-page")

@@ -38,7 +38,7 @@ def fetch_sites(
 ) -> None:
     """Fetch the sites' pages for the two previous years and the registry, and the files they link.
 
-    The responses, failed ones included, become the listing and download tables of a new data folder.
+    All responses, even failed ones, become the listing and download tables of a new data folder.
     """
     paths = site.page_paths(years_before(as_of))
     urls = [(f"{url.rstrip('/')}/{path}",) for url in site_urls for path in paths]

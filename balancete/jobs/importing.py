@@ -77,6 +77,6 @@ def listing_to_reports(
 
     # Registry files go by the address of their page, which decides who wins a repeated key.
     staged = registries.files.where(F.col("outcome") == "staged")
-    import_registry_files(warehouse, staged.select(F.col("page_url").alias("file_path"), "location"))
+    import_registry_files(warehouse, staged.withColumn("file_path", F.col("page_url")))
     import_statement_files(warehouse, members.files.where(is_statement_file("file_name")))
     return report(warehouse, as_of, category)

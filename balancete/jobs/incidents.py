@@ -33,7 +33,7 @@ def log_incidents(incidents: DataFrame) -> int:
 
 
 def record_incidents(warehouse: Warehouse, incidents: DataFrame, is_replay: bool = False) -> None:
-    """Log incidents and append all of them to their table; a replay adds only those not yet there."""
+    """Log incidents and append them to their table; a replay adds only those not yet there."""
     warehouse.create(INCIDENTS)
     if is_replay:
         incidents = incidents.join(warehouse.read(INCIDENTS), ["subject", "problem"], "left_anti")

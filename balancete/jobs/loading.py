@@ -54,7 +54,7 @@ def top_up_statements(warehouse: Warehouse, records: DataFrame) -> None:
     """Load records of files that may be partly stored already, so that none is stored twice.
 
     Records that are in the ledger or the quarantine are passed over, and one that equals a stored
-    row of its file is a duplicate. After a stop at any point, running this again completes the load.
+    row of its file is a duplicate. After a stop at any point, a second call completes the load.
     """
     warehouse.create(TRACED_LEDGER, QUARANTINE)
     registry = _active_insurers(warehouse)

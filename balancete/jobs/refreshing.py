@@ -31,7 +31,7 @@ from balancete.sources.warehouse import Warehouse
 
 
 def upsert_registry(warehouse: Warehouse, records: DataFrame) -> None:
-    """Merge a complete new registry into the stored one, marking who joined, left or was renamed."""
+    """Merge a whole new registry into the stored one, marking who joined, left or was renamed."""
     warehouse.create(MERGED_REGISTRY)
     accepted = accepted_insurers(records)
     warehouse.append_missing(REGISTRY_QUARANTINE, rejected_insurers(records, accepted))

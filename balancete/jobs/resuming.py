@@ -33,6 +33,7 @@ def load_pending_files(
     n_pending = pending.count()
 
     for wave_no, _ in enumerate(range(0, n_pending, files_per_wave), start=1):
+        # A wave has at most files_per_wave names, which bounds its broadcast.
         wave = pending.orderBy("source_file").limit(files_per_wave)
         first, last, was_started = wave.agg(
             F.min("source_file"), F.max("source_file"), F.bool_or("was_started")

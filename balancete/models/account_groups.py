@@ -24,7 +24,7 @@ _VOTE_SHARPNESS = 4
 
 @dataclass(frozen=True)
 class Classification:
-    """``predictions`` has a row per record outside the training set, ``accuracy`` one row in all."""
+    """``predictions`` has a row per record outside the training set, ``accuracy`` just one."""
 
     predictions: DataFrame
     accuracy: DataFrame

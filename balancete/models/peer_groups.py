@@ -1,4 +1,4 @@
-"""Cluster insurers by the make-up of their costs, so that each can be compared with similar ones."""
+"""Cluster insurers by the make-up of their costs, to compare each with similar ones."""
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -49,6 +49,7 @@ def find_peer_groups(
     )
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # The broadcast table has one row per group.
     members = assigned.join(F.broadcast(groups), "peer_group").select(
         "reg_ans", "peer_group", distance.alias("distance")
     )

@@ -44,7 +44,7 @@ def previous_years(spark: SparkSession, data_dir: str, as_of: date = DELIVERY_AS
 
 
 def archive_manifest(spark: SparkSession, data_dir: str, as_of: date = DELIVERY_AS_OF) -> DataFrame:
-    """List every linked archive with its period, whether it is wanted and whether it was fetched."""
+    """List every linked archive with its period, and whether it is wanted and was fetched."""
     pages, downloads = read_tables(spark, data_dir, LISTING_PAGES, DOWNLOADS)
     return listings.archive_manifest(pages, downloads, as_of)
 

@@ -21,7 +21,7 @@ def category_near_misses(
 
 
 def description_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map misspelled descriptions to their commonest spelling, following chains of typing errors."""
+    """Map misspelled descriptions to their commonest spelling, through chains of typing errors."""
     return categories.description_families(read_table(spark, data_dir, STORED_LEDGER))
 
 

@@ -55,7 +55,7 @@ insurers AS (
     QUALIFY row_number() OVER (PARTITION BY registro_ans ORDER BY record_no) = 1
 )"""
 
-# Rounds on the digits themselves: `kept` is the number of whole cents, `rest` what follows them.
+# Works on the digits themselves: `kept` is the number of whole cents, `rest` what follows them.
 PARSED_AMOUNTS = r"""
 amount_parts AS (
     SELECT text, unnest(regexp_extract(

@@ -46,7 +46,7 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ledger_literal(
     spark: SparkSession, data_dir: str, chunk_size: int = statements.CHUNK_SIZE
 ) -> DataFrame:
-    """Load one record per insurer and chunk, to compare against tables that were loaded that way."""
+    """Load one record per insurer and chunk, to compare against tables loaded that way."""
     warehouse = _with_registry(spark, data_dir)
     records = read_table(spark, data_dir, STATEMENT_LINES)
     loading.load_statements_by_chunk(warehouse, records, chunk_size)

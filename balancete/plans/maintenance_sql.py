@@ -33,7 +33,9 @@ FROM (FROM stored_ledger UNION ALL BY NAME FROM loaded) GROUP BY ALL"""
 
 REPLACE_QUARTERS = f"""
 WITH {LOADED_STATEMENTS},
-delivered AS (SELECT *, {QUARTER} AS quarter_start FROM loaded WHERE year(data_ref) IN (2024, 2025)),
+delivered AS (
+    SELECT *, {QUARTER} AS quarter_start FROM loaded WHERE year(data_ref) IN (2024, 2025)
+),
 kept AS (
     FROM (SELECT *, {QUARTER} AS quarter_start FROM stored_ledger)
     ANTI JOIN delivered USING (quarter_start)

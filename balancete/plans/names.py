@@ -15,7 +15,7 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find insurers with nearly equal names, which the reports keep apart but may be one company."""
+    """Find insurers with nearly equal names, which are ranked apart but may be one company."""
     return names.similar_names(read_table(spark, data_dir, STORED_REGISTRY))
 
 

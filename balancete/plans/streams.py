@@ -78,7 +78,9 @@ def stream_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LEDGER).select("source_file", *LEDGER_VALUES)
 
 
-def stream_top_spenders(spark: SparkSession, data_dir: str, as_of: date = STORED_AS_OF) -> DataFrame:
+def stream_top_spenders(
+    spark: SparkSession, data_dir: str, as_of: date = STORED_AS_OF
+) -> DataFrame:
     """Keep the quarter's and the year's top ten current while rows are appended to the ledger."""
     ledger, registry = stored_tables(spark, data_dir)
     warehouse = Warehouse.scratch(spark)

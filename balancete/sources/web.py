@@ -1,4 +1,4 @@
-"""Fetch a table of addresses from inside Spark tasks, recording failures instead of raising them."""
+"""Fetch a table of addresses inside Spark tasks, recording failures instead of raising them."""
 
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime

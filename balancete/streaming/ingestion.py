@@ -17,7 +17,7 @@ from balancete.streaming.batches import Progress, start_stream
 def import_arriving_files(
     warehouse: Warehouse, files: DataFrame, progress: Progress, fallback_encoding: str | None = None
 ) -> StreamingQuery:
-    """Load each arriving statement file against the stored registry, and note it in the file log."""
+    """Load each arriving statement file against the stored registry, and log its outcome."""
     warehouse.require(REGISTRY)
     warehouse.create(TRACED_LEDGER, QUARANTINE, FILE_LOG)
 

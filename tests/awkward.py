@@ -28,6 +28,7 @@ from tests.builders import (
     write_data_folder,
 )
 
+ACUTE = "\N{COMBINING ACUTE ACCENT}"
 LARGEST = "9" * 28 + ".99"
 QUARTERS = [f"{year}-{month:02}-01" for year in (2023, 2024) for month in (1, 4, 7, 10)]
 LATER, LATEST = datetime(2025, 3, 1, 23, 59, 59), datetime(2025, 8, 2)
@@ -35,7 +36,7 @@ SITE = "https://data.example/FTP/one/"
 
 STORED_NAMES = {
     1: "ALFA SAÚDE E VIDA LTDA",
-    2: "alfa sau\N{COMBINING ACUTE ACCENT}de e vida ltda",
+    2: f"alfa sau{ACUTE}de e vida ltda",
     3: "ALFA SAUDE E VIDA LTDA.",
     4: None,
     5: None,
@@ -72,8 +73,9 @@ DELIVERED_INSURERS = [
 
 def _stored_ledger() -> list[tuple]:
     typos = [CLAIMS_AS_LOADED[:-1], CLAIMS_AS_LOADED[:-2], CLAIMS_AS_LOADED[:-4]]
-    spellings = [CLAIMS_AS_LOADED.lower(), CLAIMS_AS_LOADED.replace("U", "U\N{COMBINING ACUTE ACCENT}")]
-    others = [MEDICAL_CLAIMS + " ", MEDICAL_CLAIMS.replace(" ", "\xa0", 1), None, "", "A", "AB", "b"]
+    spellings = [CLAIMS_AS_LOADED.lower(), CLAIMS_AS_LOADED.replace("U", "U" + ACUTE)]
+    others = [MEDICAL_CLAIMS + " ", MEDICAL_CLAIMS.replace(" ", "\xa0", 1)]
+    others += [None, "", "A", "AB", "b"]
     edges = ["2024-09-29", "2024-09-30", "2023-12-30", "2023-12-31", "2022-11-28", "2022-11-27"]
     far = [None, "1000-01-01", "9999-12-31", "2025-06-30", "2025-07-01"]
     steady = zip(QUARTERS, ["1", "1.01", "1.02", "1.03", "1.04", "1.05", "1.23", "1.24"])

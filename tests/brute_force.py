@@ -128,8 +128,8 @@ def links(page, suffix):
     if page["http_status"] != 200:
         return []
     html = re.sub(r"(?is)<!--.*?-->|<script.*?</script>", "", page["html"] or "")
-    found = re.findall(r"""(?i)<a(?:\s[^>]*?)?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", html)
-    targets = (unescape("".join(groups)) for groups in found)
+    anchor = r"""(?i)<a(?:\s[^>]*?)?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
+    targets = (unescape("".join(groups)) for groups in re.findall(anchor, html))
     return [page["page_url"] + target for target in targets if target.endswith(suffix)]
 
 

@@ -47,7 +47,8 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""
-    return write_data_folder(tmp_path_factory.mktemp("empty"), [(table, []) for table in DATA_TABLES])
+    tables = [(table, []) for table in DATA_TABLES]
+    return write_data_folder(tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.fixture(params=["sample", "awkward"])

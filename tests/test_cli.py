@@ -12,7 +12,8 @@ from tests.builders import HEADER, files_under, write_files
 # A made-up upload folder.
 FOLDER = {
     REGISTRY_FILE_NAME: "Registro_ANS;Razao_Social\n1;ALFA",
-    "4T2025.csv": f"{HEADER}\n1/10/2025;1;Rent;0;5\n1/10/2025;1;Rent;0;1.000,00\n1/1/2020;1;Rent;0;7",
+    "4T2025.csv": f"{HEADER}\n1/10/2025;1;Rent;0;5\n1/10/2025;1;Rent;0;1.000,00",
+    "1T2020.csv": f"{HEADER}\n1/1/2020;1;Rent;0;7",
 }
 
 
@@ -44,7 +45,7 @@ def test_a_database_through_its_life(spark, warehouse, run, tmp_path):
     assert "quarter_start=2020-01-01" in run("superseded")
 
     run("export", "--folder", str(tmp_path / "out"), "--category", "rent")
-    assert any(b"ALFA;2025-10-01;2;1.005,00" in data for data in files_under(tmp_path / "out").values())
+    assert b"ALFA;2025-10-01;2;1.005,00" in b"".join(files_under(tmp_path / "out").values())
     with in_process_database(spark) as target:
         (tmp_path / "connection.json").write_text(json.dumps({"url": target.url}))
         run("publish", "--connection", str(tmp_path / "connection.json"))

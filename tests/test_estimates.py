@@ -60,7 +60,8 @@ def test_the_audit_sample_has_the_expected_size_on_every_date(spark, data_dir):
 
     assert picked <= stored
     assert all(row[5] == pytest.approx(chances[row[:5]]) for row in sample)
-    assert all(picked[row] == n * chances[row] for row, n in stored.items() if chances[row] in (0, 1))
+    certain = [row for row, chance in chances.items() if chance in (0, 1)]
+    assert all(picked[row] == stored[row] * chances[row] for row in certain)
     expected = defaultdict(float)
     for row, n_copies in stored.items():
         expected[row[4]] += n_copies * chances[row]

@@ -53,8 +53,8 @@ def test_gap_filling_equals_a_dense_least_squares_fit(spark, data_dir):
 
 def test_gap_filling_says_nothing_about_unconnected_quarters(spark):
     observed = [(1, 0, 10), (1, 1, 20), (2, 1, 60), (2, 0, -5), (3, 6, 7), (3, 7, 21), (4, 6, 2)]
-    stored = ledger(spark, *(entry(who, spend, dated=str(QUARTERS[n])) for who, n, spend in observed))
-    filled = gap_filling.fill_missing_quarters(stored, [2023, 2024])
+    entries = [entry(who, spend, dated=str(QUARTERS[n])) for who, n, spend in observed]
+    filled = gap_filling.fill_missing_quarters(ledger(spark, *entries), [2023, 2024])
     assert_same_rows(filled, [(2, QUARTERS[0], 30.0, 1), (4, QUARTERS[7], 6.0, 1)])
 
 
@@ -171,12 +171,10 @@ def test_new_descriptions_are_placed_by_their_words_and_never_by_their_code(spar
 
 
 def test_every_filing_is_scored_and_placed_within_its_quarter(spark, data_dir):
-    expected = sql_rows(
-        data_dir,
-        f"WITH {CURRENT_BALANCES} SELECT reg_ans, quarter_start, count(*) FROM balances GROUP BY ALL",
-    )
+    sizes = "SELECT reg_ans, quarter_start, count(*) FROM balances GROUP BY ALL"
+    expected = sql_rows(data_dir, f"WITH {CURRENT_BALANCES} {sizes}")
     filings = modelling.suspicious_statements(spark, data_dir).collect()
-    assert_same_rows([(row.reg_ans, row.quarter_start, row.n_accounts) for row in filings], expected)
+    assert_same_rows([(*row[:2], row.n_accounts) for row in filings], expected)
     scores = defaultdict(list)
     for row in filings:
         scores[row.quarter_start].append(row.score)
@@ -188,7 +186,11 @@ def test_every_filing_is_scored_and_placed_within_its_quarter(spark, data_dir):
 def test_planted_faults_rank_first(spark):
     chance = random.Random(19)
     weights = {"11": 3, "12": 1, "21": 2, "31": 8, "41": 6, "42": 0.5, "43": 1}
-    planted = {(5, QUARTERS[2], "41"): 100, (17, QUARTERS[5], "12"): 0.01, (30, QUARTERS[6], "31"): -5}
+    planted = {
+        (5, QUARTERS[2], "41"): 100,
+        (17, QUARTERS[5], "12"): 0.01,
+        (30, QUARTERS[6], "31"): -5,
+    }
     balances = []
     for insurer in range(60):
         size = 10 ** chance.uniform(4, 8)

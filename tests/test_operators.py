@@ -173,7 +173,8 @@ def test_one_edit_links_connect_exactly_the_texts_one_edit_apart(spark):
 def test_one_edit_links_take_long_texts_whole(spark):
     long = "abc" * 40_000
     texts = enumerate([long + "x", long + "y", long + "zzz", long[:60_000] + long[60_001:] + "zzz"])
-    assert set(rows(one_edit_links(frame(spark, texts, "node bigint, text string")))) == {(1, 0), (3, 2)}
+    links = one_edit_links(frame(spark, texts, "node bigint, text string"))
+    assert set(rows(links)) == {(1, 0), (3, 2)}
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])

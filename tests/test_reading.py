@@ -22,7 +22,9 @@ def _random_files(n_files: int) -> dict[str, bytes]:
 
     def field(value: str) -> str:
         needs_quotes = value.startswith('"') or any(char in value for char in ";\r\n")
-        return '"' + value.replace('"', '""') + '"' if needs_quotes or chance.random() < 0.3 else value
+        if needs_quotes or chance.random() < 0.3:
+            return '"' + value.replace('"', '""') + '"'
+        return value
 
     def record() -> list[str]:
         lengths = chance.choices(range(5), k=chance.randrange(8))
@@ -102,7 +104,8 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 def test_a_missing_file_is_reported_and_the_others_are_read(spark, tmp_path):
     folder = write_files(tmp_path, {"here.csv": f"{HEADER}\n1;2"})
     names = [(name, f"file:{folder}/{name}") for name in ("here.csv", "gone.csv")]
-    parsed = read_delimited(frame(spark, names, "file_path string, location string"), STATEMENT_LAYOUT)
+    listed = frame(spark, names, "file_path string, location string")
+    parsed = read_delimited(listed, STATEMENT_LAYOUT)
     assert rows(parsed.outcomes()) == [("gone.csv", "missing_file"), ("here.csv", "ok")]
     assert parsed.records().count() == 1
 

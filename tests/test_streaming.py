@@ -20,7 +20,17 @@ from balancete.schemas import (
 from balancete.sources.folders import watch_folder
 from balancete.streaming import ingestion, monitors
 from balancete.streaming.batches import Progress
-from tests.builders import HEADER, NOON, archive, entry, frame, ledger, line, statements, write_files
+from tests.builders import (
+    HEADER,
+    NOON,
+    archive,
+    entry,
+    frame,
+    ledger,
+    line,
+    statements,
+    write_files,
+)
 from tests.helpers import fates, rows, stopping_at
 
 
@@ -115,8 +125,8 @@ def test_a_running_stream_publishes_the_top_list_after_each_batch(
 
 def test_an_account_corrected_back_leaves_the_restated_list(spark, registered, progress, deliver):
     def after(closing: str, month: int):
-        records = deliver(statements(spark, line(closing=closing, received=datetime(2025, month, 1))))
-        names = registered.read(REGISTRY)
+        filed = line(closing=closing, received=datetime(2025, month, 1))
+        records, names = deliver(statements(spark, filed)), registered.read(REGISTRY)
         monitors.track_restatements(registered, records, progress, names).awaitTermination()
         return rows(registered.read(RESTATED_ACCOUNTS).select("first_closing", "latest_closing"))
 
