@@ -50,11 +50,18 @@ def load_statements(warehouse: Warehouse, records: DataFrame) -> None:
         warehouse.append(QUARANTINE, statements.rejected_statements(records, accepted, registry))
 
 
+def finish_statements(warehouse: Warehouse, records: DataFrame) -> None:
+    """Complete a load of these records that was stopped or killed at any point."""
+    warehouse.create(TRACED_LEDGER, QUARANTINE)
+    warehouse.settle(TRACED_LEDGER, QUARANTINE)
+    top_up_statements(warehouse, records)
+
+
 def top_up_statements(warehouse: Warehouse, records: DataFrame) -> None:
     """Load records of files that may be partly stored already, so that none is stored twice.
 
     Records that are in the ledger or the quarantine are passed over, and one that equals a stored
-    row of its file is a duplicate. After a stop at any point, a second call completes the load.
+    row of its file is a duplicate.
     """
     warehouse.create(TRACED_LEDGER, QUARANTINE)
     registry = _active_insurers(warehouse)
@@ -97,6 +104,7 @@ def recover_grouped_amounts(warehouse: Warehouse) -> DataFrame:
     A repaired record passes the usual checks or stays where it is. Returns the recovered rows.
     """
     warehouse.require(TRACED_LEDGER, QUARANTINE)
+    warehouse.settle(TRACED_LEDGER)
     refused = warehouse.read(QUARANTINE).where(F.col("reason") == "bad_amount")
     repaired = repair_amounts(refused.drop("reason"))
     passing = statements.accepted_statements(repaired, _active_insurers(warehouse))

@@ -9,7 +9,6 @@ from balancete.functions.dates import in_years, years_before
 from balancete.operators.aggregates import count_by, first_per_group, sum_by
 from balancete.operators.filters import distinct_quarters, in_quarters
 from balancete.operators.joins import keep_active, lookup_join, orphan_rows
-from balancete.operators.statements import without_duplicates_of
 from balancete.schemas import (
     COMPACTED_LEDGER,
     FILING_ID,
@@ -30,11 +29,9 @@ def replace_quarters(warehouse: Warehouse, accepted: DataFrame, as_of: date) ->
     Rows with another date or none are set aside in their own table, so that a few misdated ones
     cannot wipe out an older quarter.
     """
-    warehouse.create(SET_ASIDE)
     in_period = in_years(F.col("data_ref"), years_before(as_of)).eqNullSafe(True)
     with cached(accepted):
-        outside = without_duplicates_of(accepted.where(~in_period), warehouse.read(SET_ASIDE))
-        warehouse.append(SET_ASIDE, outside)
+        warehouse.append_missing(SET_ASIDE, accepted.where(~in_period))
         warehouse.replace_partitions(TRACED_LEDGER, accepted.where(in_period))
 
 

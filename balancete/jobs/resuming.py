@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.jobs.loading import load_statements, top_up_statements
+from balancete.jobs.loading import finish_statements, load_statements
 from balancete.schemas import FILE_LOG, TRACED_LEDGER
 from balancete.sources.scratch import materialize
 from balancete.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def load_pending_files(
     """Load the files that the file log doesn't show as loaded, and return how many there were.
 
     A wave's files are logged as ``started`` before their rows are written and as ``loaded`` after.
-    Files that an earlier run only started are topped up, so every record is stored exactly once.
+    Files that an earlier run only started are completed, so every record is stored exactly once.
     ``on_wave_written`` is called with the wave's number, from 1, between writing and logging.
     """
     if files_per_wave < 1:
@@ -39,7 +39,7 @@ def load_pending_files(
             F.min("source_file"), F.max("source_file"), F.bool_or("was_started")
         ).first()
         in_range = records.where(F.col("source_file").between(first, last))
-        load = top_up_statements if was_started else load_statements
+        load = finish_statements if was_started else load_statements
 
         warehouse.append(FILE_LOG, wave.withColumn("outcome", F.lit("started")))
         load(warehouse, in_range.join(F.broadcast(wave), "source_file", "left_semi"))

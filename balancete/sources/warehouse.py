@@ -79,11 +79,23 @@ class Warehouse:
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Append only the rows that aren't stored yet, so that repeating a step adds nothing."""
         if self.exists(table):
+            self.settle(table)
             stored = self.read(table).alias("stored").hint("merge")
             same = [F.expr(f"new.{name} <=> stored.{name}") for name in table.columns]
             rows = rows.alias("new").join(stored, same, "left_anti")
         self.append(table, rows)
 
+    def settle(self, *tables: Table) -> None:
+        """Make visible the rows that a killed append left behind, before judging what is missing.
+
+        The next append would otherwise bring them to light: Hadoop commits the finished tasks of
+        earlier jobs along with its own, and Spark reads a partition only once it is registered.
+        """
+        for table in tables:
+            self.append(table, self.read(table).limit(0))
+            if table.partition:
+                self.spark.catalog.recoverPartitions(self._name(table))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         folder = self._write_version(table, rows)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balancete.jobs.incidents import record_incidents, skipped_files
-from balancete.jobs.loading import load_statements, top_up_statements
+from balancete.jobs.loading import finish_statements, load_statements, top_up_statements
 from balancete.schemas import FILE_LOG, QUARANTINE, RAW_STATEMENTS, REGISTRY, TRACED_LEDGER
 from balancete.sources.archives import expand_archives
 from balancete.sources.delimited import STATEMENT_LAYOUT, read_delimited
@@ -22,7 +22,7 @@ def import_arriving_files(
     warehouse.create(TRACED_LEDGER, QUARANTINE, FILE_LOG)
 
     def write_batch(batch: DataFrame, is_replay: bool) -> None:
-        load = top_up_statements if is_replay else load_statements
+        load = finish_statements if is_replay else load_statements
         append = warehouse.append_missing if is_replay else warehouse.append
         outcome = F.when(F.col("outcome") == "ok", "loaded").otherwise("skipped")
         parsed = read_delimited(batch, STATEMENT_LAYOUT, fallback_encoding)
@@ -61,7 +61,8 @@ def load_arriving_records(
     warehouse.require(REGISTRY)
     warehouse.create(TRACED_LEDGER, QUARANTINE)
 
-    def write_batch(batch: DataFrame, _is_replay: bool) -> None:
-        top_up_statements(warehouse, batch)
+    def write_batch(batch: DataFrame, is_replay: bool) -> None:
+        load = finish_statements if is_replay else top_up_statements
+        load(warehouse, batch)
 
     return start_stream(records, write_batch, progress)

@@ -33,7 +33,7 @@ def monitor_intake(warehouse: Warehouse, records: DataFrame, progress: Progress)
     warehouse.create(DAILY_INTAKE)
 
     def publish(counts: DataFrame, _is_replay: bool) -> None:
-        warehouse.replace(DAILY_INTAKE, counts.repartition(1))
+        warehouse.replace(DAILY_INTAKE, counts.hint("rebalance", "received_on"))
 
     return start_stream(daily_intake(records), publish, progress, "complete")
 

@@ -11,15 +11,23 @@ from balancete.jobs import loading
 from balancete.jobs.database import reporting_tables
 from balancete.jobs.importing import import_and_report
 from balancete.jobs.resuming import load_pending_files
+from balancete.operators.joins import orphan_rows
+from balancete.operators.statements import accepted_statements
+from balancete.plans.loading_sql import LOAD_LEDGER
 from balancete.schemas import (
     FILE_LOG,
     INCIDENTS,
     LEDGER,
+    LEDGER_VALUES,
     QUARANTINE,
+    RECORD_ID,
     REGISTRY,
     REGISTRY_FILE_NAME,
+    REGISTRY_LINES,
     REGISTRY_QUARANTINE,
+    STATEMENT_LINES,
 )
+from balancete.sources.datasets import read_tables
 from tests.builders import (
     CLAIMS_AS_FILED,
     CLAIMS_AS_LOADED,
@@ -28,7 +36,7 @@ from tests.builders import (
     statements,
     write_files,
 )
-from tests.helpers import fates, rows, stopping_at
+from tests.helpers import assert_same_rows, fates, rows, sql_rows, stopping_at
 
 # A made-up upload folder with quoted and merged names, two column orders and bad records.
 FOLDER = {
@@ -145,3 +153,29 @@ def test_a_stopped_load_resumes_without_losing_or_doubling(spark, registered, st
     assert load_pending_files(registered, records) == 0
     assert fates(registered) == ["loaded", "duplicate", "unknown_insurer"] * 3
     assert registered.read(FILE_LOG).where("outcome = 'loaded'").count() == 3
+
+
+@pytest.mark.parametrize("left_in", ["ledger/_temporary/0/task_1_0001_m_000000", "ledger"])
+def test_files_of_a_killed_write_are_not_doubled(spark, registered, left_in):
+    """A killed process leaves finished tasks' files uncommitted, or committed but unregistered."""
+    records = statements(spark, line("1"), line("2"))
+    with stopping_at(registered, "append", LEDGER):
+        load_pending_files(registered, records)
+    written = accepted_statements(records, registered.read(REGISTRY)).where("record_no = 0")
+    written.write.parquet(f"{registered.folder}/{left_in}/quarter_start=2024-10-01")
+
+    load_pending_files(registered, records)
+    assert fates(registered) == ["loaded", "loaded"]
+
+
+def test_a_load_is_complete_and_consistent_however_the_records_are_split(
+    spark, warehouse, sample_dir, no_broadcast
+):
+    records, insurers = read_tables(spark, sample_dir, STATEMENT_LINES, REGISTRY_LINES)
+    loading.load_tables(warehouse, records.repartition(13), insurers.repartition(3))
+
+    ledger = warehouse.read(LEDGER)
+    assert_same_rows(ledger.select(*RECORD_ID, *LEDGER_VALUES), sql_rows(sample_dir, LOAD_LEDGER))
+    stored = ledger.select(*RECORD_ID).union(warehouse.read(QUARANTINE).select(*RECORD_ID))
+    assert rows(stored) == rows(records.select(*RECORD_ID))
+    assert orphan_rows(ledger, warehouse.read(REGISTRY)).isEmpty()
