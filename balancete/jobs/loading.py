@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from balancete.operators import statements
 from balancete.operators.columns import repair_amounts
 from balancete.operators.filters import distinct_quarters, in_quarters
-from balancete.operators.joins import lookup_join, upsert
+from balancete.operators.joins import upsert
 from balancete.operators.registry import accepted_insurers, active_insurers, rejected_insurers
 from balancete.schemas import (
-    BALANCE_COLUMNS,
     QUARANTINE,
     RECORD_ID,
     REGISTRY,
@@ -69,14 +68,16 @@ def top_up_statements(warehouse: Warehouse, records: DataFrame) -> None:
     with cached(statements.accepted_statements(records, registry)) as accepted:
         quarters = distinct_quarters(accepted, "data_ref")
 
-        def stored_rows() -> DataFrame:
-            return in_quarters(warehouse.read(TRACED_LEDGER), quarters).where(same_files)
+        def held() -> DataFrame:
+            stored = in_quarters(warehouse.read(TRACED_LEDGER), quarters).where(same_files)
+            return statements.possible_duplicates(stored, accepted)
 
-        warehouse.append(TRACED_LEDGER, statements.without_duplicates_of(accepted, stored_rows()))
+        warehouse.append(TRACED_LEDGER, statements.without_duplicates_of(accepted, held()))
 
-    quarantined = warehouse.read(QUARANTINE).where(same_files)
-    settled = stored_rows().select(*RECORD_ID).union(quarantined.select(*RECORD_ID))
-    warehouse.append(QUARANTINE, statements.rejected_statements(records, settled, registry))
+        # Read again, the ledger also has the rows that were just appended.
+        quarantined = warehouse.read(QUARANTINE).where(same_files)
+        placed = held().select(*RECORD_ID).union(quarantined.select(*RECORD_ID))
+        warehouse.append(QUARANTINE, statements.rejected_statements(records, placed, registry))
 
 
 def _within_file_range(records: DataFrame) -> Column:
@@ -110,16 +111,14 @@ def recover_grouped_amounts(warehouse: Warehouse) -> DataFrame:
     passing = statements.accepted_statements(repaired, _active_insurers(warehouse))
     passing = materialize(passing, "repaired")
 
-    # Narrowing the ledger by the columns that are never null spares it from being shuffled.
-    alike = ["source_file", "reg_ans", *BALANCE_COLUMNS]
-    held = lookup_join(warehouse.read(TRACED_LEDGER), passing.select(*alike), alike, "left_semi")
-    held = materialize(held, "already-loaded")
-    recovered = statements.without_duplicates_of(passing, held)
+    def held() -> DataFrame:
+        return statements.possible_duplicates(warehouse.read(TRACED_LEDGER), passing)
+
+    recovered = materialize(statements.without_duplicates_of(passing, held()), "recovered")
     warehouse.append(TRACED_LEDGER, recovered)
 
-    # Held rows include those of a run that stopped before it could update the quarantine.
-    released = recovered.select(*RECORD_ID).union(held.select(*RECORD_ID))
-    remaining = statements.without_records(refused, released)
+    # Going by the ledger also releases the records of a run that stopped just before this step.
+    remaining = statements.without_records(refused, held())
     warehouse.replace_partitions(QUARANTINE, remaining, clear=["bad_amount"])
     return recovered
 

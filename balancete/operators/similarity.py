@@ -74,26 +74,30 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Order each set's tokens, and let each flip one of the 64 bits of its ``fingerprint``."""
     tokens = sets.select("node", F.explode_outer("tokens").alias("token"))
     counts = materialize(count_by(tokens, ["token"], "n_sets"), "token-counts")
     by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "token")))
+    fingerprint = F.expr("bit_xor(shiftleft(1L, pmod(hash(token), 64)))").alias("fingerprint")
     counted = lookup_join(tokens, counts, ["token"])
-    return counted.groupBy("node").agg(by_rarity["token"].alias("tokens"))
+    return counted.groupBy("node").agg(by_rarity["token"].alias("tokens"), fingerprint)
 
 
 def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each set with the smaller ones that share a signature and can still overlap enough."""
     overlap_share = threshold / (1 + threshold)
     larger = _signatures(ordered, threshold)
-    smaller = _signatures(ordered, 2 * overlap_share).withColumnsRenamed(
-        {"node": "other", "size": "other_size", "n_later": "other_n_later"}
-    )
-    needed = _at_least(F.col("size") + F.col("other_size"), overlap_share)
+    smaller = _signatures(ordered, 2 * overlap_share)
+    needed = _at_least(F.col("larger.size") + F.col("smaller.size"), overlap_share)
+    # Fingerprints differ in no more bits than the sets differ in tokens.
+    n_different = F.bit_count(F.expr("larger.fingerprint ^ smaller.fingerprint"))
     return (
-        larger.join(smaller.hint("merge"), "signature")
-        .where(F.array("other_size", "other") < F.array("size", "node"))
-        .where(F.least("n_later", "other_n_later") + 2 >= needed)
-        .select("node", "other")
+        larger.alias("larger")
+        .join(smaller.alias("smaller").hint("merge"), "signature")
+        .where(n_different <= F.col("larger.size") + F.col("smaller.size") - 2 * needed)
+        .where(F.least("larger.n_later", "smaller.n_later") + 2 >= needed)
+        .where("array(smaller.size, smaller.node) < array(larger.size, larger.node)")
+        .select("larger.node", F.col("smaller.node").alias("other"))
         .distinct()
     )
 
@@ -111,6 +115,7 @@ def _signatures(ordered: DataFrame, shared_share: Fraction) -> DataFrame:
         .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
         .select(
             "node",
+            "fingerprint",
             size.cast("bigint").alias("size"),
             (size - second - 1).alias("n_later"),
             F.xxhash64(F.get("tokens", first), F.get("tokens", second)).alias("signature"),

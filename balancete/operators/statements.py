@@ -13,8 +13,8 @@ from balancete.functions.numbers import parse_amount, parse_key
 from balancete.functions.text import clean_text
 from balancete.operators.aggregates import first_per_group
 from balancete.operators.filters import where_parsed
-from balancete.operators.joins import insurer_keys, lookup_join
-from balancete.schemas import LEDGER_VALUES, MAX_TEXT_LENGTH, RECORD_ID
+from balancete.operators.joins import fits_broadcast, insurer_keys, lookup_join
+from balancete.schemas import BALANCE_COLUMNS, LEDGER_VALUES, MAX_TEXT_LENGTH, RECORD_ID
 
 # The reasons that a record gives on its own, whatever other records there are.
 FAULTS = ("bad_key", "long_description", "bad_amount", "unknown_insurer")
@@ -129,6 +129,17 @@ def without_duplicates_of(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.join(held.hint("merge"), same, "left_anti")
 
 
+def possible_duplicates(ledger: DataFrame, rows: DataFrame) -> DataFrame:
+    """Narrow the ledger to what might equal one of the typed rows, if those are few.
+
+    This spares a large ledger from being shuffled for the sake of a small batch.
+    """
+    amounts = rows.select("reg_ans", *BALANCE_COLUMNS)
+    if not fits_broadcast(amounts):
+        return ledger
+    return ledger.join(F.broadcast(amounts), amounts.columns, "left_semi")
+
+
 def dedupe_first(records: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Keep each insurer's first record in every chunk of a file, whether or not it is valid.
 
