@@ -51,7 +51,7 @@ def _split_hashes(seed: int) -> Column:
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Find all pairs of token sets whose Jaccard ``similarity`` reaches the threshold.
 
-    ``sets`` has a bigint ``node`` and distinct, non-empty string ``tokens``. Each pair appears
+    ``sets`` has a bigint ``node`` and a non-empty array of distinct ``tokens``. Each pair appears
     once, as ``node`` and ``other``.
 
     With tokens ordered from rare to common, similar sets share two of their first few tokens (the
@@ -74,13 +74,15 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Order each set's tokens, and let each flip one of the 64 bits of its ``fingerprint``."""
+    """Number and order each set's tokens, and let each flip a bit of its 64-bit ``fingerprint``."""
     tokens = sets.select("node", F.explode_outer("tokens").alias("token"))
-    counts = materialize(count_by(tokens, ["token"], "n_sets"), "token-counts")
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "token")))
-    fingerprint = F.expr("bit_xor(shiftleft(1L, pmod(hash(token), 64)))").alias("fingerprint")
+    counts = count_by(tokens, ["token"], "n_sets")
+    # Writing the table fixes the generated numbers for everything that follows.
+    counts = materialize(counts.withColumn("token_no", F.monotonically_increasing_id()), "tokens")
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "token_no")))
+    fingerprint = F.expr("bit_xor(shiftleft(1L, pmod(hash(token_no), 64)))").alias("fingerprint")
     counted = lookup_join(tokens, counts, ["token"])
-    return counted.groupBy("node").agg(by_rarity["token"].alias("tokens"), fingerprint)
+    return counted.groupBy("node").agg(by_rarity["token_no"].alias("tokens"), fingerprint)
 
 
 def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
