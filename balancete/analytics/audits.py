@@ -17,7 +17,7 @@ from balancete.operators.aggregates import count_by, last_per_group, sum_by
 from balancete.operators.joins import lookup_join
 from balancete.operators.partitioning import spread
 from balancete.schemas import ACCOUNT_ID, FILING_ID, LEDGER_VALUES
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 # A sample draws for the copies of one row in portions of this size, one portion per task.
 _COPIES_PER_PORTION = 100_000

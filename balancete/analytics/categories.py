@@ -20,7 +20,7 @@ from balancete.operators.joins import lookup_join
 from balancete.operators.ranking import running_totals, value_at_percent
 from balancete.operators.similarity import one_edit_links
 from balancete.schemas import MEDICAL_CLAIMS
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 # Below this magnitude an amount has at most 15 digits, all of which survive as a double.
 _EXACT_AS_DOUBLE = 1e13

@@ -14,11 +14,11 @@ from balancete.operators.joins import lookup_join
 from balancete.operators.ranking import value_at_percent
 from balancete.operators.statements import FAULTS, check_statements
 from balancete.schemas import LEDGER_VALUES, RECORD_ID, STATEMENT_FIELDS
+from balancete.scratch import materialize
 from balancete.sources.archives import inspect_archives
 from balancete.sources.blocks import file_blocks
 from balancete.sources.delimited import STATEMENT_LAYOUT, DelimitedFiles
 from balancete.sources.folders import is_statement_file, with_digest
-from balancete.sources.scratch import materialize
 
 
 def check_archives(downloads: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from balancete.operators.joins import lookup_join
 from balancete.operators.partitioning import spread
 from balancete.operators.similarity import similar_sets
 from balancete.schemas import MEDICAL_CLAIMS
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 
 def name_collisions(registry: DataFrame) -> DataFrame:

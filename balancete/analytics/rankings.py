@@ -21,7 +21,7 @@ from balancete.operators.joins import attach_names, insurer_names, lookup_join
 from balancete.operators.partitioning import spread
 from balancete.operators.ranking import top_k
 from balancete.schemas import MEDICAL_CLAIMS
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 QUARTER_MONTHS = 3
 YEAR_MONTHS = 12

@@ -19,7 +19,7 @@ from balancete.operators.joins import insurer_keys
 from balancete.operators.ranking import exact_median, running_totals
 from balancete.operators.statements import accepted_statements
 from balancete.schemas import MEDICAL_CLAIMS, PREMIUM_INCOME
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 
 def spend_by_segment(

@@ -9,7 +9,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.jobs import acquisition, database, importing, maintenance, publishing, refreshing
+from balancete.jobs import (
+    acquisition,
+    database,
+    importing,
+    landing,
+    maintenance,
+    publishing,
+    refreshing,
+)
 from balancete.jobs.incidents import log_incidents
 from balancete.jobs.loading import load_registry, recover_grouped_amounts
 from balancete.jobs.resuming import load_pending_files
@@ -87,6 +95,13 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     import_arriving_files(warehouse, files, progress, args.fallback_encoding).awaitTermination()
 
 
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Store a folder's records, still as text, as the delivered tables of a data folder."""
+    files = read_folder(spark, args.folder)
+    landing.land_registry(files, args.data_dir, args.fallback_encoding)
+    landing.land_statements(files, args.data_dir, args.fallback_encoding)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a data folder's delivered records, continuing where an earlier attempt stopped."""
     warehouse = _warehouse(spark, args)
@@ -147,6 +162,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publishing.publish_to_database(target, *database.reporting_tables(_warehouse(spark, args)))
 
 
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Copy the ledger and the active insurers to a data folder, for the ready-made queries."""
+    landing.snapshot(_warehouse(spark, args), args.data_dir)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
     return all_queries()[args.name](spark, args.data_dir)
@@ -180,6 +200,7 @@ _COMMANDS = {
     "import": (_import, "--folder", "--fallback-encoding", *_DATABASE, *_REPORT),
     "run": (_run, "--data-dir", *_SITE, "--folder", *_DATABASE, *_REPORT),
     "watch": (_watch, "--folder", "--fallback-encoding", *_DATABASE, "--progress", "--interval"),
+    "land": (_land, "--folder", "--fallback-encoding", "--data-dir"),
     "load": (_load, "--data-dir", *_DATABASE),
     "refresh": (_refresh, "--data-dir", *_DATABASE, *_REPORT),
     "report": (_report, *_DATABASE, *_REPORT),
@@ -190,6 +211,7 @@ _COMMANDS = {
     "superseded": (_superseded, *_DATABASE, "--output"),
     "export": (_export, *_DATABASE, "--category", "--folder"),
     "publish": (_publish, *_DATABASE, "--connection"),
+    "snapshot": (_snapshot, *_DATABASE, "--data-dir"),
     "query": (_query, "name", "--data-dir", "--output"),
 }
 

@@ -13,10 +13,10 @@ from balancete.jobs.incidents import as_incidents
 from balancete.operators.aggregates import union_batches
 from balancete.operators.joins import lookup_join
 from balancete.schemas import DOWNLOADS, LISTING_PAGES
+from balancete.scratch import materialize
 from balancete.sources import listings, staging, web
 from balancete.sources.datasets import write_table
 from balancete.sources.listings import USUAL_SITE, SiteLayout
-from balancete.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from balancete.schemas import (
     TRACED_LEDGER,
     TRACED_REGISTRY,
 )
-from balancete.sources.scratch import cached, materialize
+from balancete.scratch import cached, materialize
 from balancete.sources.warehouse import Warehouse
 
 

@@ -19,7 +19,7 @@ from balancete.schemas import (
     SET_ASIDE,
     TRACED_LEDGER,
 )
-from balancete.sources.scratch import cached, materialize
+from balancete.scratch import cached, materialize
 from balancete.sources.warehouse import Warehouse
 
 

@@ -26,7 +26,7 @@ from balancete.schemas import (
     REGISTRY_QUARANTINE,
     TRACED_LEDGER,
 )
-from balancete.sources.scratch import cached
+from balancete.scratch import cached
 from balancete.sources.warehouse import Warehouse
 
 

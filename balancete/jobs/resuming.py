@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from balancete.jobs.loading import finish_statements, load_statements
 from balancete.schemas import FILE_LOG, TRACED_LEDGER
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 from balancete.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -16,7 +16,7 @@ from balancete.functions.text import blank_to_null, clean_text
 from balancete.operators.aggregates import count_by, sum_by
 from balancete.operators.joins import lookup_join
 from balancete.schemas import RECORD_ID
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 # A word's vote is its reliability to this power, so one sure word outweighs several vague ones.
 _VOTE_SHARPNESS = 4

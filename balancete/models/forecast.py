@@ -18,7 +18,7 @@ from balancete.functions.dates import quarter_end, quarter_number, quarter_start
 from balancete.functions.numbers import ratio
 from balancete.operators.ranking import exact_median
 from balancete.schemas import MEDICAL_CLAIMS
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 
 def forecast_spend(

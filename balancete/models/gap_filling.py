@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from balancete.analytics.measures import quarterly_spend
 from balancete.functions.dates import in_years, quarter_from_number, quarter_number
 from balancete.schemas import MEDICAL_CLAIMS
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 
 def fill_missing_quarters(

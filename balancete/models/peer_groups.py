@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.numbers import ratio
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 # The two-digit accounts that divide an insurer's costs.
 COST_ACCOUNTS = tuple(str(code) for code in range(40, 50))

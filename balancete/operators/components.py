@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.joins import lookup_join
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from balancete.operators.aggregates import count_by
 from balancete.operators.filters import where_parsed
 from balancete.operators.joins import lookup_join
 from balancete.operators.partitioning import spread
-from balancete.sources.scratch import materialize
+from balancete.scratch import materialize
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from balancete.jobs import acquisition, importing
 from balancete.jobs.incidents import log_incidents, skipped_files
 from balancete.plans.periods import DELIVERY_AS_OF
 from balancete.schemas import DOWNLOADS, LISTING_PAGES, MEDICAL_CLAIMS
+from balancete.scratch import scratch_folder
 from balancete.sources import archives, listings
 from balancete.sources.datasets import read_table, read_tables
-from balancete.sources.scratch import scratch_folder
 from balancete.sources.warehouse import Warehouse
 
 

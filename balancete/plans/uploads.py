@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.analytics import deliveries
-from balancete.jobs import importing
+from balancete.jobs import importing, landing, refreshing
 from balancete.jobs.incidents import log_incidents, skipped_files
 from balancete.operators import aggregates
 from balancete.plans.periods import DELIVERY_AS_OF
@@ -18,6 +18,7 @@ from balancete.schemas import (
     STAGED_FILES,
     STATEMENT_LINES,
 )
+from balancete.scratch import scratch_folder
 from balancete.sources import delimited, folders
 from balancete.sources.blocks import is_utf8
 from balancete.sources.datasets import read_table
@@ -74,3 +75,20 @@ def import_and_report(
     """Load the upload folder, count and preview both tables, and give both top-ten reports."""
     files = read_table(spark, data_dir, STAGED_FILES)
     return importing.import_and_report(Warehouse.scratch(spark), files, as_of, category)
+
+
+def land_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the uploaded records with their account codes and arrival times, as a delivery."""
+    files = read_table(spark, data_dir, STAGED_FILES)
+    return landing.land_statements(files, scratch_folder(spark, "delivery"))
+
+
+def refresh_from_folder(
+    spark: SparkSession, data_dir: str, as_of: date = DELIVERY_AS_OF, category: str = MEDICAL_CLAIMS
+) -> DataFrame:
+    """Rank the upload folder by each account's latest record, so that copied files count once."""
+    files = read_table(spark, data_dir, STAGED_FILES)
+    delivery = scratch_folder(spark, "delivery")
+    records = landing.land_statements(files, delivery)
+    insurers = landing.land_registry(files, delivery)
+    return refreshing.yearly_refresh(Warehouse.scratch(spark), records, insurers, as_of, category)

@@ -12,8 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.scratch import cached
 from balancete.sources.blocks import file_blocks
-from balancete.sources.scratch import cached
 
 _BLOCK_FIELDS = ("fault", "header", "first_record", "records")
 _FIELD = r'((?:"[^"]*")*+[^;]*);'
@@ -27,6 +27,7 @@ class Layout:
     optional: dict[str, str] = field(default_factory=dict)
 
 
+# The header names under which statements and registries are published.
 STATEMENT_LAYOUT = Layout(
     required={
         "DATA": "data_ref",
@@ -37,7 +38,10 @@ STATEMENT_LAYOUT = Layout(
     },
     optional={"CD_CONTA": "cd_conta"},
 )
-REGISTRY_LAYOUT = Layout(required={"Registro_ANS": "registro_ans", "Razao_Social": "razao_social"})
+REGISTRY_LAYOUT = Layout(
+    required={"Registro_ANS": "registro_ans", "Razao_Social": "razao_social"},
+    optional={"Nome_Fantasia": "nome_fantasia", "Modalidade": "modalidade", "UF": "uf"},
+)
 
 
 @dataclass(frozen=True)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from balancete.functions.dates import quarter_start
 from balancete.operators.partitioning import gather_for_writing
 from balancete.schemas import Table
+from balancete.scratch import scratch_folder
 from balancete.sources import filesystem
 from balancete.sources.datasets import MissingTableError
-from balancete.sources.scratch import scratch_folder
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

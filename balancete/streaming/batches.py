@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from balancete.scratch import scratch_folder
 from balancete.sources import filesystem
-from balancete.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from balancete.schemas import (
     RESTATED_ACCOUNTS,
     TOP_SPENDERS,
 )
-from balancete.sources.scratch import cached
+from balancete.scratch import cached
 from balancete.sources.warehouse import Warehouse
 from balancete.streaming.batches import Progress, start_stream
 

@@ -134,8 +134,8 @@ def _statement_lines() -> list[tuple]:
 
 
 def _statement_file(*closings: str, insurer: str = "1", dated: str = "01/10/2025") -> str:
-    records = [f"{dated};{insurer};{CLAIMS_AS_FILED};0;{closing}" for closing in closings]
-    return "\n".join([HEADER, *records, ""])
+    records = [f"{dated};{insurer};{CLAIMS_AS_FILED};0;{closing};41" for closing in closings]
+    return "\n".join([f"{HEADER};CD_CONTA", *records, ""])
 
 
 UPLOADS = {

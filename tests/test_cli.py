@@ -63,6 +63,15 @@ def test_commands_that_read_a_data_folder(run, awkward_dir, tmp_path):
     assert "BETA" in run("refresh", "--data-dir", awkward_dir, "--as-of", "2026-01-01")
 
 
+def test_queries_run_on_a_landed_folder_and_a_snapshot(run, tmp_path, capsys):
+    data = ("--data-dir", str(tmp_path / "data"))
+    assert main(["land", "--folder", write_files(tmp_path / "in", FOLDER), *data]) == 0
+    run("load", *data)
+    run("snapshot", *data)
+    assert main(["query", "attach_names", *data]) == 0
+    assert capsys.readouterr().out.count("ALFA") == 2
+
+
 def test_a_query_is_listed_and_written_whole(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "count_rows" in capsys.readouterr().out

@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+from collections import defaultdict
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from balancete.plans import acquisition, streams, uploads
 from balancete.schemas import DOWNLOADS, LISTING_PAGES, REGISTRY_FILE_NAME, STAGED_FILES
 from tests import brute_force
-from tests.builders import stored_rows
+from tests.builders import CLAIMS_AS_LOADED, stored_rows
 from tests.helpers import assert_same_rows
 
 WANTED_PAGES = ("/contabeis/2024/", "/contabeis/2025/")
@@ -72,6 +74,18 @@ def uploaded_names(folder):
     return brute_force.load_registry(folder[path] for path in paths)
 
 
+@pytest.fixture
+def landed(data_dir, statement_files):
+    """The statement records with their file's arrival time and, if it has one, account code."""
+    arrived = {row["file_path"]: row["modified_at"] for row in stored_rows(data_dir, STAGED_FILES)}
+    records = []
+    for path, content in statement_files.items():
+        codes = dict(brute_force.numbered_records(content, names=["CD_CONTA"]))
+        for number, dated, key, *others in brute_force.numbered_records(content):
+            records.append((path, number, arrived[path], dated, key, codes.get(number), *others))
+    return records
+
+
 def _period(url):
     found = re.match(r"([1-4])T([0-9]{4})\.", url.split("/")[-1])
     return (int(found[2]), int(found[1])) if found else (None, None)
@@ -239,3 +253,31 @@ def test_stream_import_folder(spark, data_dir, statement_files, uploaded_names):
         outcome = "loaded" if outcome == "ok" else "skipped"
         expected.append((path, outcome, len(loaded), len(records) - len(loaded), total))
     assert_same_rows(streams.stream_import_folder(spark, data_dir), expected)
+
+
+def test_land_statements(spark, data_dir, landed):
+    assert_same_rows(uploads.land_statements(spark, data_dir), landed)
+
+
+def test_refresh_from_folder(spark, data_dir, landed, uploaded_names):
+    latest = {}
+    for record in sorted(landed, key=lambda record: (record[2], *record[:2])):
+        dated, key, code, text, opening, closing = record[3:]
+        day, insurer, code = brute_force.day(dated), brute_force.key(key), (code or "").strip(" ")
+        amounts = brute_force.amount(opening), brute_force.amount(closing)
+        text = brute_force.clean(text or "")
+        if day and code and insurer in uploaded_names and len(text) <= 255 and None not in amounts:
+            latest[insurer, day.year, (day.month - 1) // 3, code] = (insurer, day, text, amounts[1])
+
+    expected = []
+    for n_months, earliest in ((3, date(2025, 10, 1)), (12, date(2025, 1, 1))):
+        groups = defaultdict(list)
+        for insurer, day, text, closing in latest.values():
+            if text.upper() == CLAIMS_AS_LOADED and earliest <= day and day.year == 2025:
+                name = uploaded_names[insurer]
+                groups[brute_force.fold(name)].append((name is None, name, closing))
+        totals = [(-sum(row[2] for row in group), *min(group)[:2]) for group in groups.values()]
+        for place, (negated, _, name) in enumerate(sorted(totals)[:10], start=1):
+            expected.append((n_months, place, name, -negated))
+    assert expected
+    assert_same_rows(uploads.refresh_from_folder(spark, data_dir), expected)

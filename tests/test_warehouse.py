@@ -8,8 +8,8 @@ import pytest
 
 from balancete.jobs.database import report, setup_database
 from balancete.schemas import LEDGER, REGISTRY, STORED_LEDGER, TRACED_LEDGER
+from balancete.scratch import scratch_folder
 from balancete.sources.datasets import MissingTableError, read_table
-from balancete.sources.scratch import scratch_folder
 from balancete.sources.warehouse import Warehouse
 from tests.builders import entry, files_under, ledger, registry
 from tests.helpers import ledger_rows, rows
