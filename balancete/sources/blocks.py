@@ -1,16 +1,19 @@
 """Cut delimited files into blocks of whole records, so that a large file is shared among tasks.
 
 Quoted fields may hold line breaks, so only a pass from the start of a file can tell where its
-records end. That pass does nothing else: fields are split and typed later, block by block.
+records end. That pass streams through the file and does as little as it can: fields are split and
+typed later, by Spark, block by block.
 
 Every file gives at least one block, whose ``first_record`` is 0. ``fault`` says why a file could
 not be read at all, and ``header`` is its first record.
 """
 
 import codecs
+import io
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import count, islice
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +25,8 @@ from balancete.sources.per_file import map_files
 BLOCK_COLUMNS = "fault string, header string, first_record bigint, records array<string>"
 BLOCK_RECORDS = 10_000
 
-# A non-empty record: plain text, quoted fields, stray quotes and lone carriage returns.
-_RECORD = r'(?:[^"\r\n]+|(?<![^;\n])"(?:[^"]+|"")*+"?|"|\r(?!\n))++'
+# A line that ends inside a quoted field. Only a quote at the start of a field opens one.
+_OPEN_FIELD = re.compile(r'(?:(?:"[^"]*")*+(?!")[^;]*;)*+(?:"[^"]*")*+"')
 
 
 def is_utf8(content: Column) -> Column:
@@ -38,94 +41,63 @@ def file_blocks(
     A row carries its file in ``file_bytes``, or names it in ``location`` to have it streamed from
     storage. A file that isn't UTF-8 is decoded with ``fallback_encoding`` if one is given.
     """
-    if "location" not in files.columns:
-        return _inline_blocks(files, keep, fallback_encoding)
-    streamed = map_files(
-        files.where(F.col("location").isNotNull()),
-        partial(_stored_blocks, fallback_encoding=fallback_encoding),
-        arguments=["location"],
-        keep=keep,
-        returns=BLOCK_COLUMNS,
-    )
-    if "file_bytes" not in files.columns:
-        return streamed
-    inline = files.where(F.col("location").isNull())
-    return _inline_blocks(inline, keep, fallback_encoding).unionByName(streamed)
 
+    def cut(content: bytes | None, location: str | None) -> Iterator[dict]:
+        open_stream = partial(open_file, location) if location else partial(io.BytesIO, content)
+        return stream_blocks(open_stream, fallback_encoding)
 
-def _inline_blocks(
-    files: DataFrame, keep: Sequence[str], fallback_encoding: str | None
-) -> DataFrame:
-    content = F.col("file_bytes")
-    has_mark = F.substring(content, 1, 3) == F.lit(codecs.BOM_UTF8)
-    unmarked = F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content)
-    text = F.when(is_utf8(content), unmarked.cast("string"))
-    if fallback_encoding:
-        text = text.otherwise(F.decode(content, fallback_encoding))
-
-    lines = F.col("lines")
-    starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - 2, F.lit(0)), F.lit(BLOCK_RECORDS))
-    blocks = F.transform(
-        starts,
-        lambda start: F.struct(
-            start.cast("bigint").alias("first_record"),
-            F.slice(lines, start + 2, BLOCK_RECORDS).alias("records"),
-        ),
+    return map_files(
+        files, cut, arguments=["file_bytes", "location"], keep=keep, returns=BLOCK_COLUMNS
     )
-    return (
-        files.select(*keep, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
-        .withColumns({"fault": F.when(lines.isNull(), "not_utf8"), "header": F.get(lines, 0)})
-        .select(*keep, "fault", "header", F.inline_outer(blocks))
-    )
-
-
-def _stored_blocks(location: str, fallback_encoding: str | None) -> Iterator[dict]:
-    try:
-        open_file(location).close()
-    except FileNotFoundError:
-        return iter([{"fault": "missing_file", "first_record": 0}])
-    return stream_blocks(partial(open_file, location), fallback_encoding)
 
 
 def stream_blocks(
     open_stream: Callable[[], BinaryIO], fallback_encoding: str | None = None
 ) -> Iterator[dict]:
-    """Cut one file into blocks inside a task, holding only a piece of it at a time."""
-    encoding = "utf-8-sig" if _decodes_as_utf8(open_stream) else fallback_encoding
+    """Cut one file into blocks inside a task, holding only a block of it at a time."""
+    try:
+        encoding = "utf-8-sig" if _decodes_as_utf8(open_stream) else fallback_encoding
+    except FileNotFoundError:
+        yield {"fault": "missing_file", "first_record": 0}
+        return
     if encoding is None:
         yield {"fault": "not_utf8", "first_record": 0}
         return
-    header, n_records = None, 0
-    for records in _whole_records(_decoded(open_stream, encoding)):
-        if header is None and records:
-            header = records.pop(0)
-        if records:
-            yield {"header": header, "first_record": n_records, "records": records}
-            n_records += len(records)
-    if n_records == 0:
-        yield {"header": header, "first_record": 0, "records": []}
-
-
-def _decoded(open_stream: Callable[[], BinaryIO], encoding: str) -> Iterator[str]:
-    with open_stream() as stream:
-        yield from codecs.iterdecode(read_pieces(stream), encoding)
+
+    with io.TextIOWrapper(open_stream(), encoding, newline="\n") as lines:
+        records = _records(lines)
+        header = next(records, None)
+        for first_record in count(0, BLOCK_RECORDS):
+            block = list(islice(records, BLOCK_RECORDS))
+            if first_record and not block:
+                return
+            yield {"header": header, "first_record": first_record, "records": block}
 
 
 def _decodes_as_utf8(open_stream: Callable[[], BinaryIO]) -> bool:
-    try:
-        for _ in _decoded(open_stream, "utf-8"):
-            pass
-    except UnicodeDecodeError:
-        return False
+    with open_stream() as stream:
+        try:
+            for _ in codecs.iterdecode(read_pieces(stream), "utf-8"):
+                pass
+        except UnicodeDecodeError:
+            return False
     return True
 
 
-def _whole_records(pieces: Iterator[str]) -> Iterator[list[str]]:
-    """Split pieces of text into records, holding back the last since the next piece may go on."""
-    held = ""
-    for piece in pieces:
-        text = held + piece
-        matches = list(re.finditer(_RECORD, text))
-        held = text[matches.pop().start() :] if matches else ""
-        yield [match.group() for match in matches]
-    yield re.findall(_RECORD, held)
+def _records(lines: Iterator[str]) -> Iterator[str]:
+    """Join the lines that a quoted field runs across, and drop line ends and empty lines."""
+    for line in lines:
+        # A last quote that follows ordinary text leaves nothing open, which settles most lines.
+        at = line.rfind('"')
+        if at >= 0 and line[at - 1 : at] in ';"' and _OPEN_FIELD.match(line):
+            line += "".join(_rest_of_record(lines))
+        record = line[:-2] if line.endswith("\r\n") else line.removesuffix("\n")
+        if record:
+            yield record
+
+
+def _rest_of_record(lines: Iterator[str]) -> Iterator[str]:
+    for line in lines:
+        yield line
+        if not _OPEN_FIELD.match(f'"{line}'):
+            return

@@ -16,13 +16,13 @@ def map_files(
     arguments: Sequence[str],
     keep: Sequence[str],
     returns: str,
-    batch_rows: int = 32,
+    batch_rows: int = 8,
 ) -> DataFrame:
     """Call ``helper`` with the ``arguments`` columns of each row, and give a row per yielded dict.
 
-    The result has the ``keep`` columns followed by those that ``returns`` declares; a column that
-    a dict omits is null. Results leave the task ``batch_rows`` at a time, so a helper can stream
-    through a file of any size.
+    The result has the ``keep`` columns followed by those that ``returns`` declares. An argument
+    that the table lacks is None, and a column that a dict omits is null. Results leave the task
+    ``batch_rows`` at a time, so a helper can stream through a file of any size.
     """
     schema = StructType([*files.select(*keep).schema, *StructType.fromDDL(returns)])
     arrow_schema = to_arrow_schema(schema)
@@ -31,7 +31,7 @@ def map_files(
         for batch in batches:
             for file in batch.to_pylist():
                 kept = {name: file[name] for name in keep}
-                for result in helper(*(file[name] for name in arguments)):
+                for result in helper(*(file.get(name) for name in arguments)):
                     yield kept | result
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,4 +39,5 @@ def map_files(
         while rows := list(islice(pending, batch_rows)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return files.select(*dict.fromkeys([*keep, *arguments])).mapInArrow(run, schema)
+    needed = [name for name in files.columns if name in (*keep, *arguments)]
+    return files.select(*needed).mapInArrow(run, schema)

@@ -1,8 +1,11 @@
 """Reading delimited files from a table, a folder or an archive, and links from a page."""
 
+import io
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from balancete.analytics.deliveries import check_staged_files
 from balancete.schemas import DOWNLOADS, LISTING_PAGES
@@ -41,7 +44,7 @@ def _random_files(n_files: int) -> dict[str, bytes]:
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Cut files so finely that the cuts fall inside characters, quotes and line ends."""
+    """Cut even small files into several blocks, and read them in pieces that split characters."""
     monkeypatch.setattr(blocks, "BLOCK_RECORDS", 4)
     monkeypatch.setattr(filesystem, "READ_BYTES", 7)
 
@@ -76,6 +79,16 @@ def test_a_large_file_is_cut_into_blocks_and_loses_nothing(spark):
     assert records.where("record_no = 0").first().descricao == long_text.replace('""', '"')
 
 
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.text('a;"\r\n', max_size=20))
+def test_records_end_at_the_right_line_whatever_the_quoting(body):
+    # The ending closes a quoted field if one is open, and is a stray quote otherwise.
+    text = f'header\n{body}a"'
+    [block] = blocks.stream_blocks(lambda: io.BytesIO(text.encode()))
+    found = [brute_force.split_records(record) for record in block["records"]]
+    assert found == [[fields] for fields in brute_force.split_records(text)[1:]]
+
+
 def test_an_unclosed_quote_harms_only_its_own_file(spark):
     contents = {"open.csv": f'{HEADER}\n1;2\n3;"4\n5;6', "good.csv": f"{HEADER}\n7;8"}
     records = read_delimited(files(spark, contents), STATEMENT_LAYOUT).records()
