@@ -13,6 +13,7 @@ from balancete.operators.balances import (
     current_balances,
     latest_per_account,
 )
+from balancete.operators.columns import parse_dates
 from balancete.operators.filters import distinct_quarters, in_quarters
 from balancete.operators.joins import lookup_join
 from balancete.operators.registry import accepted_insurers, merge_registries, rejected_insurers
@@ -45,9 +46,10 @@ def merge_restatements(warehouse: Warehouse, records: DataFrame, registry: DataF
     one, and neither the order of deliveries nor repeating one matters.
     """
     warehouse.create(BALANCES)
-    with cached(account_records(records, registry).select(*BALANCES.columns)) as delivered:
-        stored = in_quarters(warehouse.read(BALANCES), distinct_quarters(delivered))
-        warehouse.replace_partitions(BALANCES, latest_per_account(delivered.unionByName(stored)))
+    quarters = distinct_quarters(parse_dates(records.select("data_ref").distinct()), "data_ref")
+    stored = in_quarters(warehouse.read(BALANCES), quarters)
+    delivered = account_records(records, registry).select(*BALANCES.columns)
+    warehouse.replace_partitions(BALANCES, latest_per_account(delivered.unionByName(stored)))
 
 
 def replace_filings(warehouse: Warehouse, rows: DataFrame) -> None:
