@@ -53,7 +53,8 @@ def same_text(text: Column, wanted: str) -> Column:
     """Test for equality with ``wanted``, ignoring case and accents only."""
     key = comparison_key(F.lit(wanted))
     # A key has no more characters than its text has bytes, so short texts need no folding.
-    return (F.octet_length(text) >= F.length(key)) & (comparison_key(text) == key)
+    long_enough = F.octet_length(text) >= F.length(key)
+    return long_enough & ((text == key) | (comparison_key(text) == key))
 
 
 def blank_to_null(text: Column) -> Column:

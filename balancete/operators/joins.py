@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 << 20
 
 # A key is salted from this share of the rows, so there are at most a thousand salted keys.
+# Milder skew is left to Spark's adaptive splitting of join partitions.
 _HOT_SHARE = 0.001
 _SALTS_PER_CORE = 4
 

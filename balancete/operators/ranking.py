@@ -20,7 +20,7 @@ def top_k(
     """Keep the ``k`` rows with the largest measure, overall or per group, with their ``place``.
 
     Ties go to the smaller ``tie_break`` values, nulls last. Either way Spark lets each task pass
-    on only its own best ``k`` rows of a group.
+    on only its own best ``k`` rows of a group, by default for ``k`` up to 1000.
     """
     order = [F.desc(measure), *map(F.asc_nulls_last, tie_break)]
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
