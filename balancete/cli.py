@@ -236,8 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30}{_summary(query)}")
+        print("\n".join(f"{name:30}{_summary(query)}" for name, query in all_queries().items()))
         return 0
 
     logging.basicConfig(format="%(levelname)s %(message)s")
