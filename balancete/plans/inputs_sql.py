@@ -10,11 +10,13 @@ CONTROL_TOTALS = """
 
 
 def as_key(text: str) -> str:
+    """SQL that parses a registration number."""
     return f"""(CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *')
         THEN TRY_CAST(trim({text}, ' ') AS INTEGER) END)::BIGINT"""
 
 
 def as_date(text: str) -> str:
+    """SQL that parses a day-first or ISO date."""
     return f"""(CASE
         WHEN regexp_full_match({text}, ' *[0-9][0-9]?/[0-9][0-9]?/[1-9][0-9]{{3}} *')
             THEN try_strptime(trim({text}, ' '), '%d/%m/%Y')
@@ -23,10 +25,12 @@ def as_date(text: str) -> str:
 
 
 def as_plain_text(text: str) -> str:
+    """SQL that keeps only ASCII letters, digits and white space."""
     return rf"regexp_replace({text}, '[^A-Za-z0-9\t-\r\x1c-\x1f\x85\pZ]', '', 'g')"
 
 
 def as_local_amount(amount: str) -> str:
+    """SQL that writes an amount like ``1.234,50`` without passing through floating point."""
     whole = f"reverse(split_part(abs({amount})::VARCHAR, '.', 1))"
     return rf"""(CASE WHEN {amount} < 0 THEN '-' ELSE '' END
         || ltrim(reverse(regexp_replace({whole}, '(...)', '\1.', 'g')), '.')

@@ -12,3 +12,6 @@ MID_YEAR_AS_OF = date(2025, 6, 30)
 
 # The day on which a new delivery, of the two previous years, is processed.
 DELIVERY_AS_OF = date(2026, 1, 1)
+
+# The account classifier learns from records received up to this day, and is tested on later ones.
+LAST_TRAINING_DAY = date(2025, 6, 30)

@@ -28,6 +28,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The columns as a schema string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     def plus(self, **columns: str) -> "Table":

@@ -30,6 +30,7 @@ _OPEN_FIELD = re.compile(r'(?:(?:"[^"]*")*+(?!")[^;]*;)*+(?:"[^"]*")*+"')
 
 
 def is_utf8(content: Column) -> Column:
+    """Test whether bytes are valid UTF-8."""
     return F.is_valid_utf8(content.cast("string"))
 
 

@@ -35,6 +35,7 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at the path."""
     storage, hadoop_path = _hadoop(spark, path)
     return storage.exists(hadoop_path)
 
@@ -46,6 +47,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, and its parents, if absent."""
     storage, hadoop_path = _hadoop(spark, folder)
     storage.mkdirs(hadoop_path)
 

@@ -63,6 +63,7 @@ def _describe(root: str) -> list[Column]:
 
 
 def is_registry_file(path: str = "file_path") -> Column:
+    """Select the files with the fixed name of a registry, in any folder."""
     return base_name(F.col(path)) == REGISTRY_FILE_NAME
 
 

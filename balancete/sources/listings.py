@@ -28,6 +28,7 @@ class SiteLayout:
         return [f"{self.registry}/", *(f"{self.statements}/{year}/" for year in years)]
 
     def is_registry_page(self) -> Column:
+        """Select the pages that list registry files."""
         return F.col("page_url").endswith(f"/{self.registry}/")
 
     def page_year(self) -> Column:

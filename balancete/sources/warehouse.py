@@ -48,6 +48,7 @@ class Warehouse:
         return unquote(self.spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
 
     def exists(self, table: Table) -> bool:
+        """Tell whether the database exists and has the table."""
         return self.spark.catalog.tableExists(self._name(table))
 
     def require(self, *tables: Table) -> None:
