@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators import statements
+from balancete.operators.aggregates import union_batches
 from balancete.operators.columns import repair_amounts
 from balancete.operators.filters import distinct_quarters, in_quarters
 from balancete.operators.joins import upsert
@@ -40,8 +41,8 @@ def load_registry(warehouse: Warehouse, records: DataFrame) -> None:
 def load_statements(warehouse: Warehouse, records: DataFrame) -> None:
     """Append each record to the ledger or to the quarantine.
 
-    The ledger has no key, so loading a file again doubles its rows. Use `top_up_statements` where
-    parts of the files may already be stored.
+    The ledger has no key, so loading a file again doubles its rows. After a failed attempt, use
+    `finish_statements` instead.
     """
     registry = _active_insurers(warehouse)
     with cached(statements.accepted_statements(records, registry)) as accepted:
@@ -49,35 +50,28 @@ def load_statements(warehouse: Warehouse, records: DataFrame) -> None:
         warehouse.append(QUARANTINE, statements.rejected_statements(records, accepted, registry))
 
 
-def finish_statements(warehouse: Warehouse, records: DataFrame) -> None:
-    """Complete a load of these records that was stopped or killed at any point."""
-    warehouse.create(TRACED_LEDGER, QUARANTINE)
-    warehouse.settle(TRACED_LEDGER, QUARANTINE)
-    top_up_statements(warehouse, records)
-
-
 def top_up_statements(warehouse: Warehouse, records: DataFrame) -> None:
-    """Load records of files that may be partly stored already, so that none is stored twice.
-
-    Records that are in the ledger or the quarantine are passed over, and one that equals a stored
-    row of its file is a duplicate.
-    """
-    warehouse.create(TRACED_LEDGER, QUARANTINE)
+    """Load further records of partly stored files: one that equals a stored row is a duplicate."""
+    warehouse.create(TRACED_LEDGER)
     registry = _active_insurers(warehouse)
-    same_files = _within_file_range(records)
+    ledger = warehouse.read(TRACED_LEDGER).where(_within_file_range(records))
     with cached(statements.accepted_statements(records, registry)) as accepted:
-        quarters = distinct_quarters(accepted, "data_ref")
-
-        def held() -> DataFrame:
-            stored = in_quarters(warehouse.read(TRACED_LEDGER), quarters).where(same_files)
-            return statements.possible_duplicates(stored, accepted)
+        nearby = in_quarters(ledger, distinct_quarters(accepted, "data_ref"))
+        held = statements.possible_duplicates(nearby, accepted)
+        with cached(statements.without_duplicates_of(accepted, held)) as fresh:
+            # The ledger goes last, because once it has these rows they no longer count as fresh.
+            warehouse.append(QUARANTINE, statements.rejected_statements(records, fresh, registry))
+            warehouse.append(TRACED_LEDGER, fresh)
 
-        warehouse.append(TRACED_LEDGER, statements.without_duplicates_of(accepted, held()))
 
-        # Read again, the ledger also has the rows that were just appended.
-        quarantined = warehouse.read(QUARANTINE).where(same_files)
-        placed = held().select(*RECORD_ID).union(quarantined.select(*RECORD_ID))
-        warehouse.append(QUARANTINE, statements.rejected_statements(records, placed, registry))
+def finish_statements(warehouse: Warehouse, records: DataFrame) -> None:
+    """Complete a load of these records that was stopped or killed at any point."""
+    tables = (TRACED_LEDGER, QUARANTINE)
+    warehouse.create(*tables)
+    warehouse.settle(*tables)
+    placed = union_batches(warehouse.read(table).select(*RECORD_ID) for table in tables)
+    unplaced = statements.without_records(records, placed.where(_within_file_range(records)))
+    top_up_statements(warehouse, materialize(unplaced, "unfinished"))
 
 
 def _within_file_range(records: DataFrame) -> Column:

@@ -1,7 +1,9 @@
 """A load in waves of files that can stop at any point and be started again."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,20 @@ from balancete.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Wave:
+    """A limited number of files, which bounds their broadcast, and the range of their names."""
+
+    files: DataFrame
+    n_files: int
+    first: str
+    last: str
+
+    def select_from(self, records: DataFrame) -> DataFrame:
+        in_range = records.where(F.col("source_file").between(self.first, self.last))
+        return in_range.join(F.broadcast(self.files), "source_file", "left_semi")
+
+
 def load_pending_files(
     warehouse: Warehouse,
     records: DataFrame,
@@ -30,26 +46,22 @@ def load_pending_files(
         raise ValueError(f"files_per_wave must be at least 1, not {files_per_wave}")
     warehouse.create(FILE_LOG, TRACED_LEDGER)
     pending = materialize(_pending_files(warehouse, records), "pending-files")
-    n_pending = pending.count()
-
-    for wave_no, _ in enumerate(range(0, n_pending, files_per_wave), start=1):
-        # A wave has at most files_per_wave names, which bounds its broadcast.
-        wave = pending.orderBy("source_file").limit(files_per_wave)
-        first, last, was_started = wave.agg(
-            F.min("source_file"), F.max("source_file"), F.bool_or("was_started")
-        ).first()
-        in_range = records.where(F.col("source_file").between(first, last))
-        load = finish_statements if was_started else load_statements
-
-        warehouse.append(FILE_LOG, wave.withColumn("outcome", F.lit("started")))
-        load(warehouse, in_range.join(F.broadcast(wave), "source_file", "left_semi"))
+    interrupted, untouched = pending.where("was_started"), pending.where("NOT was_started")
+    waves = chain(
+        ((finish_statements, wave) for wave in _waves(interrupted, files_per_wave)),
+        ((load_statements, wave) for wave in _waves(untouched, files_per_wave)),
+    )
+
+    n_loaded = 0
+    for wave_no, (load, wave) in enumerate(waves, start=1):
+        warehouse.append(FILE_LOG, wave.files.withColumn("outcome", F.lit("started")))
+        load(warehouse, wave.select_from(records))
         if on_wave_written:
             on_wave_written(wave_no)
-        warehouse.append(FILE_LOG, wave.withColumn("outcome", F.lit("loaded")))
-
-        log.info("Loaded wave %d: %s to %s", wave_no, first, last)
-        pending = pending.where(F.col("source_file") > last)
-    return n_pending
+        warehouse.append(FILE_LOG, wave.files.withColumn("outcome", F.lit("loaded")))
+        log.info("Loaded wave %d: %s to %s", wave_no, wave.first, wave.last)
+        n_loaded += wave.n_files
+    return n_loaded
 
 
 def _pending_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -62,3 +74,15 @@ def _pending_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         .where(~F.col("is_loaded").eqNullSafe(True))
         .select("source_file", F.col("is_loaded").isNotNull().alias("was_started"))
     )
+
+
+def _waves(files: DataFrame, size: int) -> Iterator[_Wave]:
+    while True:
+        next_files = files.orderBy("source_file").limit(size)
+        extent = next_files.agg(F.count("*"), F.min("source_file"), F.max("source_file")).first()
+        wave = _Wave(next_files, *extent)
+        if wave.n_files:
+            yield wave
+        if wave.n_files < size:
+            return
+        files = files.where(F.col("source_file") > wave.last)

@@ -56,7 +56,7 @@ def load_arriving_records(
     """Load statement records whose files may be spread over any number of batches.
 
     No record is too late, so stream state would have to remember every row for ever. Duplicates
-    are looked up in the ledger instead, which also makes a repeated batch harmless.
+    are looked up in the ledger instead.
     """
     warehouse.require(REGISTRY)
     warehouse.create(TRACED_LEDGER, QUARANTINE)

@@ -83,10 +83,13 @@ def test_a_repeated_batch_of_archives_adds_nothing_twice(spark, warehouse, progr
     assert rows(warehouse.read(INCIDENTS).select("problem")) == [("damaged_archive",)]
 
 
-def test_duplicates_are_found_across_batches_and_stops(spark, registered, progress, deliver):
+@pytest.mark.parametrize("stop_before", [QUARANTINE, LEDGER], ids=lambda table: table.name)
+def test_duplicates_are_found_across_batches_and_stops(
+    spark, registered, progress, deliver, stop_before
+):
     undated = line(text=None, dated=None)
     records = statements(spark, undated, line("x"), undated, line(file="other"))
-    with stopping_at(registered, "append", QUARANTINE):
+    with stopping_at(registered, "append", stop_before):
         first = deliver(records.where("record_no < 2"))
         ingestion.load_arriving_records(registered, first, progress).awaitTermination()
     both = deliver(records.where("record_no >= 2"))
