@@ -51,6 +51,12 @@ def test_the_database_enforces_both_keys_and_takes_further_publications(spark, d
         database.execute("INSERT INTO ledger (reg_ans, publication) VALUES (9, 0)")
 
 
+def test_publishing_works_in_a_case_sensitive_session(spark, database, set_conf):
+    set_conf("spark.sql.caseSensitive", "true")
+    publishing.publish_to_database(database, ledger(spark, entry(1)), registry(spark, {1: "A"}))
+    assert published_ledger(database) == [entry(1)]
+
+
 def test_rows_that_a_retried_task_inserts_again_are_withdrawn(spark, database, monkeypatch):
     append, to_repeat = Database.append, {"registry", "ledger"}
 
