@@ -15,6 +15,9 @@ _SALTS_PER_CORE = 4
 # What a value takes in a broadcast hash table, besides its text.
 _FIELD_BYTES = 24
 
+# A nested number takes 8 bytes there, and at least a digit and a comma when written out.
+_NESTED_BYTES_PER_CHARACTER = 4
+
 
 def lookup_join(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
@@ -33,13 +36,15 @@ def lookup_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows against `MAX_BROADCAST_BYTES`; false if the session forbids broadcasts."""
+    """Measure rows against `MAX_BROADCAST_BYTES`; false if the session forbids broadcasts."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     width = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            width += _NESTED_BYTES_PER_CHARACTER * F.coalesce(F.length(F.to_json(name)), F.lit(0))
     return (rows.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
