@@ -7,7 +7,28 @@ keeping the texts. The operators themselves return the texts, spans, ids and fil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm import repeats, secret_scan, simhash
+from balancete.llm import (
+    capture_index,
+    decontamination,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    tokenizing,
+    url_filter,
+    warc,
+)
+from balancete.llm.bpe import load_tokenizer
+from balancete.scratch import scratch_folder
+
+# The verdict, host and path of each rule that `url_verdicts` applies.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,5 +74,50 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's statistics, and whether the quality rules keep it."""
+    verdicts = quality.judge_quality(read_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten-word windows of the benchmark, and the items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.measure_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        _count("near_item_ids").alias("n_near_items"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files, read those back, and give each page's entry in their index."""
+    files = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
+    records = warc.read_archives(files, with_payload=False).where("record_type != 'warcinfo'")
+    described = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    captures = records.withColumnRenamed("original_page_id", "refers_to").select(
+        *described, "url", "date", "location", "offset", "length"
+    )
+    return capture_index.capture_histories(captures).select(*described, "url_key", "capture_no")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document with the default tokenizer, and digest both results."""
+    docs = read_table(spark, data_dir, "documents")
+    return tokenizing.audit_round_trip(docs, load_tokenizer(), keep=["doc_id"])
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by `URL_RULES`, applied to its address and to its aliases."""
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    table = spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("verdict", "host", "path")
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), table)
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")

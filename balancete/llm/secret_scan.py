@@ -156,22 +156,21 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame, scanner: Scanner = Scanner(), replacement: str = "[SECRET]"
 ) -> DataFrame:
-    """Replace the secrets in ``text``, overlapping ones together, and count them in ``n_redacted``.
+    """Replace the secrets in ``text``, overlapping ones together, and change nothing else.
 
     Every row stays, and a text without secrets, a null one too, stays as it is.
     """
 
     def redact(texts: pa.Array) -> Columns:
-        redacted, counts = texts.cast(pa.large_binary()).to_pylist(), []
+        redacted = texts.cast(pa.large_binary()).to_pylist()
         for row, text in enumerate(strings(texts)):
-            edges = [edge for span in _merge(s[1:] for s in scanner.scan(text)) for edge in span]
-            if edges:
+            secrets = _merge((start, end) for _, start, end in scanner.scan(text))
+            if edges := [edge for span in secrets for edge in span]:
                 kept = zip([0, *edges[1::2]], [*edges[::2], len(text)])
                 redacted[row] = replacement.join(text[start:end] for start, end in kept).encode()
-            counts.append(len(edges) // 2)
-        return pa.array(redacted, pa.large_binary()).view(pa.large_string()), counts
+        return [pa.array(redacted, pa.large_binary()).view(pa.large_string())]
 
-    return add_columns(docs, ["text"], redact, "text string, n_redacted long")
+    return add_columns(docs, ["text"], redact, "text string").to(docs.schema.toNullable())
 
 
 def _merge(spans: Iterable[tuple[int, int]]) -> list[list[int]]:

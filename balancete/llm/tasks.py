@@ -1,6 +1,7 @@
 """Feed Python tasks in pieces of bounded size, whatever the size of Spark's own batches."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from sys import getsizeof
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,13 +25,14 @@ def map_slices(
     sized_by: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Give the rows that ``compute`` yields for each slice of about ``slice_bytes`` of a column."""
+    """Give the rows that ``compute`` yields for each slice of about ``slice_bytes``.
+
+    The column ``sized_by`` holds texts, lists, or else each row's size as a number.
+    """
 
     def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch[sized_by]
-            measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-            for part in cut_by_weight(measure(values).fill_null(0).to_numpy(), slice_bytes):
+            for part in cut_by_weight(_sizes(batch[sized_by]).fill_null(0).to_numpy(), slice_bytes):
                 yield batch[part]
 
     return _map_pieces(rows, slices, compute, returns)
@@ -67,6 +69,27 @@ def map_groups(
     return _map_pieces(grouped, whole_groups, compute, returns)
 
 
+def map_rows(
+    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
+) -> DataFrame:
+    """Stream each partition through ``transform`` as tuples, for work that is sequential."""
+
+    def columns(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        pieces = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
+        given = (row for piece in pieces for row in zip(*piece.to_pydict().values()))
+        results, size = [], 0
+        for row in transform(given):
+            results.append(row)
+            size += sum(map(_size_in_memory, row))
+            if size >= SLICE_BYTES:
+                yield list(zip(*results))
+                results, size = [], 0
+        if results:
+            yield list(zip(*results))
+
+    return _map_pieces(rows, lambda batches: [batches], columns, returns)
+
+
 def add_columns(
     rows: DataFrame,
     inputs: Sequence[Column | str],
@@ -108,6 +131,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _sizes(values: pa.Array) -> pa.Array:
+    if pa.types.is_integer(values.type):
+        return values
+    return (pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length)(values)
+
+
+def _size_in_memory(value: object) -> int:
+    return sum(map(getsizeof, value)) if isinstance(value, list) else getsizeof(value)
+
+
 def _map_pieces(
     rows: DataFrame, cut: Callable, compute: Callable, returns: str | StructType
 ) -> DataFrame:
