@@ -67,9 +67,9 @@ def describe(pages: Sequence[Sequence[Node]]) -> tuple[Forest, np.ndarray]:
 
     # The core is the container with most text in paragraphs of its own, preferably near the title.
     holder = np.where(np.isin(tag[parent], _PARAGRAPH_GROUPS), parent[parent], parent)
-    set_aside = forest.sum_above(((cue >= 2) | (tag == _TAG_GROUP["nav"])) * 1)
-    closeness = (1 + (n_titles > 0)) * (1 + (n_titles[parent] > 0)) * 0.05 ** set_aside.clip(0, 9)
-    standing = np.bincount(holder, own_plain, len(nodes)) * closeness
+    set_aside = forest.sum_above(((cue >= 2) | (tag == _TAG_GROUP["nav"])) * 1).clip(0, 9)
+    closeness = np.select([n_titles > 0, n_titles[parent] > 0], [6, 2], 1)
+    standing = np.bincount(holder, own_plain**0.5, len(nodes)) * closeness / 20.0**set_aside
     core = np.lexsort((-standing, root))[root]
     is_core = (place == core) * 1
     holds_core, in_core = forest.sum_below(is_core) > 0, forest.sum_above(is_core) > 0
