@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # Java tests a spelled-out class with one lookup, which is faster than testing ranges.
 _SPECIAL_CHARACTER = rf"[^{string.ascii_letters}{string.digits} ](?<![\t-\r\x1c-\x1f\x85\p{{Z}}])"
 
-# Code points of the alphabetic scripts, typographic spaces and letter-like signs.
-_ALPHABETS = range(0x00C0, 0x2150)
+# Code points of the alphabets and kana, and of the spaces and signs between them.
+_ALPHABETS = range(0x00C0, 0x3100)
 
 
 def _strip_marks(text: str) -> str:

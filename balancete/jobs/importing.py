@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.jobs.acquisition import acquire_registry, acquire_statements
-from balancete.jobs.database import report, setup_database
+from balancete.jobs.database import file_totals, report, setup_database
 from balancete.jobs.incidents import record_incidents, skipped_files
 from balancete.jobs.loading import load_registry, load_statements
 from balancete.schemas import MEDICAL_CLAIMS
@@ -20,20 +20,19 @@ def import_registry_files(
     warehouse: Warehouse, files: DataFrame, fallback_encoding: str | None = None
 ) -> None:
     """Load files as one registry, in order of ``file_path``, and record those that are skipped."""
-    parsed = read_delimited(files, REGISTRY_LAYOUT, fallback_encoding)
-    with parsed.read_once() as (records, outcomes):
-        load_registry(warehouse, records)
-        record_incidents(warehouse, skipped_files(outcomes, "source_file"))
+    records, outcomes = read_delimited(files, REGISTRY_LAYOUT, fallback_encoding).read_once()
+    load_registry(warehouse, records)
+    record_incidents(warehouse, skipped_files(outcomes, "source_file"))
 
 
 def import_statement_files(
     warehouse: Warehouse, files: DataFrame, fallback_encoding: str | None = None
-) -> None:
-    """Load files as statements, reading each only once, and record those that are skipped."""
-    parsed = read_delimited(files, STATEMENT_LAYOUT, fallback_encoding)
-    with parsed.read_once() as (records, outcomes):
-        load_statements(warehouse, records)
-        record_incidents(warehouse, skipped_files(outcomes, "source_file"))
+) -> DataFrame:
+    """Load files as statements, record those with a fault, and return every file's outcome."""
+    records, outcomes = read_delimited(files, STATEMENT_LAYOUT, fallback_encoding).read_once()
+    load_statements(warehouse, records)
+    record_incidents(warehouse, skipped_files(outcomes, "source_file"))
+    return outcomes
 
 
 def import_files(
@@ -44,6 +43,16 @@ def import_files(
     import_statement_files(warehouse, files.where(is_statement_file()), fallback_encoding)
 
 
+def import_folder(
+    warehouse: Warehouse, folder: str, fallback_encoding: str | None = None
+) -> DataFrame:
+    """Load a folder in storage, and account for each statement file from the written tables."""
+    files = read_folder(warehouse.spark, folder)
+    import_registry_files(warehouse, files.where(is_registry_file()), fallback_encoding)
+    statements = files.where(is_statement_file())
+    return file_totals(warehouse, import_statement_files(warehouse, statements, fallback_encoding))
+
+
 def import_and_report(
     warehouse: Warehouse,
     folder: str | DataFrame,

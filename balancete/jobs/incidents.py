@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.operators.filters import where_parsed
 from balancete.schemas import INCIDENTS
 from balancete.sources.warehouse import Warehouse
 
@@ -18,8 +17,8 @@ def as_incidents(rows: DataFrame, subject: str, problem: Column) -> DataFrame:
 
 
 def skipped_files(outcomes: DataFrame, *name_parts: str) -> DataFrame:
-    """Give an incident for each file that wasn't read, named by parts like archive and member."""
-    skipped = where_parsed(outcomes, F.col("outcome") != "ok")
+    """Give an incident for each file with a fault, named by parts like archive and member."""
+    skipped = outcomes.where(F.col("outcome") != "ok")
     named = skipped.withColumn("name", F.concat_ws("!", *name_parts))
     return as_incidents(named, "name", F.col("outcome"))
 

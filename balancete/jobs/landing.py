@@ -19,10 +19,10 @@ def land_statements(
     """Store the statement files' records as text, each received when its file arrived."""
     statements = files.where(is_statement_file())
     blocks = file_blocks(statements, ["file_path", "modified_at"], fallback_encoding)
-    with DelimitedFiles(blocks, STATEMENT_LAYOUT).read_once() as (records, outcomes):
-        log_incidents(skipped_files(outcomes, "file_path"))
-        names = {"file_path": "source_file", "modified_at": "received_at"}
-        return write_table(records.withColumnsRenamed(names), data_dir, STATEMENT_LINES)
+    records, outcomes = DelimitedFiles(blocks, STATEMENT_LAYOUT).read_once()
+    log_incidents(skipped_files(outcomes, "file_path"))
+    names = {"file_path": "source_file", "modified_at": "received_at"}
+    return write_table(records.withColumnsRenamed(names), data_dir, STATEMENT_LINES)
 
 
 def land_registry(
@@ -30,11 +30,11 @@ def land_registry(
 ) -> DataFrame:
     """Store the registry files' records as one delivery, numbered upwards by file and position."""
     blocks = file_blocks(files.where(is_registry_file()), ["file_path"], fallback_encoding)
-    with DelimitedFiles(blocks, REGISTRY_LAYOUT).read_once() as (records, outcomes):
-        log_incidents(skipped_files(outcomes, "file_path"))
-        in_order = records.orderBy("file_path", "record_no")
-        numbered = in_order.withColumn("record_no", F.monotonically_increasing_id())
-        return write_table(numbered, data_dir, REGISTRY_LINES)
+    records, outcomes = DelimitedFiles(blocks, REGISTRY_LAYOUT).read_once()
+    log_incidents(skipped_files(outcomes, "file_path"))
+    in_order = records.orderBy("file_path", "record_no")
+    numbered = in_order.withColumn("record_no", F.monotonically_increasing_id())
+    return write_table(numbered, data_dir, REGISTRY_LINES)
 
 
 def snapshot(warehouse: Warehouse, data_dir: str) -> None:

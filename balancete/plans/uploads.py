@@ -51,8 +51,9 @@ def read_latin1_files(
 def _statement_records(files: DataFrame, fallback_encoding: str | None = None) -> DataFrame:
     statements = files.where(folders.is_statement_file())
     parsed = delimited.read_delimited(statements, delimited.STATEMENT_LAYOUT, fallback_encoding)
-    log_incidents(skipped_files(parsed.outcomes(), "source_file"))
-    return parsed.records().drop("cd_conta")
+    records, outcomes = parsed.read_once()
+    log_incidents(skipped_files(outcomes, "source_file"))
+    return records.drop("cd_conta")
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def land_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_from_folder(
     spark: SparkSession, data_dir: str, as_of: date = DELIVERY_AS_OF, category: str = MEDICAL_CLAIMS
 ) -> DataFrame:
-    """Rank the upload folder by each account's latest record, so that copied files count once."""
+    """Rank the upload folder by its latest records, coded or not, so that copies count once."""
     files = read_table(spark, data_dir, STAGED_FILES)
     delivery = scratch_folder(spark, "delivery")
     records = landing.land_statements(files, delivery)

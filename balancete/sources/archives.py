@@ -4,14 +4,15 @@ import io
 import lzma
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import Any, BinaryIO
 from zipfile import BadZipFile, ZipFile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.sources.blocks import BLOCK_COLUMNS, stream_blocks
+from balancete.sources.blocks import BLOCK_COLUMNS, examine, stream_blocks
 from balancete.sources.delimited import STATEMENT_LAYOUT, DelimitedFiles
 from balancete.sources.filesystem import read_pieces
 from balancete.sources.per_file import map_files
@@ -36,24 +37,27 @@ def is_archive() -> Column:
     return (F.col("http_status") == 200) & F.col("file_url").endswith(".zip")
 
 
-def open_archive(content: bytes | None) -> tuple[ZipFile, dict[str, int]] | None:
+def _unpacked_length(open_member: Callable[[], BinaryIO]) -> int:
+    with open_member() as member:
+        return sum(map(len, read_pieces(member)))
+
+
+def open_archive(
+    content: bytes | None, read_through: Callable = _unpacked_length
+) -> tuple[ZipFile, dict[str, Any]] | None:
     """Test all members and return the archive with their lengths, or None if any is damaged.
 
-    Folder entries aren't members. Of entries with the same full name, the last counts.
+    Another ``read_through`` function learns more than the length from that same pass. Folder
+    entries aren't members. Of entries with the same full name, the last counts.
     """
     try:
         archive = ZipFile(io.BytesIO(content or b""))
         names = dict.fromkeys(name for name in archive.namelist() if not name.endswith("/"))
-        return archive, {name: _unpacked_length(archive, name) for name in names}
+        return archive, {name: read_through(partial(archive.open, name)) for name in names}
     except _DAMAGE:
         return None
 
 
-def _unpacked_length(archive: ZipFile, name: str) -> int:
-    with archive.open(name) as member:
-        return sum(map(len, read_pieces(member)))
-
-
 def inspect_archives(downloads: DataFrame, keep: Sequence[str] = ("file_url",)) -> DataFrame:
     """Give each archive's ``outcome`` (ok, empty or damaged), member count and unpacked size."""
     return map_files(
@@ -93,11 +97,11 @@ def expand_archives(downloads: DataFrame, keep: Sequence[str] = ("file_url",)) -
 
 
 def _member_blocks(content: bytes | None) -> Iterator[dict]:
-    if (opened := open_archive(content)) is None:
+    if (opened := open_archive(content, examine)) is None:
         yield {"fault": "damaged_archive", "first_record": 0}
         return
-    archive, lengths = opened
-    for name in lengths:
+    archive, members = opened
+    for name, examined in members.items():
         if name.endswith(".csv"):
-            for block in stream_blocks(partial(archive.open, name)):
+            for block in stream_blocks(partial(archive.open, name), examined):
                 yield {"member_name": name} | block

@@ -4,17 +4,18 @@ Quoted fields may hold line breaks, so only a pass from the start of a file can
 records end. That pass streams through the file and does as little as it can: fields are split and
 typed later, by Spark, block by block.
 
-Every file gives at least one block, whose ``first_record`` is 0. ``fault`` says why a file could
-not be read at all, and ``header`` is its first record.
+Every file gives at least one block, whose ``first_record`` is 0, and ``header`` is its first record.
+``fault`` says why a file could not be read, or is `UNCLOSED_QUOTE` for one that was read with care.
 """
 
 import codecs
 import io
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import count, islice
-from typing import BinaryIO
+from itertools import chain, count, islice
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,25 @@ from balancete.sources.per_file import map_files
 BLOCK_COLUMNS = "fault string, header string, first_record bigint, records array<string>"
 BLOCK_RECORDS = 10_000
 
+# A file up to this length is fetched from storage once and held; a longer one is streamed twice.
+MAX_HELD_BYTES = 64 << 20
+
+# A quote that nothing closes ends with its line, so the file's other records are all kept.
+UNCLOSED_QUOTE = "unclosed_quote"
+
 # A line that ends inside a quoted field. Only a quote at the start of a field opens one.
 _OPEN_FIELD = re.compile(r'(?:(?:"[^"]*")*+(?!")[^;]*;)*+(?:"[^"]*")*+"')
 
+# Text up to a quoted field that is still open. The group is the last field that was closed.
+_BALANCED = re.compile(r'(?:[^"]++|(?<=[^;\n])"|((?:"[^"]*+")++)(?!"))*+')
+
+
+class Examined(NamedTuple):
+    """How to read a file: its encoding, if any fits, and the line of a quote that stays open."""
+
+    encoding: str | None
+    unclosed_line: int | None = None
+
 
 def is_utf8(content: Column) -> Column:
     """Test whether bytes are valid UTF-8."""
@@ -44,45 +61,78 @@ def file_blocks(
     """
 
     def cut(content: bytes | None, location: str | None) -> Iterator[dict]:
-        open_stream = partial(open_file, location) if location else partial(io.BytesIO, content)
-        return stream_blocks(open_stream, fallback_encoding)
+        try:
+            open_stream = _opener(location) if location else partial(io.BytesIO, content)
+        except FileNotFoundError:
+            return iter([{"fault": "missing_file", "first_record": 0}])
+        return stream_blocks(open_stream, examine(open_stream, fallback_encoding))
 
     return map_files(
         files, cut, arguments=["file_bytes", "location"], keep=keep, returns=BLOCK_COLUMNS
     )
 
 
-def stream_blocks(
-    open_stream: Callable[[], BinaryIO], fallback_encoding: str | None = None
-) -> Iterator[dict]:
+def examine(open_stream: Callable[[], BinaryIO], fallback_encoding: str | None = None) -> Examined:
+    """Check a file's encoding and quoting in one pass to its very end, holding a piece at a time."""
+    for encoding in filter(None, ["utf-8", fallback_encoding]):
+        with open_stream() as stream:
+            pieces = read_pieces(stream)
+            try:
+                unclosed_line = _unclosed_line(codecs.iterdecode(pieces, encoding))
+                return Examined("utf-8-sig" if encoding == "utf-8" else encoding, unclosed_line)
+            except UnicodeDecodeError:
+                # An archive only verifies a member's checksum when all of it has been read.
+                deque(pieces, maxlen=0)
+    return Examined(None)
+
+
+def stream_blocks(open_stream: Callable[[], BinaryIO], examined: Examined) -> Iterator[dict]:
     """Cut one file into blocks inside a task, holding only a block of it at a time."""
-    try:
-        encoding = "utf-8-sig" if _decodes_as_utf8(open_stream) else fallback_encoding
-    except FileNotFoundError:
-        yield {"fault": "missing_file", "first_record": 0}
-        return
-    if encoding is None:
+    if examined.encoding is None:
         yield {"fault": "not_utf8", "first_record": 0}
         return
 
-    with io.TextIOWrapper(open_stream(), encoding, newline="\n") as lines:
-        records = _records(lines)
+    with io.TextIOWrapper(open_stream(), examined.encoding, newline="\n") as lines:
+        fault, records = None, _records(lines)
+        if examined.unclosed_line is not None:
+            fault = UNCLOSED_QUOTE
+            records = chain(_records(islice(lines, examined.unclosed_line + 1)), records)
         header = next(records, None)
         for first_record in count(0, BLOCK_RECORDS):
             block = list(islice(records, BLOCK_RECORDS))
             if first_record and not block:
                 return
-            yield {"header": header, "first_record": first_record, "records": block}
-
-
-def _decodes_as_utf8(open_stream: Callable[[], BinaryIO]) -> bool:
-    with open_stream() as stream:
-        try:
-            for _ in codecs.iterdecode(read_pieces(stream), "utf-8"):
-                pass
-        except UnicodeDecodeError:
-            return False
-    return True
+            yield {"fault": fault, "header": header, "first_record": first_record, "records": block}
+
+
+def _opener(location: str) -> Callable[[], BinaryIO]:
+    with open_file(location) as stream:
+        pieces, n_bytes = [], 0
+        for piece in read_pieces(stream):
+            pieces.append(piece)
+            n_bytes += len(piece)
+            if n_bytes > MAX_HELD_BYTES:
+                return partial(open_file, location)
+    return partial(io.BytesIO, b"".join(pieces))
+
+
+def _unclosed_line(pieces: Iterable[str]) -> int | None:
+    """Return the number, from 0, of the line on which a quoted field starts that never ends."""
+    # A few characters stand in for all the text so far, by leaving the same field open or closed.
+    so_far, n_lines, opened_on = ";", 0, None
+    for number, piece in enumerate(pieces):
+        text = so_far + (piece if number else piece.removeprefix("\ufeff"))
+        balanced = _BALANCED.match(text) if '"' in text else None
+        if balanced and balanced.end() < len(text):
+            field_start, so_far = balanced.end(), '"'
+        elif balanced and balanced.end(1) == len(text):
+            field_start, so_far = balanced.start(1), '""'
+        else:
+            field_start, so_far = 0, ";" if text[-1] in ";\n" else "x"
+        if field_start:
+            opened_on = n_lines + text.count("\n", 0, field_start)
+        n_lines += piece.count("\n")
+    return opened_on if so_far == '"' else None
 
 
 def _records(lines: Iterator[str]) -> Iterator[str]:

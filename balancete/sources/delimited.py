@@ -5,15 +5,13 @@ encoding errors. Here each block carries its file's header, so files of any layo
 All values stay text. Empty fields, and fields that a short record lacks, are null.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.scratch import cached
-from balancete.sources.blocks import file_blocks
+from balancete.scratch import materialize
+from balancete.sources.blocks import UNCLOSED_QUOTE, file_blocks
 
 _BLOCK_FIELDS = ("fault", "header", "first_record", "records")
 _FIELD = r'((?:"[^"]*")*+[^;]*);'
@@ -60,16 +58,15 @@ class DelimitedFiles:
         return _records_of(self._parse())
 
     def outcomes(self) -> DataFrame:
-        """Give one row per file with its ``outcome``: ``ok``, or why it is skipped."""
+        """Give one row per file with its ``outcome``: ``ok``, or what is wrong with it."""
         first_blocks = self.blocks.where(F.col("first_record") == 0)
         return self._with_outcome(first_blocks).select(*self._file_id, "outcome")
 
-    @contextmanager
-    def read_once(self) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Provide `records` and `outcomes` for several actions, from a single read of the files."""
-        with cached(self._parse()) as parsed:
-            first_rows = parsed.where(F.zeroifnull("record_no") == 0)
-            yield _records_of(parsed), first_rows.select(*self._file_id, "outcome")
+    def read_once(self) -> tuple[DataFrame, DataFrame]:
+        """Read the files now, into the shared folder, and give `records` and `outcomes` from it."""
+        parsed = materialize(self._parse(), "records")
+        first_rows = parsed.where("record_no = 0 OR record_no IS NULL")
+        return _records_of(parsed), first_rows.select(*self._file_id, "outcome")
 
     def summary(self) -> DataFrame:
         """Give each file's outcome, header, missing columns and number of records."""
@@ -93,7 +90,7 @@ class DelimitedFiles:
             (F.array_position("names", name) - 1).cast("int").alias(f"{column}_at")
             for name, column in columns.items()
         ]
-        usable = F.when(F.col("outcome") == "ok", F.col("records"))
+        usable = F.when(is_usable(), F.col("records"))
         bound = self._with_outcome(self.blocks.hint("rebalance", *file_id, "first_record"))
         split = (
             bound.select("*", *positions)
@@ -109,10 +106,10 @@ class DelimitedFiles:
 
     def _with_outcome(self, blocks: DataFrame) -> DataFrame:
         outcome = (
-            F.when(F.col("fault").isNotNull(), F.col("fault"))
+            F.when(F.col("fault") != UNCLOSED_QUOTE, F.col("fault"))
             .when(F.col("header").isNull(), "no_header")
             .when(F.size("missing") > 0, "missing_column")
-            .otherwise("ok")
+            .otherwise(F.coalesce("fault", F.lit("ok")))
         )
         return (
             blocks.withColumn("names", F.transform(_split_fields(F.col("header")), _unquote))
@@ -129,6 +126,11 @@ def read_delimited(
     return DelimitedFiles(file_blocks(named, ["source_file"], fallback_encoding), layout)
 
 
+def is_usable() -> Column:
+    """Select the outcomes of files whose records are read."""
+    return F.col("outcome").isin("ok", UNCLOSED_QUOTE)
+
+
 def _records_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_no").isNotNull()).drop("outcome")
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 READ_BYTES = 1 << 20
@@ -52,6 +52,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(hadoop_path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free, in a folder that exists."""
+    storage, hadoop_path = _hadoop(spark, path)
+    if not storage.rename(hadoop_path, _hadoop(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty marker file, and tell whether this call was the first to do so."""
     storage, hadoop_path = _hadoop(spark, path)
@@ -66,6 +73,18 @@ def _arrow(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}{quote(parts['path'])}")
 
 
+def list_entries(location: str) -> Iterator[dict]:
+    """Describe every file and folder directly inside a folder, whatever its name or length."""
+    storage, path = _arrow(location)
+    for entry in storage.get_file_info(FileSelector(path, allow_not_found=True)):
+        yield {
+            "name": entry.base_name,
+            "is_folder": entry.type == FileType.Directory,
+            "modified_at": entry.mtime,
+            "n_bytes": entry.size,
+        }
+
+
 def open_file(location: str) -> BinaryIO:
     """Open a file for reading from start to end."""
     storage, path = _arrow(location)

@@ -1,65 +1,94 @@
 """An upload folder as a table with one row per file, and the kinds of file in it."""
 
+import io
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.paths import base_name
+from balancete.operators.aggregates import union_batches
+from balancete.operators.partitioning import spread
 from balancete.schemas import REGISTRY_FILE_NAME
+from balancete.scratch import materialize
 from balancete.sources import filesystem
 from balancete.sources.per_file import map_files
 
-MAX_INLINE_BYTES = 64 << 20
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_folder(
-    spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES
-) -> DataFrame:
-    """List the files at any depth of a folder, with ``file_path`` relative to it.
-
-    Small files bring their content in ``file_bytes``. Larger ones bring their ``location`` and are
-    streamed when read, so no file has to fit in memory. As in every Spark file source, empty files
-    and names that start with ``.`` or ``_`` aren't listed.
-    """
-    root = _existing(spark, folder)
-    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    is_small = F.col("length") <= max_inline_bytes
-    small = found.where(is_small).select(*_describe(root), F.col("content").alias("file_bytes"))
-    large = found.where(~is_small).select(*_describe(root), F.col("path").alias("location"))
-    return small.unionByName(large, allowMissingColumns=True)
+_ENTRY = "name string, is_folder boolean, modified_at timestamp_ntz, n_bytes bigint"
+_LISTED = "file_path string, modified_at timestamp_ntz, n_bytes bigint, location string"
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Stream the files of a folder as they arrive, each with its ``location``.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """List every file at any depth of a folder, with ``file_path`` relative to it.
 
-    A file is picked up once, so it must be complete when it gets its name.
+    Spark's own file sources pass over empty files and names that start with ``.`` or ``_``, so
+    tasks list the folders instead, one level at a time. A file is later read from its ``location``.
     """
-    root = _existing(spark, folder)
-    found = spark.readStream.load(
-        root,
-        "binaryFile",
-        _BINARY_FILE,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        maxFileAge="36500d",
-    )
-    return found.select(*_describe(root), F.col("path").alias("location"))
-
-
-def _existing(spark: SparkSession, folder: str) -> str:
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"Folder {folder} does not exist")
-    return filesystem.qualify(spark, folder)
+    root = filesystem.qualify(spark, folder)
+    folders, found = spark.range(1, numPartitions=1).select(F.lit(root).alias("parent")), []
+    while True:
+        entries = map_files(
+            folders,
+            filesystem.list_entries,
+            arguments=["parent"],
+            keep=["parent"],
+            returns=_ENTRY,
+            batch_rows=1000,
+        )
+        entries = entries.withColumn("location", F.concat_ws("/", "parent", "name"))
+        entries = materialize(entries, "listing")
+        found.append(entries.where("NOT is_folder"))
+        folders = entries.where("is_folder").select(F.col("location").alias("parent"))
+        if folders.isEmpty():
+            break
+        folders = spread(folders, "parent")
+    path = F.substr("location", F.lit(len(root) + 2)).alias("file_path")
+    files = union_batches(found).select(path, "modified_at", "n_bytes", "location")
+    return spread(files, "file_path")
+
+
+def write_folder(files: DataFrame, folder: str) -> None:
+    """Write each row's ``file_bytes`` to its ``file_path`` in a folder, from inside the tasks."""
+    root = filesystem.qualify(files.sparkSession, folder)
+
+    def write(path: str, content: bytes) -> list[dict]:
+        if ".." in path.split("/"):
+            raise ValueError(f"The path {path!r} leads out of its folder")
+        filesystem.write_file(f"{root}/{path}", io.BytesIO(content))
+        return []
+
+    arguments = ["file_path", "file_bytes"]
+    map_files(files, write, arguments=arguments, keep=[], returns="file_path string").count()
+
+
+@dataclass(frozen=True)
+class FolderWatch:
+    """The files of a folder as a stream, by way of a growing list kept in the ``notes`` folder.
+
+    A path is picked up once, so a file must be complete when it gets its name.
+    """
+
+    spark: SparkSession
+    folder: str
+    notes: str
+    files_per_batch: int = 10_000
 
+    def look(self) -> None:
+        """Add the files that aren't on the list yet."""
+        filesystem.make_folder(self.spark, self.notes)
+        listed = self.spark.read.schema(_LISTED).parquet(self.notes)
+        new = read_folder(self.spark, self.folder).join(listed, "file_path", "left_anti")
+        new = materialize(new, "arrivals")
+        if n_new := new.count():
+            batches = new.repartition(-(-n_new // self.files_per_batch), "file_path")
+            batches.write.parquet(self.notes, mode="append")
 
-def _describe(root: str) -> list[Column]:
-    return [
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-    ]
+    def arrivals(self) -> DataFrame:
+        """Stream the files that `look` has found and will find."""
+        reader = self.spark.readStream.schema(_LISTED).option("maxFilesPerTrigger", 1)
+        return reader.parquet(self.notes)
 
 
 def is_registry_file(path: str = "file_path") -> Column:
@@ -84,14 +113,12 @@ def discover_files(files: DataFrame) -> DataFrame:
 
 def with_digest(files: DataFrame) -> DataFrame:
     """Add the SHA-256 ``digest`` of each file, whether the row carries it or names its location."""
-    carried = files.withColumn("digest", F.sha2("file_bytes", 256))
     if "location" not in files.columns:
-        return carried
-    streamed = map_files(
-        files.where(F.col("location").isNotNull()),
+        return files.withColumn("digest", F.sha2("file_bytes", 256))
+    return map_files(
+        files,
         lambda location: [{"digest": filesystem.measure_file(location)["sha256"]}],
         arguments=["location"],
         keep=files.columns,
         returns="digest string",
     )
-    return carried.where(F.col("location").isNull()).unionByName(streamed)

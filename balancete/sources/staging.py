@@ -3,10 +3,12 @@
 Each file gets a folder of its own, named by a hash of where it came from. Equal names therefore
 never collide, no name can lead out of the staging folder, and a retried task or a second run writes
 the same files again. ``n_bytes`` and ``sha256`` are measured by reading each staged file back.
+A member whose name had to be changed has its full name and its archive in `ORIGIN_NOTE` beside it.
 """
 
 import hashlib
 import io
+import json
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -20,6 +22,8 @@ from balancete.sources.archives import open_archive
 from balancete.sources.filesystem import measure_file, qualify, write_file
 from balancete.sources.per_file import map_files
 
+ORIGIN_NOTE = "_origin.json"
+
 _STAGED = "file_path string, location string, n_bytes bigint, sha256 string"
 _MAX_NAME_LENGTH = 200
 
@@ -38,9 +42,12 @@ def stage_members(archives: DataFrame, folder: str) -> DataFrame:
         archive, names = opened
         section = "unknown_year" if year is None else str(year)
         for name in names:
-            path = f"{section}/{_own_folder(url, name)}/{_safe_name(name)}"
+            own_folder, safe_name = f"{section}/{_own_folder(url, name)}", _safe_name(name)
+            if safe_name != name.rpartition("/")[2]:
+                origin = json.dumps({"file_url": url, "member_name": name})
+                write_file(f"{root}/{own_folder}/{ORIGIN_NOTE}", io.BytesIO(origin.encode()))
             with archive.open(name) as member:
-                yield {"member_name": name} | _stage(root, path, member)
+                yield {"member_name": name} | _stage(root, f"{own_folder}/{safe_name}", member)
 
     return map_files(
         archives.withColumn("source_year", file_year(F.col("file_url"))),

@@ -2,20 +2,25 @@
 
 import io
 import random
+import tracemalloc
+from functools import partial
+from unittest.mock import patch
+from zipfile import ZipFile
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from balancete.analytics.deliveries import check_staged_files
-from balancete.schemas import DOWNLOADS, LISTING_PAGES
-from balancete.sources import blocks, filesystem
+from balancete.plans import uploads
+from balancete.schemas import DOWNLOADS, LISTING_PAGES, STAGED_FILES
+from balancete.sources import archives, blocks, filesystem
 from balancete.sources.archives import expand_archives, open_archive
 from balancete.sources.delimited import STATEMENT_LAYOUT, read_delimited
 from balancete.sources.folders import discover_files, read_folder
 from balancete.sources.listings import extract_links
 from tests import brute_force
-from tests.builders import HEADER, NOON, archive, files, frame, write_files
+from tests.builders import HEADER, NOON, archive, files, frame, write_data_folder, write_files
 from tests.helpers import assert_same_rows, rows
 
 
@@ -50,7 +55,7 @@ def tiny_blocks(monkeypatch):
 
 
 @pytest.mark.parametrize("source", ["table", "folder", "streamed folder", "archive"])
-def test_every_source_gives_the_same_records(spark, tmp_path, tiny_blocks, source):
+def test_every_source_gives_the_same_records(spark, tmp_path, tiny_blocks, monkeypatch, source):
     contents = _random_files(40)
     if source == "archive":
         downloads = frame(spark, [("a.zip", 200, NOON, archive(*contents.items()))], DOWNLOADS)
@@ -59,8 +64,8 @@ def test_every_source_gives_the_same_records(spark, tmp_path, tiny_blocks, sourc
         records = read_delimited(files(spark, contents), STATEMENT_LAYOUT).records()
     else:
         folder = write_files(tmp_path / "up load", contents)
-        found = read_folder(spark, folder, 200 if source == "streamed folder" else 10_000)
-        records = read_delimited(found, STATEMENT_LAYOUT).records()
+        monkeypatch.setattr(blocks, "MAX_HELD_BYTES", 200 if "streamed" in source else 10_000)
+        records = read_delimited(read_folder(spark, folder), STATEMENT_LAYOUT).records()
     expected = [
         (path, *record)
         for path, content in contents.items()
@@ -79,27 +84,86 @@ def test_a_large_file_is_cut_into_blocks_and_loses_nothing(spark):
     assert records.where("record_no = 0").first().descricao == long_text.replace('""', '"')
 
 
+def _cut(text: str) -> list[dict]:
+    open_stream = partial(io.BytesIO, text.encode())
+    return list(blocks.stream_blocks(open_stream, blocks.examine(open_stream)))
+
+
 @settings(max_examples=2000, deadline=None, database=None)
 @given(st.text('a;"\r\n', max_size=20))
 def test_records_end_at_the_right_line_whatever_the_quoting(body):
     # The ending closes a quoted field if one is open, and is a stray quote otherwise.
     text = f'header\n{body}a"'
-    [block] = blocks.stream_blocks(lambda: io.BytesIO(text.encode()))
+    [block] = _cut(text)
+    assert block["fault"] is None
     found = [brute_force.split_records(record) for record in block["records"]]
     assert found == [[fields] for fields in brute_force.split_records(text)[1:]]
 
 
-def test_an_unclosed_quote_harms_only_its_own_file(spark):
-    contents = {"open.csv": f'{HEADER}\n1;2\n3;"4\n5;6', "good.csv": f"{HEADER}\n7;8"}
-    records = read_delimited(files(spark, contents), STATEMENT_LAYOUT).records()
-    assert {("1", "2"), ("7", "8")} <= set(rows(records.select("data_ref", "reg_ans")))
-
-
-@pytest.mark.parametrize("max_inline_bytes", [0, 10_000])
-def test_a_folder_is_searched_checked_and_decoded(spark, tmp_path, max_inline_bytes):
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.text('a;"\n', max_size=20), st.integers(1, 7))
+def test_an_unclosed_quote_is_found_however_the_file_is_read(text, read_bytes):
+    state, opened_on = "start", None
+    for at, char in enumerate(text):
+        if state == "quoted":
+            state = "closed" if char == '"' else "quoted"
+        elif char == '"' and state != "plain":
+            opened_on = text.count("\n", 0, at) if state == "start" else opened_on
+            state = "quoted"
+        else:
+            state = "start" if char in ";\n" else "plain"
+    with patch.object(filesystem, "READ_BYTES", read_bytes):
+        examined = blocks.examine(partial(io.BytesIO, text.encode("utf-8-sig")))
+    assert examined.unclosed_line == (opened_on if state == "quoted" else None)
+
+
+def test_an_unclosed_quote_is_reported_and_harms_only_its_own_record(spark):
+    contents = {"open.csv": f'{HEADER}\n"1\n";2\n3;"4\n5;6', "good.csv": f"{HEADER}\n7;8"}
+    records, outcomes = read_delimited(files(spark, contents), STATEMENT_LAYOUT).read_once()
+    expected = [("1\n", "2"), ("3", '"4'), ("5", "6"), ("7", "8")]
+    assert rows(records.select("data_ref", "reg_ans")) == expected
+    assert rows(outcomes) == [("good.csv", "ok"), ("open.csv", "unclosed_quote")]
+
+
+def test_an_unclosed_quote_needs_no_more_memory_than_a_block(tmp_path):
+    (tmp_path / "open.csv").write_text(f'{HEADER}\n"' + f"{'x' * 99}\n" * 400_000)
+    open_stream = partial(open, tmp_path / "open.csv", "rb")
+    tracemalloc.start()
+    try:
+        cut = blocks.stream_blocks(open_stream, blocks.examine(open_stream))
+        assert sum(len(block["records"]) for block in cut) == 400_000
+        assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_query_cuts_each_file_once(spark, tmp_path, monkeypatch, caplog):
+    n_cuts, stream_blocks = spark.sparkContext.accumulator(0), blocks.stream_blocks
+
+    def counting(*arguments):
+        n_cuts.add(1)
+        return stream_blocks(*arguments)
+
+    monkeypatch.setattr(blocks, "stream_blocks", counting)
+    staged = [("a.csv", NOON, f"{HEADER}\n1".encode()), ("b.csv", NOON, b"DATA")]
+    records = uploads.read_delimited(spark, write_data_folder(tmp_path, [(STAGED_FILES, staged)]))
+    assert (records.count(), n_cuts.value) == (1, 2)
+    assert "missing_column: 1 passed over" in caplog.text
+
+
+def test_a_member_is_inflated_once_to_check_it_and_once_to_cut_it():
+    content = archive(("a.csv", f"{HEADER}\n1"), ("b.txt", "notes"), ("c.csv", b"\xff"))
+    with patch.object(ZipFile, "open", autospec=True, side_effect=ZipFile.open) as opened:
+        list(archives._member_blocks(content))
+    assert [call.args[1] for call in opened.mock_calls] == ["a.csv", "b.txt", "c.csv", "a.csv"]
+
+
+@pytest.mark.parametrize("max_held_bytes", [0, 10_000])
+def test_a_folder_is_searched_checked_and_decoded(spark, tmp_path, monkeypatch, max_held_bytes):
+    monkeypatch.setattr(blocks, "MAX_HELD_BYTES", max_held_bytes)
     good, latin = f"{HEADER}\n1;2;é".encode(), f"{HEADER}\n1;2;ç".encode("latin-1")
     contents = {"a.csv": good, "x/y/b.csv": good, "c.csv": latin, "notes.txt": good}
-    found = read_folder(spark, write_files(tmp_path, contents), max_inline_bytes)
+    found = read_folder(spark, write_files(tmp_path, contents))
 
     listed = [("a.csv", "a.csv", 61), ("c.csv", "c.csv", 60), ("x/y/b.csv", "b.csv", 61)]
     assert rows(discover_files(found)) == listed
