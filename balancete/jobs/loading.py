@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from balancete.operators import statements
 from balancete.operators.aggregates import union_batches
 from balancete.operators.columns import repair_amounts
-from balancete.operators.filters import distinct_quarters, in_quarters
 from balancete.operators.joins import upsert
 from balancete.operators.registry import accepted_insurers, active_insurers, rejected_insurers
 from balancete.schemas import (
+    LOADED_KEYS,
     QUARANTINE,
     RECORD_ID,
     REGISTRY,
@@ -17,9 +17,12 @@ from balancete.schemas import (
     TRACED_LEDGER,
     TRACED_REGISTRY,
 )
-from balancete.scratch import cached, materialize
+from balancete.scratch import materialize
 from balancete.sources.warehouse import Warehouse
 
+# `LOADED_KEYS` has this many partitions, and a batch reads only those of its own files.
+FILE_BUCKETS = 1024
+
 
 def load_tables(
     warehouse: Warehouse, statement_records: DataFrame, registry_records: DataFrame
@@ -32,10 +35,15 @@ def load_tables(
 def load_registry(warehouse: Warehouse, records: DataFrame) -> None:
     """Add the delivered insurers to the registry, each replacing a stored one with its key."""
     warehouse.create(TRACED_REGISTRY)
-    with cached(accepted_insurers(records).select(*TRACED_REGISTRY.columns)) as accepted:
-        merged = upsert(warehouse.read(REGISTRY), accepted, ["registro_ans"])
-        warehouse.replace(TRACED_REGISTRY, merged.hint("rebalance", "registro_ans"))
-        warehouse.append_missing(REGISTRY_QUARANTINE, rejected_insurers(records, accepted))
+    stored = warehouse.read(REGISTRY)
+    accepted = accepted_insurers(records).select(*TRACED_REGISTRY.columns)
+    if stored.inputFiles():
+        accepted = materialize(accepted, "insurers")
+        warehouse.replace(TRACED_REGISTRY, upsert(stored, accepted, ["registro_ans"]))
+    else:
+        warehouse.replace(TRACED_REGISTRY, accepted)
+        accepted = warehouse.read(REGISTRY)
+    warehouse.append_missing(REGISTRY_QUARANTINE, rejected_insurers(records, accepted))
 
 
 def load_statements(warehouse: Warehouse, records: DataFrame) -> None:
@@ -44,24 +52,7 @@ def load_statements(warehouse: Warehouse, records: DataFrame) -> None:
     The ledger has no key, so loading a file again doubles its rows. After a failed attempt, use
     `finish_statements` instead.
     """
-    registry = _active_insurers(warehouse)
-    with cached(statements.accepted_statements(records, registry)) as accepted:
-        warehouse.append(TRACED_LEDGER, accepted)
-        warehouse.append(QUARANTINE, statements.rejected_statements(records, accepted, registry))
-
-
-def top_up_statements(warehouse: Warehouse, records: DataFrame) -> None:
-    """Load further records of partly stored files: one that equals a stored row is a duplicate."""
-    warehouse.create(TRACED_LEDGER)
-    registry = _active_insurers(warehouse)
-    ledger = warehouse.read(TRACED_LEDGER).where(_within_file_range(records))
-    with cached(statements.accepted_statements(records, registry)) as accepted:
-        nearby = in_quarters(ledger, distinct_quarters(accepted, "data_ref"))
-        held = statements.possible_duplicates(nearby, accepted)
-        with cached(statements.without_duplicates_of(accepted, held)) as fresh:
-            # The ledger goes last, because once it has these rows they no longer count as fresh.
-            warehouse.append(QUARANTINE, statements.rejected_statements(records, fresh, registry))
-            warehouse.append(TRACED_LEDGER, fresh)
+    _place(warehouse, records, stored=None)
 
 
 def finish_statements(warehouse: Warehouse, records: DataFrame) -> None:
@@ -69,9 +60,46 @@ def finish_statements(warehouse: Warehouse, records: DataFrame) -> None:
     tables = (TRACED_LEDGER, QUARANTINE)
     warehouse.create(*tables)
     warehouse.settle(*tables)
-    placed = union_batches(warehouse.read(table).select(*RECORD_ID) for table in tables)
-    unplaced = statements.without_records(records, placed.where(_within_file_range(records)))
-    top_up_statements(warehouse, materialize(unplaced, "unfinished"))
+    nearby = _within_file_range(records)
+    ledger, quarantine = (warehouse.read(table).where(nearby) for table in tables)
+    placed = union_batches(rows.select(*RECORD_ID) for rows in (ledger, quarantine))
+    unplaced = materialize(statements.without_records(records, placed), "unfinished")
+    _place(warehouse, unplaced, ledger)
+
+
+def index_loaded_rows(warehouse: Warehouse) -> None:
+    """Make `LOADED_KEYS` a copy of the ledger's rows, arranged by the file that they came from."""
+    warehouse.create(TRACED_LEDGER)
+    traced = warehouse.read(TRACED_LEDGER).dropna(subset="source_file")
+    warehouse.replace(LOADED_KEYS, _with_file_bucket(traced))
+
+
+def top_up_statements(warehouse: Warehouse, records: DataFrame, is_replay: bool = False) -> None:
+    """Load further records of partly stored files: one that equals a stored row is a duplicate.
+
+    Those rows are looked up in `LOADED_KEYS`, which `index_loaded_rows` starts and this keeps
+    current, so the ledger isn't read. Only the replay of a stopped attempt goes by the ledger.
+    """
+    buckets = _with_file_bucket(records).select("file_bucket").distinct().collect()
+    known = warehouse.read(LOADED_KEYS).where(F.col("file_bucket").isin([b for (b,) in buckets]))
+    if is_replay:
+        finish_statements(warehouse, records)
+        loaded = warehouse.read(TRACED_LEDGER).where(_within_file_range(records))
+        loaded = loaded.join(records.select(*RECORD_ID), list(RECORD_ID), "left_semi")
+    else:
+        loaded = _place(warehouse, records, known)
+    warehouse.append(LOADED_KEYS, _with_file_bucket(loaded))
+
+
+def _place(warehouse: Warehouse, records: DataFrame, stored: DataFrame | None) -> DataFrame:
+    accepted, refused = statements.split_statements(records, _active_insurers(warehouse), stored)
+    warehouse.append(TRACED_LEDGER, accepted)
+    warehouse.append(QUARANTINE, refused)
+    return accepted
+
+
+def _with_file_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_bucket", F.pmod(F.hash("source_file"), F.lit(FILE_BUCKETS)))
 
 
 def _within_file_range(records: DataFrame) -> Column:
@@ -98,23 +126,52 @@ def recover_grouped_amounts(warehouse: Warehouse) -> DataFrame:
 
     A repaired record passes the usual checks or stays where it is. Returns the recovered rows.
     """
+    refused = _quarantined(warehouse, "bad_amount")
+    recovered, in_ledger = _load_again(warehouse, repair_amounts(refused.drop("reason")))
+    remaining = statements.without_records(refused, in_ledger)
+    warehouse.replace_partitions(QUARANTINE, remaining, clear=["bad_amount"])
+    return recovered
+
+
+def admit_late_insurers(warehouse: Warehouse, registry_records: DataFrame) -> DataFrame:
+    """Add the insurers that the registry lacks, and load the records that were waiting for them.
+
+    Each such record loads, becomes a duplicate, or goes on waiting. Returns the admitted rows.
+    """
+    warehouse.create(TRACED_REGISTRY)
+    accepted = materialize(accepted_insurers(registry_records), "insurers")
+    warehouse.append_missing(REGISTRY_QUARANTINE, rejected_insurers(registry_records, accepted))
+    warehouse.settle(TRACED_REGISTRY)
+    absent = accepted.join(warehouse.read(REGISTRY), "registro_ans", "left_anti")
+    warehouse.append(TRACED_REGISTRY, absent)
+
+    waiting = _quarantined(warehouse, "unknown_insurer").drop("reason")
+    admitted, in_ledger = _load_again(warehouse, waiting)
+    remaining = materialize(statements.without_records(waiting, in_ledger), "waiting")
+    unknown = statements.invalid_statements(remaining, _active_insurers(warehouse))
+    duplicates = statements.without_records(remaining, unknown)
+    warehouse.append_missing(QUARANTINE, duplicates.withColumn("reason", F.lit("duplicate")))
+    warehouse.replace_partitions(QUARANTINE, unknown, clear=["unknown_insurer"])
+    return admitted
+
+
+def _quarantined(warehouse: Warehouse, reason: str) -> DataFrame:
     warehouse.require(TRACED_LEDGER, QUARANTINE)
-    warehouse.settle(TRACED_LEDGER)
-    refused = warehouse.read(QUARANTINE).where(F.col("reason") == "bad_amount")
-    repaired = repair_amounts(refused.drop("reason"))
-    passing = statements.accepted_statements(repaired, _active_insurers(warehouse))
-    passing = materialize(passing, "repaired")
+    return warehouse.read(QUARANTINE).where(F.col("reason") == reason)
 
-    def held() -> DataFrame:
-        return statements.possible_duplicates(warehouse.read(TRACED_LEDGER), passing)
 
-    recovered = materialize(statements.without_duplicates_of(passing, held()), "recovered")
-    warehouse.append(TRACED_LEDGER, recovered)
+def _load_again(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append the records that pass now; return those rows, and the ids to release from quarantine.
 
-    # Going by the ledger also releases the records of a run that stopped just before this step.
-    remaining = statements.without_records(refused, held())
-    warehouse.replace_partitions(QUARANTINE, remaining, clear=["bad_amount"])
-    return recovered
+    The ids include those of a run that stopped after appending, as the ledger has them already.
+    """
+    warehouse.settle(TRACED_LEDGER)
+    passing = statements.accepted_statements(records, _active_insurers(warehouse))
+    passing = materialize(passing, "passing")
+    held = statements.possible_duplicates(warehouse.read(TRACED_LEDGER), passing)
+    added = materialize(statements.without_duplicates_of(passing, held), "added")
+    warehouse.append(TRACED_LEDGER, added)
+    return added, union_batches(rows.select(*RECORD_ID) for rows in (held, added))
 
 
 def _active_insurers(warehouse: Warehouse) -> DataFrame:

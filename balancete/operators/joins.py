@@ -12,6 +12,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 _HOT_SHARE = 0.001
 _SALTS_PER_CORE = 4
 
+_FILTER_WORDS = 1 << 20
+
 # What a value takes in a broadcast hash table, besides its text.
 _FIELD_BYTES = 24
 
@@ -73,6 +75,27 @@ def salted_join(
     )
 
 
+def mark_possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``may_match``: true for every row that equals one of ``others``, and for a few more.
+
+    The rows aren't shuffled. ``others`` is broadcast as a Bloom filter of at most `_FILTER_WORDS`
+    numbers, however large it is; it lets a twentieth of all rows through at ten million keys.
+    """
+    hashed = F.xxhash64(*on)
+    word_no = F.expr(f"key_hash & {_FILTER_WORDS - 1}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {n}) & 63))" for n in (40, 46, 52))
+    words = (
+        others.withColumn("key_hash", hashed)
+        .groupBy(word_no.alias("word_no"))
+        .agg(F.expr(f"bit_or({bits}) AS word"))
+    )
+    return (
+        rows.withColumn("key_hash", hashed)
+        .join(F.broadcast(words), word_no == F.col("word_no"), "left")
+        .select(*rows.columns, F.expr(f"(({bits}) & ~ifnull(word, 0)) = 0 AS may_match"))
+    )
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each changed row replace the stored one with its unique key, or add it.
 

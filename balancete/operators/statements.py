@@ -13,8 +13,15 @@ from balancete.functions.numbers import parse_amount, parse_key
 from balancete.functions.text import clean_text
 from balancete.operators.aggregates import first_per_group
 from balancete.operators.filters import where_parsed
-from balancete.operators.joins import fits_broadcast, insurer_keys, lookup_join
+from balancete.operators.joins import (
+    fits_broadcast,
+    insurer_keys,
+    lookup_join,
+    mark_possible_matches,
+    salted_join,
+)
 from balancete.schemas import BALANCE_COLUMNS, LEDGER_VALUES, MAX_TEXT_LENGTH, RECORD_ID
+from balancete.scratch import materialize
 
 # The reasons that a record gives on its own, whatever other records there are.
 FAULTS = ("bad_key", "long_description", "bad_amount", "unknown_insurer")
@@ -87,32 +94,63 @@ def valid_statements(
 
 def accepted_statements(records: DataFrame, registry: DataFrame | None) -> DataFrame:
     """Give the ledger rows of a delivery: the first of each set of valid duplicates."""
-    return (
-        valid_statements(records, registry)
-        .groupBy(*DUPLICATE_KEY)
-        .agg(F.min("record_no").alias("record_no"))
-        .select(*RECORD_ID, *LEDGER_VALUES)
-    )
+    return _first_copies(check_statements(records, registry)).drop("n_copies")
 
 
 def invalid_statements(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Give the records that fail `check_statements`, as delivered, with their ``reason``."""
-    return where_parsed(_with_reason(records, registry), F.col("reason").isNotNull())
+    checked = _check_keeping_text(records, registry)
+    return where_parsed(checked, F.col("reason").isNotNull()).select("delivered.*", "reason")
 
 
-def rejected_statements(records: DataFrame, accepted: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give the records that aren't among ``accepted``, as delivered, with their ``reason``.
+def split_statements(
+    records: DataFrame, registry: DataFrame, stored: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Give a delivery's ledger rows, and all its other records as delivered with their ``reason``.
 
-    Taking them by difference accounts for every record. The join is on record numbers, so it stays
-    even however many copies one record has, and only the refused few are typed a second time.
+    A record that equals one of the ``stored`` rows is a duplicate too. Only typed values are
+    shuffled to find duplicates, and they are stored for both results. The refused records' text is
+    then picked out of a second scan, so it never moves along with the rest of the delivery.
     """
-    refused = without_records(records, accepted)
-    return _with_reason(refused, registry).fillna({"reason": "duplicate"})
+    checked = _check_keeping_text(records, registry)
+    firsts = materialize(_first_copies(checked), "accepted")
+    repeated = firsts.where("n_copies > 1")
+    held = firsts.limit(0) if stored is None else possible_duplicates(stored, firsts)
+    if stored is not None:
+        firsts, repeated = (without_duplicates_of(rows, held) for rows in (firsts, repeated))
+
+    # For each repeated key, the record that loads; none does if the key is stored already.
+    contested = repeated.select(_key(), F.col("record_no").alias("loads"))
+    contested = contested.union(held.select(_key(), F.lit(None))).withColumn("found", F.lit(True))
+    suspects = checked.select("delivered", "reason", "record_no", _key())
+    if fits_broadcast(contested):
+        suspects = suspects.join(F.broadcast(contested), "key", "left")
+    else:
+        marked = mark_possible_matches(suspects, contested, ["key"])
+        suspects = where_parsed(marked, F.col("reason").isNotNull() | F.col("may_match"))
+        suspects = salted_join(materialize(suspects, "suspects"), contested, ["key"], "left")
+    duplicate = F.expr("CASE WHEN found AND record_no IS DISTINCT FROM loads THEN 'duplicate' END")
+    refused = suspects.select("delivered", F.coalesce("reason", duplicate).alias("reason"))
+    refused = where_parsed(refused, F.col("reason").isNotNull())
+    return firsts.drop("n_copies"), refused.select("delivered.*", "reason")
+
+
+def _first_copies(checked: DataFrame) -> DataFrame:
+    return (
+        where_parsed(checked, F.col("reason").isNull())
+        .groupBy(*DUPLICATE_KEY)
+        .agg(F.min("record_no").alias("record_no"), F.count("*").alias("n_copies"))
+        .select(*RECORD_ID, *LEDGER_VALUES, "n_copies")
+    )
+
+
+def _check_keeping_text(records: DataFrame, registry: DataFrame) -> DataFrame:
+    return check_statements(records.withColumn("delivered", F.struct(*records.columns)), registry)
 
 
-def _with_reason(records: DataFrame, registry: DataFrame) -> DataFrame:
-    packed = records.withColumn("delivered", F.struct(*records.columns))
-    return check_statements(packed, registry).select("delivered.*", "reason")
+def _key() -> Column:
+    """Pack the values that make a duplicate into one, inside which nulls are equal."""
+    return F.struct(*DUPLICATE_KEY).alias("key")
 
 
 def without_records(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -122,22 +160,20 @@ def without_records(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.join(ids, ids.columns, "left_anti")
 
 
-def without_duplicates_of(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Drop the typed rows that the ledger already holds from the same file; nulls are equal."""
-    held = ledger.select(*(F.col(name).alias(f"held_{name}") for name in DUPLICATE_KEY))
-    same = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in DUPLICATE_KEY]
-    return rows.join(held.hint("merge"), same, "left_anti")
+def without_duplicates_of(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """Drop the typed rows that ``held`` has from the same file; nulls are equal."""
+    keyed = rows.select("*", _key())
+    return lookup_join(keyed, held.select(_key()), ["key"], "left_anti").drop("key")
 
 
-def possible_duplicates(ledger: DataFrame, rows: DataFrame) -> DataFrame:
-    """Narrow the ledger to what might equal one of the typed rows, if those are few.
+def possible_duplicates(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pick out, once each, the stored rows that might equal one of the typed rows.
 
-    This spares a large ledger from being shuffled for the sake of a small batch.
+    This spares a large table from being shuffled for the sake of a small batch.
     """
-    amounts = rows.select("reg_ans", *BALANCE_COLUMNS)
-    if not fits_broadcast(amounts):
-        return ledger
-    return ledger.join(F.broadcast(amounts), amounts.columns, "left_semi")
+    marked = mark_possible_matches(stored.select(*DUPLICATE_KEY, "record_no"), rows, DUPLICATE_KEY)
+    firsts = marked.where("may_match").groupBy(*DUPLICATE_KEY).agg(F.min("record_no"))
+    return materialize(firsts.toDF(*DUPLICATE_KEY, "record_no"), "held")
 
 
 def dedupe_first(records: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:

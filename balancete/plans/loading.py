@@ -3,14 +3,17 @@
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balancete.analytics import deliveries
 from balancete.analytics.measures import control_totals
+from balancete.functions.numbers import or_zero
 from balancete.jobs import loading
 from balancete.jobs.resuming import load_pending_files
 from balancete.operators import statements
-from balancete.operators.aggregates import count_rows
-from balancete.plans.inputs import delivery
+from balancete.operators.aggregates import count_by, count_rows, sum_by
+from balancete.operators.columns import parse_keys
+from balancete.plans.inputs import delivery, working_copy
 from balancete.schemas import (
     LEDGER,
     LEDGER_VALUES,
@@ -21,6 +24,7 @@ from balancete.schemas import (
     REGISTRY_QUARANTINE,
     STATEMENT_LINES,
 )
+from balancete.scratch import materialize
 from balancete.sources.datasets import read_table, read_tables
 from balancete.sources.warehouse import Warehouse
 
@@ -55,10 +59,9 @@ def load_ledger_literal(
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every record that a load refuses, with its reason and its original text."""
-    records, registry = delivery(spark, data_dir)
-    accepted = statements.accepted_statements(records, registry)
+    _, refused = statements.split_statements(*delivery(spark, data_dir))
     warehouse = Warehouse.scratch(spark)
-    warehouse.append(QUARANTINE, statements.rejected_statements(records, accepted, registry))
+    warehouse.append(QUARANTINE, refused)
     return warehouse.read(QUARANTINE).select(*QUARANTINE.columns)
 
 
@@ -67,6 +70,34 @@ def repair_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.recover_grouped_amounts(_loaded(spark, data_dir))
 
 
+def admit_late_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load against the stored registry, add the new one, and follow the waiting records."""
+    records, insurers = read_tables(spark, data_dir, STATEMENT_LINES, REGISTRY_LINES)
+    warehouse = working_copy(spark, data_dir, REGISTRY)
+    loading.load_statements(warehouse, records)
+    held = warehouse.read(QUARANTINE).where("reason = 'unknown_insurer'").select("reg_ans")
+    held = materialize(count_by(parse_keys(held), ["reg_ans"], "n_held"), "held")
+    loading.admit_late_insurers(warehouse, insurers)
+
+    refused = parse_keys(warehouse.read(QUARANTINE).select("reg_ans", "reason"))
+    by_reason = refused.groupBy("reg_ans").pivot("reason", ["duplicate", "unknown_insurer"]).count()
+    loaded = sum_by(warehouse.read(LEDGER), ["reg_ans"], n_rows=F.lit(1), total="vl_saldo_final")
+    # An insurer that had to wait had neither ledger rows nor duplicates before.
+    of_held = {"n_admitted": "n_rows", "n_duplicate": "duplicate", "n_waiting": "unknown_insurer"}
+    return (
+        held.join(by_reason, "reg_ans", "left")
+        .join(loaded, "reg_ans", "full")
+        .select(
+            "reg_ans",
+            "n_held",
+            *(F.expr(f"if(n_held > 0, {count}, 0) AS {name}") for name, count in of_held.items()),
+            "n_rows",
+            or_zero(F.col("total")).alias("total"),
+        )
+        .fillna(0)
+    )
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivered record per file: loaded, or rejected and why."""
     return deliveries.load_reconciliation(*delivery(spark, data_dir))

@@ -72,3 +72,20 @@ FROM checked GROUP BY ALL"""
 
 RESUME_LOAD = f"""
 WITH {LOADED_STATEMENTS} SELECT source_file, {CONTROL_TOTALS} FROM loaded GROUP BY ALL"""
+
+ADMIT_LATE_INSURERS = f"""
+WITH {LOADED_STATEMENTS},
+sound AS (
+    SELECT reg_ans, vl_saldo_final,
+        reg_ans NOT IN (SELECT registro_ans FROM stored_registry) AS was_held,
+        NOT was_held OR reason IS DISTINCT FROM 'unknown_insurer' AS is_known,
+        row_number() OVER (PARTITION BY source_file, {LEDGER_VALUES}) = 1 AS is_first
+    FROM checked WHERE coalesce(reason, 'duplicate') IN ('duplicate', 'unknown_insurer')
+)
+SELECT reg_ans, count(*) FILTER (was_held) AS n_held,
+    count(*) FILTER (was_held AND is_known AND is_first) AS n_admitted,
+    count(*) FILTER (was_held AND is_known AND NOT is_first) AS n_duplicate,
+    count(*) FILTER (NOT is_known) AS n_waiting,
+    count(*) FILTER (is_known AND is_first) AS n_rows,
+    coalesce(sum(vl_saldo_final) FILTER (is_known AND is_first), 0) AS total
+FROM sound GROUP BY ALL"""

@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.numbers import or_zero
+from balancete.jobs.database import file_totals
 from balancete.jobs.importing import import_registry_files
 from balancete.jobs.loading import load_registry
-from balancete.operators.aggregates import count_by, sum_by
 from balancete.plans.inputs import delivery, stored_tables
 from balancete.plans.periods import STORED_AS_OF
 from balancete.schemas import (
@@ -18,7 +17,6 @@ from balancete.schemas import (
     FILE_LOG,
     LEDGER,
     LEDGER_VALUES,
-    QUARANTINE,
     RAW_STATEMENTS,
     RECORD_ID,
     REGISTRY_LINES,
@@ -40,21 +38,7 @@ def stream_import_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     import_registry_files(warehouse, files.where(is_registry_file()))
     replay(files, ["file_path"], partial(ingestion.import_arriving_files, warehouse))
-
-    loaded = sum_by(warehouse.read(LEDGER), ["source_file"], n=F.lit(1), total="vl_saldo_final")
-    rejected = count_by(warehouse.read(QUARANTINE), ["source_file"], "n_rejected")
-    return (
-        warehouse.read(FILE_LOG)
-        .join(loaded, "source_file", "left")
-        .join(rejected, "source_file", "left")
-        .select(
-            F.col("source_file").alias("file_path"),
-            "outcome",
-            F.zeroifnull("n").alias("n_loaded"),
-            F.zeroifnull("n_rejected").alias("n_rejected"),
-            or_zero(F.col("total")).alias("total"),
-        )
-    )
+    return file_totals(warehouse, warehouse.read(FILE_LOG))
 
 
 def stream_expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:

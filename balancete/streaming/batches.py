@@ -15,11 +15,11 @@ from balancete.sources import filesystem
 class Progress:
     """The shared folder in which a stream saves its progress, and how often it looks for more.
 
-    Without an ``interval`` such as ``"1 minute"``, it works through what has arrived and stops.
+    Without an ``interval``, in seconds, it works through what has arrived and stops.
     """
 
     folder: str
-    interval: str | None = None
+    interval: int | None = None
 
 
 def start_stream(
@@ -39,7 +39,8 @@ def start_stream(
         is_first_attempt = filesystem.claim(spark, f"{progress.folder}/attempts/{batch_id}")
         write_batch(batch, not is_first_attempt)
 
-    trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
+    periodic = {"processingTime": f"{progress.interval} seconds"}
+    trigger = periodic if progress.interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(write)
         .outputMode(output_mode)

@@ -1,15 +1,24 @@
 """Streams that load files, archives and records as they arrive, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balancete.jobs.incidents import record_incidents, skipped_files
-from balancete.jobs.loading import finish_statements, load_statements, top_up_statements
+from balancete.jobs.loading import (
+    finish_statements,
+    index_loaded_rows,
+    load_statements,
+    top_up_statements,
+)
+from balancete.operators.partitioning import spread
 from balancete.schemas import FILE_LOG, QUARANTINE, RAW_STATEMENTS, REGISTRY, TRACED_LEDGER
+from balancete.sources import filesystem
 from balancete.sources.archives import expand_archives
-from balancete.sources.delimited import STATEMENT_LAYOUT, read_delimited
-from balancete.sources.folders import is_statement_file
+from balancete.sources.delimited import STATEMENT_LAYOUT, is_usable, read_delimited
+from balancete.sources.folders import FolderWatch, is_statement_file
 from balancete.sources.warehouse import Warehouse
 from balancete.streaming.batches import Progress, start_stream
 
@@ -24,16 +33,33 @@ def import_arriving_files(
     def write_batch(batch: DataFrame, is_replay: bool) -> None:
         load = finish_statements if is_replay else load_statements
         append = warehouse.append_missing if is_replay else warehouse.append
-        outcome = F.when(F.col("outcome") == "ok", "loaded").otherwise("skipped")
-        parsed = read_delimited(batch, STATEMENT_LAYOUT, fallback_encoding)
-        with parsed.read_once() as (records, outcomes):
-            load(warehouse, records)
-            record_incidents(warehouse, skipped_files(outcomes, "source_file"), is_replay)
-            append(FILE_LOG, outcomes.withColumn("outcome", outcome))
+        outcome = F.when(is_usable(), "loaded").otherwise("skipped")
+        batch = spread(batch, "file_path") if "location" in batch.columns else batch
+        records, outcomes = read_delimited(batch, STATEMENT_LAYOUT, fallback_encoding).read_once()
+        load(warehouse, records)
+        record_incidents(warehouse, skipped_files(outcomes, "source_file"), is_replay)
+        append(FILE_LOG, outcomes.withColumn("outcome", outcome))
 
     return start_stream(files.where(is_statement_file()), write_batch, progress)
 
 
+def watch_folder(
+    warehouse: Warehouse, folder: str, progress: Progress, fallback_encoding: str | None = None
+) -> None:
+    """Load a folder's files that are new since last time, and with an interval go on doing so."""
+    spark = warehouse.spark
+    watch = FolderWatch(spark, folder, f"{progress.folder}/listed")
+    watch.look()
+    stream = import_arriving_files(warehouse, watch.arrivals(), progress, fallback_encoding)
+    try:
+        if progress.interval:
+            while not stream.awaitTermination(progress.interval):
+                watch.look()
+        stream.awaitTermination()
+    finally:
+        stream.stop()
+
+
 def expand_arriving_archives(
     warehouse: Warehouse, downloads: DataFrame, progress: Progress
 ) -> StreamingQuery:
@@ -42,10 +68,9 @@ def expand_arriving_archives(
 
     def write_batch(batch: DataFrame, is_replay: bool) -> None:
         append = warehouse.append_missing if is_replay else warehouse.append
-        with expand_archives(batch, ["file_url", "fetched_at"]).read_once() as (records, outcomes):
-            append(RAW_STATEMENTS, records)
-            skipped = skipped_files(outcomes, "file_url", "member_name")
-            record_incidents(warehouse, skipped, is_replay)
+        records, outcomes = expand_archives(batch, ["file_url", "fetched_at"]).read_once()
+        append(RAW_STATEMENTS, records)
+        record_incidents(warehouse, skipped_files(outcomes, "file_url", "member_name"), is_replay)
 
     return start_stream(downloads, write_batch, progress)
 
@@ -56,13 +81,11 @@ def load_arriving_records(
     """Load statement records whose files may be spread over any number of batches.
 
     No record is too late, so stream state would have to remember every row for ever. Duplicates
-    are looked up in the ledger instead.
+    are looked up in a table instead, of which a batch reads only the part for its own files. It
+    starts as a copy of the ledger; other jobs must not add to those files while the stream lives.
     """
     warehouse.require(REGISTRY)
     warehouse.create(TRACED_LEDGER, QUARANTINE)
-
-    def write_batch(batch: DataFrame, is_replay: bool) -> None:
-        load = finish_statements if is_replay else top_up_statements
-        load(warehouse, batch)
-
-    return start_stream(records, write_batch, progress)
+    if not filesystem.exists(warehouse.spark, f"{progress.folder}/offsets"):
+        index_loaded_rows(warehouse)
+    return start_stream(records, partial(top_up_statements, warehouse), progress)

@@ -14,7 +14,7 @@ from balancete.analytics.deliveries import daily_intake
 from balancete.analytics.rankings import BOTH_PERIODS, rank_periods, rows_per_period
 from balancete.operators.aggregates import sum_by
 from balancete.operators.balances import FILING_ORDER, account_records
-from balancete.operators.filters import distinct_quarters, in_quarters
+from balancete.operators.filters import in_partitions, partition_values
 from balancete.operators.joins import keep_active, upsert
 from balancete.schemas import (
     ACCOUNT_ID,
@@ -82,8 +82,8 @@ def track_restatements(
 
     def publish(updated: DataFrame, _is_replay: bool) -> None:
         with cached(updated):
-            quarters = distinct_quarters(updated)
-            listed = in_quarters(warehouse.read(RESTATED_ACCOUNTS), quarters)
+            quarters = partition_values(updated, "quarter_start")
+            listed = in_partitions(warehouse.read(RESTATED_ACCOUNTS), "quarter_start", quarters)
             merged = upsert(listed, updated, ACCOUNT_ID)
             restated = merged.where(F.col("first_closing") != F.col("latest_closing"))
             rows = keep_active(restated, registry)

@@ -4,6 +4,7 @@ from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -70,6 +71,18 @@ def stopping_at(warehouse: Warehouse, method: str, table: Table):
             yield
 
 
+@contextmanager
+def unreadable(locations: list[str]):
+    """Spoil stored files for a while, so that a job that reads any of them fails."""
+    contents = {path: path.read_bytes() for path in (Path(urlparse(at).path) for at in locations)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def fates(warehouse: Warehouse) -> list[str]:
     """Say for every stored record, in order of their numbers, whether it loaded or why not."""
     loaded = warehouse.read(LEDGER).selectExpr("record_no", "'loaded'")

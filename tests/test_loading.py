@@ -5,14 +5,15 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from balancete.analytics.rankings import top_spender_totals, top_spenders
 from balancete.jobs import loading
 from balancete.jobs.database import reporting_tables
-from balancete.jobs.importing import import_and_report
+from balancete.jobs.importing import import_and_report, import_files, import_folder
 from balancete.jobs.resuming import load_pending_files
 from balancete.operators.joins import orphan_rows
-from balancete.operators.statements import accepted_statements
+from balancete.operators.statements import accepted_statements, split_statements
 from balancete.plans.loading_sql import LOAD_LEDGER
 from balancete.schemas import (
     FILE_LOG,
@@ -28,9 +29,16 @@ from balancete.schemas import (
     STATEMENT_LINES,
 )
 from balancete.sources.datasets import read_tables
+from balancete.sources.folders import discover_files, read_folder
+from balancete.sources.warehouse import Warehouse
+from balancete.streaming.batches import Progress
+from balancete.streaming.ingestion import watch_folder
 from tests.builders import (
     CLAIMS_AS_FILED,
     CLAIMS_AS_LOADED,
+    HEADER,
+    files,
+    files_under,
     line,
     registry_records,
     statements,
@@ -106,6 +114,68 @@ def test_from_a_folder_to_both_reports(warehouse, tmp_path, caplog):
     assert "registry has 6 rows" in caplog.text and "ledger has 10 rows" in caplog.text
 
 
+def test_no_name_hides_a_file_from_an_import_or_a_watch(spark, registered, tmp_path):
+    names = ["_late/2T2025.csv", "a/_3T2025.csv", ".x.csv", "a=b/[1] 100%:*.csv"]
+    contents = dict.fromkeys(names, f"{HEADER}\n;1;X;0;5\n;9;X;0;5") | {
+        "a/empty.csv": "",
+        "open.csv": f'{HEADER}\n;1;"X;0;5\n;2;X;0;7',
+        f".hidden/{REGISTRY_FILE_NAME}": "Registro_ANS;Razao_Social\n1;ALFA\n2;BETA",
+    }
+    folder, table = write_files(tmp_path / "in", contents), files(spark, contents)
+    before = files_under(folder)
+    assert rows(discover_files(read_folder(spark, folder))) == rows(discover_files(table))
+
+    from_table, from_folder = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    import_files(from_table, table)
+    watch_folder(registered, folder, Progress(str(tmp_path / "progress")))
+    assert rows(import_folder(from_folder, folder)) == rows(
+        [
+            *((name, "ok", 1, 1, 5) for name in names),
+            ("a/empty.csv", "no_header", 0, 0, 0),
+            ("open.csv", "unclosed_quote", 2, 0, 12),
+        ]
+    )
+    for stored in (LEDGER, QUARANTINE, INCIDENTS):
+        expected = rows(from_table.read(stored).drop("noticed_at"))
+        assert rows(from_folder.read(stored).drop("noticed_at")) == expected
+        assert rows(registered.read(stored).drop("noticed_at")) == expected
+    assert expected == [("a/empty.csv", "no_header"), ("open.csv", "unclosed_quote")]
+    assert files_under(folder) == before
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_flood_of_copies_is_quarantined_evenly(spark, registered, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    one = {name: F.lit(value) for name, value in statements(spark, line()).first().asDict().items()}
+    closing = F.expr("string(if(id % 3 = 0, 0, id))")
+    varied = one | {"record_no": F.col("id"), "vl_saldo_final": closing}
+    records = spark.range(30_000, numPartitions=8).withColumns(varied).drop("id")
+
+    accepted, refused = split_statements(records, registered.read(REGISTRY))
+    assert accepted.count() == 20_001
+    expected = [(number, "duplicate") for number in range(3, 30_000, 3)]
+    assert rows(refused.select("record_no", "reason")) == expected
+    assert max(n for _, n in refused.groupBy(F.spark_partition_id()).count().collect()) < 3000
+
+
+@pytest.mark.parametrize("stop_at", [None, "append", "replace_partitions"])
+def test_waiting_records_are_admitted_once(spark, registered, stop_at):
+    records = statements(spark, line("1"), line("3"), line("03"), line("9"), line("3", "x"))
+    loading.load_statements(registered, records)
+    late = registry_records(spark, ("1", "RENAMED"), ("3", "GAMA"))
+    if stop_at:
+        with stopping_at(registered, stop_at, QUARANTINE):
+            loading.admit_late_insurers(registered, late)
+    else:
+        assert rows(loading.admit_late_insurers(registered, late).select("record_no")) == [(1,)]
+
+    assert loading.admit_late_insurers(registered, late).isEmpty()
+    assert fates(registered) == ["loaded", "loaded", "duplicate", "unknown_insurer", "bad_amount"]
+    names = registered.read(REGISTRY).select(*REGISTRY.columns)
+    assert rows(names) == [(1, "ALFA"), (2, "BETA"), (3, "GAMA")]
+
+
 def test_a_second_registry_load_updates_known_insurers_and_keeps_the_rest(spark, warehouse):
     first = [("1", "L" * 256), ("1", "ALFA"), ("01", "AGAIN"), ("x", "BAD"), ("2", "BETA")]
     for delivered in (first, first, [("2", None), ("3", "GAMA")]):
@@ -162,7 +232,7 @@ def test_files_of_a_killed_write_are_not_doubled(spark, registered, left_in):
     with stopping_at(registered, "append", LEDGER):
         load_pending_files(registered, records)
     written = accepted_statements(records, registered.read(REGISTRY)).where("record_no = 0")
-    written.write.parquet(f"{registered.folder}/{left_in}/quarter_start=2024-10-01")
+    written.drop("data_ref").write.parquet(f"{registered.folder}/{left_in}/data_ref=2024-10-01")
 
     load_pending_files(registered, records)
     assert fates(registered) == ["loaded", "loaded"]

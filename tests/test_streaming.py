@@ -5,19 +5,20 @@ from datetime import date, datetime
 
 import pytest
 
+from balancete.jobs.loading import load_statements
 from balancete.schemas import (
     DAILY_INTAKE,
     DOWNLOADS,
     FILE_LOG,
     INCIDENTS,
     LEDGER,
+    LOADED_KEYS,
     QUARANTINE,
     RAW_STATEMENTS,
     REGISTRY,
     RESTATED_ACCOUNTS,
     TOP_SPENDERS,
 )
-from balancete.sources.folders import watch_folder
 from balancete.streaming import ingestion, monitors
 from balancete.streaming.batches import Progress
 from tests.builders import (
@@ -31,7 +32,7 @@ from tests.builders import (
     statements,
     write_files,
 )
-from tests.helpers import fates, rows, stopping_at
+from tests.helpers import fates, rows, stopping_at, unreadable
 
 
 @pytest.fixture
@@ -52,8 +53,7 @@ def deliver(spark, tmp_path):
 
 def test_a_watched_folder_loads_each_file_once(spark, registered, progress, tmp_path):
     def catch_up():
-        files = watch_folder(spark, folder)
-        ingestion.import_arriving_files(registered, files, progress).awaitTermination()
+        ingestion.watch_folder(registered, folder, progress)
 
     content = f"{HEADER}\n;1;X;0;5\n;9;X;0;5"
     folder = write_files(tmp_path / "in box", {"a (1).csv": content, "bad.csv": "DATA"})
@@ -83,7 +83,7 @@ def test_a_repeated_batch_of_archives_adds_nothing_twice(spark, warehouse, progr
     assert rows(warehouse.read(INCIDENTS).select("problem")) == [("damaged_archive",)]
 
 
-@pytest.mark.parametrize("stop_before", [QUARANTINE, LEDGER], ids=lambda table: table.name)
+@pytest.mark.parametrize("stop_before", [LEDGER, QUARANTINE, LOADED_KEYS], ids=lambda t: t.name)
 def test_duplicates_are_found_across_batches_and_stops(
     spark, registered, progress, deliver, stop_before
 ):
@@ -97,6 +97,26 @@ def test_duplicates_are_found_across_batches_and_stops(
     assert fates(registered) == ["loaded", "bad_key", "duplicate", "loaded"]
 
 
+def test_a_small_batch_reads_neither_the_ledger_nor_the_keys_of_other_files(
+    spark, registered, progress, deliver
+):
+    def stream(new_records):
+        arrivals = deliver(new_records)
+        ingestion.load_arriving_records(registered, arrivals, progress).awaitTermination()
+
+    lines = [line(file=f"file {number}") for number in (*range(20), 0)]
+    records = statements(spark, *lines, line("2", file="file 0"))
+    load_statements(registered, records.where("record_no < 10"))
+    stream(records.where("record_no BETWEEN 10 AND 19"))
+
+    keys = registered.read(LOADED_KEYS)
+    bucket = keys.where("source_file = 'file 0'").first().file_bucket
+    others = [path for path in keys.inputFiles() if f"file_bucket={bucket}/" not in path]
+    with unreadable(others + registered.read(LEDGER).inputFiles()):
+        stream(records.where("record_no >= 20"))
+    assert fates(registered) == [*["loaded"] * 20, "duplicate", "loaded"]
+
+
 def test_a_late_record_counts_for_its_own_day(spark, warehouse, progress, deliver):
     long_ago = datetime(2001, 1, 1, 23, 59)
     with stopping_at(warehouse, "replace", DAILY_INTAKE):
@@ -115,7 +135,7 @@ def test_a_running_stream_publishes_the_top_list_after_each_batch(
         stream.processAllAvailable()
         return rows(registered.read(TOP_SPENDERS).where("place = 1").drop("place"))
 
-    arrivals, often = deliver(ledger(spark, entry(1, 10))), Progress(progress.folder, "1 second")
+    arrivals, often = deliver(ledger(spark, entry(1, 10))), Progress(progress.folder, 1)
     names = registered.read(REGISTRY)
     stream = monitors.track_top_spenders(registered, arrivals, often, names, date(2024, 12, 31))
     try:
