@@ -1,7 +1,7 @@
 """Statement dates and calendar quarters. Nothing here depends on the session's time zone."""
 
 from calendar import monthrange
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -56,6 +56,12 @@ def years_before(as_of: date, n_years: int = 2) -> range:
     return range(as_of.year - n_years, as_of.year)
 
 
+def in_same_quarters(days: Iterable[date], others: Iterable[date]) -> list[date]:
+    """Keep the days that share a calendar quarter with one of the others."""
+    quarters = {(day.year, (day.month - 1) // 3) for day in others}
+    return [day for day in days if (day.year, (day.month - 1) // 3) in quarters]
+
+
 def month_ends(years: Sequence[int]) -> list[date]:
     """Return the last day of every month of the years."""
     months = [(year, month) for year in years for month in range(1, 13)]

@@ -1,17 +1,17 @@
-"""Changes to a stored ledger. Each rewrites only the quarters it affects, and may be run again."""
+"""Changes to a stored ledger. Each rewrites only the dates it affects, and may be run again."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.dates import in_years, years_before
+from balancete.functions.dates import in_same_quarters, years_before
 from balancete.operators.aggregates import count_by, first_per_group, sum_by
-from balancete.operators.filters import distinct_quarters, in_quarters
+from balancete.operators.balances import dating_fault
+from balancete.operators.filters import in_partitions, partition_values
 from balancete.operators.joins import keep_active, lookup_join, orphan_rows
 from balancete.schemas import (
     COMPACTED_LEDGER,
-    FILING_ID,
     HISTORY,
     LEDGER,
     LEDGER_VALUES,
@@ -19,7 +19,7 @@ from balancete.schemas import (
     SET_ASIDE,
     TRACED_LEDGER,
 )
-from balancete.scratch import cached, materialize
+from balancete.scratch import materialize
 from balancete.sources.warehouse import Warehouse
 
 
@@ -29,10 +29,13 @@ def replace_quarters(warehouse: Warehouse, accepted: DataFrame, as_of: date) ->
     Rows with another date or none are set aside in their own table, so that a few misdated ones
     cannot wipe out an older quarter.
     """
-    in_period = in_years(F.col("data_ref"), years_before(as_of)).eqNullSafe(True)
-    with cached(accepted):
-        warehouse.append_missing(SET_ASIDE, accepted.where(~in_period))
-        warehouse.replace_partitions(TRACED_LEDGER, accepted.where(in_period))
+    reason = dating_fault(F.col("data_ref"), years_before(as_of))
+    rows = materialize(accepted.withColumn("reason", reason), "delivered")
+    warehouse.append_missing(SET_ASIDE, rows.where("reason IS NOT NULL"))
+    warehouse.create(TRACED_LEDGER)
+    in_period = rows.where("reason IS NULL")
+    replaced = in_same_quarters(warehouse.dates(LEDGER), partition_values(in_period, "data_ref"))
+    warehouse.replace_partitions(TRACED_LEDGER, in_period, clear=replaced)
 
 
 def compact_ledger(warehouse: Warehouse) -> None:
@@ -52,19 +55,17 @@ def compact_ledger(warehouse: Warehouse) -> None:
 def purge_inactive(warehouse: Warehouse, registry: DataFrame) -> DataFrame:
     """Delete the rows of insurers that ``registry`` doesn't list, and return how much each lost."""
     ledger = warehouse.read(LEDGER)
-    doomed = sum_by(
-        orphan_rows(ledger, registry), FILING_ID, n_deleted=F.lit(1), deleted_total="vl_saldo_final"
-    )
+    orphans, keys = orphan_rows(ledger, registry), ["reg_ans", "data_ref"]
+    doomed = sum_by(orphans, keys, n_deleted=F.lit(1), deleted_total="vl_saldo_final")
     doomed = materialize(doomed, "purged")
-    quarters = distinct_quarters(doomed)
-    if quarters:
-        kept = keep_active(in_quarters(ledger, quarters), registry)
-        warehouse.replace_partitions(LEDGER, kept, clear=quarters)
+    if days := partition_values(doomed, "data_ref"):
+        kept = keep_active(in_partitions(ledger, "data_ref", days), registry)
+        warehouse.replace_partitions(LEDGER, kept, clear=days)
     return sum_by(doomed, ["reg_ans"], n_deleted="n_deleted", deleted_total="deleted_total")
 
 
 def expire_old_years(warehouse: Warehouse, as_of: date, n_years: int = 2) -> list[date]:
-    """Move the quarters before the ``n_years`` previous years to the history table; return them.
+    """Move the dates before the ``n_years`` previous years to the history table; return them.
 
     History is written first. Its rows remember the ledger file they came from, so a run that
     stopped in between replaces its own earlier copy instead of adding a second one.
@@ -72,13 +73,14 @@ def expire_old_years(warehouse: Warehouse, as_of: date, n_years: int = 2) -> lis
     ledger = warehouse.read(LEDGER)
     warehouse.create(HISTORY)
     first_kept = years_before(as_of, n_years)[0]
-    expired = [quarter for quarter in warehouse.quarters(LEDGER) if quarter.year < first_kept]
+    expired = [day for day in warehouse.dates(LEDGER) if day.year < first_kept]
     if not expired:
         return []
 
-    moving = in_quarters(ledger, expired).withColumn("ledger_file", F.col("_metadata.file_path"))
+    origin = F.col("_metadata.file_path")
+    moving = in_partitions(ledger, "data_ref", expired).withColumn("ledger_file", origin)
     earlier = lookup_join(
-        in_quarters(warehouse.read(HISTORY), expired),
+        in_partitions(warehouse.read(HISTORY), "data_ref", expired),
         moving.select("ledger_file").distinct(),
         ["ledger_file"],
         "left_anti",

@@ -3,33 +3,40 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from balancete.analytics.rankings import top_spender_totals
-from balancete.functions.dates import years_before
+from balancete.functions.dates import in_same_quarters, quarter_start, years_before
 from balancete.jobs.database import reporting_tables
 from balancete.operators.balances import (
     BALANCE_VALUES,
     account_records,
     current_balances,
+    current_lines,
     latest_per_account,
+    left_out_records,
 )
-from balancete.operators.columns import parse_dates
-from balancete.operators.filters import distinct_quarters, in_quarters
-from balancete.operators.joins import lookup_join
+from balancete.operators.filters import in_partitions, partition_values
+from balancete.operators.joins import lookup_join, mark_possible_matches
 from balancete.operators.registry import accepted_insurers, merge_registries, rejected_insurers
 from balancete.operators.statements import invalid_statements
 from balancete.schemas import (
+    ACCOUNT_ID,
     BALANCES,
     FILING_ID,
     MEDICAL_CLAIMS,
     MERGED_REGISTRY,
     QUARANTINE,
     REGISTRY_QUARANTINE,
+    SET_ASIDE,
     TRACED_LEDGER,
 )
-from balancete.scratch import cached
+from balancete.scratch import materialize
 from balancete.sources.warehouse import Warehouse
 
+# Each quarter of `BALANCES` is split by insurer into this many shards.
+SHARDS_PER_QUARTER = 8
+
 
 def upsert_registry(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge a whole new registry into the stored one, marking who joined, left or was renamed."""
@@ -43,23 +50,32 @@ def merge_restatements(warehouse: Warehouse, records: DataFrame, registry: DataF
     """Upsert filings and corrections into the table of current balances.
 
     Stored and delivered records compete on equal terms, so an older one never replaces a newer
-    one, and neither the order of deliveries nor repeating one matters.
+    one, and neither the order of deliveries nor repeating one matters. Only the shards of the
+    delivered filings are read and rewritten, and only their delivered accounts compete.
     """
     warehouse.create(BALANCES)
-    quarters = distinct_quarters(parse_dates(records.select("data_ref").distinct()), "data_ref")
-    stored = in_quarters(warehouse.read(BALANCES), quarters)
-    delivered = account_records(records, registry).select(*BALANCES.columns)
-    warehouse.replace_partitions(BALANCES, latest_per_account(delivered.unionByName(stored)))
+    shard = F.concat_ws("_", "quarter_start", F.pmod(F.hash("reg_ans"), F.lit(SHARDS_PER_QUARTER)))
+    delivered = account_records(records, registry).withColumn("shard", shard)
+    delivered = materialize(delivered.select(*BALANCES.columns), "delivered")
+
+    stored = in_partitions(warehouse.read(BALANCES), "shard", partition_values(delivered, "shard"))
+    stored = mark_possible_matches(stored, delivered, ACCOUNT_ID)
+    contested = delivered.unionByName(stored.where("may_match").drop("may_match"))
+    untouched = stored.where("NOT may_match").drop("may_match")
+    warehouse.replace_partitions(BALANCES, latest_per_account(contested).unionByName(untouched))
 
 
 def replace_filings(warehouse: Warehouse, rows: DataFrame) -> None:
     """Let ledger rows replace everything stored for their insurer and ``quarter_start``."""
     warehouse.create(TRACED_LEDGER)
-    with cached(rows):
-        stored = in_quarters(warehouse.read(TRACED_LEDGER), distinct_quarters(rows))
-        kept = lookup_join(stored, rows.select(*FILING_ID).distinct(), FILING_ID, "left_anti")
-        merged = kept.unionByName(rows, allowMissingColumns=True)
-        warehouse.replace_partitions(TRACED_LEDGER, merged)
+    rows = materialize(rows, "filings")
+    days = in_same_quarters(warehouse.dates(TRACED_LEDGER), partition_values(rows, "quarter_start"))
+    stored = in_partitions(warehouse.read(TRACED_LEDGER), "data_ref", days)
+    stored = stored.withColumn("quarter_start", quarter_start(F.col("data_ref")))
+    filings = materialize(rows.select(*FILING_ID).distinct(), "filings")
+    kept = lookup_join(stored, filings, FILING_ID, "left_anti")
+    merged = kept.unionByName(rows, allowMissingColumns=True)
+    warehouse.replace_partitions(TRACED_LEDGER, merged, clear=days)
 
 
 def yearly_refresh(
@@ -68,17 +84,27 @@ def yearly_refresh(
     registry_records: DataFrame,
     as_of: date,
     category: str = MEDICAL_CLAIMS,
+    require_code: bool = False,
 ) -> DataFrame:
     """Bring both tables up to date with a delivery of the two previous years, and rank again.
 
     Corrections are applied before loading, and each delivered filing replaces the stored one, so
     a second refresh changes nothing. The result has the top ten totals of the active insurers.
+
+    A record is loaded, superseded by a later one, quarantined, or set aside with its reason: for
+    its date or, with ``require_code``, for lacking an account code.
     """
     upsert_registry(warehouse, registry_records)
     warehouse.create(TRACED_LEDGER)
     _, registry = reporting_tables(warehouse)
 
     warehouse.append_missing(QUARANTINE, invalid_statements(statement_records, registry))
-    values, years = [*BALANCE_VALUES, "data_ref"], years_before(as_of)
-    replace_filings(warehouse, current_balances(statement_records, registry, values, years))
+    years = years_before(as_of)
+    left_out = left_out_records(statement_records, registry, years, require_code)
+    warehouse.append_missing(SET_ASIDE, left_out)
+    if require_code:
+        rows = current_balances(statement_records, registry, [*BALANCE_VALUES, "data_ref"], years)
+    else:
+        rows = current_lines(statement_records, registry, years)
+    replace_filings(warehouse, rows)
     return top_spender_totals(*reporting_tables(warehouse), as_of, category=category)

@@ -9,7 +9,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.dates import quarter_start
 from balancete.functions.text import same_text
 from balancete.schemas import BALANCE_COLUMNS
 
@@ -43,21 +42,18 @@ def match_category(ledger: DataFrame, category: str) -> DataFrame:
 def trailing_period(ledger: DataFrame, n_months: int, as_of: date) -> DataFrame:
     """Keep the rows dated from ``n_months`` before ``as_of``, with no upper bound.
 
-    On a ledger that is partitioned by quarter, earlier quarters aren't even listed.
+    On a database's ledger, which is partitioned by date, earlier files aren't even listed.
     """
-    earliest = F.add_months(F.lit(as_of), -n_months)
-    if "quarter_start" in ledger.columns:
-        ledger = ledger.where(F.col("quarter_start") >= quarter_start(earliest))
-    return ledger.where(F.col("data_ref") >= earliest)
+    return ledger.where(F.col("data_ref") >= F.add_months(F.lit(as_of), -n_months))
 
 
-def distinct_quarters(rows: DataFrame, day: str = "quarter_start") -> list[date | None]:
-    """List the calendar quarters that occur in a date column: at most four for each year."""
-    return [row[0] for row in rows.select(quarter_start(F.col(day))).distinct().collect()]
+def partition_values(rows: DataFrame, value: Column | str) -> list:
+    """List the distinct values of something that a table's folders are named for."""
+    return [row[0] for row in rows.select(value).distinct().collect()]
 
 
-def in_quarters(rows: DataFrame, quarters: Iterable[date | None]) -> DataFrame:
-    """Keep the given partitions of a table that is split by quarter; None is the undated one."""
-    quarters = set(quarters)
-    wanted = F.col("quarter_start").isin(sorted(quarters - {None}))
-    return rows.where(wanted | F.col("quarter_start").isNull() if None in quarters else wanted)
+def in_partitions(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Keep the given partitions of a table, without listing the others; None is one as well."""
+    values = set(values)
+    wanted = F.col(column).isin(sorted(values - {None}))
+    return rows.where(wanted | F.col(column).isNull() if None in values else wanted)

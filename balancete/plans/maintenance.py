@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.analytics.measures import control_totals
+from balancete.analytics.measures import control_totals, statement_quarter
 from balancete.functions.numbers import or_zero
 from balancete.jobs import database, maintenance, refreshing
 from balancete.operators.aggregates import count_by, sum_by, union_batches
@@ -49,7 +49,8 @@ def replace_quarters(spark: SparkSession, data_dir: str, as_of: date = DELIVERY_
     """Replace the republished quarters in the stored ledger, and total the table per quarter."""
     warehouse = working_copy(spark, data_dir, LEDGER)
     maintenance.replace_quarters(warehouse, accepted_statements(*delivery(spark, data_dir)), as_of)
-    return control_totals(warehouse.read(LEDGER), "quarter_start")
+    by_quarter = warehouse.read(LEDGER).withColumn("quarter_start", statement_quarter())
+    return control_totals(by_quarter, "quarter_start")
 
 
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +69,18 @@ def merge_restatements(spark: SparkSession, data_dir: str, n_merges: int = 3) ->
     merge_no = F.pmod(F.xxhash64("source_file"), F.lit(n_merges))
     for number in range(n_merges):
         refreshing.merge_restatements(warehouse, records.where(merge_no == number), registry)
-    return warehouse.read(BALANCES).select(*BALANCES.columns)
+    return warehouse.read(BALANCES).drop("shard")
 
 
 def yearly_refresh(
     spark: SparkSession, data_dir: str, as_of: date = DELIVERY_AS_OF, category: str = MEDICAL_CLAIMS
 ) -> DataFrame:
-    """Bring the stored tables up to date with the new delivery, and give both top-ten lists."""
+    """Bring the stored tables up to date with the delivered accounts, and give both top tens."""
     warehouse = working_copy(spark, data_dir, REGISTRY, LEDGER)
     records, insurers = read_tables(spark, data_dir, STATEMENT_LINES, REGISTRY_LINES)
-    return refreshing.yearly_refresh(warehouse, records, insurers, as_of, category)
+    return refreshing.yearly_refresh(
+        warehouse, records, insurers, as_of, category, require_code=True
+    )
 
 
 def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,7 @@ MAX_TEXT_LENGTH = 255
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and how it is split into folders.
-
-    ``partition`` is one of the columns, or ``quarter_start`` for the quarter of ``data_ref``.
-    """
+    """A table's name, its columns with their SQL types, and the one that splits it into folders."""
 
     name: str
     columns: dict[str, str]
@@ -63,6 +60,17 @@ BALANCE_COLUMNS = ("vl_saldo_inicial", "vl_saldo_final")
 
 # Tables of a data folder, one Parquet file or folder each.
 
+PUBLISHING_SITES = Table("publishing_sites", _text("site_url", "site_name"))
+RECORDED_RESPONSES = Table(
+    "recorded_responses",
+    {
+        "request_url": "string",
+        "try_no": "bigint",
+        "http_status": "int",
+        "location": "string",
+        "body": "binary",
+    },
+)
 LISTING_PAGES = Table(
     "listing_pages", {"page_url": "string", "http_status": "int", "html": "string"}
 )
@@ -89,6 +97,8 @@ REGISTRY_LINES = Table(
 STORED_LEDGER = Table("stored_ledger", _LEDGER_ROW)
 STORED_REGISTRY = Table("stored_registry", _INSURER)
 DATA_TABLES = (
+    PUBLISHING_SITES,
+    RECORDED_RESPONSES,
     LISTING_PAGES,
     DOWNLOADS,
     STAGED_FILES,
@@ -106,7 +116,7 @@ MERGED_REGISTRY = TRACED_REGISTRY.plus(
     previous_name="string", is_active="boolean", change_kind="string"
 )
 
-LEDGER = Table("ledger", _LEDGER_ROW, partition="quarter_start")
+LEDGER = Table("ledger", _LEDGER_ROW, partition="data_ref")
 TRACED_LEDGER = LEDGER.plus(**_ORIGIN)
 COMPACTED_LEDGER = LEDGER.plus(n_copies="bigint")
 
@@ -119,16 +129,21 @@ REGISTRY_QUARANTINE = Table(
     "registry_quarantine", _ORIGIN | _text("reason", "registro_ans", "razao_social")
 )
 INCIDENTS = Table("incidents", _text("subject", "problem") | {"noticed_at": "timestamp"})
+OVERVIEW = Table(
+    "overview", {"table_name": "string", "n_rows": "bigint", "examples": "array<string>"}
+)
 FILE_LOG = Table("file_log", _text("source_file", "outcome"))
-SET_ASIDE = Table("set_aside", _ORIGIN | _LEDGER_ROW)
-HISTORY = Table("history", _LEDGER_ROW | _ORIGIN | _text("ledger_file"), partition="quarter_start")
+SET_ASIDE = Table("set_aside", _ORIGIN | _LEDGER_ROW | _text("reason"))
+HISTORY = Table("history", _LEDGER_ROW | _ORIGIN | _text("ledger_file"), partition="data_ref")
+LOADED_KEYS = Table("loaded_keys", _ORIGIN | _LEDGER_ROW | {"file_bucket": "int"}, "file_bucket")
 BALANCES = Table(
     "balances",
     _ACCOUNT
     | {"descricao": "string", "vl_saldo_inicial": AMOUNT, "vl_saldo_final": AMOUNT}
     | {"received_at": "timestamp_ntz"}
-    | _ORIGIN,
-    partition="quarter_start",
+    | _ORIGIN
+    | _text("shard"),
+    partition="shard",
 )
 INSURER_SKETCHES = Table(
     "insurer_sketches",

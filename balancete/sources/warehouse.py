@@ -16,7 +16,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.dates import quarter_start
 from balancete.operators.partitioning import gather_for_writing
 from balancete.schemas import Table
 from balancete.scratch import scratch_folder
@@ -67,7 +66,7 @@ class Warehouse:
                 self._create_table(table)
 
     def read(self, table: Table) -> DataFrame:
-        """Scan all stored columns of a table, including its partition column."""
+        """Scan all stored columns of a table, including those that other jobs added."""
         self.require(table)
         return self.spark.table(self._name(table))
 
@@ -118,8 +117,8 @@ class Warehouse:
         self._switch_partitions(table, folder, cleared)
         self._refresh(table)
 
-    def quarters(self, table: Table) -> list[date]:
-        """List the dated quarters of a table from the catalog, without reading its rows."""
+    def dates(self, table: Table) -> list[date]:
+        """List the dates that a table is split by, from the catalog and without reading rows."""
         return sorted(map(date.fromisoformat, self._partitions(table) - {_NULL_PARTITION}))
 
     def superseded_files(self) -> DataFrame:
@@ -154,8 +153,6 @@ class Warehouse:
             self.spark.sql(statement)
 
     def _create_table(self, table: Table) -> None:
-        if _derives_quarter(table):
-            table = table.plus(quarter_start="date")
         layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) USING parquet {layout}"
@@ -169,8 +166,6 @@ class Warehouse:
 
     def _fit(self, table: Table, rows: DataFrame) -> DataFrame:
         """Order the columns as stored, fill in those of other jobs, and size the files evenly."""
-        if _derives_quarter(table):
-            rows = rows.withColumn("quarter_start", quarter_start(F.col("data_ref")))
         given = {*table.columns, *rows.columns}
         columns = [
             f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
@@ -195,11 +190,12 @@ class Warehouse:
 
         # Partitions created later must not land on the files of one that is dropped here.
         self._alter(table, "SET LOCATION :folder", folder=folder)
-        for value in sorted(written | (cleared & stored)):
+        added = {}
+        for number, value in enumerate(sorted(written | (cleared & stored))):
             partition = f"PARTITION ({table.partition} = '{value}')"
             location = f"{folder}/{table.partition}={value}"
             if value not in stored:
-                self._alter(table, f"ADD {partition} LOCATION :folder", folder=location)
+                added[f"folder{number}"] = partition, location
             elif value in written:
                 self._alter(table, f"{partition} SET LOCATION :folder", folder=location)
             else:
@@ -207,10 +203,9 @@ class Warehouse:
                 filesystem.make_folder(self.spark, location)
                 self._alter(table, f"{partition} SET LOCATION :folder", folder=location)
                 self._alter(table, f"DROP {partition}")
-
-
-def _derives_quarter(table: Table) -> bool:
-    return table.partition is not None and table.partition not in table.columns
+        if added:
+            clauses = " ".join(f"{spec} LOCATION :{name}" for name, (spec, _) in added.items())
+            self._alter(table, f"ADD {clauses}", **{name: at for name, (_, at) in added.items()})
 
 
 def _partition_values(table: Table, folder_names: Iterable[str]) -> set[str]:

@@ -260,19 +260,32 @@ def test_land_statements(spark, data_dir, landed):
 
 
 def test_refresh_from_folder(spark, data_dir, landed, uploaded_names):
-    latest = {}
-    for record in sorted(landed, key=lambda record: (record[2], *record[:2])):
-        dated, key, code, text, opening, closing = record[3:]
+    deliveries = defaultdict(dict)
+    for path, _, received, *fields in sorted(landed, key=lambda record: (record[2], *record[:2])):
+        dated, key, code, text, opening, closing = fields
         day, insurer, code = brute_force.day(dated), brute_force.key(key), (code or "").strip(" ")
         amounts = brute_force.amount(opening), brute_force.amount(closing)
         text = brute_force.clean(text or "")
-        if day and code and insurer in uploaded_names and len(text) <= 255 and None not in amounts:
-            latest[insurer, day.year, (day.month - 1) // 3, code] = (insurer, day, text, amounts[1])
+        if day and insurer in uploaded_names and len(text) <= 255 and None not in amounts:
+            filing, line = (insurer, day.year, (day.month - 1) // 3), code or (day, text, amounts)
+            deliveries[filing, received, path][line] = (insurer, day, text, amounts[1], bool(code))
+
+    # Files are applied in the order of their arrival, each displacing what it restates.
+    current = defaultdict(dict)
+    for (filing, *_), lines in deliveries.items():
+        kinds = {(text.upper(), is_coded) for _, _, text, _, is_coded in lines.values()}
+        has_uncoded = not all(is_coded for _, is_coded in kinds)
+        current[filing] = {
+            line: row
+            for line, row in current[filing].items()
+            if (row[2].upper(), not row[4]) not in kinds and (row[4] or not has_uncoded)
+        } | lines
+    latest = [row[:4] for lines in current.values() for row in lines.values()]
 
     expected = []
     for n_months, earliest in ((3, date(2025, 10, 1)), (12, date(2025, 1, 1))):
         groups = defaultdict(list)
-        for insurer, day, text, closing in latest.values():
+        for insurer, day, text, closing in latest:
             if text.upper() == CLAIMS_AS_LOADED and earliest <= day and day.year == 2025:
                 name = uploaded_names[insurer]
                 groups[brute_force.fold(name)].append((name is None, name, closing))

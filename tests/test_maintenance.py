@@ -17,15 +17,15 @@ from tests.builders import (
     registry_records,
     statements,
 )
-from tests.helpers import ledger_rows, rows, stopping_at
+from tests.helpers import ledger_rows, rows, stopping_at, unreadable
 
 AS_OF = date(2026, 1, 1)
 OLD, UNDATED = entry(dated="2023-12-31"), entry(dated=None)
 LATER = datetime(2025, 6, 1)
 
 
-def files_of(warehouse, quarter: str) -> list[str]:
-    return [path for path in warehouse.read(LEDGER).inputFiles() if quarter in path]
+def files_of(warehouse, day: str) -> list[str]:
+    return [path for path in warehouse.read(LEDGER).inputFiles() if day in path]
 
 
 def test_only_delivered_quarters_are_replaced(spark, warehouse):
@@ -56,12 +56,12 @@ def test_compaction_keeps_the_first_origin_and_then_finds_nothing_more(spark, re
 def test_purging_empties_quarters_and_skips_unaffected_ones(spark, warehouse):
     doomed = [entry(9, dated=day) for day in (None, "2024-10-01", "2022-01-01")]
     warehouse.append(LEDGER, ledger(spark, OLD, entry(), entry(), *doomed))
-    old_files, active = files_of(warehouse, "2023-10-01"), registry(spark, {1: "ALFA"})
+    old_files, active = files_of(warehouse, "2023-12-31"), registry(spark, {1: "ALFA"})
 
     assert rows(maintenance.purge_inactive(warehouse, active)) == [(9, 3, 30)]
     assert maintenance.purge_inactive(warehouse, active).isEmpty()
     assert ledger_rows(warehouse) == [OLD, entry(), entry()]
-    assert files_of(warehouse, "2023-10-01") == old_files
+    assert files_of(warehouse, "2023-12-31") == old_files != []
 
 
 def test_each_expired_row_ends_in_history_once(spark, warehouse):
@@ -71,7 +71,7 @@ def test_each_expired_row_ends_in_history_once(spark, warehouse):
         maintenance.expire_old_years(warehouse, AS_OF)
     assert len(ledger_rows(warehouse)) == 4
 
-    assert maintenance.expire_old_years(warehouse, AS_OF) == [date(2023, 10, 1)]
+    assert maintenance.expire_old_years(warehouse, AS_OF) == [date(2023, 12, 31)]
     assert maintenance.expire_old_years(warehouse, AS_OF) == []
     assert (ledger_rows(warehouse), ledger_rows(warehouse, HISTORY)) == (kept, [OLD] * 2)
 
@@ -95,6 +95,68 @@ def test_a_correction_wins_in_any_order_of_merges(spark, warehouse, order):
     assert rows(balances) == [("41", 11), ("42", 20)]
 
 
+def test_a_small_correction_leaves_other_shards_unread_and_in_place(spark, warehouse):
+    insurers = registry(spark, dict.fromkeys(range(100), "NAME"))
+    filed = [line(str(key), dated=day) for key in range(100) for day in ("1/7/2024", "1/10/2024")]
+    refreshing.merge_restatements(warehouse, statements(spark, *filed), insurers)
+    stored = warehouse.read(BALANCES)
+    shard = stored.where("reg_ans = 1 AND quarter_start = '2024-10-01'").first().shard
+    others = [path for path in stored.inputFiles() if shard not in path]
+    assert len(others) >= 2 * refreshing.SHARDS_PER_QUARTER - 1
+
+    with unreadable(others):
+        correction = statements(spark, line("1", "11", received=LATER))
+        refreshing.merge_restatements(warehouse, correction, insurers)
+    assert set(others) < set(warehouse.read(BALANCES).inputFiles())
+    assert rows(warehouse.read(BALANCES).groupBy("vl_saldo_final").count()) == [(10, 199), (11, 1)]
+
+
+def test_a_refresh_accounts_for_every_record_with_or_without_a_code(spark, warehouse):
+    def early(key, closing, account, **details):
+        return line(key, closing, account=account, file="early", **details)
+
+    def late(key, closing, account, **details):
+        return line(key, closing, account=account, file="late", received=LATER, **details)
+
+    cases = [
+        # A file without codes, with a repeated record, that replaces another.
+        (early("1", "10", None), "superseded"),
+        (early("1", "5", None, text="RENT"), "superseded"),
+        (late("1", "10", None), "superseded"),
+        (late("1", "10", " "), "loaded"),
+        (late("1", "1", None), "loaded"),
+        # A copy without codes of a file with codes, and the other way round.
+        (early("2", "20", "41"), "superseded"),
+        (late("2", "20", None), "loaded"),
+        (early("3", "30", None), "superseded"),
+        (early("3", "7", None, text="RENT"), "loaded"),
+        (late("3", "31", "41"), "loaded"),
+        # One file with both kinds.
+        (late("4", "40", "41"), "loaded"),
+        (late("4", "2", None), "loaded"),
+        (late("4", "1", None, dated=None), "undated"),
+        (late("4", "1", "41", dated="01/10/2020"), "other_year"),
+        (late("4", "x", None), "bad_amount"),
+    ]
+    records = statements(spark, *(record for record, _ in cases))
+    insurers = registry_records(spark, *((key, f"N{key}") for key in "1234"))
+    report = refreshing.yearly_refresh(warehouse, records, insurers, date(2025, 1, 1))
+
+    found = dict(warehouse.read(LEDGER).selectExpr("record_no", "'loaded'").collect())
+    for table in (SET_ASIDE, QUARANTINE):
+        found |= dict(warehouse.read(table).select("record_no", "reason").collect())
+    assert [found.get(n, "superseded") for n in range(len(cases))] == [fate for _, fate in cases]
+    totals = report.where("n_months = 3").select("operadora", "total")
+    assert rows(totals) == [("N1", 11), ("N2", 20), ("N3", 31), ("N4", 42)]
+
+
+def test_records_without_a_required_code_are_set_aside(spark, warehouse):
+    records = statements(spark, line(), line(account=None))
+    insurers = registry_records(spark, ("1", "ALFA"))
+    refreshing.yearly_refresh(warehouse, records, insurers, AS_OF, require_code=True)
+    assert rows(warehouse.read(SET_ASIDE).select("record_no", "reason")) == [(1, "no_account_code")]
+
+
 def test_a_second_yearly_refresh_changes_nothing(spark, registered):
     kept = [OLD, entry(2, 500, dated="2025-10-01")]
     registered.append(LEDGER, ledger(spark, entry(1, 999, dated="2025-11-30"), *kept))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import unquote
 
 import pytest
@@ -47,26 +48,26 @@ def test_setup_and_new_columns_leave_rows_and_files_alone(spark, warehouse):
     assert rows(warehouse.read(LEDGER).select(*TRACED_LEDGER.columns)) == [(*JULY, None, None)]
 
 
-def test_replacing_partitions_keeps_other_quarters_and_all_files(spark, tmp_path):
+def test_replacing_partitions_keeps_other_dates_and_all_files(spark, tmp_path):
     warehouse = Warehouse(spark, "replacing_partitions", str(tmp_path / "it's a 100% folder"))
     warehouse.append(LEDGER, ledger(spark, JULY, OCTOBER, UNDATED))
     before = files_under(warehouse.folder)
     december = entry(2, dated="2024-12-31")
-    warehouse.replace_partitions(LEDGER, ledger(spark, december), clear=[None])
+    warehouse.replace_partitions(LEDGER, ledger(spark, december), clear=[None, date(2024, 10, 1)])
 
     assert ledger_rows(warehouse) == [JULY, december]
-    assert warehouse.quarters(LEDGER) == [date(2024, 7, 1), date(2024, 10, 1)]
+    assert warehouse.dates(LEDGER) == [date(2024, 7, 15), date(2024, 12, 31)]
     assert before and before.items() <= files_under(warehouse.folder).items()
     assert len(files_under(tmp_path)) == len(files_under(warehouse.folder))
     left_behind = [unquote(row.file_path) for row in warehouse.superseded_files().collect()]
     assert len(left_behind) == 2
-    assert all("/ledger/" in path and "2024-07-01" not in path for path in left_behind)
+    assert all("/ledger/" in path and "2024-07-15" not in path for path in left_behind)
 
 
-def test_a_cleared_quarter_does_not_come_back_with_a_later_append(spark, warehouse):
+def test_a_cleared_date_does_not_come_back_with_a_later_append(spark, warehouse):
     warehouse.append(LEDGER, ledger(spark, JULY, OCTOBER))
-    warehouse.replace_partitions(LEDGER, ledger(spark), clear=[date(2024, 7, 1)])
-    late = [entry(2, dated="2024-07-01"), entry(2, dated="2024-10-01")]
+    warehouse.replace_partitions(LEDGER, ledger(spark), clear=[date(2024, 7, 15)])
+    late = [entry(2, dated="2024-07-15"), entry(2, dated="2024-10-01")]
     warehouse.append(LEDGER, ledger(spark, *late))
     assert ledger_rows(warehouse) == [OCTOBER, *late]
 
@@ -79,6 +80,21 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     assert ledger_rows(warehouse) == [JULY]
 
 
+@pytest.mark.parametrize("n_steps", range(1, 5))
+def test_a_replacement_that_stopped_between_partitions_heals(spark, warehouse, n_steps):
+    warehouse.append(LEDGER, ledger(spark, JULY, OCTOBER))
+    wanted, alter, steps = [UNDATED, entry(2)], warehouse._alter, iter(range(n_steps))
+
+    def alter_or_stop(*arguments, **values):
+        next(steps)
+        alter(*arguments, **values)
+
+    with patch.object(warehouse, "_alter", alter_or_stop), pytest.raises(StopIteration):
+        warehouse.replace(LEDGER, ledger(spark, *wanted))
+    warehouse.replace(LEDGER, ledger(spark, *wanted))
+    assert ledger_rows(warehouse) == wanted
+
+
 def test_missing_tables_are_named(spark, warehouse, tmp_path):
     with pytest.raises(MissingTableError, match="lacks: registry, ledger"):
         report(warehouse, date(2025, 1, 1))
