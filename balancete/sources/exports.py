@@ -1,11 +1,12 @@
 """CSV exports for spreadsheets: UTF-8, semicolons, a header and doubled quotes.
 
-Each export goes to the next numbered subfolder and replaces the one before at the moment it is
-complete, so nobody reads half of one or a mix of two. Nothing in the folder is deleted.
+The export is always in the subfolder ``current``. A new one is written aside and takes that name
+when it is complete, so nobody reads half of one or a mix of two. Nothing is deleted: the one before
+is kept under ``_earlier``, a name that readers of data folders pass over.
 """
 
-import re
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,26 +19,23 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 
 def write_export(rows: DataFrame, folder: str, partition: str) -> str:
     """Write rows as the new current export, one subfolder per value of ``partition``."""
-    target = _export_folder(folder, max(_numbers(rows.sparkSession, folder), default=0) + 1)
+    spark, folder = rows.sparkSession, folder.rstrip("/")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    draft, current = f"{folder}/_draft-{stamp}", _current(folder)
     writer = gather_for_writing(rows, partition).write.partitionBy(partition)
-    writer.csv(target, **_DIALECT, **_KEEP_SPACES)
-    filesystem.claim(rows.sparkSession, f"{target}/_SUCCESS")
-    return target
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """Return the subfolder of the latest complete export."""
-    for number in sorted(_numbers(spark, folder), reverse=True):
-        if filesystem.exists(spark, f"{_export_folder(folder, number)}/_SUCCESS"):
-            return _export_folder(folder, number)
-    raise FileNotFoundError(f"Folder {folder} holds no complete export")
+    writer.csv(draft, **_DIALECT, **_KEEP_SPACES)
+    if filesystem.exists(spark, current):
+        filesystem.make_folder(spark, f"{folder}/_earlier")
+        filesystem.rename(spark, current, f"{folder}/_earlier/until-{stamp}")
+    filesystem.rename(spark, draft, current)
+    return current
 
 
 def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read the current export back, keeping empty text and null apart."""
     # Spark takes a quoted empty field for null unless nullValue is text that no field has.
     return spark.read.csv(
-        current_export(spark, folder),
+        _current(folder),
         schema,
         multiLine=True,
         mode="FAILFAST",
@@ -46,10 +44,5 @@ def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     )
 
 
-def _export_folder(folder: str, number: int) -> str:
-    return f"{folder.rstrip('/')}/export-{number:06d}"
-
-
-def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    names = filesystem.child_names(spark, folder) if filesystem.exists(spark, folder) else []
-    return [int(found[1]) for name in names if (found := re.fullmatch(r"export-([0-9]{6,})", name))]
+def _current(folder: str) -> str:
+    return f"{folder.rstrip('/')}/current"

@@ -1,15 +1,29 @@
 """Round trips through a relational database inside this process, and through CSV exports."""
 
+import logging
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from balancete.jobs import publishing
-from balancete.schemas import LEDGER
+from balancete.jobs.publishing import RelationalTables
+from balancete.schemas import QUARANTINE
 from balancete.sources import exports
+from balancete.sources.datasets import MissingTableError
 from balancete.sources.jdbc import Database, in_process_database
-from tests.builders import entry, files_under, frame, ledger, registry, write_files
+from tests.builders import (
+    entry,
+    files_under,
+    frame,
+    ledger,
+    line,
+    registry,
+    registry_records,
+    statements,
+    write_files,
+)
 from tests.helpers import rows
 
 
@@ -19,11 +33,12 @@ def database(spark):
         yield empty
 
 
-def published_ledger(database):
-    return rows(publishing.read_published(database, LEDGER))
+@pytest.fixture
+def target(database):
+    return RelationalTables(database)
 
 
-def test_values_survive_and_misfits_are_held_back(spark, database, caplog):
+def test_values_survive_and_misfits_are_held_back(spark, target, caplog):
     fitting = [
         entry(1, "9" * 28 + ".99", "-0.01", " '𝔸'; ", "1000-01-01"),
         *[entry(2, text=None, dated=None)] * 2,
@@ -31,54 +46,85 @@ def test_values_survive_and_misfits_are_held_back(spark, database, caplog):
     ]
     misfits = [entry(1, text="x" * 256), entry(3), entry(9)]
     insurers = registry(spark, {1: "ALFA", 2: None, 3: "N" * 256})
-    held = publishing.publish_to_database(database, ledger(spark, *fitting, *misfits), insurers)
+    held = publishing.publish_to_database(target, ledger(spark, *fitting, *misfits), insurers)
 
-    assert published_ledger(database) == fitting
+    assert rows(target.ledger()) == fitting
     assert rows(held.ledger.drop("reason")) == misfits
     assert rows(held.registry.select("registro_ans", "reason")) == [(3, "long_name")]
     assert "unknown_insurer: 2 ledger rows held back" in caplog.text
 
 
-def test_the_database_enforces_both_keys_and_takes_further_publications(spark, database):
-    publishing.publish_to_database(database, ledger(spark, entry(1)), registry(spark, {1: "A"}))
+def test_the_database_enforces_both_keys_and_takes_further_publications(spark, target):
+    publishing.publish_to_database(target, ledger(spark, entry(1)), registry(spark, {1: "A"}))
     both = registry(spark, {1: "A", 2: "B"})
-    publishing.publish_to_database(database, ledger(spark, entry(2)), both)
-    assert published_ledger(database) == [entry(1), entry(2)]
+    publishing.publish_to_database(target, ledger(spark, entry(2)), both)
+    assert rows(target.ledger()) == [entry(1), entry(2)]
 
     with pytest.raises(Exception, match="duplicate key"):
-        database.execute("INSERT INTO registry (registro_ans, publication) VALUES (1, 0)")
+        target.database.execute("INSERT INTO registry (registro_ans) VALUES (1)")
     with pytest.raises(Exception, match="foreign key"):
-        database.execute("INSERT INTO ledger (reg_ans, publication) VALUES (9, 0)")
+        target.database.execute("INSERT INTO ledger (reg_ans) VALUES (9)")
 
 
-def test_publishing_works_in_a_case_sensitive_session(spark, database, set_conf):
+def test_publishing_works_in_a_case_sensitive_session(spark, target, set_conf):
     set_conf("spark.sql.caseSensitive", "true")
-    publishing.publish_to_database(database, ledger(spark, entry(1)), registry(spark, {1: "A"}))
-    assert published_ledger(database) == [entry(1)]
+    publishing.publish_to_database(target, ledger(spark, entry(1)), registry(spark, {1: "A"}))
+    assert rows(target.ledger()) == [entry(1)]
 
 
-def test_rows_that_a_retried_task_inserts_again_are_withdrawn(spark, database, monkeypatch):
-    append, to_repeat = Database.append, {"registry", "ledger"}
+def test_rows_that_a_retried_task_inserts_again_are_withdrawn(spark, target, monkeypatch):
+    append, repeats = Database.append, iter([2, 1, 2, 1])
 
     def append_twice_at_first(self, name, given):
-        append(self, name, given)
-        if name in to_repeat:
-            to_repeat.remove(name)
+        for _ in range(next(repeats)):
             append(self, name, given)
 
     monkeypatch.setattr(Database, "append", append_twice_at_first)
-    publishing.publish_to_database(database, ledger(spark, entry(1)), registry(spark, {1: "A"}))
-    assert published_ledger(database) == [entry(1)]
+    publishing.publish_to_database(target, ledger(spark, entry(1)), registry(spark, {1: "A"}))
+    assert rows(target.ledger()) == [entry(1)]
+
+
+def test_plain_tables_of_any_name_take_a_delivery_and_give_reports(
+    spark, database, warehouse, caplog
+):
+    caplog.set_level(logging.INFO, "balancete")
+    tables, year_end = RelationalTables(database, "Our_Insurers", "books"), date(2024, 12, 31)
+    database.execute(
+        "CREATE TABLE Our_Insurers (RAZAO_SOCIAL VARCHAR(255), REGISTRO_ANS INT PRIMARY KEY)"
+    )
+    with pytest.raises(MissingTableError, match="lacks: books"):
+        publishing.report_from_database(tables, year_end)
+    database.execute(
+        """CREATE TABLE books (DATA DATE, REG_ANS INT REFERENCES Our_Insurers,
+        DESCRICAO VARCHAR(255), VL_SALDO_INICIAL DECIMAL(30, 2), VL_SALDO_FINAL DECIMAL(30, 2))"""
+    )
+    database.execute("INSERT INTO Our_Insurers VALUES ('ALFA', 1), ('BETA', 2)")
+
+    lines = [line("1", "10"), line("2", "20", dated="1/1/2024"), line("3", text=None), line("9")]
+    insurers = registry_records(spark, ("1", "RENAMED"), ("3", None))
+    publishing.load_into_database(tables, statements(spark, *lines), insurers, warehouse)
+    assert rows(tables.registry()) == [(1, "ALFA"), (2, "BETA"), (3, None)]
+    refused = warehouse.read(QUARANTINE).select("reg_ans", "reason")
+    assert rows(refused) == [("9", "unknown_insurer")]
+
+    report = publishing.report_from_database(tables, year_end).drop("descricao", "data_ref")
+    assert rows(report) == [
+        (3, 1, "ALFA", "10,00", 3, 3),
+        (12, 1, "BETA", "20,00", 3, 3),
+        (12, 2, "ALFA", "10,00", 3, 3),
+    ]
+    assert "ledger has 3 rows" in caplog.text
 
 
 def test_an_export_replaces_the_earlier_one_and_touches_nothing_else(spark, tmp_path):
     folder, names = write_files(tmp_path, {"notes.txt": "mine"}), registry(spark, {1: 'A; "B"'})
     publishing.export_category_totals(ledger(spark, entry(dated="2023-01-01")), names, folder)
     written = publishing.export_category_totals(ledger(spark, entry(1, "1234.5")), names, folder)
-    write_files(tmp_path, {"export-000003/year=2024/unfinished.csv": "half a"})
+    write_files(tmp_path, {"_draft-1/year=2024/unfinished.csv": "half a"})
 
     exported = publishing.exported_category_totals(spark, folder)
     assert rows(exported.select("operadora", "despesas")) == [('A; "B"', "1.234,50")]
+    assert spark.read.csv(folder, header=True, recursiveFileLookup=True).count() == 1
     [file] = Path(written).glob("*/*.csv")
     assert file.parent.name == "year=2024"
     lines = ["operadora;data_ref;n_rows;despesas", '"A; ""B""";2024-10-01;1;1.234,50']
