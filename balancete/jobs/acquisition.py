@@ -1,15 +1,14 @@
 """From the publishing sites to a staging folder with the statement and registry files of a run."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.dates import years_before
 from balancete.functions.paths import base_name
-from balancete.jobs.incidents import as_incidents
+from balancete.jobs.incidents import as_incidents, log_incidents
 from balancete.operators.aggregates import union_batches
 from balancete.operators.joins import lookup_join
 from balancete.schemas import DOWNLOADS, LISTING_PAGES
@@ -28,27 +27,38 @@ class Staged:
 
 
 def fetch_sites(
-    spark: SparkSession,
-    site_urls: Sequence[str],
-    data_dir: str,
-    as_of: date,
-    site: SiteLayout = USUAL_SITE,
-    n_connections: int = 8,
-    get: web.Fetcher = web.http_get,
-) -> None:
-    """Fetch the sites' pages for the two previous years and the registry, and the files they link.
-
-    All responses, even failed ones, become the listing and download tables of a new data folder.
+    sites: DataFrame, data_dir: str, as_of: date, source: web.Source, site: SiteLayout = USUAL_SITE
+) -> DataFrame:
+    """Fetch each ``site_url``'s pages for two years and the registry, and the files that they link.
+
+    Whatever got a last response, even a failed one, goes to the listing and download tables of a
+    new data folder. Whatever wasn't fetched is logged. The result has a row for every address.
     """
-    paths = site.page_paths(years_before(as_of))
-    urls = [(f"{url.rstrip('/')}/{path}",) for url in site_urls for path in paths]
-    addresses = spark.createDataFrame(urls, "page_url string")
-    pages = write_table(web.fetch_pages(addresses, n_connections, get), data_dir, LISTING_PAGES)
-
-    archives = listings.linked_archives(pages, as_of, site).where("is_wanted")
-    registries = listings.first_link(pages.where(site.is_registry_page()), ".csv")
-    links = archives.select("file_url").union(registries.select("file_url"))
-    write_table(web.fetch_files(links, n_connections, get), data_dir, DOWNLOADS)
+    paths = sites.select("site_url", F.explode(F.lit(site.page_paths(years_before(as_of)))))
+    addresses = paths.selectExpr("trim(TRAILING '/' FROM site_url) || '/' || col AS url")
+    answered = F.col("http_status").isNotNull()
+
+    pages = materialize(source(addresses.distinct()), "fetched")
+    html = F.make_valid_utf8(F.col("body").cast("string"))
+    listed = pages.where(answered).withColumns({"page_url": F.col("url"), "html": html})
+    listed = write_table(listed, data_dir, LISTING_PAGES)
+
+    archives = listings.linked_archives(listed, as_of, site).where("is_wanted")
+    registries = listings.first_link(listed.where(site.is_registry_page()), ".csv")
+    links = archives.select("file_url").union(registries.select("file_url")).toDF("url")
+    files = materialize(source(links.distinct()), "fetched")
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    downloads = files.where(answered).withColumnsRenamed({"url": "file_url", "body": "file_bytes"})
+    write_table(downloads.withColumn("fetched_at", now), data_dir, DOWNLOADS)
+
+    is_fetched = F.col("outcome") == "fetched"
+    digest = F.when(is_fetched, F.sha2(F.coalesce("body", F.lit(b"")), 256)).alias("sha256")
+    fetches = union_batches(
+        rows.select(F.lit(kind).alias("kind"), "*", digest).drop("body")
+        for kind, rows in (("page", pages), ("file", files))
+    )
+    log_incidents(as_incidents(fetches.where(~is_fetched), "url", F.col("outcome")))
+    return fetches
 
 
 def acquire_statements(

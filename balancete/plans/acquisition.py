@@ -10,13 +10,26 @@ from balancete.functions import paths
 from balancete.jobs import acquisition, importing
 from balancete.jobs.incidents import log_incidents, skipped_files
 from balancete.plans.periods import DELIVERY_AS_OF
-from balancete.schemas import DOWNLOADS, LISTING_PAGES, MEDICAL_CLAIMS
+from balancete.schemas import (
+    DOWNLOADS,
+    LISTING_PAGES,
+    MEDICAL_CLAIMS,
+    PUBLISHING_SITES,
+    RECORDED_RESPONSES,
+)
 from balancete.scratch import scratch_folder
-from balancete.sources import archives, listings
+from balancete.sources import archives, listings, web
 from balancete.sources.datasets import read_table, read_tables
 from balancete.sources.warehouse import Warehouse
 
 
+def fetch_sites(spark: SparkSession, data_dir: str, as_of: date = DELIVERY_AS_OF) -> DataFrame:
+    """Fetch the sites' pages and files from recorded responses, through redirects and timeouts."""
+    sites, responses = read_tables(spark, data_dir, PUBLISHING_SITES, RECORDED_RESPONSES)
+    folder = scratch_folder(spark, "delivery")
+    return acquisition.fetch_sites(sites, folder, as_of, web.recorded(responses))
+
+
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the archive and CSV links of the fetched directory pages, in document order."""
     return listings.extract_links(read_table(spark, data_dir, LISTING_PAGES))
@@ -56,9 +69,9 @@ def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read statement records straight out of the archives, reporting what has to be skipped."""
-    members = archives.expand_archives(read_table(spark, data_dir, DOWNLOADS))
-    log_incidents(skipped_files(members.outcomes(), "file_url", "member_name"))
-    return members.records().drop("cd_conta")
+    records, outcomes = archives.expand_archives(read_table(spark, data_dir, DOWNLOADS)).read_once()
+    log_incidents(skipped_files(outcomes, "file_url", "member_name"))
+    return records.drop("cd_conta")
 
 
 def acquire_statements(

@@ -1,69 +1,155 @@
-"""Fetch a table of addresses inside Spark tasks, recording failures instead of raising them."""
+"""Fetch a table of addresses, from the network or from recorded responses, and never raise.
+
+A fetch follows up to `MAX_REDIRECTS` redirects, and after a timeout starts again from its original
+address, `MAX_TRIES` times in all. Its ``outcome`` is ``fetched`` (status 200), ``failed`` (another
+status), ``timeout`` or ``too_many_redirects``. Only the first two have a last response.
+"""
 
 from collections.abc import Callable, Iterator
-from datetime import UTC, datetime
 from http.client import HTTPException
 from time import sleep
+from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import urlopen
+from urllib.parse import quote, urljoin
+from urllib.request import HTTPRedirectHandler, build_opener
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.sources.blocks import is_utf8
+from balancete.operators.aggregates import first_per_group, last_per_group
+from balancete.operators.joins import lookup_join
+from balancete.scratch import materialize
 from balancete.sources.per_file import map_files
 
-# Gives the HTTP status and the body for an address.
-Fetcher = Callable[[str], tuple[int, bytes | None]]
+MAX_TRIES = 3
+MAX_REDIRECTS = 30
 
-# The status recorded when no server answered at all.
-NO_RESPONSE = 0
+# Adds `_RESULT` to a table with one row per ``url``.
+Source = Callable[[DataFrame], DataFrame]
 
+_RESULT = "outcome string, n_tries int, final_url string, http_status int, body binary"
+_REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
-def http_get(url: str, attempts: int = 3, timeout: float = 120) -> tuple[int, bytes | None]:
-    """Get an address, pausing and trying again after network and server errors."""
-    status = NO_RESPONSE
-    for attempt in range(attempts):
-        sleep(attempt**2)
-        try:
-            with urlopen(quote(url, _URL_PUNCTUATION), timeout=timeout) as response:
-                return response.status, response.read()
-        except HTTPError as error:
-            status = error.code
-            if status < 500 and status != 429:
-                break
-        except (OSError, HTTPException):
-            status = NO_RESPONSE
-    return status, None
+class Response(NamedTuple):
+    """The answer to a single request."""
+
+    status: int
+    location: str | None = None
+    body: bytes | None = None
+
+
+# Answers a request for an address during a try, counted from 1, or gives None for a timeout.
+Request = Callable[[str, int], Response | None]
+
+
+class _NoRedirects(HTTPRedirectHandler):
+    def redirect_request(self, *_) -> None:
+        return None
+
+
+def http_request(url: str, try_no: int, timeout: float = 120) -> Response | None:
+    """Ask the network once, after a pause that grows with the try. Only HTTP and HTTPS answer."""
+    if not url.lower().startswith(("http://", "https://")):
+        return None
+    sleep((try_no - 1) ** 2)
+    try:
+        with build_opener(_NoRedirects).open(quote(url, _URL_PUNCTUATION), None, timeout) as answer:
+            return Response(answer.status, body=answer.read())
+    except HTTPError as answer:
+        return Response(answer.code, answer.headers.get("Location"))
+    except (OSError, HTTPException, ValueError):
+        return None
+
+
+def fetch(url: str, request: Request) -> dict:
+    """Carry out one fetch, and return the columns of its result that aren't null."""
+    for try_no in range(1, MAX_TRIES + 1):
+        address, n_redirects = url, 0
+        while response := request(address, try_no):
+            if response.status not in _REDIRECT_STATUSES or not response.location:
+                last = {"final_url": address, "http_status": response.status, "body": response.body}
+                outcome = "fetched" if response.status == 200 else "failed"
+                return {"outcome": outcome, "n_tries": try_no} | last
+            if n_redirects == MAX_REDIRECTS:
+                return {"outcome": "too_many_redirects", "n_tries": try_no}
+            address, n_redirects = _resolve(address, response.location), n_redirects + 1
+    return {"outcome": "timeout", "n_tries": MAX_TRIES}
 
 
-def fetch_files(links: DataFrame, n_connections: int, get: Fetcher = http_get) -> DataFrame:
-    """Download each ``file_url`` over at most ``n_connections`` at a time.
+def network(n_connections: int = 8, request: Request = http_request) -> Source:
+    """Fetch inside tasks, ``n_connections`` at a time. Each action on a result fetches again."""
 
-    Every action on the result downloads again, so write it to a table before using it.
+    def fetch_one(url: str) -> Iterator[dict]:
+        yield fetch(url, request)
+
+    def source(urls: DataFrame) -> DataFrame:
+        dealt = urls.repartition(n_connections, "url")
+        return map_files(
+            dealt, fetch_one, arguments=["url"], keep=["url"], returns=_RESULT, batch_rows=1
+        )
+
+    return source
+
+
+def recorded(responses: DataFrame) -> Source:
+    """Answer from a table like ``recorded_responses``, to repeat an earlier run or rehearse one.
+
+    A request gets the row of its address with the greatest ``try_no`` up to the current try. All
+    redirects are followed at once, by joins that double the steps taken, and without their bodies.
     """
+    tries = F.explode(F.sequence(F.lit(1), F.lit(MAX_TRIES)))
+    holding = responses.drop("body").withColumn("n_tries", tries).where("try_no <= n_tries")
+    answers = last_per_group(holding, ["request_url", "n_tries"], ["try_no"])
+    answers = materialize(answers.dropna(subset="http_status"), "responses")
+    redirects = F.col("http_status").isin(*_REDIRECT_STATUSES) & (F.col("location") != "")
+    chains = _follow(answers.where(redirects))
+    endings = answers.where(~redirects.eqNullSafe(True)).drop("location")
+
+    def source(urls: DataFrame) -> DataFrame:
+        tried = urls.withColumn("n_tries", tries).join(chains, ["url", "n_tries"], "left")
+        gave_up = F.zeroifnull("n_redirects") > MAX_REDIRECTS
+        tried = tried.withColumn("request_url", F.when(~gave_up, F.coalesce("target", "url")))
+        outcome = (
+            F.when(gave_up, "too_many_redirects")
+            .when(F.isnull("http_status"), "timeout")
+            .when(F.col("http_status") == 200, "fetched")
+            .otherwise("failed")
+        )
+        ended = (
+            lookup_join(tried, endings, ["request_url", "n_tries"], "left")
+            .withColumn("outcome", outcome)
+            .where(f"outcome != 'timeout' OR n_tries = {MAX_TRIES}")
+        )
+        last = materialize(first_per_group(ended, ["url"], ["n_tries"]), "fetches")
+        row = ["request_url", "try_no"]
+        final_url = F.when(F.isnotnull("http_status"), F.col("request_url")).alias("final_url")
+        answered = last.join(responses.select(*row, "body"), row, "left")
+        return answered.select("url", "outcome", "n_tries", final_url, "http_status", "body")
+
+    return source
+
+
+def _follow(redirects: DataFrame) -> DataFrame:
+    """Give each redirecting ``url`` and try the ``target`` that ``n_redirects`` of them lead to."""
+    target = F.udf(_resolve, "string", useArrow=True)("request_url", "location").alias("target")
+    url, one = F.col("request_url").alias("url"), F.lit(1).alias("n_redirects")
+    chains = materialize(redirects.select(url, "n_tries", target, one), "redirects")
+    for _ in range(MAX_REDIRECTS.bit_length()):
+        onward = chains.toDF("target", "n_tries", "further", "n_more")
+        longer = lookup_join(chains, onward, ["target", "n_tries"], "left").selectExpr(
+            "url",
+            "n_tries",
+            "coalesce(further, target) AS target",
+            "n_redirects + coalesce(n_more, 0) AS n_redirects",
+        )
+        chains = materialize(longer, "redirects")
+    return chains
+
 
-    def fetch(url: str) -> Iterator[dict]:
-        status, body = get(url)
-        now = datetime.now(UTC).replace(tzinfo=None)
-        yield {"http_status": status, "fetched_at": now, "file_bytes": body}
-
-    return map_files(
-        links.select("file_url").distinct().repartition(n_connections),
-        fetch,
-        arguments=["file_url"],
-        keep=["file_url"],
-        returns="http_status int, fetched_at timestamp_ntz, file_bytes binary",
-        batch_rows=1,
-    )
-
-
-def fetch_pages(addresses: DataFrame, n_connections: int, get: Fetcher = http_get) -> DataFrame:
-    """Download each ``page_url`` as text, taking one that isn't UTF-8 for Latin-1."""
-    fetched = fetch_files(addresses.select(F.col("page_url").alias("file_url")), n_connections, get)
-    body = F.col("file_bytes")
-    html = F.when(is_utf8(body), body.cast("string")).otherwise(F.decode(body, "ISO-8859-1"))
-    return fetched.select(F.col("file_url").alias("page_url"), "http_status", html.alias("html"))
+def _resolve(address: str, location: str) -> str:
+    try:
+        return urljoin(address, location)
+    except ValueError:
+        return location

@@ -8,6 +8,8 @@ from balancete.schemas import (
     LISTING_PAGES,
     MEDICAL_CLAIMS,
     PREMIUM_INCOME,
+    PUBLISHING_SITES,
+    RECORDED_RESPONSES,
     REGISTRY_FILE_NAME,
     REGISTRY_LINES,
     STAGED_FILES,
@@ -211,11 +213,34 @@ def _pages_and_downloads() -> tuple[list[tuple], list[tuple]]:
     return pages, [*downloads, (f"{SITE}contabeis/2024/404.zip", 404, NOON, _GOOD)]
 
 
+def _recorded_responses() -> list[tuple]:
+    year = f"{SITE}contabeis/2025/"
+    names = ["30", "31", "loop", "late", "lost", "blank", "empty", "absent"]
+    page = b"\xff" + "".join(f"<a href={name}.zip>" for name in names * 2).encode()
+    return [
+        (year, 1, 301, "//mirror.example/a/", None),
+        ("https://mirror.example/a/", 1, 200, "ignored", page),
+        (f"{SITE}ativas/", 1, 503, None, b"<a href=now.csv>"),
+        (f"{SITE}ativas/", 2, 200, None, b"<a href=now.csv>"),
+        *((f"{year}{n}.zip", 1, 302, f"../2025/{n - 1}.zip", None) for n in range(1, 32)),
+        (f"{year}0.zip", 1, 200, None, b"arrived"),
+        (f"{year}loop.zip", 2, 307, "loop.zip", None),
+        (f"{year}late.zip", 1, 308, "/late", None),
+        ("https://data.example/late", 1, None, None, b"part of a bo"),
+        ("https://data.example/late", 3, 200, None, b"part of a body"),
+        (f"{year}lost.zip", 4, 200, None, b"too late"),
+        (f"{year}blank.zip", 1, 302, "", None),
+        (f"{year}empty.zip", 1, 200, None, None),
+    ]
+
+
 def write_awkward_folder(folder: Path) -> str:
     pages, downloads = _pages_and_downloads()
     insurers = [(number * 3, *fields) for number, fields in enumerate(DELIVERED_INSURERS)]
     uploads = [(path, NOON, as_bytes(content)) for path, content in UPLOADS.items()]
     tables = [
+        (PUBLISHING_SITES, [(SITE, None), ("https://silent.example/", "never answers")]),
+        (RECORDED_RESPONSES, _recorded_responses()),
         (LISTING_PAGES, pages),
         (DOWNLOADS, downloads),
         (STAGED_FILES, uploads),

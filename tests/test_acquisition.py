@@ -1,21 +1,33 @@
 """Fetching from a made-up site, and what staging leaves on disk."""
 
 import io
+import json
 from datetime import date
+from hashlib import sha256
 from urllib.error import HTTPError, URLError
+from urllib.request import OpenerDirector
 from urllib.response import addinfourl
 
 import pytest
 
 from balancete.jobs.acquisition import acquire_registry, acquire_statements, fetch_sites
 from balancete.jobs.importing import listing_to_reports
-from balancete.schemas import DOWNLOADS, INCIDENTS, LISTING_PAGES, REGISTRY_FILE_NAME
+from balancete.plans import acquisition
+from balancete.schemas import (
+    DOWNLOADS,
+    INCIDENTS,
+    LISTING_PAGES,
+    PUBLISHING_SITES,
+    RECORDED_RESPONSES,
+    REGISTRY_FILE_NAME,
+)
 from balancete.sources import web
 from balancete.sources.datasets import read_tables
 from balancete.sources.listings import SiteLayout
+from balancete.sources.staging import ORIGIN_NOTE, stage_members
 from tests import brute_force
 from tests.awkward import ARCHIVES, SITE
-from tests.builders import CLAIMS_AS_FILED, HEADER, archive, files_under
+from tests.builders import CLAIMS_AS_FILED, HEADER, archive, files_under, frame, stored_rows
 from tests.helpers import rows
 
 AS_OF = date(2026, 1, 1)
@@ -31,7 +43,8 @@ def test_members_are_staged_byte_for_byte_under_their_year(fetched, tmp_path):
     staged = acquire_statements(*fetched, str(folder), AS_OF).files.collect()
     on_disk = files_under(folder)
 
-    assert len(files_under(tmp_path)) == len(on_disk) == len(staged)
+    notes = [path for path in on_disk if path.endswith(ORIGIN_NOTE)]
+    assert len(files_under(tmp_path)) == len(on_disk) == len(staged) + len(notes)
     for file in staged:
         members = brute_force.unzip(ARCHIVES[file.file_url.removeprefix(f"{SITE}contabeis/")])
         assert on_disk[file.file_path] == members[file.member_name]
@@ -41,6 +54,15 @@ def test_members_are_staged_byte_for_byte_under_their_year(fetched, tmp_path):
     assert files_under(folder) == on_disk
 
 
+def test_a_changed_name_can_be_traced(spark, tmp_path):
+    name = f"in/_{'ç' * 300}.csv"
+    downloads = [("u/1T2025.zip", archive((name, "x")))]
+    archives = frame(spark, downloads, "file_url string, file_bytes binary")
+    [staged] = stage_members(archives, str(tmp_path)).collect()
+    note = (tmp_path / staged.file_path).with_name(ORIGIN_NOTE)
+    assert json.loads(note.read_text()) == {"file_url": "u/1T2025.zip", "member_name": name}
+
+
 def test_failed_pages_downloads_and_archives_are_reported(fetched, tmp_path):
     assert rows(acquire_statements(*fetched, str(tmp_path), AS_OF).incidents) == [
         (f"{SITE}contabeis/2024/2T2024.zip", "not_fetched"),
@@ -71,10 +93,11 @@ def test_a_site_with_other_folder_names_is_fetched_and_reported_on(spark, wareho
     }
     site, data_dir = SiteLayout("books", "active"), str(tmp_path / "data")
 
-    def get(url):
-        return (200, responses[url]) if url in responses else (404, None)
+    def request(url, _):
+        return web.Response(200, body=responses[url]) if url in responses else web.Response(404)
 
-    fetch_sites(spark, ["https://data.example"], data_dir, AS_OF, site, 2, get)
+    sites = frame(spark, [("https://data.example", None)], PUBLISHING_SITES)
+    fetch_sites(sites, data_dir, AS_OF, web.network(2, request), site)
     pages, downloads = read_tables(spark, data_dir, LISTING_PAGES, DOWNLOADS)
     report = listing_to_reports(warehouse, pages, downloads, f"{tmp_path}/files", AS_OF, site=site)
 
@@ -84,26 +107,78 @@ def test_a_site_with_other_folder_names_is_fetched_and_reported_on(spark, wareho
     assert rows(incidents) == [("https://data.example/books/2024/", "page_failed")]
 
 
+def test_redirects_and_timeouts(spark, awkward_dir, tmp_path, caplog):
+    sites, responses = read_tables(spark, awkward_dir, PUBLISHING_SITES, RECORDED_RESPONSES)
+    fetches = fetch_sites(sites, str(tmp_path), AS_OF, web.recorded(responses))
+    columns = ["substring_index(url, '/', -1)", "outcome", "n_tries", "http_status"]
+    assert rows(fetches.where("kind = 'file'").selectExpr(columns)) == [
+        ("30.zip", "fetched", 1, 200),
+        ("31.zip", "too_many_redirects", 1, None),
+        ("absent.zip", "timeout", 3, None),
+        ("blank.zip", "failed", 1, 302),
+        ("empty.zip", "fetched", 1, 200),
+        ("late.zip", "fetched", 3, 200),
+        ("loop.zip", "too_many_redirects", 2, None),
+        ("lost.zip", "timeout", 3, None),
+    ]
+    pages, downloads = read_tables(spark, str(tmp_path), LISTING_PAGES, DOWNLOADS)
+    assert rows(pages.drop("html")) == [(f"{SITE}ativas/", 503), (f"{SITE}contabeis/2025/", 200)]
+    bodies = [body for _, body in rows(downloads.select("file_url", "file_bytes"))]
+    assert bodies == [b"arrived", None, None, b"part of a body"]
+    assert "timeout: 6 passed over" in caplog.text
+
+
+def test_recorded_fetches_equal_asking_one_request_at_a_time(spark, data_dir):
+    responses = sorted(stored_rows(data_dir, RECORDED_RESPONSES), key=lambda row: -row["try_no"])
+
+    def request(url, try_no):
+        for row in responses:
+            if row["request_url"] == url and row["try_no"] <= try_no:
+                return row["http_status"] and web.Response(*list(row.values())[2:])
+
+    def result(kind, url):
+        found = web.fetch(url, request)
+        digest = sha256(found["body"] or b"").hexdigest() if found["outcome"] == "fetched" else None
+        columns = map(found.get, ["outcome", "n_tries", "final_url", "http_status"])
+        return kind, url, *columns, digest
+
+    expected = set()
+    for site in stored_rows(data_dir, PUBLISHING_SITES):
+        for path in ("ativas/", "contabeis/2024/", "contabeis/2025/"):
+            found = web.fetch(url := site["site_url"] + path, request)
+            html = (found.get("body") or b"").decode(errors="replace")
+            page = {"page_url": url, "http_status": found.get("http_status"), "html": html}
+            suffix, n_links = (".csv", 1) if path == "ativas/" else (".zip", None)
+            links = brute_force.links(page, suffix)[:n_links]
+            expected |= {result("page", url), *(result("file", link) for link in links)}
+    assert rows(acquisition.fetch_sites(spark, data_dir)) == rows(expected)
+
+
 @pytest.mark.parametrize(
     ("answers", "expected"),
     [
-        ([503, None, 200], (200, b"body")),
-        ([404], (404, None)),
-        ([500, 429, 502], (502, None)),
-        ([None, None, None], (web.NO_RESPONSE, None)),
+        ([302, None, 200], ("fetched", 2, b"body")),
+        ([404], ("failed", 1, None)),
+        ([None, 503], ("failed", 2, None)),
+        ([None, None, None], ("timeout", 3, None)),
     ],
 )
-def test_only_passing_faults_are_retried(monkeypatch, answers, expected):
+def test_only_timeouts_are_retried_on_the_network(monkeypatch, answers, expected):
     pending = list(answers)
 
-    def answer(url, timeout):
+    def answer(_, url, data, timeout):
         assert url == "https://data.example/a%20b&c.zip"
         status = pending.pop(0)
         if status != 200:
-            raise HTTPError(url, status, "", None, None) if status else URLError("no route")
+            raise HTTPError(url, status, "", {"Location": url}, None) if status else URLError("")
         return addinfourl(io.BytesIO(b"body"), None, url, status)
 
-    monkeypatch.setattr(web, "urlopen", answer)
+    monkeypatch.setattr(OpenerDirector, "open", answer)
     monkeypatch.setattr(web, "sleep", lambda seconds: None)
-    assert web.http_get("https://data.example/a b&c.zip") == expected
+    found = web.fetch("https://data.example/a b&c.zip", web.http_request)
+    assert (found["outcome"], found["n_tries"], found.get("body")) == expected
     assert not pending
+
+
+def test_a_redirect_cannot_lead_to_a_local_file():
+    assert web.http_request(f"file://{__file__}", 1) is None
