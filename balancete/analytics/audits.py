@@ -100,7 +100,7 @@ def restatement_diff(ledger: DataFrame, balances: DataFrame) -> DataFrame:
     )
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     changes = totals.where(~old.eqNullSafe(new)).withColumn("change_kind", kind)
-    return lookup_join(changes, shared_filings, FILING_ID, "left_semi")
+    return lookup_join(changes, materialize(shared_filings, "filings"), FILING_ID, "left_semi")
 
 
 def missing_filings(ledger: DataFrame, registry: DataFrame, years: Sequence[int]) -> DataFrame:

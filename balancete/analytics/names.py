@@ -1,19 +1,23 @@
 """Insurers that are, or may be, one company going by their names."""
 
+from collections.abc import Sequence
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.analytics.measures import movement
+from balancete.analytics.rankings import BOTH_PERIODS, rows_per_period
 from balancete.functions.dates import in_years
 from balancete.functions.numbers import or_zero
 from balancete.functions.text import blank_to_null, comparison_key, trigrams
-from balancete.operators.aggregates import sum_by
+from balancete.operators.aggregates import count_by, sum_by
 from balancete.operators.components import label_components
 from balancete.operators.filters import match_category
 from balancete.operators.joins import lookup_join
 from balancete.operators.partitioning import spread
+from balancete.operators.ranking import top_k
 from balancete.operators.similarity import similar_sets
 from balancete.schemas import MEDICAL_CLAIMS
 from balancete.scratch import materialize
@@ -33,7 +37,7 @@ def name_collisions(registry: DataFrame) -> DataFrame:
         )
         .where(F.col("n_insurers") > 1)
     )
-    return lookup_join(insurers, shared_names, ["name_key"]).drop("name_key")
+    return lookup_join(insurers, materialize(shared_names, "names"), ["name_key"]).drop("name_key")
 
 
 def similar_names(registry: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -61,10 +65,8 @@ def similar_names(registry: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     )
 
 
-def insurer_groups(
-    insurers: DataFrame, ledger: DataFrame, year: int, category: str = MEDICAL_CLAIMS
-) -> DataFrame:
-    """Group insurers through chains of shared legal or trade names, with each group's spend.
+def company_groups(insurers: DataFrame) -> DataFrame:
+    """Give each insurer (``node``) the smallest key (``component``) that shared names lead to.
 
     ``insurers`` has one row per ``registro_ans`` with ``razao_social`` and ``nome_fantasia``. A
     legal name only matches a legal name, and a trade name a trade name. Blank names link nothing.
@@ -80,11 +82,17 @@ def insurer_groups(
         .agg(F.min("node").alias("other"), F.count("*").alias("n_insurers"))
         .where(F.col("n_insurers") > 1)
     )
-    links = lookup_join(names, shared_names, ["kind", "name"])
+    links = lookup_join(names, materialize(shared_names, "names"), ["kind", "name"])
+    return label_components(insurers.select("node"), links)
+
 
+def insurer_groups(
+    insurers: DataFrame, ledger: DataFrame, year: int, category: str = MEDICAL_CLAIMS
+) -> DataFrame:
+    """Give each insurer's group of `company_groups`, with that group's size and spend."""
     rows = match_category(ledger.where(in_years(F.col("data_ref"), [year])), category)
     spends = sum_by(rows, [F.col("reg_ans").alias("node")], spend=movement())
-    members = label_components(insurers.select("node"), links)
+    members = company_groups(insurers)
     groups = (
         members.join(spends, "node", "left")
         .groupBy("component")
@@ -98,5 +106,29 @@ def insurer_groups(
     )
 
 
+def top_spenders_by_group(
+    insurers: DataFrame,
+    ledger: DataFrame,
+    as_of: date,
+    periods: Sequence[int] = BOTH_PERIODS,
+    category: str = MEDICAL_CLAIMS,
+    k: int = 10,
+) -> DataFrame:
+    """Rank `company_groups` by their closing balances, each under its first member's name."""
+    insurers = materialize(insurers, "insurers")
+    members = company_groups(insurers).toDF("reg_ans", "group_id")
+    rows = rows_per_period(ledger, as_of, periods, category)
+    per_insurer = sum_by(rows, ["n_months", "reg_ans"], total="vl_saldo_final")
+    totals = sum_by(per_insurer.join(members, "reg_ans"), ["n_months", "group_id"], total="total")
+
+    # Only the k ranked groups of each period are broadcast.
+    best = F.broadcast(top_k(totals, "total", k, ["group_id"], within=["n_months"]))
+    sized = F.broadcast(count_by(members.join(best, "group_id"), best.columns, "group_size"))
+    named = insurers.select("registro_ans", "razao_social").toDF("group_id", "operadora")
+    return named.join(sized, "group_id").select(
+        "n_months", "place", "group_id", "operadora", "group_size", "total"
+    )
+
+
 def _name_key(column: str) -> Column:
     return blank_to_null(comparison_key(F.col(column)))

@@ -63,7 +63,7 @@ def _predict(training: DataFrame, texts: DataFrame) -> DataFrame:
     known = texts.join(remembered, "text", "left")
 
     new_words = known.where(F.col("remembered").isNull()).select("text", _words())
-    votes = lookup_join(new_words, _word_votes(training), ["word"])
+    votes = lookup_join(new_words, materialize(_word_votes(training), "word-votes"), ["word"])
     voted = (
         sum_by(votes, ["text", "account_group"], vote="vote")
         .groupBy("text")

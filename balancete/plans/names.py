@@ -1,11 +1,13 @@
 """Queries that find insurers with the same or nearly the same name."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.analytics import names
 from balancete.operators.registry import accepted_insurers
-from balancete.plans.periods import LATEST_STORED_YEAR
-from balancete.schemas import REGISTRY_LINES, STORED_LEDGER, STORED_REGISTRY
+from balancete.plans.periods import LATEST_STORED_YEAR, STORED_AS_OF
+from balancete.schemas import MEDICAL_CLAIMS, REGISTRY_LINES, STORED_LEDGER, STORED_REGISTRY
 from balancete.sources.datasets import read_table, read_tables
 
 
@@ -23,3 +25,11 @@ def insurer_groups(spark: SparkSession, data_dir: str, year: int = LATEST_STORED
     """Join insurers into company groups through shared names, and total each group's spending."""
     insurers, ledger = read_tables(spark, data_dir, REGISTRY_LINES, STORED_LEDGER)
     return names.insurer_groups(accepted_insurers(insurers), ledger, year)
+
+
+def top_spenders_by_group(
+    spark: SparkSession, data_dir: str, as_of: date = STORED_AS_OF, category: str = MEDICAL_CLAIMS
+) -> DataFrame:
+    """Rank the quarter's and the year's top ten company groups instead of legal names."""
+    records, ledger = read_tables(spark, data_dir, REGISTRY_LINES, STORED_LEDGER)
+    return names.top_spenders_by_group(accepted_insurers(records), ledger, as_of, category=category)

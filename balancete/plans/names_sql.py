@@ -26,8 +26,7 @@ pairs AS (
 SELECT left_id, right_id, n_shared / n_either AS similarity
 FROM pairs WHERE n_shared * 5 >= n_either * 4"""
 
-INSURER_GROUPS = f"""
-WITH RECURSIVE {CLAIMS}, {LOADED_INSURERS},
+_MEMBERS = f"""{LOADED_INSURERS},
 names AS (
     SELECT registro_ans, nullif(trim({NAME_KEY}, ' '), '') AS legal,
         nullif(trim(upper(strip_accents(nome_fantasia)), ' '), '') AS trade
@@ -41,7 +40,10 @@ reached(registro_ans, here) AS (
     SELECT registro_ans, registro_ans FROM names
     UNION SELECT registro_ans, there FROM reached JOIN links USING (here)
 ),
-members AS (SELECT registro_ans, min(here) AS group_id FROM reached GROUP BY ALL),
+members AS (SELECT registro_ans, min(here) AS group_id FROM reached GROUP BY ALL)"""
+
+INSURER_GROUPS = f"""
+WITH RECURSIVE {CLAIMS}, {_MEMBERS},
 spends AS (
     SELECT reg_ans, sum(movement) AS spend FROM claims WHERE year(data_ref) = 2024 GROUP BY ALL
 )
@@ -49,3 +51,17 @@ SELECT registro_ans, group_id, count(*) OVER company AS group_size,
     coalesce(sum(spend) OVER company, 0) AS group_spend
 FROM members LEFT JOIN spends ON reg_ans = registro_ans
 WINDOW company AS (PARTITION BY group_id)"""
+
+TOP_SPENDERS_BY_GROUP = f"""
+WITH RECURSIVE {CLAIMS}, {_MEMBERS},
+periods(n_months, earliest) AS (VALUES (3, DATE '2024-09-30'), (12, DATE '2023-12-31')),
+totals AS (
+    SELECT n_months, group_id, sum(vl_saldo_final) AS total
+    FROM claims JOIN members ON reg_ans = registro_ans JOIN periods ON data_ref >= earliest
+    GROUP BY ALL
+)
+SELECT n_months, row_number() OVER (PARTITION BY n_months ORDER BY total DESC, group_id) AS place,
+    group_id, razao_social AS operadora, group_size, total
+FROM totals JOIN insurers ON group_id = registro_ans
+JOIN (SELECT group_id, count(*) AS group_size FROM members GROUP BY ALL) USING (group_id)
+QUALIFY place <= 10"""

@@ -185,11 +185,12 @@ def test_every_filing_is_scored_and_placed_within_its_quarter(spark, data_dir):
 
 def test_planted_faults_rank_first(spark):
     chance = random.Random(19)
-    weights = {"11": 3, "12": 1, "21": 2, "31": 8, "41": 6, "42": 0.5, "43": 1}
+    weights = {"11": 3, "12": 1, "21": 2, "31": 8, "41": 6, "42": 0.5, "43": 1, "410107": 0.01}
     planted = {
         (5, QUARTERS[2], "41"): 100,
         (17, QUARTERS[5], "12"): 0.01,
         (30, QUARTERS[6], "31"): -5,
+        (44, QUARTERS[1], "410107"): 100,
     }
     balances = []
     for insurer in range(60):
@@ -202,6 +203,22 @@ def test_planted_faults_rank_first(spark):
                 balances.append((insurer, quarter, account, Decimal(closing)))
 
     filings = anomalies.suspicious_statements(frame(spark, balances, BALANCES))
-    worst = filings.orderBy(F.desc("score")).take(3)
+    worst = filings.orderBy(F.desc("score")).take(4)
     assert {(row.reg_ans, row.quarter_start, row.worst_account) for row in worst} == set(planted)
     assert all(row.place == 1 and row.n_unusual >= 1 for row in worst)
+
+
+def test_a_sub_account_is_judged_by_its_own_norm_and_a_rare_one_by_its_kin(spark):
+    chance = random.Random(23)
+    usual = {"11": 500, "21": 300, "4101": 1000, "410101": 990, "410102": 1}
+    # With one filing each, no insurer has habits. One books a summary's amount on a sub-account.
+    balances = [
+        (insurer, QUARTERS[0], account, Decimal(round(1000 * amount * chance.uniform(0.9, 1.1))))
+        for insurer in range(30)
+        for account, amount in (
+            usual | {f"41019{insurer:02}": 5} | ({"410102": 1000} if insurer == 7 else {})
+        ).items()
+    ]
+    surprises = anomalies.line_surprises(frame(spark, balances, BALANCES))
+    unusual = surprises.where(F.col("surprise") > anomalies.UNUSUAL)
+    assert rows(unusual.select("reg_ans", "cd_conta")) == [(7, "410102")]
