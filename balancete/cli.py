@@ -19,7 +19,7 @@ from balancete.jobs import (
     refreshing,
 )
 from balancete.jobs.incidents import log_incidents
-from balancete.jobs.loading import load_registry, recover_grouped_amounts
+from balancete.jobs.loading import admit_late_insurers, load_registry, recover_grouped_amounts
 from balancete.jobs.resuming import load_pending_files
 from balancete.plans.catalog import all_queries
 from balancete.schemas import (
@@ -30,23 +30,28 @@ from balancete.schemas import (
     STATEMENT_LINES,
 )
 from balancete.session import build_session
-from balancete.sources.datasets import MissingTableError, read_tables
-from balancete.sources.folders import is_registry_file, read_folder, watch_folder
+from balancete.sources import web
+from balancete.sources.datasets import MissingTableError, read_table, read_tables
+from balancete.sources.folders import is_registry_file, read_folder
 from balancete.sources.jdbc import Database
 from balancete.sources.listings import USUAL_SITE, SiteLayout
 from balancete.sources.warehouse import Warehouse
 from balancete.streaming.batches import Progress
-from balancete.streaming.ingestion import import_arriving_files
+from balancete.streaming.ingestion import watch_folder
 
 log = logging.getLogger(__name__)
 
-_ROWS_SHOWN = 50
-
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.location)
 
 
+def _relational(spark: SparkSession, args: Namespace) -> publishing.RelationalTables:
+    properties = json.loads(Path(args.connection).read_text(encoding="utf-8"))
+    target = Database(spark, properties.pop("url"), properties)
+    return publishing.RelationalTables(target, args.registry_table, args.ledger_table)
+
+
 def _site(args: Namespace) -> SiteLayout:
     return SiteLayout(args.statements_page, args.registry_page)
 
@@ -58,17 +63,20 @@ def _setup(spark: SparkSession, args: Namespace) -> DataFrame:
     return database.describe_columns(warehouse)
 
 
-def _fetch(spark: SparkSession, args: Namespace) -> None:
+def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Download the sites' pages and files of the two previous years into a new data folder."""
-    acquisition.fetch_sites(spark, args.site, args.data_dir, args.as_of, _site(args))
+    sites = spark.createDataFrame(zip(args.site), "site_url string")
+    return acquisition.fetch_sites(sites, args.data_dir, args.as_of, web.network(), _site(args))
 
 
-def _stage(spark: SparkSession, args: Namespace) -> None:
-    """Unpack the fetched statement and registry files into a folder."""
+def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Unpack the fetched statement and registry files into a folder, and say where each went."""
     fetched = read_tables(spark, args.data_dir, LISTING_PAGES, DOWNLOADS)
     members = acquisition.acquire_statements(*fetched, args.folder, args.as_of, _site(args))
     registries = acquisition.acquire_registry(*fetched, args.folder, _site(args))
     log_incidents(members.incidents.unionByName(registries.incidents))
+    staged = members.files.unionByName(registries.files, allowMissingColumns=True)
+    return staged.select("file_path", "file_url", "member_name").dropna(subset="file_path")
 
 
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,8 +99,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     warehouse, progress = _warehouse(spark, args), Progress(args.progress, args.interval)
     registry_files = read_folder(spark, args.folder).where(is_registry_file())
     importing.import_registry_files(warehouse, registry_files, args.fallback_encoding)
-    files = watch_folder(spark, args.folder)
-    import_arriving_files(warehouse, files, progress, args.fallback_encoding).awaitTermination()
+    watch_folder(warehouse, args.folder, progress, args.fallback_encoding)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +133,12 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return recover_grouped_amounts(_warehouse(spark, args))
 
 
+def _admit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a data folder's new insurers, and load the quarantined records that waited for them."""
+    insurers = read_table(spark, args.data_dir, REGISTRY_LINES)
+    return admit_late_insurers(_warehouse(spark, args), insurers)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the ledger with one copy of each row."""
     maintenance.compact_ledger(_warehouse(spark, args))
@@ -157,9 +170,19 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Append the registry and the ledger to a relational database."""
-    properties = json.loads(Path(args.connection).read_text(encoding="utf-8"))
-    target = Database(spark, properties.pop("url"), properties)
-    publishing.publish_to_database(target, *database.reporting_tables(_warehouse(spark, args)))
+    tables = database.reporting_tables(_warehouse(spark, args))
+    publishing.publish_to_database(_relational(spark, args), *tables)
+
+
+def _load_relational(spark: SparkSession, args: Namespace) -> None:
+    """Load a data folder's records into relational tables, quarantining the rest in --database."""
+    delivered = read_tables(spark, args.data_dir, STATEMENT_LINES, REGISTRY_LINES)
+    publishing.load_into_database(_relational(spark, args), *delivered, _warehouse(spark, args))
+
+
+def _report_relational(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the top ten of the last quarter and the last year from relational tables."""
+    return publishing.report_from_database(_relational(spark, args), args.as_of, args.category)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -185,18 +208,23 @@ _OPTIONS = {
     "--statements-page": dict(default=USUAL_SITE.statements, help="a site's folder of years"),
     "--registry-page": dict(default=USUAL_SITE.registry, help="a site's registry folder"),
     "--progress": dict(required=True, help="shared folder that remembers what was loaded"),
-    "--interval": dict(help="keep running and look for files this often, such as '1 minute'"),
+    "--interval": dict(type=int, help="keep running, and look for files every so many seconds"),
     "--connection": dict(required=True, help="JSON file with the JDBC url, user and password"),
+    "--registry-table": dict(default="registry", help="name of the relational registry"),
+    "--ledger-table": dict(default="ledger", help="name of the relational ledger"),
+    "--rows": dict(type=int, default=50, help="rows to show on the screen (default: 50)"),
     "--output": dict(help="write the whole result to this new Parquet folder, not the screen"),
 }
 _DATABASE = ("--database", "--location")
 _SITE = ("--statements-page", "--registry-page")
-_REPORT = ("--as-of", "--category", "--output")
+_RELATIONAL = ("--connection", "--registry-table", "--ledger-table")
+_RESULT = ("--output", "--rows")
+_REPORT = ("--as-of", "--category", *_RESULT)
 
 _COMMANDS = {
-    "setup": (_setup, *_DATABASE, "--output"),
-    "fetch": (_fetch, "--site", *_SITE, "--data-dir", "--as-of"),
-    "stage": (_stage, "--data-dir", *_SITE, "--folder", "--as-of"),
+    "setup": (_setup, *_DATABASE, *_RESULT),
+    "fetch": (_fetch, "--site", *_SITE, "--data-dir", "--as-of", *_RESULT),
+    "stage": (_stage, "--data-dir", *_SITE, "--folder", "--as-of", *_RESULT),
     "import": (_import, "--folder", "--fallback-encoding", *_DATABASE, *_REPORT),
     "run": (_run, "--data-dir", *_SITE, "--folder", *_DATABASE, *_REPORT),
     "watch": (_watch, "--folder", "--fallback-encoding", *_DATABASE, "--progress", "--interval"),
@@ -204,15 +232,18 @@ _COMMANDS = {
     "load": (_load, "--data-dir", *_DATABASE),
     "refresh": (_refresh, "--data-dir", *_DATABASE, *_REPORT),
     "report": (_report, *_DATABASE, *_REPORT),
-    "repair": (_repair, *_DATABASE, "--output"),
+    "repair": (_repair, *_DATABASE, *_RESULT),
+    "admit": (_admit, "--data-dir", *_DATABASE, *_RESULT),
     "compact": (_compact, *_DATABASE),
-    "purge": (_purge, *_DATABASE, "--output"),
+    "purge": (_purge, *_DATABASE, *_RESULT),
     "expire": (_expire, *_DATABASE, "--as-of"),
-    "superseded": (_superseded, *_DATABASE, "--output"),
+    "superseded": (_superseded, *_DATABASE, *_RESULT),
     "export": (_export, *_DATABASE, "--category", "--folder"),
-    "publish": (_publish, *_DATABASE, "--connection"),
+    "publish": (_publish, *_DATABASE, *_RELATIONAL),
+    "load-relational": (_load_relational, "--data-dir", *_RELATIONAL, *_DATABASE),
+    "report-relational": (_report_relational, *_RELATIONAL, *_REPORT),
     "snapshot": (_snapshot, *_DATABASE, "--data-dir"),
-    "query": (_query, "name", "--data-dir", "--output"),
+    "query": (_query, "name", "--data-dir", *_RESULT),
 }
 
 
@@ -252,5 +283,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(args.output)
     elif result is not None:
         order = [name for name in ("n_months", "place") if name in result.columns]
-        (result.orderBy(*order) if order else result).show(_ROWS_SHOWN, truncate=False)
+        (result.orderBy(*order) if order else result).show(args.rows, truncate=False)
     return 0

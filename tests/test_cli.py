@@ -28,7 +28,7 @@ def run(warehouse, capsys):
     return run_command
 
 
-def test_a_database_through_its_life(spark, warehouse, run, tmp_path):
+def test_a_database_through_its_life(spark, warehouse, run, tmp_path, capsys):
     folder = write_files(tmp_path / "in", FOLDER)
     rent = ("--as-of", "2026-01-01", "--category", "RENT")
 
@@ -42,14 +42,17 @@ def test_a_database_through_its_life(spark, warehouse, run, tmp_path):
     run("expire", "--as-of", "2026-01-01")
     assert "1.005,00" in run("report", *rent)
     assert (warehouse.read(LEDGER).count(), warehouse.read(HISTORY).count()) == (2, 1)
-    assert "quarter_start=2020-01-01" in run("superseded")
+    assert "data_ref=2020-01-01" in run("superseded")
 
     run("export", "--folder", str(tmp_path / "out"), "--category", "rent")
     assert b"ALFA;2025-10-01;2;1.005,00" in b"".join(files_under(tmp_path / "out").values())
     with in_process_database(spark) as target:
         (tmp_path / "connection.json").write_text(json.dumps({"url": target.url}))
-        run("publish", "--connection", str(tmp_path / "connection.json"))
-        assert target.one_row("SELECT COUNT(*) AS n FROM ledger") == (2,)
+        relational = ("--connection", str(tmp_path / "connection.json"), "--ledger-table", "books")
+        run("publish", *relational)
+        assert target.one_row("SELECT COUNT(*) AS n FROM books") == (2,)
+        assert main(["report-relational", *relational, *rent, "--rows", "1"]) == 0
+        assert capsys.readouterr().out.count("1.005,00") == 1
 
 
 def test_commands_that_read_a_data_folder(run, awkward_dir, tmp_path):
@@ -67,6 +70,7 @@ def test_queries_run_on_a_landed_folder_and_a_snapshot(run, tmp_path, capsys):
     data = ("--data-dir", str(tmp_path / "data"))
     assert main(["land", "--folder", write_files(tmp_path / "in", FOLDER), *data]) == 0
     run("load", *data)
+    run("admit", *data)
     run("snapshot", *data)
     assert main(["query", "attach_names", *data]) == 0
     assert capsys.readouterr().out.count("ALFA") == 2
