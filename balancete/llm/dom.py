@@ -60,7 +60,8 @@ class Node:
 def outline(html: str) -> list[Node]:
     """Return a root, with the parent -1, and then the page's nodes in order.
 
-    Text is decoded, has single spaces and is trimmed. Hidden elements and controls are left out.
+    A block of text ends at a block element's edge or a line break. It is decoded, has single spaces
+    and is trimmed. Hidden elements and controls are left out.
     """
     builder, at = _Builder(), 0
     while markup := _MARKUP.search(html, at):
@@ -112,7 +113,7 @@ class _Builder:
         elif tag == "a":
             self.close(tag)
         elif tag == "br":
-            self.add_text(" ")
+            self.end_block()
         if tag in _VOID or tag == "html" or (tag in _UNREAD and attribute_text.endswith("/")):
             return
 

@@ -29,6 +29,7 @@ _TAG_GROUPS = (
 )
 _TAG_GROUP = {tag: i for i, group in enumerate(_TAG_GROUPS) for tag in group.split()}
 _PARAGRAPH_GROUPS = [_TAG_GROUP[tag] for tag in ("h1", "h2", "p", "li")]
+_ASIDE_GROUPS = [_TAG_GROUP[tag] for tag in ("nav", "form")]
 
 # Words in class names and ids that point to the article, and those that point to its surroundings.
 _ARTICLE_NAMES = re.compile(r"\b(?:article|body|content|entry|main|post|prose|story|text)")
@@ -40,64 +41,97 @@ _SURROUNDING_NAMES = re.compile(
     r"|newsletter|subscri|signup|login|search|comment|disqus|discuss|repl[yi]|respon[ds]e?s?\b)"
 )
 
+# How much less a text counts towards a page's core for each element around it that looks aside.
+_ASIDE_DISCOUNT = 0.05
+
 # Each feature has fewer categories than this.
-_CATEGORIES = 96
-N_FEATURES = 13 * _CATEGORIES
+_CATEGORIES = 128
+N_FEATURES = 17 * _CATEGORIES
 
 
 def describe(pages: Sequence[Sequence[Node]]) -> tuple[Forest, np.ndarray]:
     """Join outlines into one forest, and give each node a row of numbers below `N_FEATURES`."""
-    nodes = [node for page in pages for node in page]
-    sizes = [len(page) for page in pages]
-    root = np.repeat(bounds_of(sizes)[:-1], sizes)
-    local_parent = np.array([node.parent for node in nodes])
-    forest = Forest(np.where(local_parent < 0, -1, local_parent + root))
-    parent, place = np.maximum(forest.parents, root), np.arange(len(nodes))
-
-    tag = np.array([_TAG_GROUP[node.tag] for node in nodes])
-    cue_of = {names: _cue(names) for names in {node.names for node in nodes}}
-    cue = np.array([cue_of[node.names] for node in nodes])
-    is_text = tag == _TAG_GROUP[TEXT]
-    is_title = is_text & (tag[parent] == _TAG_GROUP["h1"])
-    own = np.array([(len(node.text), node.linked_chars) for node in nodes])
-    own_plain = own[:, 0] - own[:, 1]
-    totals = forest.sum_below(np.column_stack([own, is_text, is_title]))
-    chars, linked, n_blocks, n_titles = totals.T
-    plain = chars - linked
-
-    # The core is the container with most text in paragraphs of its own, preferably near the title.
-    holder = np.where(np.isin(tag[parent], _PARAGRAPH_GROUPS), parent[parent], parent)
-    set_aside = forest.sum_above(((cue >= 2) | (tag == _TAG_GROUP["nav"])) * 1).clip(0, 9)
-    closeness = np.select([n_titles > 0, n_titles[parent] > 0], [6, 2], 1)
-    standing = np.bincount(holder, own_plain**0.5, len(nodes)) * closeness / 20.0**set_aside
-    core = np.lexsort((-standing, root))[root]
-    is_core = (place == core) * 1
-    holds_core, in_core = forest.sum_below(is_core) > 0, forest.sum_above(is_core) > 0
-    beside_core = forest.sum_above((parent == parent[core]) * 1) > 0
-    relation = np.select(
-        [is_core > 0, holds_core, in_core], [0, 1, 2], 3 + 2 * beside_core + (place > core)
-    )
-
-    kind = np.select([is_text, np.isin(tag, _PARAGRAPH_GROUPS)], [0, 1], 2)
-    length = np.digitize(chars, [1, 12, 30, 80, 200, 600])
-    link_share = np.digitize(linked / np.maximum(chars, 1), [0.01, 0.25, 0.5, 0.85])
-    page_share = np.digitize(plain / np.maximum(plain[root], 1), [0.03, 0.1, 0.3, 0.6, 0.999])
+    nodes = _Measures(pages)
+    tag, cue, parent, has_title = nodes.tag, nodes.cue, nodes.parent, nodes.n_titles > 0
+    core, headed = nodes.core(), nodes.headed()
+    to_core, to_headed = nodes.relation_to(core), nodes.relation_to(headed)
+
+    kind = np.select([tag == _TAG_GROUP[TEXT], np.isin(tag, _PARAGRAPH_GROUPS)], [0, 1], 2)
+    link_share = np.digitize(1 - nodes.plain / nodes.chars.clip(1), [0.01, 0.25, 0.5, 0.8])
+    page_share = nodes.plain / nodes.plain[nodes.root].clip(1)
+    page_share = np.digitize(page_share, [0.03, 0.1, 0.3, 0.6, 0.999])
+    like_core = (tag == tag[core]) & (nodes.name == nodes.name[core]) & (parent == parent[core])
     columns = [
         tag * 4 + cue,
-        tag * 2 + (n_titles > 0),
-        tag * 3 + np.select([in_core, holds_core], [0, 1], 2),
+        tag * 2 + has_title,
+        tag * 7 + to_core,
         tag[parent] * 3 + kind,
-        (cue * 2 + holds_core) * 2 + (n_titles > 0),
-        relation * 2 + (n_titles > 0),
-        (relation * 3 + kind) * 4 + cue,
-        length * 3 + kind,
+        (cue * 2 + (to_core < 2)) * 2 + has_title,
+        (nodes.looks_aside * 2 + (to_core < 2)) * 2 + has_title,
+        (to_core * 2 + has_title) * 2 + like_core,
+        (to_core * 3 + kind) * 4 + cue,
+        (to_headed * 3 + kind) * 6 + page_share[headed],
+        (to_headed * 7 + to_core) * 2 + (headed == nodes.root),
+        np.digitize(nodes.chars, [1, 12, 30, 80, 200, 600]) * 3 + kind,
         link_share * 3 + kind,
+        link_share * 7 + to_core,
         page_share * 3 + kind,
-        np.digitize(n_blocks, [1, 2, 3, 6, 15]) * 3 + kind,
-        (chars == chars[parent]) * 7 + relation,
-        np.array([_wording(node.text) for node in nodes]),
+        np.digitize(nodes.n_blocks, [1, 2, 3, 6, 15]) * 3 + kind,
+        (nodes.chars == nodes.chars[parent]) * 7 + to_core,
+        nodes.wording,
     ]
-    return forest, np.column_stack(columns) + _CATEGORIES * np.arange(len(columns))
+    return nodes.forest, np.column_stack(columns) + _CATEGORIES * np.arange(len(columns))
+
+
+class _Measures:
+    """Arrays with a value for each node of some pages. Counts include a node's descendants."""
+
+    def __init__(self, pages: Sequence[Sequence[Node]]):
+        nodes, sizes = [node for page in pages for node in page], [len(page) for page in pages]
+        local_parent = np.array([node.parent for node in nodes])
+        self.root = np.repeat(bounds_of(sizes)[:-1], sizes)
+        self.forest = Forest(np.where(local_parent < 0, -1, local_parent + self.root))
+        self.parent = np.maximum(self.forest.parents, self.root)
+
+        names: dict[str, int] = {}
+        self.name = np.array([names.setdefault(node.names, len(names)) for node in nodes])
+        self.cue = np.array(list(map(_cue, names)))[self.name]
+        self.tag = np.array([_TAG_GROUP[node.tag] for node in nodes])
+        self.looks_aside = (self.cue >= 2) | np.isin(self.tag, _ASIDE_GROUPS)
+        self.wording = np.array([_wording(node.text) for node in nodes])
+
+        own_chars = np.array([len(node.text) for node in nodes])
+        own_plain = own_chars - [node.linked_chars for node in nodes]
+        self._is_title = (own_plain > 0) & (self.tag[self.parent] == _TAG_GROUP["h1"])
+        own = np.column_stack([own_chars, own_plain, own_chars > 0, self._is_title])
+        self.chars, self.plain, self.n_blocks, self.n_titles = self.forest.sum_below(own).T
+        n_asides = self.forest.sum_above(self.looks_aside * 1).clip(0, 9)
+        self._weight = own_plain**0.5 * _ASIDE_DISCOUNT**n_asides
+
+    def core(self) -> np.ndarray:
+        """Find each page's container with most paragraphs of its own, preferably near a title."""
+        in_paragraph = np.isin(self.tag[self.parent], _PARAGRAPH_GROUPS)
+        holder = np.where(in_paragraph, self.parent[self.parent], self.parent)
+        closeness = np.select([self.n_titles > 0, self.n_titles[self.parent] > 0], [6, 2], 1)
+        return self._best(np.bincount(holder, self._weight, len(holder)) * closeness)
+
+    def headed(self) -> np.ndarray:
+        """Find each page's container that joins a title to most further text, or else its root."""
+        standing = np.zeros(len(self.root))
+        containers = self.forest.nearest(self.n_blocks > 1)[self._is_title]
+        standing[containers] = self.forest.sum_below(self._weight)[containers]
+        return self._best(standing)
+
+    def relation_to(self, landmark: np.ndarray) -> np.ndarray:
+        """Tell apart being, holding or lying in a landmark, and far or near before or after it."""
+        place = np.arange(len(landmark))
+        is_it = (place == landmark) * 1
+        is_near = self.forest.sum_above((self.parent == self.parent[landmark]) * 1) > 0
+        related = [is_it > 0, self.forest.sum_below(is_it) > 0, self.forest.sum_above(is_it) > 0]
+        return np.select(related, [0, 1, 2], 3 + 2 * is_near + (place > landmark))
+
+    def _best(self, standing: np.ndarray) -> np.ndarray:
+        return np.lexsort((-standing, self.root))[self.root]
 
 
 def _cue(names: str) -> int:

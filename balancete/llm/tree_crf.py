@@ -39,6 +39,13 @@ class Forest:
             totals[level] += totals[self.parents[level]]
         return totals
 
+    def nearest(self, marked: np.ndarray) -> np.ndarray:
+        """Return the first marked node on the way up from each node, or else its root."""
+        found = np.arange(len(marked))
+        for level in self.levels:
+            found[level] = np.where(marked[level], level, found[self.parents[level]])
+        return found
+
 
 class Beliefs(NamedTuple):
     """Each node's state probabilities, the expected count of each state pair, and log Z."""

@@ -58,7 +58,7 @@ def test_message_passing_equals_summing_over_all_labellings():
 @pytest.mark.parametrize(
     "html, blocks",
     [
-        ("<p>a<b>b</b> \n c<br>d<P>&lt;e&gt;&nbsp;&#233;&amp;amp;", ["ab c d", "<e> é&amp;"]),
+        ("<p>a<b>b</b> \n c<br>d<P>&lt;e&gt;&nbsp;&#233;&amp;amp;", ["ab c", "d", "<e> é&amp;"]),
         ("<title>t</title><script>x='</p><p>'</script><style>p{}</STYLE>a<!-- <p>b -->c", ["ac"]),
         ("<div>a<div title='1 > 0'>b</div>c</div>d</span></div>", ["a", "b", "c", "d"]),
         ("<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>e<td>f", list("abcdef")),
