@@ -24,6 +24,7 @@ RUN_LINES = 200_000
 BLOCK_LINES = 128
 
 _SAMPLED_PER_SHARD = 30
+_BLOCK = "shard int, after string, run long, rest int, lines array<string>"
 _LINE = r"(?s)^(\S*) (\S*) (.*)"
 
 
@@ -83,14 +84,11 @@ def merge_lines(
     """
     n_shards = n_shards or shuffle_partitions(lines)
     lines = store(lines, "capture-lines")
-    cut = partial(
-        _cut_runs, splitters=_splitters(lines, n_shards), run_lines=run_lines, block_lines=block_lines
-    )
-    blocks = map_rows(lines, cut, "shard int, after string, run long, rest int, lines array<string>")
-    in_order_of_need = blocks.repartitionById(n_shards, "shard").sortWithinPartitions(
-        "shard", "after", "run", F.desc("rest")
-    )
-    return map_rows(in_order_of_need, _merge_shards, "shard int, position long, seen long, line string")
+    splitters = _splitters(lines, n_shards)
+    cut = partial(_cut_runs, splitters=splitters, run_lines=run_lines, block_lines=block_lines)
+    blocks = map_rows(lines, cut, _BLOCK).repartitionById(n_shards, "shard")
+    as_needed = blocks.sortWithinPartitions("shard", "after", "run", F.desc("rest"))
+    return map_rows(as_needed, _merge_shards, "shard int, position long, seen long, line string")
 
 
 def merge_sorted(runs: Sequence[Iterator[str]]) -> Iterator[str]:
@@ -138,7 +136,8 @@ def _cut_runs(
         cuts = [0, *(bisect_left(run, splitter) for splitter in splitters), len(run)]
         for shard, (first, end) in enumerate(pairwise(cuts)):
             for start in range(first, end, block_lines):
-                stop, after = min(start + block_lines, end), run[start - 1] if start > first else None
+                stop = min(start + block_lines, end)
+                after = run[start - 1] if start > first else None
                 yield shard, after, run_no, end - stop, run[start:stop]
 
 

@@ -35,6 +35,9 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
+# As in browsers, the tree gets no deeper than this. Text further in is kept at that depth.
+_MAX_DEPTH = 512
+
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))
         |(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
@@ -121,7 +124,7 @@ class _Builder:
         outer = self._stack[-1]
         hidden = hidden or outer.hidden or tag in _UNREAD
         element = _Open(tag, outer.node, hidden, outer.linked or is_link)
-        if tag in _BLOCKS and not hidden:
+        if tag in _BLOCKS and not hidden and len(self._stack) < _MAX_DEPTH:
             element.node = len(self.nodes)
             self.nodes.append(Node(outer.node, tag, names))
         else:

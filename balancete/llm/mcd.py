@@ -142,7 +142,8 @@ def _from_moments(sums: DataFrame, noise: Sequence[float]) -> DataFrame:
             sequence(0, {p - 1}),
             named_struct('m', array({matrix}), 'log_det', 0D),
             (s, k) -> named_struct(
-                'm', transform(s.m, (x, at) -> {swept_cell}), 'log_det', s.log_det + ln({pivot})))"""
+                'm', transform(s.m, (x, at) -> {swept_cell}),
+                'log_det', s.log_det + ln({pivot})))"""
     estimate = {
         "centre": F.array(*(F.expr(f"x{i} / mass") for i in range(p))),
         "precision": F.expr("transform(swept.m, x -> -x)"),

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the columns of `queries` that rules alone decide, over views named as the tables."""
+"""DuckDB SQL for the columns of `queries` that rules alone decide, over views of the tables."""
 
 TEXT_COUNTS = r"""
 WITH texts AS (

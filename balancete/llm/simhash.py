@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.llm.components import connected_components
-from balancete.llm.tables import ROW_KEY, hot_keys, join_by_row, join_salted, row_key, store
+from balancete.llm.tables import ROW_KEY, hot_keys, join_salted, row_key, store
 from balancete.llm.tasks import Columns, add_columns
 from balancete.llm.trie_join import link_fingerprints
 
@@ -78,7 +78,7 @@ def drop_near_duplicates(
     details = F.col("row").dropFields("text").cast("string")
     place = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(F.xxhash64(details)))
     distinct = rows.withColumn("place", place).where("place = 1")
-    return distinct.join(firsts, ROW_KEY, "left_semi").select("row.*")
+    return distinct.join(firsts, ROW_KEY).select("row.*")
 
 
 def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from balancete.llm.arrays import strings
+from balancete.llm.arrays import binary_array, flat_bytes, strings
 from balancete.llm.bpe import Tokenizer
 from balancete.llm.tasks import Columns, add_columns
 
@@ -27,14 +27,17 @@ def encode_texts(
     """Add the ``ids`` of the whole ``text``, and ``n_tokens``, to the ``keep`` columns or to all.
 
     A null or empty text has no ids. No special token is added, but one that a text spells out
-    becomes its id. Repeated rows give repeated results.
+    becomes its id. ``is_lossless`` tells whether decoding the ids gave back the text's very bytes.
+    Repeated rows give repeated results.
     """
 
     def encode(texts: pa.Array) -> Columns:
         ids = tokenizer.encode(texts)
-        return ids, pc.list_value_length(ids)
+        is_lossless = pc.equal(tokenizer.decode(ids), binary_array(*flat_bytes(texts)))
+        return ids, pc.list_value_length(ids), is_lossless
 
-    return add_columns(docs, ["text"], encode, "ids array<int>, n_tokens long", keep, _SLICE_BYTES)
+    returns = "ids array<int>, n_tokens long, is_lossless boolean"
+    return add_columns(docs, ["text"], encode, returns, keep, _SLICE_BYTES)
 
 
 def decode_ids(

@@ -56,7 +56,7 @@ class Beliefs(NamedTuple):
 
 
 class TreeModel(NamedTuple):
-    """Log potentials: ``weights[feature, state]`` and ``transitions[parent state, child state]``."""
+    """Log potentials: ``weights[feature, state]`` and ``transitions[parent's, child's]``."""
 
     weights: np.ndarray
     transitions: np.ndarray

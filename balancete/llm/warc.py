@@ -23,7 +23,9 @@ ARCHIVE_BYTES = 64 << 20
 
 _UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 # The header fields that are read back, by column. Those with an X extend the standard.
 _FIELDS = {
@@ -67,7 +69,8 @@ def write_archives(
 
     folder = filesystem.qualify(pages.sparkSession, folder)
     write = partial(_write_files, folder=folder, archive_bytes=archive_bytes)
-    return store(map_rows(records, write, "location string, n_records long, n_bytes long"), "archives")
+    files = map_rows(records, write, "location string, n_records long, n_bytes long")
+    return store(files, "archives")
 
 
 def read_archives(files: DataFrame, *, with_payload: bool = True) -> DataFrame:
@@ -141,7 +144,8 @@ def _page_record(capture: dict, original: dict | None, content: str, payload: by
 
 def _read_files(rows: Iterable[tuple], with_payload: bool) -> Iterator[tuple]:
     for (location,) in rows:
-        with pa.BufferedInputStream(filesystem.open_file(location), filesystem.READ_BYTES) as stream:
+        file = filesystem.open_file(location)
+        with pa.BufferedInputStream(file, filesystem.READ_BYTES) as stream:
             for record in read_records(stream):
                 algorithm, _, stated = record.fields.get("warc-payload-digest", "").partition(":")
                 if record.fields.get("warc-type") == "revisit":

@@ -41,8 +41,8 @@ def digest(payload: bytes) -> str:
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """Return a compressed record. Null fields are left out, and control characters are escaped."""
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    lines.append(f"Content-Length: {len(block)}")
+    given = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    lines = ["WARC/1.1", *given, f"Content-Length: {len(block)}"]
     header = "\r\n".join(_CONTROL.sub(lambda match: quote(match[0]), line) for line in lines)
     record = b"".join([header.encode(), _BLANK_LINE, block, _BLANK_LINE])
     return zlib.compress(record, _FAST_COMPRESSION, _GZIP)

@@ -1,6 +1,7 @@
 import os
 import random
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -46,7 +47,7 @@ def test_every_token_and_very_long_words(tokenizer, library):
 
 def merge_by_rank(word, merges):
     parts = [bytes([byte]) for byte in word]
-    while ranked := [(merges.index(p), at) for at, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+    while ranked := [(merges.index(p), i) for i, p in enumerate(pairwise(parts)) if p in merges]:
         at = min(ranked)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
@@ -83,6 +84,7 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     found = tokenizing.decode_ids(tokenizing.encode_texts(docs, tokenizer), tokenizer).collect()
     assert [row.ids for row in found] == expected_ids(library, [text for _, text in rows])
     assert [(row.doc_id, row.text) for row in found] == [(i, text or "") for i, text in rows]
+    assert all(row.is_lossless for row in found)
     assert tokenizing.encode_texts(texts(spark, []), tokenizer).collect() == []
 
 

@@ -67,6 +67,7 @@ def test_message_passing_equals_summing_over_all_labellings():
         ("1 < 2 <3 <a href='cut off", ["1 < 2 <3"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("<a " * 100_000, []),
+        ("<div>deep" * 2000, ["deep"] * 2000),
     ],
     ids=lambda value: str(value)[:30],
 )

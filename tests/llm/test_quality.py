@@ -76,7 +76,8 @@ def test_each_source_has_its_own_norm_and_odd_rows_a_verdict(spark):
 
 
 def test_a_tiny_or_empty_corpus_is_judged_by_the_fixed_rules(spark):
-    docs = spark.createDataFrame([(1, prose(1, 50), "pt", "a"), (2, prose(2, 49), "pt", "a")], COLUMNS)
+    rows = [(1, prose(1, 50), "pt", "a"), (2, prose(2, 49), "pt", "a")]
+    docs = spark.createDataFrame(rows, COLUMNS)
     found = quality.judge_quality(docs).select("doc_id", "base_failed", "kept", "distance")
     assert bag(found.collect()) == [(1, False, True, None), (2, True, False, None)]
     assert quality.judge_quality(docs.limit(0)).collect() == []

@@ -87,8 +87,8 @@ def test_odd_rows_and_a_flood_of_copies(spark, no_broadcast):
     flood = spark.range(1000, 3000).select("id", F.lit(prose(1, 50)))
     docs = with_clashing_columns(texts(spark, ODD_TEXTS).union(flood), "fingerprint", "component")
     found = simhash.group_near_duplicates(docs).groupBy("component_id", "component_size").count()
-    expected = [(901, 4, 4), (None, 1, 1), (904, 1, 2), (905, 2, 2), (906, 1, 1), (1000, 2000, 2000)]
-    assert bag(found.collect()) == bag(expected)
+    odd_groups = [(901, 4, 4), (None, 1, 1), (904, 1, 2), (905, 2, 2), (906, 1, 1)]
+    assert bag(found.collect()) == bag([*odd_groups, (1000, 2000, 2000)])
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -24,7 +24,7 @@ def canonical(target):
 def test_the_longest_rule_decides_and_odd_urls_are_allowed(spark):
     cases = [
         ("http://A.Example.COM/en/x?y#z", "a.example.com", "/en/x", "example.com/en/", "block"),
-        ("https://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("https://www.example.com/en/", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://b.com?/", "b.com", "", None, "allow"),
