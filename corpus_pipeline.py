@@ -6,6 +6,8 @@ empty and very short texts go in the first stage, and repeated rows in the secon
 processed whole, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from balancete.llm.secret_scan import redact_secrets
 from balancete.llm.simhash import drop_near_duplicates
 from balancete.llm.tables import store
 from balancete.llm.tokenizing import encode_texts
+from balancete.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``ids`` and ``n_tokens``; a null text has none."""
+    """Replace each text by its ``ids``, none for null, and check that they decode to it again."""
     others = [name for name in docs.columns if name != "text"]
     return encode_texts(docs, load_tokenizer(), keep=others)
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
