@@ -7,7 +7,7 @@ _WRITERS_PER_VALUE = 4
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash small rows that will cause much work over many tasks; Spark sizes tasks only by bytes."""
+    """Hash small rows that cause much work over many tasks; Spark sizes tasks only by bytes."""
     spark = rows.sparkSession
     n_shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(spark.sparkContext.defaultParallelism, n_shuffle_partitions), *keys)

@@ -4,7 +4,7 @@ Quoted fields may hold line breaks, so only a pass from the start of a file can
 records end. That pass streams through the file and does as little as it can: fields are split and
 typed later, by Spark, block by block.
 
-Every file gives at least one block, whose ``first_record`` is 0, and ``header`` is its first record.
+Every file gives at least one block, whose ``first_record`` is 0. ``header`` is its first record.
 ``fault`` says why a file could not be read, or is `UNCLOSED_QUOTE` for one that was read with care.
 """
 
@@ -73,7 +73,7 @@ def file_blocks(
 
 
 def examine(open_stream: Callable[[], BinaryIO], fallback_encoding: str | None = None) -> Examined:
-    """Check a file's encoding and quoting in one pass to its very end, holding a piece at a time."""
+    """Check a file's encoding and quoting in one pass to its end, holding a piece at a time."""
     for encoding in filter(None, ["utf-8", fallback_encoding]):
         with open_stream() as stream:
             pieces = read_pieces(stream)

@@ -39,7 +39,8 @@ def test_claims_ratio(spark):
     claims = [entry(key, spend) for key, spend in {1: 10, 2: 20, 3: 60, 4: 90, 5: 5}.items()]
     incomes = {1: 100, 2: 100, 3: 100, 4: 100, 5: 0, 6: 50}
     income = [entry(key, amount, text=PREMIUM_INCOME) for key, amount in incomes.items()]
-    found = spending.claims_ratio(ledger(spark, *claims, *income, entry(1, 8, 1, dated="2023-01-01")))
+    earlier = entry(1, 8, 1, dated="2023-01-01")
+    found = spending.claims_ratio(ledger(spark, *claims, *income, earlier))
     expected = [
         (1, 2023, 7, None, None, None),
         (1, 2024, 10, 100, 0.1, 0.4),
@@ -69,7 +70,10 @@ def test_account_rollup_check(spark):
     filed = {"4": "100", "41": "60", "4101": "59.99", "4201": "40", "420101": "40", "3": "7"}
     rows = [(1, Q[0], code, None, closing) for code, closing in filed.items()]
     rows += [(1, Q[1], "4", None, "5"), (2, Q[0], "4", None, "5"), (2, Q[0], "4999", None, "8")]
-    expected = [(1, Q[0], "41", 60, 1, Decimal("59.99"), Decimal("0.01")), (2, Q[0], "4", 5, 1, 8, -3)]
+    expected = [
+        (1, Q[0], "41", 60, 1, Decimal("59.99"), Decimal("0.01")),
+        (2, Q[0], "4", 5, 1, 8, -3),
+    ]
     assert_same_rows(audits.account_rollup_check(balances(spark, *rows)), expected)
 
 
@@ -110,8 +114,8 @@ def test_movement_outliers(spark):
 
 
 def test_missing_filings(spark):
-    days = {1: ["2023-06-30", "2023-04-01", "2024-01-01"], 2: [None, "2022-12-31"], 9: ["2024-01-01"]}
-    days[3] = list(map(str, Q))
+    days = {1: ["2023-06-30", "2023-04-01", "2024-01-01"], 2: [None, "2022-12-31"]}
+    days |= {3: list(map(str, Q)), 9: ["2024-01-01"]}
     entries = [entry(key, dated=day) for key, filed in days.items() for day in filed]
     insurers = registry(spark, {1: "A", 2: None, 3: "C"})
     expected = [(1, Q[0], Q[0], 1), (1, Q[2], Q[3], 2), (1, Q[5], Q[7], 3), (2, Q[0], Q[7], 8)]
@@ -134,7 +138,8 @@ def test_filing_delays(spark):
 
 
 def test_top_spenders_backfill(spark):
-    spent = [(1, 5, "2023-10-31"), (2, 5, "2023-11-29"), (3, 10, "2024-01-31"), (4, 20, "2024-02-01")]
+    spent = [(1, 5, "2023-10-31"), (2, 5, "2023-11-29")]
+    spent += [(3, 10, "2024-01-31"), (4, 20, "2024-02-01")]
     entries = ledger(spark, *(entry(key, closing, dated=day) for key, closing, day in spent))
     insurers = registry(spark, {1: "ALFA", 2: "álfa", 3: None, 4: "BETA"})
     january, february, march = date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)
@@ -160,8 +165,9 @@ def test_top_spenders_by_movement(spark):
 
 
 def test_top_spenders_by_group(spark):
-    listed = [(1, None, "Sol"), (2, "Beta", "SOL"), (3, "BETA", " "), (4, "SOL", " "), (5, "E", None)]
-    insurers = frame(spark, listed, "registro_ans bigint, razao_social string, nome_fantasia string")
+    listed = [(1, None, "Sol"), (2, "Beta", "SOL"), (3, "BETA", " "), (4, "SOL", " ")]
+    columns = "registro_ans bigint, razao_social string, nome_fantasia string"
+    insurers = frame(spark, [*listed, (5, "E", None)], columns)
     entries = ledger(spark, entry(2, 3), entry(3, 4), entry(4, 7), entry(9, 99))
     found = names.top_spenders_by_group(insurers, entries, date(2024, 12, 31), [3])
     assert_same_rows(found, [(3, 1, 1, None, 3, 7), (3, 2, 4, "SOL", 1, 7)])
