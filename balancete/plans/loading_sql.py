@@ -76,11 +76,11 @@ WITH {LOADED_STATEMENTS} SELECT source_file, {CONTROL_TOTALS} FROM loaded GROUP
 ADMIT_LATE_INSURERS = f"""
 WITH {LOADED_STATEMENTS},
 sound AS (
-    SELECT reg_ans, vl_saldo_final,
-        reg_ans NOT IN (SELECT registro_ans FROM stored_registry) AS was_held,
+    SELECT reg_ans, vl_saldo_final, registro_ans IS NULL AS was_held,
         NOT was_held OR reason IS DISTINCT FROM 'unknown_insurer' AS is_known,
         row_number() OVER (PARTITION BY source_file, {LEDGER_VALUES}) = 1 AS is_first
-    FROM checked WHERE coalesce(reason, 'duplicate') IN ('duplicate', 'unknown_insurer')
+    FROM checked LEFT JOIN stored_registry ON reg_ans = registro_ans
+    WHERE coalesce(reason, 'duplicate') IN ('duplicate', 'unknown_insurer')
 )
 SELECT reg_ans, count(*) FILTER (was_held) AS n_held,
     count(*) FILTER (was_held AND is_known AND is_first) AS n_admitted,
