@@ -50,15 +50,16 @@ def format_preferences(
     part = F.coalesce(F.floor(F.col("turn") / turns_per_row), F.lit(0))
     turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     sides = [F.sort_array(F.collect_set(F.when(F.col("side") == s, turn))).alias(s) for s in SIDES]
+    # Inside a struct a null id equals itself, so the later join needs no second shuffle of turns.
     parts = (
         turns.where(F.col("side").isin(*SIDES))
-        .groupBy("pair_id", F.greatest(part, F.lit(0)).alias("part"))
+        .groupBy(F.struct("pair_id").alias("pair"), F.greatest(part, F.lit(0)).alias("part"))
         .agg(*sides)
     )
     shared = F.col("n_prompt_turns")
     completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
     return _count_shared_turns(parts).select(
-        "pair_id",
+        "pair.pair_id",
         "part",
         shared,
         _render(F.slice("chosen", 1, shared), template).alias("prompt"),
@@ -99,15 +100,9 @@ def _count_shared_turns(parts: DataFrame) -> DataFrame:
 
     # Only this flag of each part meets the others of its pair; the turns stay where they are.
     agrees = F.col("n_same") == F.greatest(*map(F.size, SIDES))
-    in_order = Window.partitionBy("pair_id").orderBy("part")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flags = parts.select(
-        F.col("pair_id").alias("pair"),
-        F.col("part").alias("number"),
-        F.bool_and(agrees).over(earlier).alias("in_prefix"),
-    )
-    diverged = flags.where("NOT in_prefix")
-    flagged = parts.join(diverged, F.expr("pair_id <=> pair AND part = number"), "left")
+    earlier = Window.partitionBy("pair").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    flags = parts.select("pair", "part", F.bool_and(agrees).over(earlier).alias("in_prefix"))
+    flagged = parts.join(flags.where("NOT in_prefix"), ["pair", "part"], "left")
     return flagged.withColumn("n_prompt_turns", F.expr("if(in_prefix IS NULL, n_same, 0)"))
 
 
