@@ -1,11 +1,13 @@
 """Counts that tell prose from junk, as built-in expressions that need no shuffle and no Python."""
 
+import string
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
+_OTHER_SPACES = "\t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 3
 
@@ -19,9 +21,9 @@ def text_statistics(text: Column) -> Column:
     the text has more than once.
     """
 
-    def counts(text: Column, words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
         def characters(*, other_than: str) -> Column:
-            return F.length(F.regexp_replace(text, f"[{other_than}]+", ""))
+            return F.length(F.regexp_replace(unusual, f"[{other_than}]+", ""))
 
         fields = {
             "n_words": F.size(words),
@@ -31,14 +33,18 @@ def text_statistics(text: Column) -> Column:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_capitals": characters(other_than=r"\P{Lu}"),
-            "n_nonletters": characters(other_than=rf"\p{{L}}{_WHITE_SPACE}\p{{M}}"),
+            "n_nonletters": characters(other_than=r"\p{L}\p{M}"),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
+    # Patterns are slow, so words are split at one character, and a-z is removed only once.
     text = F.coalesce(text, F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(f"[^{_WHITE_SPACE}]+"), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
-    return _let(words, lambda words: _let(lines, lambda lines: counts(text, words, lines)))
+    spaced = reduce(lambda s, space: F.replace(s, F.lit(space), F.lit(" ")), _OTHER_SPACES, text)
+    words = F.array_remove(F.split(spaced, " "), "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {_OTHER_SPACES}]"))
+    unusual = F.regexp_replace(text, f"[{string.ascii_lowercase} {_OTHER_SPACES}]+", "")
+    parts = F.struct(words.alias("words"), lines.alias("lines"), unusual.alias("unusual"))
+    return _let(parts, lambda parts: counts(parts["words"], parts["lines"], parts["unusual"]))
 
 
 def _repeated_words(words: Column) -> Column:
