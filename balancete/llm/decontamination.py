@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from balancete.llm.arrays import bounds_of, cut_by_weight, ranges
 from balancete.llm.inverted_index import Segment, build_index, split_words
-from balancete.llm.tables import ROW_KEY, join_by_row, store
+from balancete.llm.tables import ROW_KEY, drop_rows, store
 from balancete.llm.tasks import Columns, map_slices
 
 WINDOW_WORDS = 10
@@ -88,7 +88,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """Return, with all their columns, the rows in which `find_passages` finds nothing."""
     passages = find_passages(build_index(docs), benchmark, window, slop)
-    return join_by_row(docs, passages.select(ROW_KEY), "left_anti")
+    return drop_rows(docs, store(passages.select(ROW_KEY).distinct(), "contaminated"))
 
 
 def _covered(spans: Column) -> Column:

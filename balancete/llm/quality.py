@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.mcd import attach_estimates, chi_square_quantile, fit_mcd, squared_distance
-from balancete.llm.tables import ROW_KEY, join_by_row, row_key, store
+from balancete.llm.tables import ROW_KEY, drop_rows, row_key, store
 from balancete.llm.text_statistics import text_statistics
 from balancete.operators.joins import lookup_join
 
@@ -59,7 +59,7 @@ def keep_good_documents(
 ) -> DataFrame:
     """Return the rows that `judge_quality` keeps, with all their columns."""
     rejected = _verdicts(docs, significance, min_cohort).where("NOT kept").select(ROW_KEY)
-    return join_by_row(docs, store(rejected.distinct(), "rejected"), "left_anti", _CONTENT)
+    return drop_rows(docs, store(rejected.distinct(), "rejected"), _CONTENT)
 
 
 def _verdicts(docs: DataFrame, significance: float, min_cohort: int) -> DataFrame:

@@ -151,7 +151,7 @@ def _remove_all_but(
 ) -> DataFrame:
     # The runs travel under the name of a result column, which no carried column can have.
     runs = unique.groupBy(ROW_KEY).agg(F.flatten(F.collect_list("unique")).alias("kept_bytes"))
-    joined = join_by_row(docs, runs, "left").drop(*(runs[name] for name in ROW_KEY))
+    joined = join_by_row(docs, runs)
     inputs = [docs["text"], runs["kept_bytes"]]
     return add_columns(joined, inputs, partial(_cut_out, window=window), _RESULT, keep)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.tasks import shuffle_partitions
+from balancete.operators.joins import mark_possible_matches
 from balancete.scratch import scratch_folder
 
 ROW_KEY = ["id_hash", "content_hash"]
@@ -41,12 +42,21 @@ def row_key(docs: DataFrame, content: Sequence[str] = ("text",)) -> list[Column]
     return [F.xxhash64(docs["doc_id"]).alias("id_hash"), F.xxhash64(*values).alias("content_hash")]
 
 
-def join_by_row(
-    docs: DataFrame, findings: DataFrame, how: str, content: Sequence[str] = ("text",)
-) -> DataFrame:
-    """Join documents to findings that carry their `row_key`. Copies of a text stay spread out."""
-    same = [part == findings[name] for name, part in zip(ROW_KEY, row_key(docs, content))]
-    return docs.join(findings, same, how)
+def join_by_row(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to documents the findings, if any, with their `row_key`. Copies stay spread out."""
+    same = [part == findings[name] for name, part in zip(ROW_KEY, row_key(docs))]
+    return docs.join(findings, same, "left").drop(*(findings[name] for name in ROW_KEY))
+
+
+def drop_rows(docs: DataFrame, keys: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
+    """Leave out the documents whose `row_key` is in a stored table of ``keys``.
+
+    A Bloom filter of fixed size clears most others where they lie, and only the rest are shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *row_key(docs, content))
+    marked = mark_possible_matches(rows, keys, ROW_KEY)
+    cleared = marked.where("may_match").join(keys, ROW_KEY, "left_anti")
+    return marked.where("NOT may_match").unionByName(cleared).select("row.*")
 
 
 def hot_keys(counts: DataFrame, key: str, count: str) -> list[int]:
