@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from balancete.operators import statements
 from balancete.operators.aggregates import union_batches
 from balancete.operators.columns import repair_amounts
+from balancete.operators.filters import in_partitions, partition_values
 from balancete.operators.joins import upsert
 from balancete.operators.registry import accepted_insurers, active_insurers, rejected_insurers
 from balancete.schemas import (
@@ -80,22 +81,22 @@ def top_up_statements(warehouse: Warehouse, records: DataFrame, is_replay: bool
     Those rows are looked up in `LOADED_KEYS`, which `index_loaded_rows` starts and this keeps
     current, so the ledger isn't read. Only the replay of a stopped attempt goes by the ledger.
     """
-    buckets = _with_file_bucket(records).select("file_bucket").distinct().collect()
-    known = warehouse.read(LOADED_KEYS).where(F.col("file_bucket").isin([b for (b,) in buckets]))
     if is_replay:
         finish_statements(warehouse, records)
         loaded = warehouse.read(TRACED_LEDGER).where(_within_file_range(records))
         loaded = loaded.join(records.select(*RECORD_ID), list(RECORD_ID), "left_semi")
-    else:
-        loaded = _place(warehouse, records, known)
-    warehouse.append(LOADED_KEYS, _with_file_bucket(loaded))
+        warehouse.append(LOADED_KEYS, _with_file_bucket(loaded))
+        return
+    buckets = partition_values(_with_file_bucket(records), "file_bucket")
+    known = in_partitions(warehouse.read(LOADED_KEYS), "file_bucket", buckets)
+    accepted, refused = statements.split_statements(records, _active_insurers(warehouse), known)
+    keys = _with_file_bucket(accepted)
+    warehouse.append_each((TRACED_LEDGER, accepted), (QUARANTINE, refused), (LOADED_KEYS, keys))
 
 
-def _place(warehouse: Warehouse, records: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _place(warehouse: Warehouse, records: DataFrame, stored: DataFrame | None) -> None:
     accepted, refused = statements.split_statements(records, _active_insurers(warehouse), stored)
-    warehouse.append(TRACED_LEDGER, accepted)
-    warehouse.append(QUARANTINE, refused)
-    return accepted
+    warehouse.append_each((TRACED_LEDGER, accepted), (QUARANTINE, refused))
 
 
 def _with_file_bucket(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from balancete.operators.joins import lookup_join, mark_possible_matches
 from balancete.operators.registry import accepted_insurers, merge_registries, rejected_insurers
 from balancete.operators.statements import invalid_statements
 from balancete.schemas import (
-    ACCOUNT_ID,
     BALANCES,
     FILING_ID,
     MEDICAL_CLAIMS,
@@ -51,7 +50,7 @@ def merge_restatements(warehouse: Warehouse, records: DataFrame, registry: DataF
 
     Stored and delivered records compete on equal terms, so an older one never replaces a newer
     one, and neither the order of deliveries nor repeating one matters. Only the shards of the
-    delivered filings are read and rewritten, and only their delivered accounts compete.
+    delivered filings are read and rewritten, and only those filings' accounts compete.
     """
     warehouse.create(BALANCES)
     shard = F.concat_ws("_", "quarter_start", F.pmod(F.hash("reg_ans"), F.lit(SHARDS_PER_QUARTER)))
@@ -59,7 +58,7 @@ def merge_restatements(warehouse: Warehouse, records: DataFrame, registry: DataF
     delivered = materialize(delivered.select(*BALANCES.columns), "delivered")
 
     stored = in_partitions(warehouse.read(BALANCES), "shard", partition_values(delivered, "shard"))
-    stored = mark_possible_matches(stored, delivered, ACCOUNT_ID)
+    stored = mark_possible_matches(stored, delivered, FILING_ID)
     contested = delivered.unionByName(stored.where("may_match").drop("may_match"))
     untouched = stored.where("NOT may_match").drop("may_match")
     warehouse.replace_partitions(BALANCES, latest_per_account(contested).unionByName(untouched))

@@ -86,7 +86,8 @@ def mark_possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str])
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {n}) & 63))" for n in (40, 46, 52))
     words = (
         others.withColumn("key_hash", hashed)
-        .groupBy(word_no.alias("word_no"))
+        .withColumn("word_no", word_no)
+        .groupBy("word_no")
         .agg(F.expr(f"bit_or({bits}) AS word"))
     )
     return (
@@ -96,6 +97,11 @@ def mark_possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str])
     )
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep the rows that `mark_possible_matches` marks."""
+    return mark_possible_matches(rows, others, on).where("may_match").drop("may_match")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each changed row replace the stored one with its unique key, or add it.
 

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WRITERS_PER_VALUE = 4
-
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash small rows that cause much work over many tasks; Spark sizes tasks only by bytes."""
@@ -13,11 +11,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, n_shuffle_partitions), *keys)
 
 
-def gather_for_writing(rows: DataFrame, partition: str) -> DataFrame:
+def gather_for_writing(rows: DataFrame, partition: str, n_writers: int = 4) -> DataFrame:
     """Arrange rows so that a partitioned write gives few, well-sized files.
 
-    A rare value goes to a handful of tasks instead of leaving a tiny file in each. A common one
-    doesn't stay in that handful: a rebalance splits whatever exceeds Spark's advisory size.
+    A rare value goes to ``n_writers`` tasks instead of leaving a tiny file in each. A common one
+    doesn't stay in those few: a rebalance splits whatever exceeds Spark's advisory size.
     """
-    numbered = rows.withColumn("writer_no", F.spark_partition_id() % _WRITERS_PER_VALUE)
+    numbered = rows.withColumn("writer_no", F.spark_partition_id() % n_writers)
     return numbered.hint("rebalance", partition, "writer_no").drop("writer_no")

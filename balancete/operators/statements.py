@@ -12,12 +12,12 @@ from balancete.functions.dates import parse_date
 from balancete.functions.numbers import parse_amount, parse_key
 from balancete.functions.text import clean_text
 from balancete.operators.aggregates import first_per_group
-from balancete.operators.filters import where_parsed
+from balancete.operators.filters import drop_missing, where_parsed
 from balancete.operators.joins import (
     fits_broadcast,
     insurer_keys,
     lookup_join,
-    mark_possible_matches,
+    possible_matches,
     salted_join,
 )
 from balancete.schemas import LEDGER_VALUES, MAX_TEXT_LENGTH, RECORD_ID
@@ -94,7 +94,12 @@ def valid_statements(
 
 def accepted_statements(records: DataFrame, registry: DataFrame | None) -> DataFrame:
     """Give the ledger rows of a delivery: the first of each set of valid duplicates."""
-    return _first_copies(check_statements(records, registry)).drop("n_copies")
+    return (
+        valid_statements(records, registry)
+        .groupBy(*DUPLICATE_KEY)
+        .agg(F.min("record_no").alias("record_no"))
+        .select(*RECORD_ID, *LEDGER_VALUES)
+    )
 
 
 def invalid_statements(records: DataFrame, registry: DataFrame) -> DataFrame:
@@ -103,45 +108,56 @@ def invalid_statements(records: DataFrame, registry: DataFrame) -> DataFrame:
     return where_parsed(checked, F.col("reason").isNotNull()).select("delivered.*", "reason")
 
 
+def sort_out(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Give each set of valid copies as its typed values, and each invalid record as its text."""
+    is_valid = F.col("reason").isNull()
+    values = [F.when(is_valid, F.col(name)).alias(name) for name in LEDGER_VALUES]
+    text = F.when(~is_valid, F.col("delivered")).alias("delivered")
+    return (
+        _check_keeping_text(records, registry)
+        .groupBy("source_file", *values, "reason", text)
+        .agg(F.min("record_no").alias("record_no"), F.count("*").alias("n_copies"))
+    )
+
+
 def split_statements(
     records: DataFrame, registry: DataFrame, stored: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Give a delivery's ledger rows, and all its other records as delivered with their ``reason``.
 
-    A record that equals one of the ``stored`` rows is a duplicate too. Only typed values are
-    shuffled to find duplicates, and they are stored for both results. The refused records' text is
-    then picked out of a second scan, so it never moves along with the rest of the delivery.
+    A record that equals one of the ``stored`` rows is a duplicate too. The delivery is shuffled
+    once, by `sort_out`, where copies are merely counted; their text is fetched afterwards.
     """
-    checked = _check_keeping_text(records, registry)
-    firsts = materialize(_first_copies(checked), "accepted")
-    repeated = firsts.where("n_copies > 1")
-    held = firsts.limit(0) if stored is None else possible_duplicates(stored, firsts)
+    sorted_out, is_valid = materialize(sort_out(records, registry), "checked"), F.isnull("reason")
+    firsts = sorted_out.where(is_valid)
+    held = firsts.limit(0)
     if stored is not None:
-        firsts, repeated = (without_duplicates_of(rows, held) for rows in (firsts, repeated))
+        held = possible_duplicates(stored, firsts)
+        firsts = without_duplicates_of(firsts, held)
 
-    # For each repeated key, the record that loads; none does if the key is stored already.
-    contested = repeated.select(_key(), F.col("record_no").alias("loads"))
-    contested = contested.union(held.select(_key(), F.lit(None))).withColumn("found", F.lit(True))
-    suspects = checked.select("delivered", "reason", "record_no", _key())
-    if fits_broadcast(contested):
-        suspects = suspects.join(F.broadcast(contested), "key", "left")
-    else:
-        marked = mark_possible_matches(suspects, contested, ["key"])
-        suspects = where_parsed(marked, F.col("reason").isNotNull() | F.col("may_match"))
-        suspects = salted_join(materialize(suspects, "suspects"), contested, ["key"], "left")
-    duplicate = F.expr("CASE WHEN found AND record_no IS DISTINCT FROM loads THEN 'duplicate' END")
-    refused = suspects.select("delivered", F.coalesce("reason", duplicate).alias("reason"))
-    refused = where_parsed(refused, F.col("reason").isNotNull())
-    return firsts.drop("n_copies"), refused.select("delivered.*", "reason")
+    repeated = firsts.where("n_copies > 1").select(_key(), F.col("record_no").alias("loads"))
+    contested = materialize(repeated.union(held.select(_key(), F.lit(None))), "repeated")
+    invalid = sorted_out.where(~is_valid).select("delivered.*", "reason")
+    return firsts.select(*RECORD_ID, *LEDGER_VALUES), invalid.union(_duplicates(records, contested))
 
 
-def _first_copies(checked: DataFrame) -> DataFrame:
-    return (
-        where_parsed(checked, F.col("reason").isNull())
-        .groupBy(*DUPLICATE_KEY)
-        .agg(F.min("record_no").alias("record_no"), F.count("*").alias("n_copies"))
-        .select(*RECORD_ID, *LEDGER_VALUES, "n_copies")
-    )
+def _duplicates(records: DataFrame, contested: DataFrame) -> DataFrame:
+    """Give the records with a contested ``key``, as delivered, other than the one that ``loads``.
+
+    Only the records of insurers with such a key in that file are typed again.
+    """
+    filers = contested.select("key.source_file", F.col("key.reg_ans").alias("insurer"))
+    keyed = records.withColumn("insurer", parse_key(F.col("reg_ans")))
+    typed = _typed_values() | {"reg_ans": F.col("insurer"), "delivered": F.struct(*records.columns)}
+    nearby = possible_matches(keyed, filers, filers.columns)
+    suspects = drop_missing(nearby.withColumns(typed)).select("delivered", "record_no", _key())
+    if fits_broadcast(contested):
+        copies = suspects.join(F.broadcast(contested), "key")
+    else:
+        suspects = materialize(possible_matches(suspects, contested, ["key"]), "suspects")
+        copies = salted_join(suspects, contested, ["key"])
+    copies = copies.where("record_no IS DISTINCT FROM loads")
+    return copies.select("delivered.*", F.lit("duplicate").alias("reason"))
 
 
 def _check_keeping_text(records: DataFrame, registry: DataFrame) -> DataFrame:
@@ -171,9 +187,8 @@ def possible_duplicates(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
     This spares a large table from being shuffled for the sake of a small batch.
     """
-    marked = mark_possible_matches(stored.select(*DUPLICATE_KEY, "record_no"), rows, DUPLICATE_KEY)
-    firsts = marked.where("may_match").groupBy(*DUPLICATE_KEY).agg(F.min("record_no"))
-    return materialize(firsts.toDF(*DUPLICATE_KEY, "record_no"), "held")
+    alike = possible_matches(stored, rows, DUPLICATE_KEY).groupBy(*DUPLICATE_KEY)
+    return materialize(alike.agg(F.min("record_no").alias("record_no")), "held")
 
 
 def dedupe_first(records: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:

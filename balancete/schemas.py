@@ -17,11 +17,15 @@ MAX_TEXT_LENGTH = 255
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and the one that splits it into folders."""
+    """A table's name, its columns with their SQL types, and the one that splits it into folders.
+
+    A write gives a small partition ``n_writers`` files; one is enough where partitions are many.
+    """
 
     name: str
     columns: dict[str, str]
     partition: str | None = None
+    n_writers: int = 4
 
     @property
     def ddl(self) -> str:
@@ -135,7 +139,12 @@ OVERVIEW = Table(
 FILE_LOG = Table("file_log", _text("source_file", "outcome"))
 SET_ASIDE = Table("set_aside", _ORIGIN | _LEDGER_ROW | _text("reason"))
 HISTORY = Table("history", _LEDGER_ROW | _ORIGIN | _text("ledger_file"), partition="data_ref")
-LOADED_KEYS = Table("loaded_keys", _ORIGIN | _LEDGER_ROW | {"file_bucket": "int"}, "file_bucket")
+LOADED_KEYS = Table(
+    "loaded_keys",
+    _ORIGIN | _LEDGER_ROW | {"file_bucket": "int"},
+    partition="file_bucket",
+    n_writers=1,
+)
 BALANCES = Table(
     "balances",
     _ACCOUNT
@@ -144,6 +153,7 @@ BALANCES = Table(
     | _ORIGIN
     | _text("shard"),
     partition="shard",
+    n_writers=1,
 )
 INSURER_SKETCHES = Table(
     "insurer_sketches",

@@ -9,10 +9,12 @@ writer at a time.
 import re
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,15 @@ class Warehouse:
         self._fit(table, rows).write.insertInto(self._name(table))
         self._refresh(table)
 
+    def append_each(self, *additions: tuple[Table, DataFrame]) -> None:
+        """Append to different tables at the same time; any of them may succeed if another fails."""
+        self.create(*(table for table, _ in additions))
+        inherit = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(len(additions)) as pool:
+            appends = [pool.submit(inherit(self.append), *addition) for addition in additions]
+        for append in appends:
+            append.result()
+
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Append only the rows that aren't stored yet, so that repeating a step adds nothing."""
         if self.exists(table):
@@ -172,7 +183,9 @@ class Warehouse:
             for name, kind in self.spark.table(self._name(table)).dtypes
         ]
         fitted = rows.selectExpr(*columns)
-        return gather_for_writing(fitted, table.partition) if table.partition else fitted
+        if table.partition:
+            return gather_for_writing(fitted, table.partition, table.n_writers)
+        return fitted
 
     def _write_version(self, table: Table, rows: DataFrame) -> str:
         self.create(table)
