@@ -47,9 +47,10 @@ def judge_quality(
     A text is rejected if its Mahalanobis ``distance`` is one that normally distributed features
     would exceed with a probability of ``significance``.
 
-    Texts of a source with fewer than ``min_cohort`` are measured against their whole language, or
-    else the whole corpus. If that is too small as well, they have no distance and are kept.
-    Repeated rows each count, and get the same verdict.
+    Texts with the same features count once in an estimate, so a flood of copies cannot become the
+    norm; repeated rows all stay in the result, with the same verdict. A source with fewer than
+    ``min_cohort`` different ones is measured against its whole language, or else the whole corpus.
+    If that is too small as well, its texts have no distance and are kept.
     """
     return _verdicts(docs, significance, min_cohort).drop(*ROW_KEY)
 
@@ -74,8 +75,9 @@ def _verdicts(docs: DataFrame, significance: float, min_cohort: int) -> DataFram
         .withColumn("vector", F.when(~F.col("base_failed"), vector))
     )
     passed = rows.where("NOT base_failed")
-    choices = store(_narrowest_cohorts(passed, min_cohort), "cohorts")
     members = passed.select(F.explode("cohorts").alias("cohort"), "vector")
+    members = store(members.distinct(), "vectors")
+    choices = store(_narrowest_cohorts(passed, members, min_cohort), "cohorts")
     needed = lookup_join(members, choices.select("cohort"), ["cohort"], "left_semi")
     estimates = fit_mcd(store(needed, "vectors"), [feature.noise for feature in FEATURES])
 
@@ -99,12 +101,12 @@ def _cohorts() -> Column:
     return F.array(source, language, F.lit(_WHOLE_CORPUS)).alias("cohorts")
 
 
-def _narrowest_cohorts(rows: DataFrame, min_cohort: int) -> DataFrame:
-    """Map each source's ``own`` cohort to the first of its cohorts that is large enough."""
-    sources = rows.groupBy("cohorts").count()
+def _narrowest_cohorts(rows: DataFrame, members: DataFrame, min_cohort: int) -> DataFrame:
+    """Map each source's ``own`` cohort to the first of its cohorts that has enough members."""
+    sources = rows.select("cohorts").distinct()
     options = sources.select(
-        F.col("cohorts")[0].alias("own"), F.posexplode("cohorts").alias("level", "cohort"), "count"
+        F.col("cohorts")[0].alias("own"), F.posexplode("cohorts").alias("level", "cohort")
     )
-    large = options.groupBy("cohort").agg(F.sum("count").alias("n")).where(F.col("n") >= min_cohort)
+    large = members.groupBy("cohort").count().where(F.col("count") >= min_cohort)
     narrowest = F.min_by("cohort", "level").alias("cohort")
     return options.join(large, "cohort", "left_semi").groupBy("own").agg(narrowest)

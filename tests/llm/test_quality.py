@@ -75,6 +75,17 @@ def test_each_source_has_its_own_norm_and_odd_rows_a_verdict(spark):
     assert bag(row[:4] for row in found.collect()) == bag(kept)
 
 
+def test_a_flood_of_junk_does_not_become_the_norm(spark):
+    clean = [(i, prose(i, 150), "pt", "news") for i in range(100)]
+    junk = prose(100, 150).replace(" ", " | ")
+    copies = [(i, junk, "pt", "news") for i in range(1000, 1200)]
+    numbered_copies = [(i, f"{junk} {i}", "pt", "news") for i in range(2000, 2200)]
+    whole_source = [(i, junk, "pt", "mirror") for i in range(3000, 3200)]
+    docs = spark.createDataFrame(clean + copies + numbered_copies + whole_source, COLUMNS)
+    kept = quality.judge_quality(docs.coalesce(2)).where("kept").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(100))
+
+
 def test_a_tiny_or_empty_corpus_is_judged_by_the_fixed_rules(spark):
     rows = [(1, prose(1, 50), "pt", "a"), (2, prose(2, 49), "pt", "a")]
     docs = spark.createDataFrame(rows, COLUMNS)
