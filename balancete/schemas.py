@@ -136,6 +136,14 @@ INCIDENTS = Table("incidents", _text("subject", "problem") | {"noticed_at": "tim
 OVERVIEW = Table(
     "overview", {"table_name": "string", "n_rows": "bigint", "examples": "array<string>"}
 )
+FORECAST_ERRORS = Table(
+    "forecast_errors",
+    {"n_insurers": "bigint", "forecast_error": "double", "last_spend_error": "double"},
+)
+PEER_GROUPS = Table(
+    "peer_groups", {"peer_group": "int", "n_insurers": "bigint", "mean_profile": "array<double>"}
+)
+CLASSIFIER_ACCURACY = Table("classifier_accuracy", {"n_records": "bigint", "accuracy": "double"})
 FILE_LOG = Table("file_log", _text("source_file", "outcome"))
 SET_ASIDE = Table("set_aside", _ORIGIN | _LEDGER_ROW | _text("reason"))
 HISTORY = Table("history", _LEDGER_ROW | _ORIGIN | _text("ledger_file"), partition="data_ref")

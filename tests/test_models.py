@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from balancete.models import account_groups, anomalies, forecast, gap_filling, peer_groups
 from balancete.plans import modelling
 from balancete.plans.inputs_sql import CLAIMS, CURRENT_BALANCES
-from balancete.schemas import STATEMENT_LINES, STORED_LEDGER
+from balancete.schemas import (
+    CLASSIFIER_ACCURACY,
+    FORECAST_ERRORS,
+    PEER_GROUPS,
+    STATEMENT_LINES,
+    STORED_LEDGER,
+)
 from balancete.sources.datasets import read_table
 from tests import brute_force
 from tests.builders import entry, frame, ledger, line, statements, stored_rows
@@ -222,3 +228,19 @@ def test_a_sub_account_is_judged_by_its_own_norm_and_a_rare_one_by_its_kin(spark
     surprises = anomalies.line_surprises(frame(spark, balances, BALANCES))
     unusual = surprises.where(F.col("surprise") > anomalies.UNUSUAL)
     assert rows(unusual.select("reg_ans", "cd_conta")) == [(7, "410102")]
+
+
+def test_stored_figures_describe_the_results(spark, sample_dir, warehouse):
+    members = modelling.insurer_peer_groups(spark, sample_dir, warehouse=warehouse).collect()
+    sizes = warehouse.read(PEER_GROUPS).select("peer_group", "n_insurers").collect()
+    assert dict(sizes) == Counter(row.peer_group for row in members)
+
+    predictions = modelling.account_classifier(spark, sample_dir, warehouse=warehouse).collect()
+    right = [row.account_group == row.predicted_group for row in predictions if row.account_group]
+    [accuracy] = warehouse.read(CLASSIFIER_ACCURACY).collect()
+    assert accuracy == (len(right), pytest.approx(sum(right) / len(right)))
+
+    n_forecasts = modelling.spend_forecast(spark, sample_dir, warehouse=warehouse).count()
+    [errors] = warehouse.read(FORECAST_ERRORS).collect()
+    assert 0 < errors.n_insurers <= n_forecasts
+    assert errors.forecast_error < errors.last_spend_error
