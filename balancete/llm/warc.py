@@ -21,7 +21,6 @@ from balancete.sources import filesystem
 
 ARCHIVE_BYTES = 64 << 20
 
-_UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -50,7 +49,8 @@ def write_archives(
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a
     response and the others are revisits of it; the larger URL and then date break a tie. Repeated
     rows all get the same kind of record. A null ``html`` is empty, a null id comes last, and a null
-    id or URL is left out of the record. Records are dated by ``fetched_at``, or else 1970.
+    id or URL is left out of the record. Records are dated by the timestamp ``fetched_at``, which is
+    UTC if it has no zone, or else 1970.
 
     The result has each file's ``location``, ``n_records`` and ``n_bytes``. It is the list to read
     from, as a task that was lost may have left further files in the folder.
@@ -90,11 +90,13 @@ def read_archives(files: DataFrame, *, with_payload: bool = True) -> DataFrame:
 
 
 def _capture(pages: DataFrame) -> Column:
-    is_dated = dict(pages.dtypes).get("fetched_at") == "timestamp"
-    moment = F.coalesce(*["fetched_at"] * is_dated, F.lit(_UNKNOWN_DATE))
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(moment), epoch)
-    date = F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z"))
+    fetched_at, epoch = F.col("fetched_at"), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    in_utc = {
+        "timestamp": F.timestamp_add("SECOND", F.unix_seconds(fetched_at), epoch),
+        "timestamp_ntz": fetched_at,
+    }.get(dict(pages.dtypes).get("fetched_at"), epoch)
+    whole_seconds = F.substring_index(F.coalesce(in_utc, epoch).cast("string"), ".", 1)
+    date = F.concat(F.translate(whole_seconds, " ", "T"), F.lit("Z"))
     return F.struct("page_id", "url", date.alias("date"))
 
 

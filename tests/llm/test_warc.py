@@ -101,3 +101,16 @@ def test_histories_are_ordered_and_a_hot_url_spans_shards(spark):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert archive_round_trip(spark, tmp_path).collect() == []
+
+
+@pytest.mark.parametrize(
+    "moment", ["TIMESTAMP '2025-03-01 09:30:15.5-03:00'", "TIMESTAMP_NTZ '2025-03-01 12:30:15.5'"]
+)
+def test_records_are_dated_in_utc_whatever_the_session_zone(spark, set_conf, tmp_path, moment):
+    set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
+    fetched = spark.range(2).selectExpr(
+        "id AS page_id", "'' AS url", "'' AS html", f"if(id = 1, {moment}, NULL) AS fetched_at"
+    )
+    records = warc.read_archives(warc.write_archives(fetched, str(tmp_path)))
+    dates = records.select("page_id", "date").dropna().collect()
+    assert dict(dates) == {0: "1970-01-01T00:00:00Z", 1: "2025-03-01T12:30:15Z"}
