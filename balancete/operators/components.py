@@ -6,6 +6,7 @@ chain, and no step gathers a node's neighbours in one task.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from balancete.operators.joins import lookup_join
 from balancete.scratch import materialize
 
+# With Spark's usual batch size, a task holds a million links at a time.
+_BATCHES_PER_CONTRACTION = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label nodes with the smallest node that they are connected to, by chains of any length.
@@ -49,19 +53,23 @@ def _is_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reconnect each node's larger neighbours to the smallest node around it."""
-    lowest = edges.groupBy("node").agg(_lowest()).withColumnRenamed("node", "other")
+    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
     moved = lookup_join(edges, lowest, ["other"], "left")
     return moved.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Reconnect each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(_lowest())
+    lowest = _lowest_neighbours(edges)
     start = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
     moved = lookup_join(edges, lowest, ["node"])
     return moved.select(start.alias("node"), F.col("lowest").alias("other")).distinct()
 
 
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("node").agg(_lowest()), "components")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
@@ -71,11 +79,14 @@ def _lowest() -> Column:
 
 
 def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge what one partition's links already connect, which saves passes over the whole graph."""
-    pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+    """Merge what neighbouring links already connect, which saves passes over the whole graph."""
+    pairs = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+    while held := list(islice(pairs, _BATCHES_PER_CONTRACTION)):
+        yield _contract(np.hstack(held))
+
+
+def _contract(pairs: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(pairs, return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
@@ -83,4 +94,4 @@ def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         while (root != root[root]).any():
             root = root[root]
     linked = nodes != nodes[root]
-    yield pa.record_batch({"node": nodes[linked], "other": nodes[root][linked]})
+    return pa.record_batch({"node": nodes[linked], "other": nodes[root][linked]})

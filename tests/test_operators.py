@@ -152,6 +152,14 @@ def test_components_follow_long_chains_hubs_and_loops(spark, many_partitions):
     assert dict(labelled.collect()) == brute_force.components(nodes, pairs)
 
 
+def test_components_join_up_across_the_pieces_of_one_partition(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    labelled = label_components(
+        spark.range(251).toDF("node"), spark.range(250).selectExpr("id AS node", "id + 1 AS other")
+    )
+    assert dict(labelled.collect()) == dict.fromkeys(range(251), 0)
+
+
 def _one_edit_apart(one: str, other: str) -> bool:
     if len(one) == len(other):
         return sum(a != b for a, b in zip(one, other)) == 1
