@@ -72,17 +72,35 @@ def _classify(mentions: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Give the ``rule`` that decides each ``url`` that has one, and whether it ``allows`` it."""
-    rules = rules.dropna(subset=["verdict", "host", "path"]).select(
-        urls.host(F.concat(F.lit("://"), "host")).alias("domain"),
-        F.col("path").alias("prefix"),
-        (F.col("verdict") == "allow").alias("allows"),
-    )
+    """Give the ``rule`` that decides each ``url`` that has one, and whether it ``allows`` it.
+
+    A path is cut at the lengths that its domain's rules have, and each cut is looked up. So a site
+    with very many URLs and very many rules never has the two paired with each other.
+    """
+    rules = store(_distinct_rules(rules), "rules")
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     deepest = rules.agg(F.max(F.regexp_count("domain", F.lit("[.]")))).first()[0] or 0
     depths = f"sequence(1, 1 + least(regexp_count(host, '[.]'), {deepest}))"
     domains = F.expr(f"transform({depths}, depth -> substring_index(host, '.', -depth))")
     candidates = addresses.select("url", "path", F.explode(domains).alias("domain"))
-    fitting = lookup_join(candidates, rules, ["domain"]).where("startswith(path, prefix)")
+    cuts = (
+        lookup_join(candidates, lengths, ["domain"])
+        .withColumn("cut_at", F.explode("lengths"))
+        .where("cut_at <= length(path)")
+        .select("url", "domain", F.left("path", "cut_at").alias("prefix"))
+    )
+    fitting = lookup_join(cuts, rules, ["domain", "prefix"])
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), "allows", rule.alias("rule")))
     return fitting.groupBy("url").agg(best["rule"].alias("rule"), best["allows"].alias("allows"))
+
+
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """Give each ruled ``domain`` and path ``prefix`` once, and whether any rule ``allows`` it."""
+    domain = urls.host(F.concat(F.lit("://"), "host"))
+    return (
+        rules.select("verdict", "host", "path")
+        .dropna()
+        .groupBy(domain.alias("domain"), F.col("path").alias("prefix"))
+        .agg(F.bool_or(F.col("verdict") == "allow").alias("allows"))
+    )

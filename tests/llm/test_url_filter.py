@@ -1,3 +1,4 @@
+import random
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -42,6 +43,29 @@ def test_the_longest_rule_decides_and_odd_urls_are_allowed(spark):
     assert bag(row[1:5] for row in found) == bag(case[1:] for case in cases)
 
 
+def test_many_rules_on_one_site_match_trying_each_rule(spark, no_broadcast):
+    rng = random.Random(1)
+    hosts = ["org", "files.org", "a.files.org", "b.files.org"]
+
+    def place(shortest, longest):
+        steps = rng.choices("abcé\U0001f600", k=rng.randint(shortest, longest))
+        return rng.choices(hosts, [1, 9, 2, 1])[0], "/" + "".join(steps)
+
+    def decide(host, path):
+        fitting = [
+            (len(domain + prefix), verdict == "allow", domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting)[2:] if fitting else (None, "allow")
+
+    rules = [(rng.choice(["allow", "block"]), *place(3, 7)) for _ in range(1500)]
+    places = [place(0, 9) for _ in range(1000)]
+    rows = [(i, f"http://{host}{path}", None) for i, (host, path) in enumerate(places)]
+    found = {row.page_id: (row.rule, row.verdict) for row in judge(spark, rows, rules=rules)}
+    assert found == {i: decide(*address) for i, address in enumerate(places)}
+
+
 def test_blocks_reach_aliases_unless_an_alias_is_allowed(spark, no_broadcast):
     refresh = "<META HTTP-EQUIV=Refresh CONTENT=\"0; URL='../1'\">"
     rows = [
