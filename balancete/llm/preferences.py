@@ -47,24 +47,16 @@ def format_preferences(
     first. A null role or text is empty, and null pair ids form one pair. Rows of any other side
     are ignored. Equal sides give empty completions, and a missing side an empty prompt.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_row), F.lit(0))
-    turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == s, turn))).alias(s) for s in SIDES]
     # Inside a struct a null id equals itself, so the later join needs no second shuffle of turns.
-    parts = (
-        turns.where(F.col("side").isin(*SIDES))
-        .groupBy(F.struct("pair_id").alias("pair"), F.greatest(part, F.lit(0)).alias("part"))
-        .agg(*sides)
-    )
-    shared = F.col("n_prompt_turns")
-    completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
-    return _count_shared_turns(parts).select(
-        "pair.pair_id",
-        "part",
-        shared,
-        _render(F.slice("chosen", 1, shared), template).alias("prompt"),
-        *(_render(rest, template).alias(side) for side, rest in completions.items()),
-        *(_spans(rest, template).alias(f"{side}_spans") for side, rest in completions.items()),
+    pair = F.struct("pair_id").alias("pair")
+    part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0)).alias("part")
+    turn = F.struct("turn", *_without_nulls(F.col("role"), F.col("text")))
+    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == s, turn))).alias(s) for s in SIDES]
+    turns = turns.where(F.col("side").isin(*SIDES))
+    parts = turns.groupBy(pair, part).agg(*sides)
+    continued = turns.where(F.col("turn") >= turns_per_row).select(pair).distinct()
+    return _render_pairs(_count_shared_turns(parts, continued), template).select(
+        "pair.pair_id", "part", "n_prompt_turns", "prompt", *SIDES, *(f"{s}_spans" for s in SIDES)
     )
 
 
@@ -92,20 +84,43 @@ def tokenize_preferences(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return add_columns(pairs, inputs, encode, f"prompt_ids array<int>, {returns}")
 
 
-def _count_shared_turns(parts: DataFrame) -> DataFrame:
-    """Add how many of a part's turns belong to the longest common prefix of its pair."""
+def _without_nulls(role: Column, text: Column) -> list[Column]:
+    return [F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text")]
+
+
+def _n_common_turns() -> Column:
     same = F.zip_with(*SIDES, lambda a, b: a.role.eqNullSafe(b.role) & a.text.eqNullSafe(b.text))
-    n_same = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-    parts = parts.withColumn("n_same", n_same)
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+
+def _count_shared_turns(parts: DataFrame, continued: DataFrame) -> DataFrame:
+    """Add how many of a part's turns belong to the longest common prefix of its pair.
+
+    Only the ``continued`` pairs have earlier parts to ask. If there are none, Spark drops that
+    branch of the plan, and the shuffled turns are read once.
+    """
+    parts = parts.withColumn("n_same", _n_common_turns())
 
     # Only this flag of each part meets the others of its pair; the turns stay where they are.
-    agrees = F.col("n_same") == F.greatest(*map(F.size, SIDES))
+    agrees = (F.col("n_same") == F.greatest(*map(F.size, SIDES))).alias("agrees")
+    flags = parts.select("pair", "part", agrees).join(continued, "pair", "left_semi")
     earlier = Window.partitionBy("pair").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    flags = parts.select("pair", "part", F.bool_and(agrees).over(earlier).alias("in_prefix"))
+    flags = flags.select("pair", "part", F.bool_and("agrees").over(earlier).alias("in_prefix"))
     flagged = parts.join(flags.where("NOT in_prefix"), ["pair", "part"], "left")
     return flagged.withColumn("n_prompt_turns", F.expr("if(in_prefix IS NULL, n_same, 0)"))
 
 
+def _render_pairs(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Render the first ``n_prompt_turns`` once, and what follows them on each side."""
+    shared = F.col("n_prompt_turns")
+    completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
+    return pairs.withColumns(
+        {"prompt": _render(F.slice("chosen", 1, shared), template)}
+        | {side: _render(rest, template) for side, rest in completions.items()}
+        | {f"{side}_spans": _spans(rest, template) for side, rest in completions.items()}
+    )
+
+
 def _header(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.before_role), turn.role, F.lit(template.after_role))
 
