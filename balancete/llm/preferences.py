@@ -60,6 +60,22 @@ def format_preferences(
     )
 
 
+def format_paired_lists(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Render rows whose ``chosen`` and ``rejected`` are lists of ``role`` and ``text``.
+
+    Nothing is shuffled. The lists become the completions, and the prompt, its number of turns and
+    the spans are added as in `format_preferences`, replacing any columns of those names. Every row
+    stays, a repeated one too, and nothing is truncated. A null list, turn, role or text is empty.
+    """
+
+    def filled(turn: Column) -> Column:
+        return F.struct(*_without_nulls(turn.role, turn.text))
+
+    sides = {side: F.coalesce(F.transform(side, filled), F.array()) for side in SIDES}
+    counted = pairs.withColumns(sides).withColumn("n_prompt_turns", _n_common_turns())
+    return _render_pairs(counted, template)
+
+
 def tokenize_preferences(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``prompt_ids``, and each side's ``_ids`` and loss ``_mask``, to formatted pairs.
 

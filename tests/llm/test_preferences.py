@@ -7,7 +7,12 @@ from os.path import commonprefix
 import pyarrow as pa
 import pytest
 
-from balancete.llm.preferences import SIDES, format_preferences, tokenize_preferences
+from balancete.llm.preferences import (
+    SIDES,
+    format_paired_lists,
+    format_preferences,
+    tokenize_preferences,
+)
 from tests.llm.corpus import prose, with_clashing_columns
 
 
@@ -77,5 +82,27 @@ def test_odd_rows(spark):
     }
 
 
+def test_paired_lists_are_formatted_where_they_lie(spark, tokenizer):
+    question, long = ("user", "why?"), ("assistant", prose(1, 20_000))
+    rows = [
+        *[(1, [question, long], [question, ("assistant", "no"), question])] * 2,
+        (2, [question], None),
+        (None, [None, question], [(None, None), question]),
+    ]
+    sides = ", ".join(f"{side} array<struct<role: string, text: string>>" for side in SIDES)
+    pairs = spark.createDataFrame(rows, f"pair_id long, {sides}").coalesce(2)
+    formatted = format_paired_lists(with_clashing_columns(pairs, "prompt", "n_prompt_turns"))
+    assert "Exchange" not in formatted._jdf.queryExecution().executedPlan().toString()
+
+    found = tokenize_preferences(formatted, tokenizer).collect()
+    assert [(row.pair_id, row.prompt, row.chosen, row.rejected) for row in found] == [
+        *[(1, render([question]), render([long]), render([("assistant", "no"), question]))] * 2,
+        (2, "", render([question]), ""),
+        (None, render([("", ""), question]), "", ""),
+    ]
+    assert [found[0].rejected[a:b] for a, b in found[0].rejected_spans] == ["no<|im_end|>"]
+    assert format_paired_lists(pairs.limit(0)).collect() == []
+
+
 def test_empty_table(spark, tokenizer):
     assert tokenize_preferences(format_preferences(turns(spark, [])), tokenizer).collect() == []
