@@ -149,14 +149,14 @@ def _read_files(rows: Iterable[tuple], with_payload: bool) -> Iterator[tuple]:
         file = filesystem.open_file(location)
         with pa.BufferedInputStream(file, filesystem.READ_BYTES) as stream:
             for record in read_records(stream):
-                algorithm, _, stated = record.fields.get("warc-payload-digest", "").partition(":")
-                if record.fields.get("warc-type") == "revisit":
-                    length = record.fields.get(_PAYLOAD_LENGTH.lower())
-                    described = int(length) if length else None, stated or None, None
+                stated = record.stated_digest
+                if record.field("WARC-Type") == "revisit":
+                    length = record.field(_PAYLOAD_LENGTH)
+                    described = int(length) if length else None, stated, None
                 else:
                     payload = record.payload
                     described = len(payload), digest(payload), payload if with_payload else None
-                if algorithm == "sha1" and described[1] != stated:
+                if stated not in (None, described[1]):
                     raise DamagedArchiveError(f"Wrong digest at byte {record.offset} of {location}")
-                fields = (record.fields.get(name.lower()) for name in _FIELDS.values())
+                fields = map(record.field, _FIELDS.values())
                 yield location, record.offset, record.length, *fields, *described

@@ -13,6 +13,7 @@ _FAST_COMPRESSION = 1
 _READ_BYTES = 1 << 14
 _BLANK_LINE = b"\r\n\r\n"
 _CONTROL = re.compile(r"[\x00-\x1f]")
+_HEX_SHA1 = re.compile(r"[0-9A-F]{40}")
 
 
 class Record(NamedTuple):
@@ -29,6 +30,20 @@ class Record(NamedTuple):
         is_http = self.fields.get("content-type", "").startswith("application/http")
         return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
 
+    @property
+    def stated_digest(self) -> str | None:
+        """The header's SHA-1 of the payload, spelled as by `digest`; None if it states no SHA-1."""
+        algorithm, _, value = self.fields.get("warc-payload-digest", "").upper().partition(":")
+        if algorithm not in ("SHA1", "SHA-1"):
+            return None
+        return b32encode(bytes.fromhex(value)).decode() if _HEX_SHA1.fullmatch(value) else value
+
+    def field(self, name: str) -> str | None:
+        """Return a header field, without the angle brackets that version 1.0 puts around a URI."""
+        value = self.fields.get(name.lower())
+        is_bracketed = value and value.startswith("<") and value.endswith(">")
+        return value[1:-1] if is_bracketed and name.lower().endswith("target-uri") else value
+
 
 class DamagedArchiveError(ValueError):
     """An archive is cut short, or holds something that is no WARC record."""

@@ -9,6 +9,7 @@ from hashlib import sha1
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from balancete.llm import capture_index, warc
@@ -34,6 +35,27 @@ def test_damage_is_noticed():
             list(read_records(io.BytesIO(damaged)))
 
 
+def test_other_spellings_of_digests_and_addresses_are_read(spark, tmp_path):
+    def read(name, kinds, digests):
+        headers = [
+            {"WARC-Type": kind, "WARC-Target-URI": "<http://a.org/>", "WARC-Payload-Digest": stated}
+            for kind in kinds
+            for stated in digests
+        ]
+        (tmp_path / name).write_bytes(b"".join(format_record(each, b"page") for each in headers))
+        files = spark.range(1).select(F.lit((tmp_path / name).as_uri()).alias("location"))
+        return warc.read_archives(files).select("url", "payload_digest").collect()
+
+    in_hex, in_base32 = sha1(b"page").hexdigest(), b32encode(sha1(b"page").digest()).decode()
+    spellings = [f"sha1:{in_hex}", f"SHA-1:{in_hex.upper()}", f"sha1:{in_base32.lower()}"]
+    expected = [("http://a.org/", in_base32)]
+    assert read("sound.warc.gz", ["response", "revisit"], spellings) == expected * 6
+    assert read("unchecked.warc.gz", ["response"], [None, f"sha256:{'0' * 64}"]) == expected * 2
+    # This digest is made wrong on purpose for the test.
+    with pytest.raises(PythonException, match="Wrong digest"):
+        read("spoilt.warc.gz", ["response"], [f"SHA1:{'0' * 40}"])
+
+
 def test_odd_pages_and_a_flood_of_copies_make_the_round_trip(spark, tmp_path, no_broadcast):
     # Each case ends with the id of the page that it is a revisit of.
     cases = [
