@@ -197,3 +197,11 @@ def test_similar_sets_finds_every_pair(spark, threshold):
     listed = frame(spark, enumerate(map(sorted, sets)), "node bigint, tokens array<string>")
     found = similar_sets(listed, threshold).collect()
     assert_same_rows([(*sorted(row[:2]), row.similarity) for row in found], expected)
+
+
+def test_only_rows_with_a_repeated_key_are_suspects(spark):
+    key = F.expr("CASE WHEN id < 10 THEN id % 5 WHEN id >= 12 THEN id END")
+    keyed = spark.range(5000, numPartitions=4).withColumn("key", key)
+    lone, suspects = joins.RepeatedKeys(keyed, ["key"]).split(keyed)
+    assert rows(suspects.select("id")) == [(number,) for number in range(12)]
+    assert lone.count() == 4988
