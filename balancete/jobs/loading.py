@@ -8,6 +8,7 @@ from balancete.operators.aggregates import union_batches
 from balancete.operators.columns import repair_amounts
 from balancete.operators.filters import in_partitions, partition_values
 from balancete.operators.joins import upsert
+from balancete.operators.partitioning import is_gathered
 from balancete.operators.registry import accepted_insurers, active_insurers, rejected_insurers
 from balancete.schemas import (
     LOADED_KEYS,
@@ -87,11 +88,13 @@ def top_up_statements(warehouse: Warehouse, records: DataFrame, is_replay: bool
         loaded = loaded.join(records.select(*RECORD_ID), list(RECORD_ID), "left_semi")
         warehouse.append(LOADED_KEYS, _with_file_bucket(loaded))
         return
-    buckets = partition_values(_with_file_bucket(records), "file_bucket")
+    bucketed = _with_file_bucket(records)
+    buckets = partition_values(bucketed, "file_bucket")
     known = in_partitions(warehouse.read(LOADED_KEYS), "file_bucket", buckets)
     accepted, refused = statements.split_statements(records, _active_insurers(warehouse), known)
     keys = _with_file_bucket(accepted)
-    warehouse.append_each((TRACED_LEDGER, accepted), (QUARANTINE, refused), (LOADED_KEYS, keys))
+    index = LOADED_KEYS.as_arranged() if is_gathered(bucketed, "file_bucket") else LOADED_KEYS
+    warehouse.append_each((TRACED_LEDGER, accepted), (QUARANTINE, refused), (index, keys))
 
 
 def _place(warehouse: Warehouse, records: DataFrame, stored: DataFrame | None) -> None:

@@ -19,3 +19,11 @@ def gather_for_writing(rows: DataFrame, partition: str, n_writers: int = 4) -> D
     """
     numbered = rows.withColumn("writer_no", F.spark_partition_id() % n_writers)
     return numbered.hint("rebalance", partition, "writer_no").drop("writer_no")
+
+
+def is_gathered(rows: DataFrame, partition: str, n_writers: int = 4) -> bool:
+    """Measure whether a partitioned write gives few files even without `gather_for_writing`."""
+    files = rows.select(F.spark_partition_id().alias("task_no"), partition).distinct()
+    counts = F.count("*"), F.count_distinct("task_no"), F.count_distinct(partition)
+    n_files, n_tasks, n_values = files.agg(*counts).first()
+    return n_files <= n_writers * (n_tasks + n_values)

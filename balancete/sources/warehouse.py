@@ -183,7 +183,7 @@ class Warehouse:
             for name, kind in self.spark.table(self._name(table)).dtypes
         ]
         fitted = rows.selectExpr(*columns)
-        if table.partition:
+        if table.partition and table.n_writers:
             return gather_for_writing(fitted, table.partition, table.n_writers)
         return fitted
 
