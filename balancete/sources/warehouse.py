@@ -18,11 +18,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.operators.filters import in_partitions
 from balancete.operators.partitioning import gather_for_writing
 from balancete.schemas import Table
 from balancete.scratch import scratch_folder
 from balancete.sources import filesystem
 from balancete.sources.datasets import MissingTableError
+from balancete.sources.scans import in_small_splits
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -72,6 +74,12 @@ class Warehouse:
         self.require(table)
         return self.spark.table(self._name(table))
 
+    def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
+        """Scan some partitions of a table, in tasks small enough to sort or combine their rows."""
+        self.require(table)
+        rows = in_small_splits(self.spark, lambda session: session.table(self._name(table)))
+        return in_partitions(rows, table.partition, values)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if absent. Earlier files stay as they are."""
         self.create(table)
@@ -111,7 +119,7 @@ class Warehouse:
         """Make ``rows`` the whole content of the table."""
         folder = self._write_version(table, rows)
         if table.partition:
-            self._switch_partitions(table, folder, self._partitions(table))
+            self._switch_partitions(table, folder, self.partitions(table))
         else:
             self._alter(table, "SET LOCATION :folder", folder=folder)
         self._refresh(table)
@@ -128,9 +136,14 @@ class Warehouse:
         self._switch_partitions(table, folder, cleared)
         self._refresh(table)
 
+    def partitions(self, table: Table) -> set[str]:
+        """Give the values that a table is split by, as text and without reading rows."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
+        return _partition_values(table, (row.partition for row in listed))
+
     def dates(self, table: Table) -> list[date]:
         """List the dates that a table is split by, from the catalog and without reading rows."""
-        return sorted(map(date.fromisoformat, self._partitions(table) - {_NULL_PARTITION}))
+        return sorted(map(date.fromisoformat, self.partitions(table) - {_NULL_PARTITION}))
 
     def superseded_files(self) -> DataFrame:
         """List the files in the database's folder that no table reads any rows from.
@@ -193,12 +206,8 @@ class Warehouse:
         self._fit(table, rows).write.parquet(folder, partitionBy=table.partition)
         return folder
 
-    def _partitions(self, table: Table) -> set[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
-        return _partition_values(table, (row.partition for row in listed))
-
     def _switch_partitions(self, table: Table, folder: str, cleared: set[str]) -> None:
-        stored = self._partitions(table)
+        stored = self.partitions(table)
         written = _partition_values(table, filesystem.child_names(self.spark, folder))
 
         # Partitions created later must not land on the files of one that is dropped here.

@@ -39,10 +39,20 @@ def start_stream(
         is_first_attempt = filesystem.claim(spark, f"{progress.folder}/attempts/{batch_id}")
         write_batch(batch, not is_first_attempt)
 
+    return start_numbered_stream(rows, write, progress, output_mode)
+
+
+def start_numbered_stream(
+    rows: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    progress: Progress,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Call ``write_batch`` with each batch and its number from 0, which a repeated batch keeps."""
     periodic = {"processingTime": f"{progress.interval} seconds"}
     trigger = periodic if progress.interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(write)
+        rows.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
         .trigger(**trigger)
         .start(checkpointLocation=progress.folder)

@@ -1,7 +1,8 @@
-"""Streams that keep aggregates in Spark's state store and publish them after each batch.
+"""Streams that keep aggregates current and publish them after each batch.
 
-They set no watermark, because a late record still counts. Their state has one entry per day,
-insurer or account. Publishing replaces rows instead of adding to them, so a batch may be repeated.
+They set no watermark, because a late record still counts. Totals per day or insurer are kept in
+Spark's state store; accounts are too many for it, so their records are kept in a table. Writes
+replace rows instead of adding to them, so a batch may be repeated.
 """
 
 from datetime import date
@@ -14,18 +15,20 @@ from balancete.analytics.deliveries import daily_intake
 from balancete.analytics.rankings import BOTH_PERIODS, rank_periods, rows_per_period
 from balancete.operators.aggregates import sum_by
 from balancete.operators.balances import FILING_ORDER, account_records
-from balancete.operators.filters import in_partitions, partition_values
-from balancete.operators.joins import keep_active, upsert
+from balancete.operators.filters import in_partitions
+from balancete.operators.joins import RepeatedKeys, keep_active, possible_matches, upsert
 from balancete.schemas import (
     ACCOUNT_ID,
     DAILY_INTAKE,
+    FILED_CLOSINGS,
+    FILING_ID,
     MEDICAL_CLAIMS,
     RESTATED_ACCOUNTS,
     TOP_SPENDERS,
 )
 from balancete.scratch import cached
 from balancete.sources.warehouse import Warehouse
-from balancete.streaming.batches import Progress, start_stream
+from balancete.streaming.batches import Progress, start_numbered_stream, start_stream
 
 
 def monitor_intake(warehouse: Warehouse, records: DataFrame, progress: Progress) -> StreamingQuery:
@@ -65,28 +68,50 @@ def track_restatements(
 ) -> StreamingQuery:
     """Keep a list of the accounts whose latest closing balance differs from the one first filed.
 
-    An account that is corrected back to its first value leaves the list again.
+    An account that is corrected back to its first value leaves the list again. A batch reads the
+    earlier records of its own quarters only, and groups only accounts that may have several.
     """
-    warehouse.create(RESTATED_ACCOUNTS)
-    filed = F.struct(*FILING_ORDER, "vl_saldo_final")
-    accounts = (
-        account_records(records, registry=None)
-        .groupBy(*ACCOUNT_ID)
-        .agg(
-            F.min(filed)["vl_saldo_final"].alias("first_closing"),
-            F.max(filed)["vl_saldo_final"].alias("latest_closing"),
-            F.max(filed)["received_at"].alias("latest_at"),
-            F.count("*").alias("n_records"),
-        )
-    )
+    warehouse.create(RESTATED_ACCOUNTS, FILED_CLOSINGS)
+
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        quarters, new, earlier = _store_closings(warehouse, batch, batch_no)
+        nearby = possible_matches(earlier, new, FILING_ID)
+        _, suspects = RepeatedKeys(new.union(nearby), ACCOUNT_ID).split(new.union(earlier))
+        listed = in_partitions(warehouse.read(RESTATED_ACCOUNTS), "quarter_start", quarters)
+        merged = upsert(listed, _first_and_latest(suspects), ACCOUNT_ID)
+        restated = merged.where(F.col("first_closing") != F.col("latest_closing"))
+        rows = keep_active(restated, registry)
+        warehouse.replace_partitions(RESTATED_ACCOUNTS, rows, clear=quarters)
 
-    def publish(updated: DataFrame, _is_replay: bool) -> None:
-        with cached(updated):
-            quarters = partition_values(updated, "quarter_start")
-            listed = in_partitions(warehouse.read(RESTATED_ACCOUNTS), "quarter_start", quarters)
-            merged = upsert(listed, updated, ACCOUNT_ID)
-            restated = merged.where(F.col("first_closing") != F.col("latest_closing"))
-            rows = keep_active(restated, registry)
-            warehouse.replace_partitions(RESTATED_ACCOUNTS, rows, clear=quarters)
+    filed = account_records(records, registry=None)
+    closings = filed.select(*ACCOUNT_ID, *FILING_ORDER, "vl_saldo_final")
+    return start_numbered_stream(closings, publish, progress)
 
-    return start_stream(accounts, publish, progress, "update")
+
+def _store_closings(
+    warehouse: Warehouse, batch: DataFrame, batch_no: int
+) -> tuple[list[date], DataFrame, DataFrame]:
+    """Store a batch, and give its quarters, its rows, and the earlier rows of those quarters.
+
+    The first batch also clears what another stream has left.
+    """
+    part = F.concat_ws("_", "quarter_start", F.lit(batch_no))
+    replace = warehouse.replace_partitions if batch_no else warehouse.replace
+    replace(FILED_CLOSINGS, batch.withColumn(FILED_CLOSINGS.partition, part))
+
+    quarter_of = {name: name.partition("_")[0] for name in warehouse.partitions(FILED_CLOSINGS)}
+    own = {name for name in quarter_of if name.endswith(f"_{batch_no}")}
+    quarters = {quarter_of[name] for name in own}
+    others = {name for name, quarter in quarter_of.items() if quarter in quarters} - own
+    new, earlier = (warehouse.read_partitions(FILED_CLOSINGS, names) for names in (own, others))
+    return list(map(date.fromisoformat, quarters)), new, earlier
+
+
+def _first_and_latest(closings: DataFrame) -> DataFrame:
+    filed = F.struct(*FILING_ORDER, "vl_saldo_final")
+    return closings.groupBy(*ACCOUNT_ID).agg(
+        F.min(filed)["vl_saldo_final"].alias("first_closing"),
+        F.max(filed)["vl_saldo_final"].alias("latest_closing"),
+        F.max(filed)["received_at"].alias("latest_at"),
+        F.count("*").alias("n_records"),
+    )

@@ -156,3 +156,22 @@ def test_an_account_corrected_back_leaves_the_restated_list(spark, registered, p
     assert after("20", month=2) == []
     assert after("10", month=1) == [(10, 20)]
     assert after("10", month=3) == []
+
+
+def test_restatements_survive_a_stop_without_state_on_the_executors(
+    spark, registered, progress, deliver
+):
+    def track(arrivals, saved=progress):
+        stream = monitors.track_restatements(registered, arrivals, saved, registered.read(REGISTRY))
+        stream.awaitTermination()
+        assert not stream.lastProgress["stateOperators"]
+        listed = registered.read(RESTATED_ACCOUNTS)
+        return rows(listed.select("first_closing", "latest_closing", "n_records"))
+
+    records = statements(spark, line(), line(account="42"), line(closing="11"), line(closing="12"))
+    assert track(deliver(records.where("record_no < 2"))) == []
+    both = deliver(records.where("record_no >= 2"))
+    with stopping_at(registered, "replace_partitions", RESTATED_ACCOUNTS):
+        track(both)
+    assert track(both) == [(10, 12, 3)]
+    assert track(both, Progress(f"{progress.folder}-anew")) == [(10, 12, 3)]
