@@ -17,10 +17,12 @@ from balancete.operators.balances import (
     left_out_records,
 )
 from balancete.operators.filters import in_partitions, partition_values
-from balancete.operators.joins import lookup_join, mark_possible_matches
+from balancete.operators.joins import RepeatedKeys, lookup_join, possible_matches
+from balancete.operators.partitioning import gather_for_writing
 from balancete.operators.registry import accepted_insurers, merge_registries, rejected_insurers
 from balancete.operators.statements import invalid_statements
 from balancete.schemas import (
+    ACCOUNT_ID,
     BALANCES,
     FILING_ID,
     MEDICAL_CLAIMS,
@@ -50,18 +52,21 @@ def merge_restatements(warehouse: Warehouse, records: DataFrame, registry: DataF
 
     Stored and delivered records compete on equal terms, so an older one never replaces a newer
     one, and neither the order of deliveries nor repeating one matters. Only the shards of the
-    delivered filings are read and rewritten, and only those filings' accounts compete.
+    delivered filings are read and rewritten. Only accounts that may have several records compete,
+    and the other stored rows are copied without a shuffle.
     """
     warehouse.create(BALANCES)
     shard = F.concat_ws("_", "quarter_start", F.pmod(F.hash("reg_ans"), F.lit(SHARDS_PER_QUARTER)))
     delivered = account_records(records, registry).withColumn("shard", shard)
     delivered = materialize(delivered.select(*BALANCES.columns), "delivered")
 
-    stored = in_partitions(warehouse.read(BALANCES), "shard", partition_values(delivered, "shard"))
-    stored = mark_possible_matches(stored, delivered, FILING_ID)
-    contested = delivered.unionByName(stored.where("may_match").drop("may_match"))
-    untouched = stored.where("NOT may_match").drop("may_match")
-    warehouse.replace_partitions(BALANCES, latest_per_account(contested).unionByName(untouched))
+    stored = warehouse.read_partitions(BALANCES, partition_values(delivered, "shard"))
+    nearby = possible_matches(stored, delivered, FILING_ID)
+    repeated = RepeatedKeys(delivered.unionByName(nearby), ACCOUNT_ID)
+    (added, challengers), (untouched, challenged) = map(repeated.split, (delivered, stored))
+    winners = latest_per_account(challengers.unionByName(challenged))
+    changed = gather_for_writing(added.unionByName(winners), "shard", BALANCES.n_writers)
+    warehouse.replace_partitions(BALANCES.as_arranged(), changed.unionByName(untouched))
 
 
 def replace_filings(warehouse: Warehouse, rows: DataFrame) -> None:

@@ -111,6 +111,19 @@ def test_a_small_correction_leaves_other_shards_unread_and_in_place(spark, wareh
     assert rows(warehouse.read(BALANCES).groupBy("vl_saldo_final").count()) == [(10, 199), (11, 1)]
 
 
+def test_uncontested_balances_are_not_shuffled_together_with_a_correction(spark, warehouse):
+    insurers = registry(spark, {1: "ALFA"})
+    filed = statements(spark, line(), line(account="42"), line(account="43"))
+    refreshing.merge_restatements(warehouse, filed, insurers)
+    correction = statements(spark, line(closing="11", received=LATER), line(account="44"))
+    refreshing.merge_restatements(warehouse, correction, insurers)
+
+    balances = warehouse.read(BALANCES)
+    by_file = balances.groupBy("_metadata.file_path").agg({"cd_conta": "collect_list"})
+    assert sorted(sorted(codes) for _, codes in by_file.collect()) == [["41", "44"], ["42", "43"]]
+    assert rows(balances.where("vl_saldo_final = 11").select("cd_conta")) == [("41",)]
+
+
 def test_a_refresh_accounts_for_every_record_with_or_without_a_code(spark, warehouse):
     def early(key, closing, account, **details):
         return line(key, closing, account=account, file="early", **details)
