@@ -161,7 +161,7 @@ def admit_late_insurers(warehouse: Warehouse, registry_records: DataFrame) -> Da
 
 def _quarantined(warehouse: Warehouse, reason: str) -> DataFrame:
     warehouse.require(TRACED_LEDGER, QUARANTINE)
-    return warehouse.read(QUARANTINE).where(F.col("reason") == reason)
+    return warehouse.read_partitions(QUARANTINE, [reason])
 
 
 def _load_again(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -172,7 +172,7 @@ def _load_again(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, Da
     warehouse.settle(TRACED_LEDGER)
     passing = statements.accepted_statements(records, _active_insurers(warehouse))
     passing = materialize(passing, "passing")
-    held = statements.possible_duplicates(warehouse.read(TRACED_LEDGER), passing)
+    held = statements.possible_duplicates(warehouse.read_in_splits(TRACED_LEDGER), passing)
     added = materialize(statements.without_duplicates_of(passing, held), "added")
     warehouse.append(TRACED_LEDGER, added)
     return added, union_batches(rows.select(*RECORD_ID) for rows in (held, added))

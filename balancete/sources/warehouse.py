@@ -24,7 +24,7 @@ from balancete.schemas import Table
 from balancete.scratch import scratch_folder
 from balancete.sources import filesystem
 from balancete.sources.datasets import MissingTableError
-from balancete.sources.scans import in_small_splits
+from balancete.sources.scans import in_small_shuffles, in_small_splits
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -74,11 +74,14 @@ class Warehouse:
         self.require(table)
         return self.spark.table(self._name(table))
 
-    def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
-        """Scan some partitions of a table, in tasks small enough to sort or combine their rows."""
+    def read_in_splits(self, table: Table) -> DataFrame:
+        """Scan a table in tasks small enough to sort or combine their rows."""
         self.require(table)
-        rows = in_small_splits(self.spark, lambda session: session.table(self._name(table)))
-        return in_partitions(rows, table.partition, values)
+        return in_small_splits(self.spark, lambda session: session.table(self._name(table)))
+
+    def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
+        """Scan some partitions of a table; see `read_in_splits`."""
+        return in_partitions(self.read_in_splits(table), table.partition, values)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if absent. Earlier files stay as they are."""
@@ -197,8 +200,8 @@ class Warehouse:
         ]
         fitted = rows.selectExpr(*columns)
         if table.partition and table.n_writers:
-            return gather_for_writing(fitted, table.partition, table.n_writers)
-        return fitted
+            fitted = gather_for_writing(fitted, table.partition, table.n_writers)
+        return in_small_shuffles(fitted)
 
     def _write_version(self, table: Table, rows: DataFrame) -> str:
         self.create(table)
