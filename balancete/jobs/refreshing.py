@@ -16,7 +16,7 @@ from balancete.operators.balances import (
     latest_per_account,
     left_out_records,
 )
-from balancete.operators.filters import in_partitions, partition_values
+from balancete.operators.filters import partition_values
 from balancete.operators.joins import RepeatedKeys, lookup_join, possible_matches
 from balancete.operators.partitioning import gather_for_writing
 from balancete.operators.registry import accepted_insurers, merge_registries, rejected_insurers
@@ -74,7 +74,7 @@ def replace_filings(warehouse: Warehouse, rows: DataFrame) -> None:
     warehouse.create(TRACED_LEDGER)
     rows = materialize(rows, "filings")
     days = in_same_quarters(warehouse.dates(TRACED_LEDGER), partition_values(rows, "quarter_start"))
-    stored = in_partitions(warehouse.read(TRACED_LEDGER), "data_ref", days)
+    stored = warehouse.read_partitions(TRACED_LEDGER, days)
     stored = stored.withColumn("quarter_start", quarter_start(F.col("data_ref")))
     filings = materialize(rows.select(*FILING_ID).distinct(), "filings")
     kept = lookup_join(stored, filings, FILING_ID, "left_anti")

@@ -104,3 +104,9 @@ def test_late_insurers_are_admitted_in_small_tasks(spark, delivery_dir):
     with shuffles_split("key_hash", "reg_ans", "record_no", "data_ref"):
         result = loading.admit_late_insurers(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.ADMIT_LATE_INSURERS)
+
+
+def test_a_refresh_picks_current_balances_in_small_tasks(spark, delivery_dir):
+    with shuffles_split("reg_ans", "data_ref"):
+        result = maintenance.yearly_refresh(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, maintenance_sql.YEARLY_REFRESH)
