@@ -110,3 +110,9 @@ def test_a_refresh_picks_current_balances_in_small_tasks(spark, delivery_dir):
     with shuffles_split("reg_ans", "data_ref"):
         result = maintenance.yearly_refresh(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, maintenance_sql.YEARLY_REFRESH)
+
+
+def test_rejects_are_quarantined_in_small_tasks(spark, delivery_dir):
+    with shuffles_split("key_hash", "reason"):
+        result = loading.quarantine_rejects(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.QUARANTINE_REJECTS)
