@@ -23,6 +23,7 @@ from balancete.schemas import (
     REGISTRY_LINES,
     STATEMENT_LINES,
 )
+from balancete.scratch import materialize
 from balancete.sources.datasets import read_table, read_tables
 from balancete.sources.warehouse import Warehouse
 
@@ -42,7 +43,7 @@ def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the new delivery to the stored ledger, and total the table per statement date."""
     warehouse = working_copy(spark, data_dir, LEDGER)
     warehouse.append(LEDGER, accepted_statements(*delivery(spark, data_dir)))
-    return control_totals(warehouse.read(LEDGER), "data_ref")
+    return materialize(control_totals(warehouse.read_in_splits(LEDGER), "data_ref"), "totals")
 
 
 def replace_quarters(spark: SparkSession, data_dir: str, as_of: date = DELIVERY_AS_OF) -> DataFrame:

@@ -116,3 +116,9 @@ def test_rejects_are_quarantined_in_small_tasks(spark, delivery_dir):
     with shuffles_split("key_hash", "reason"):
         result = loading.quarantine_rejects(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.QUARANTINE_REJECTS)
+
+
+def test_an_append_drops_duplicates_in_small_tasks(spark, delivery_dir):
+    with shuffles_split("reg_ans", "data_ref"):
+        result = maintenance.append_ledger(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, maintenance_sql.APPEND_LEDGER)
