@@ -122,3 +122,9 @@ def test_an_append_drops_duplicates_in_small_tasks(spark, delivery_dir):
     with shuffles_split("reg_ans", "data_ref"):
         result = maintenance.append_ledger(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, maintenance_sql.APPEND_LEDGER)
+
+
+def test_both_tables_are_loaded_in_small_tasks(spark, delivery_dir):
+    with shuffles_split("key_hash", "data_ref", "reason"):
+        result = loading.load_tables(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.LOAD_TABLES)
