@@ -100,7 +100,7 @@ def admit_late_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivered record per file: loaded, or rejected and why."""
-    return deliveries.load_reconciliation(*delivery(spark, data_dir))
+    return materialize(deliveries.load_reconciliation(*delivery(spark, data_dir)), "reconciled")
 
 
 def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:

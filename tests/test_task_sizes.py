@@ -128,3 +128,9 @@ def test_both_tables_are_loaded_in_small_tasks(spark, delivery_dir):
     with shuffles_split("key_hash", "data_ref", "reason"):
         result = loading.load_tables(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.LOAD_TABLES)
+
+
+def test_a_reconciliation_counts_copies_in_small_tasks(spark, delivery_dir):
+    with shuffles_split("source_file"):
+        result = loading.load_reconciliation(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.LOAD_RECONCILIATION)
