@@ -134,3 +134,9 @@ def test_a_reconciliation_counts_copies_in_small_tasks(spark, delivery_dir):
     with shuffles_split("source_file"):
         result = loading.load_reconciliation(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.LOAD_RECONCILIATION)
+
+
+def test_amounts_are_repaired_in_small_tasks(spark, delivery_dir):
+    with shuffles_split("key_hash", "reg_ans", "data_ref"):
+        result = loading.repair_amounts(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.REPAIR_AMOUNTS)
