@@ -140,3 +140,9 @@ def test_amounts_are_repaired_in_small_tasks(spark, delivery_dir):
     with shuffles_split("key_hash", "reg_ans", "data_ref"):
         result = loading.repair_amounts(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.REPAIR_AMOUNTS)
+
+
+def test_a_chunked_load_picks_first_records_in_small_tasks(spark, delivery_dir):
+    with shuffles_split("source_file", "data_ref"):
+        result = loading.load_ledger_literal(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.LOAD_LEDGER_LITERAL)
