@@ -61,6 +61,16 @@ def test_lookup_join_broadcasts_only_what_measures_small(
     assert "Broadcast" not in physical_plan(joins.lookup_join(skewed_facts, long, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_dimension_is_shuffled_however_small_spark_takes_it_to_be(
+    skewed_facts, dimension, monkeypatch, how
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    joined = joins.lookup_join(skewed_facts, dimension, ["key"], how)
+    assert_same_rows(joined, skewed_facts.join(dimension, "key", how).select(joined.columns))
+    assert "Broadcast" not in physical_plan(joined)
+
+
 def test_upsert_replaces_whole_rows(spark):
     stored = frame(spark, [(1, "a", "x"), (2, "b", "y")], "id int, name string, note string")
     changes = frame(spark, [(2, None), (3, "c")], "id int, name string")

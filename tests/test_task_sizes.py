@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from balancete.operators import joins
 from balancete.plans import loading, loading_sql, maintenance, maintenance_sql
 from balancete.schemas import (
     LEDGER,
@@ -67,6 +68,22 @@ def shuffles_split(*first_keys: str):
     assert set(first_keys) <= {key for key, n_partitions in shuffles if int(n_partitions) > 1}
 
 
+@contextmanager
+def lookups_shuffled(*wanted: tuple[str, str]):
+    """Let every lookup measure too large, and check that writes shuffle these keys and kinds."""
+    start = DataFrameWriter.__init__
+    with (
+        patch.object(joins, "MAX_BROADCAST_BYTES", -1),
+        patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=start) as writers,
+    ):
+        yield
+    written = (call.args[1]._jdf.queryExecution() for call in writers.call_args_list)
+    plans = "\n".join(query.executedPlan().toString() for query in written)
+    lookups = re.findall(r"(\w+Join) \[(\w+)#\w+, salt#\d+\], \[.*?\], (\w+)", plans)
+    assert {method for method, _, _ in lookups} == {"SortMergeJoin"}
+    assert set(wanted) <= {(key, kind) for _, key, kind in lookups}
+
+
 def assert_matches_sql(result, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert expected
@@ -146,3 +163,9 @@ def test_a_chunked_load_picks_first_records_in_small_tasks(spark, delivery_dir):
     with shuffles_split("source_file", "data_ref"):
         result = loading.load_ledger_literal(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.LOAD_LEDGER_LITERAL)
+
+
+def test_many_duplicates_are_quarantined_without_a_broadcast(spark, delivery_dir):
+    with lookups_shuffled(("key", "Inner")):
+        result = loading.quarantine_rejects(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.QUARANTINE_REJECTS)
