@@ -169,3 +169,9 @@ def test_many_duplicates_are_quarantined_without_a_broadcast(spark, delivery_dir
     with lookups_shuffled(("key", "Inner")):
         result = loading.quarantine_rejects(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.QUARANTINE_REJECTS)
+
+
+def test_a_load_broadcasts_neither_many_insurers_nor_many_duplicates(spark, delivery_dir):
+    with lookups_shuffled(("reg_ans", "LeftOuter"), ("key", "Inner")):
+        result = loading.load_tables(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.LOAD_TABLES)
