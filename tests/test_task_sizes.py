@@ -175,3 +175,9 @@ def test_a_load_broadcasts_neither_many_insurers_nor_many_duplicates(spark, deli
     with lookups_shuffled(("reg_ans", "LeftOuter"), ("key", "Inner")):
         result = loading.load_tables(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.LOAD_TABLES)
+
+
+def test_repaired_records_meet_many_stored_rows_without_a_broadcast(spark, delivery_dir):
+    with lookups_shuffled(("key", "Inner"), ("key", "LeftAnti")):
+        result = loading.repair_amounts(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.REPAIR_AMOUNTS)
