@@ -181,3 +181,9 @@ def test_repaired_records_meet_many_stored_rows_without_a_broadcast(spark, deliv
     with lookups_shuffled(("key", "Inner"), ("key", "LeftAnti")):
         result = loading.repair_amounts(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.REPAIR_AMOUNTS)
+
+
+def test_a_chunked_load_does_not_broadcast_a_large_registry(spark, delivery_dir):
+    with lookups_shuffled(("reg_ans", "LeftOuter")):
+        result = loading.load_ledger_literal(spark, delivery_dir)
+    assert_matches_sql(result, delivery_dir, loading_sql.LOAD_LEDGER_LITERAL)
