@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from balancete.jobs.loading import load_tables
 from balancete.operators import joins
 from balancete.plans import loading, loading_sql, maintenance, maintenance_sql
 from balancete.schemas import (
@@ -19,7 +20,8 @@ from balancete.schemas import (
 )
 from balancete.scratch import cached, materialize
 from balancete.sources import scans
-from tests.builders import entry, line, numbered, write_data_folder
+from balancete.sources.datasets import read_table
+from tests.builders import entry, line, numbered, registry_records, write_data_folder
 from tests.helpers import assert_same_rows, run_sql
 
 N_ROWS = 40_000
@@ -187,3 +189,13 @@ def test_a_chunked_load_does_not_broadcast_a_large_registry(spark, delivery_dir)
     with lookups_shuffled(("reg_ans", "LeftOuter")):
         result = loading.load_ledger_literal(spark, delivery_dir)
     assert_matches_sql(result, delivery_dir, loading_sql.LOAD_LEDGER_LITERAL)
+
+
+def test_a_delivery_of_one_row_group_is_loaded_by_many_tasks(spark, warehouse, tmp_path):
+    # Made-up records, all of one insurer and date.
+    lines = numbered(line(closing=f"{n},50") for n in range(N_ROWS))
+    folder = write_data_folder(tmp_path, [(STATEMENT_LINES, lines)])
+    records = read_table(spark, folder, STATEMENT_LINES)
+    load_tables(warehouse, records, registry_records(spark, ("1", "ALFA")))
+    sizes = rows_per_file(spark, warehouse.read(LEDGER))
+    assert sum(sizes) == N_ROWS and max(sizes) <= N_ROWS / 8
