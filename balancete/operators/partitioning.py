@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.sources.scans import write_partitions
+
+# With more partitions, Spark knows only the average size of the blocks that a task shuffles. Among
+# many rare values a common one then looks small, and a rebalance doesn't split it.
+_MAX_MEASURED_PARTITIONS = 2000
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash small rows that cause much work over many tasks; Spark sizes tasks only by bytes."""
@@ -17,8 +23,9 @@ def gather_for_writing(rows: DataFrame, partition: str, n_writers: int = 4) -> D
     A rare value goes to ``n_writers`` tasks instead of leaving a tiny file in each. A common one
     doesn't stay in those few: a rebalance splits whatever exceeds Spark's advisory size.
     """
+    n_partitions = min(write_partitions(rows), _MAX_MEASURED_PARTITIONS)
     numbered = rows.withColumn("writer_no", F.spark_partition_id() % n_writers)
-    return numbered.hint("rebalance", partition, "writer_no").drop("writer_no")
+    return numbered.hint("rebalance", n_partitions, partition, "writer_no").drop("writer_no")
 
 
 def is_gathered(rows: DataFrame, partition: str, n_writers: int = 4) -> bool:

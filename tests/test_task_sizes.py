@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from balancete.jobs.loading import load_tables
+from balancete.jobs.loading import load_tables, recover_grouped_amounts
 from balancete.operators import joins
 from balancete.plans import loading, loading_sql, maintenance, maintenance_sql
 from balancete.schemas import (
@@ -199,3 +199,18 @@ def test_a_delivery_of_one_row_group_is_loaded_by_many_tasks(spark, warehouse, t
     load_tables(warehouse, records, registry_records(spark, ("1", "ALFA")))
     sizes = rows_per_file(spark, warehouse.read(LEDGER))
     assert sum(sizes) == N_ROWS and max(sizes) <= N_ROWS / 8
+
+
+def test_repaired_rows_are_written_evenly_with_thousands_of_partitions(
+    spark, warehouse, tmp_path, set_conf
+):
+    # Made-up records with thousands separators; a few are misdated, to fifty different years.
+    dates = (f"01/10/{2024 if n % 20 else 1970 + n // 20 % 50}" for n in range(N_ROWS))
+    lines = numbered(line(closing="1.000,00", opening=str(n), dated=d) for n, d in enumerate(dates))
+    folder = write_data_folder(tmp_path, [(STATEMENT_LINES, lines)])
+    records = read_table(spark, folder, STATEMENT_LINES)
+    load_tables(warehouse, records, registry_records(spark, ("1", "ALFA")))
+    set_conf("spark.sql.shuffle.partitions", "2400")
+    recover_grouped_amounts(warehouse)
+    sizes = rows_per_file(spark, warehouse.read(LEDGER))
+    assert sum(sizes) == N_ROWS and max(sizes) <= N_ROWS / 8
